@@ -1,0 +1,117 @@
+"""Locations on any Hadoop file system: local disk, HDFS or an object store."""
+
+from __future__ import annotations
+
+import hashlib
+import tempfile
+import uuid
+from collections.abc import Iterator
+
+from pyspark.sql import SparkSession
+
+
+class UnsafeLocationError(ValueError):
+    """Writing to a location would destroy data that is not the job's own output."""
+
+
+def _resolve(spark: SparkSession, location: str):
+    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    filesystem = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    return filesystem, filesystem.makeQualified(path)
+
+
+def list_names(spark: SparkSession, folder: str) -> list[str]:
+    """The names of a folder's entries; none if the folder does not exist."""
+    filesystem, path = _resolve(spark, folder)
+    if not filesystem.exists(path):
+        return []
+    return [status.getPath().getName() for status in filesystem.listStatus(path)]
+
+
+def _file_statuses(spark: SparkSession, source: str) -> Iterator:
+    """The data files of a file, folder or glob. Like Spark, this skips hidden ones."""
+    filesystem, pattern = _resolve(spark, source)
+    for match in filesystem.globStatus(pattern) or []:
+        files = filesystem.listFiles(match.getPath(), True)
+        while files.hasNext():
+            status = files.next()
+            if not status.getPath().getName().startswith(("_", ".")):
+                yield status
+
+
+def largest_file(spark: SparkSession, source: str) -> int:
+    """The size in bytes of the source's largest file."""
+    return max((status.getLen() for status in _file_statuses(spark, source)), default=0)
+
+
+def fingerprint(spark: SparkSession, source: str) -> str:
+    """A digest that changes when a file of the source is added, removed or rewritten."""
+    listing = sorted(
+        (status.getPath().toString(), status.getLen(), status.getModificationTime())
+        for status in _file_statuses(spark, source)
+    )
+    return hashlib.sha256(repr(listing).encode()).hexdigest()
+
+
+def write_note(spark: SparkSession, location: str, text: str = "") -> None:
+    """Write a small control file, such as a commit marker."""
+    filesystem, path = _resolve(spark, location)
+    stream = filesystem.create(path, True)
+    try:
+        stream.write(text.encode())
+    finally:
+        stream.close()
+
+
+def read_note(spark: SparkSession, location: str) -> str | None:
+    """The text of a control file; ``None`` if it does not exist."""
+    filesystem, path = _resolve(spark, location)
+    if not filesystem.exists(path):
+        return None
+    stream = filesystem.open(path)
+    try:
+        return bytes(stream.readAllBytes()).decode()
+    finally:
+        stream.close()
+
+
+def _canonical(filesystem, path) -> str:
+    if filesystem.getScheme() == "file":
+        return "file:" + filesystem.pathToFile(path).getCanonicalPath().rstrip("/") + "/"
+    return path.toString().rstrip("/") + "/"
+
+
+def refuse_overlap(spark: SparkSession, source: str, *outputs: str) -> None:
+    """Fail if an output is, contains or lies inside the source, which may be a glob.
+
+    Spark empties an output folder before it reads anything, so an overlap loses the source.
+    """
+    filesystem, pattern = _resolve(spark, source)
+    matches = [status.getPath() for status in filesystem.globStatus(pattern) or []]
+    inputs = [_canonical(filesystem, path) for path in [pattern, *matches]]
+    for output in outputs:
+        target = _canonical(*_resolve(spark, output))
+        if any(path.startswith(target) or target.startswith(path) for path in inputs):
+            raise UnsafeLocationError(f"output {output} overlaps its source {source}")
+
+
+def refuse_foreign_content(spark: SparkSession, folder: str) -> None:
+    """Fail unless the folder is new or holds only what a Spark writer leaves behind."""
+    for name in list_names(spark, folder):
+        if not (name.startswith(("part-", "_", ".spark-staging")) or "=" in name):
+            raise UnsafeLocationError(f"{folder} is not a dataset to replace: it holds {name}")
+
+
+def scratch_folder(spark: SparkSession, purpose: str) -> str:
+    """A new location under ``spark.checkpoint.dir``, which every executor can reach.
+
+    A local session without that setting gets a temporary folder; a cluster must name one.
+    """
+    context = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if not root:
+        if context.master.partition("[")[0] != "local":
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="ledgersift-"))
+        root = context.getCheckpointDir()
+    return f"{root.rstrip('/')}/ledgersift/{context.applicationId}/{purpose}-{uuid.uuid4().hex}"

@@ -1,0 +1,143 @@
+"""Parquet tables that are updated batch by batch, safely, without a table-format plug-in.
+
+Each batch is written to a folder of its own and counts only once its marker exists. A job that
+stops halfway therefore leaves the earlier table readable, a batch that is applied again under
+the same version number is ignored, and a write costs as much as the batch, not the table.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from ledgersift.operators.skew import lookup
+from ledgersift.sources import storage
+from ledgersift.sources.datasets import replace_dataset, small_table
+
+_REMOVED = "_removed"
+
+
+class _VersionedTable:
+    def __init__(self, spark: SparkSession, folder: str, ddl: str, key: Sequence[str]) -> None:
+        self.spark = spark
+        self.folder = folder
+        self.ddl = ddl
+        self.key = list(key)
+        self.columns = StructType.fromDDL(ddl).names
+
+    def _commits(self, before: int | None = None) -> list[tuple[int, str]]:
+        markers = storage.list_names(self.spark, f"{self.folder}/_commits")
+        commits = sorted((int(no), kind) for no, kind in (name.split(".") for name in markers))
+        return [(no, kind) for no, kind in commits if before is None or no < before]
+
+    def versions(self) -> list[int]:
+        """The numbers of the batches applied so far."""
+        return sorted({version for version, _ in self._commits()})
+
+    def _part(self, kind: str, version: int) -> str:
+        return f"{self.folder}/{kind}/version={version}"
+
+    def _store(self, rows: DataFrame, kind: str, version: int) -> None:
+        replace_dataset(rows, self._part(kind, version))
+        storage.write_note(self.spark, f"{self.folder}/_commits/{version}.{kind}")
+
+    def _commit(self, rows: DataFrame, kind: str, version: int | None) -> None:
+        applied = self.versions()
+        upcoming = max(applied, default=-1) + 1
+        if version is None or version >= upcoming:
+            self._store(rows, kind, upcoming if version is None else version)
+        elif version not in applied:
+            raise ValueError(f"version {version} comes too late: {upcoming - 1} is already applied")
+
+    def _scan(self, kind: str, versions: Sequence[int], ddl: str) -> DataFrame:
+        ddl += ", version bigint"
+        if not versions:
+            return small_table(self.spark, [], ddl)
+        reader = self.spark.read.schema(ddl).option("basePath", f"{self.folder}/{kind}")
+        return reader.parquet(*(self._part(kind, version) for version in versions))
+
+    @staticmethod
+    def _narrow(parts: list[DataFrame], keys: DataFrame) -> list[DataFrame]:
+        """Each part's rows with one of the keys.
+
+        Ids and times grow as data arrives, so limiting the scan to the keys' range lets Parquet
+        statistics skip most of a long history.
+        """
+        spans = keys.agg(*(F.array(F.min(name), F.max(name)) for name in keys.columns)).first()
+        for (name, sql_type), span in zip(keys.dtypes, spans):
+            low, high = (F.lit(None if end is None else str(end)).cast(sql_type) for end in span)
+            in_range = F.col(name).between(low, high) | F.col(name).isNull()
+            parts = [part.where(in_range) for part in parts]
+        wanted = keys.distinct()
+        return [lookup(part, wanted, keys.columns, "left_semi", match_nulls=True) for part in parts]
+
+
+class AppendTable(_VersionedTable):
+    """A table that only gains rows."""
+
+    def read(self, keys: DataFrame | None = None, before: int | None = None) -> DataFrame:
+        """The rows as they are now, or as they were ``before`` a version was applied.
+
+        With ``keys``, which has any of the table's columns, only the matching rows.
+        """
+        versions = [no for no, _ in self._commits(before)]
+        rows = self._scan("rows", versions, self.ddl).drop("version")
+        return rows if keys is None or not versions else self._narrow([rows], keys)[0]
+
+    def added_in(self, version: int) -> DataFrame:
+        return self._scan("rows", [version], self.ddl).drop("version")
+
+    def append(self, rows: DataFrame, version: int | None = None) -> None:
+        self._commit(rows.select(*self.columns), "rows", version)
+
+    def unseen(self, rows: DataFrame) -> DataFrame:
+        """The given rows whose key is not in the table yet."""
+        stored = self.read(rows.select(*self.key))
+        return rows.join(stored, self.key, "left_anti").select(*rows.columns)
+
+
+class KeyedTable(_VersionedTable):
+    """A table whose rows are replaced or removed by key: a snapshot and the changes since."""
+
+    def read(self, keys: DataFrame | None = None, before: int | None = None) -> DataFrame:
+        """The rows as they are now, or as they were ``before`` a version was applied.
+
+        With ``keys``, which has some or all of the key's columns, only the matching rows.
+        """
+        commits = self._commits(before)
+        snapshots = [no for no, kind in commits if kind == "snapshot"][-1:]
+        since = [no for no, _ in commits if no > max(snapshots, default=-1)]
+        snapshot = self._scan("snapshot", snapshots, self.ddl).drop("version")
+        changes = self._scan("changes", since, f"{self.ddl}, {_REMOVED} boolean")
+        if keys is not None and commits:
+            snapshot, changes = self._narrow([snapshot, changes], keys)
+        if not since:
+            return snapshot
+        newest_first = Window.partitionBy(*self.key).orderBy(F.desc("version"), _REMOVED)
+        newest = changes.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1")
+        changed_keys = changes.select(*self.key).distinct()
+        untouched = lookup(snapshot, changed_keys, self.key, "left_anti", match_nulls=True)
+        return untouched.union(newest.where(~F.col(_REMOVED)).select(*self.columns))
+
+    def replace(self, rows: DataFrame, version: int | None = None) -> None:
+        """Make the rows the whole table. Their keys need not be unique."""
+        self._commit(rows.select(*self.columns), "snapshot", version)
+
+    def merge(
+        self, rows: DataFrame, removed: DataFrame | None = None, version: int | None = None
+    ) -> None:
+        """Remove the keys in ``removed``, then let ``rows``, one per key, replace their keys."""
+        changes = rows.select(*self.columns, F.lit(False).alias(_REMOVED))
+        if removed is not None:
+            gone = removed.select(*self.key).distinct().withColumn(_REMOVED, F.lit(True))
+            changes = changes.unionByName(gone, allowMissingColumns=True)
+        self._commit(changes, "changes", version)
+
+    def compact(self) -> None:
+        """Fold the changes into a new snapshot, so that readers no longer have to."""
+        commits = self._commits()
+        if commits and commits[-1][1] == "changes":
+            self._store(self.read(), "snapshot", commits[-1][0])
