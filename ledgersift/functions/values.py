@@ -7,6 +7,7 @@ as true. Every cast here is therefore guarded by a pattern.
 from __future__ import annotations
 
 import string
+from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -105,3 +106,9 @@ def narrowest_type(mask: Column, n_records: Column) -> Column:
 def tidy_label(text: Column) -> Column:
     """A hand-typed label without outer spaces and in ASCII upper case."""
     return F.translate(F.trim(text), string.ascii_lowercase, string.ascii_uppercase)
+
+
+def label_index(name: str, labels: Sequence[str]) -> Column:
+    """Which of the ``labels`` a hand-typed column spells, counted from 0; null if none."""
+    position = F.array_position(F.lit(list(labels)), tidy_label(F.col(name)))
+    return (F.nullif(position, F.lit(0)) - 1).cast("int")

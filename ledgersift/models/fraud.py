@@ -10,20 +10,22 @@ from __future__ import annotations
 
 import json
 import operator
+from collections import Counter
 from dataclasses import dataclass
 from functools import partial, reduce
 from typing import ClassVar
 
-from pyspark.ml.classification import LogisticRegression
+import numpy as np
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import OneHotEncoder, VectorAssembler
-from pyspark.ml.stat import Summarizer
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgersift.functions import amounts
 from ledgersift.functions.columns import named
-from ledgersift.models.traits import TRAITS, Trait, label_index
+from ledgersift.functions.values import label_index
+from ledgersift.models.traits import TRAITS, Trait, with_levels
 from ledgersift.operators.skew import HotKeys, lookup
 from ledgersift.plans.stages import side_by_side
 from ledgersift.schema import ACCOUNT_TYPES, KYC_STATUSES, RISK_SEGMENTS
@@ -36,7 +38,7 @@ _PROFILES = {
     "account_id": ("accounts", "account_id bigint, holder_id bigint, type_index int"),
     "customer_id": (
         "customers",
-        "customer_id bigint, segment_index int, kyc_index int, usual_log_size double",
+        "customer_id bigint, segment_index int, kyc_index int, usual_size double",
     ),
     "date_key": ("dates", "date_key bigint, on_weekend boolean"),
 }
@@ -70,7 +72,7 @@ class FraudModel:
                 for key, rows in _profile(labelled, dimensions).items()
             },
         )
-        scorecard = _fit(_with_levels(labelled, profiles))
+        scorecard = _fit(_levels_of(labelled, profiles))
         storage.write_note(spark, f"{folder}/scorecard.json", json.dumps(scorecard, indent=2))
         return cls(profiles, **scorecard)
 
@@ -92,7 +94,7 @@ class FraudModel:
     def _scored(self, rows: DataFrame) -> DataFrame:
         log_odds = reduce(operator.add, map(self._points, TRAITS), F.lit(self.base))
         score = 1 / (1 + F.exp(-log_odds)) if self.points else F.lit(self.fraud_share)
-        return _with_levels(rows, self.profiles).withColumn("fraud_score", score)
+        return _levels_of(rows, self.profiles).withColumn("fraud_score", score)
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Add ``fraud_score``, a probability, to rows that have the `INPUTS`, null or not."""
@@ -112,10 +114,10 @@ class FraudModel:
             for trait in TRAITS
         ]
         strongest = F.slice(F.sort_array(F.array(*levels), asc=False), 1, n_reasons)
+        is_alert = F.col("fraud_score") >= min_score
         return (
             self._scored(rows)
-            .where(F.col("fraud_score") >= min_score)
-            .select("*", F.posexplode(strongest).alias("position", "reason"))
+            .select("*", F.posexplode(F.when(is_alert, strongest)).alias("position", "reason"))
             .where(F.col("reason.odds_factor") > 1)
             .select(
                 *map(named, rows.columns),
@@ -130,7 +132,7 @@ def _profile(history: DataFrame, dimensions: Dimensions) -> dict[str, DataFrame]
     habits = (
         history.where(F.col("customer_id").isNotNull())
         .groupBy("customer_id")
-        .agg(F.avg(amounts.log_size()).alias("usual_log_size"))
+        .agg(F.exp(F.avg(amounts.log_size())).alias("usual_size"))
     )
     customers = dimensions.customers.select(
         "customer_id",
@@ -148,39 +150,36 @@ def _profile(history: DataFrame, dimensions: Dimensions) -> dict[str, DataFrame]
     }
 
 
-def _with_levels(rows: DataFrame, profiles: dict[str, DataFrame]) -> DataFrame:
+def _levels_of(rows: DataFrame, profiles: dict[str, DataFrame]) -> DataFrame:
     joined = rows
     for key, profile in profiles.items():
         joined = lookup(joined, profile, key, "left", hot=HotKeys(rows, key))
-    return joined.withColumns({trait.column: trait.level() for trait in TRAITS})
+    return with_levels(joined)
 
 
 def _fit(history: DataFrame) -> dict:
     """The scorecard for labelled rows that have their levels."""
-    level_columns = [trait.column for trait in TRAITS]
-    label = F.col("is_fraud").cast("double").alias("label")
-    patterns = materialize(history.groupBy(*level_columns, label).count())
-    examples = _one_hot(patterns)
-    n_rows, n_frauds, shares = examples.agg(
-        F.sum("count"),
-        F.sum(F.col("count") * F.col("label")),
-        F.when(F.count("*") > 0, Summarizer.mean(F.col("features"), F.col("count"))),
-    ).first()
-    fraud_share = n_frauds / n_rows if n_rows else 0.0
-    if fraud_share in (0.0, 1.0):
+    label = F.col("is_fraud").cast("int").alias("label")
+    patterns = materialize(history.groupBy(*(trait.column for trait in TRAITS), label).count())
+    per_level = patterns.unpivot("count", None, "column", "level").groupBy("column", "level")
+    counts = Counter({(column, level): n for column, level, n in per_level.sum("count").collect()})
+    n_honest, n_frauds = counts["label", 0], counts["label", 1]
+    fraud_share = n_frauds / max(n_honest + n_frauds, 1)
+    if not (n_honest and n_frauds):
         return {"fraud_share": fraud_share, "base": 0.0, "points": {}}
-    # The penalty amounts to a standard normal prior on each weight, which tames rare levels.
-    fitted = LogisticRegression(
-        weightCol="count", regParam=1 / n_rows, standardization=False, maxIter=100, tol=1e-5
-    ).fit(examples)
-    weights, shares = fitted.coefficients.toArray(), shares.toArray()
-    points, start = {}, 0
-    for trait in TRAITS:
-        span = slice(start, start + len(trait.levels))
-        centred = weights[span] - weights[span] @ shares[span]
-        points[trait.name] = dict(zip(trait.levels, centred.tolist()))
-        start = span.stop
-    base = fitted.intercept + float(weights @ shares)
+    # The penalty is about that of a standard normal prior on each weight; it tames rare levels.
+    penalty = 1 / (n_honest * fraud_share)
+    learner = GeneralizedLinearRegression(
+        family="binomial", weightCol="count", regParam=penalty, tol=1e-3
+    )
+    fitted = learner.fit(_one_hot(patterns))
+    starts = np.cumsum([len(trait.levels) for trait in TRAITS])[:-1]
+    base, points = fitted.intercept, {}
+    for trait, weights in zip(TRAITS, np.split(fitted.coefficients.toArray(), starts)):
+        n_rows = [counts[trait.column, level] for level in range(len(trait.levels))]
+        average = float(np.average(weights, weights=n_rows))
+        points[trait.name] = dict(zip(trait.levels, (weights - average).tolist()))
+        base += average
     return {"fraud_share": fraud_share, "base": base, "points": points}
 
 

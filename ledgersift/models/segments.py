@@ -8,8 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgersift.functions import amounts
-from ledgersift.functions.values import tidy_label
-from ledgersift.models.traits import label_index
+from ledgersift.functions.values import label_index, tidy_label
 from ledgersift.operators.star import join_dates
 from ledgersift.schema import ACCOUNT_TYPES, KYC_STATUSES, RISK_SEGMENTS
 from ledgersift.sources.datasets import materialize

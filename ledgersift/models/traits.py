@@ -6,27 +6,29 @@ itself and on stored profiles, never on its id, its label or the other rows bein
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from itertools import pairwise
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgersift.functions import amounts
 from ledgersift.functions.columns import band
-from ledgersift.functions.values import tidy_label
 from ledgersift.schema import ACCOUNT_TYPES, KYC_STATUSES, RISK_SEGMENTS
 
 
 @dataclass(frozen=True)
 class Trait:
-    """A named choice among ``known_levels``; ``index`` gives null where there is no telling."""
+    """A choice among ``known_levels``, or "unknown" where the ``measure`` is null.
+
+    The measure is the level's index, unless there are ``band_ends`` to sort it into.
+    """
 
     name: str
     known_levels: Sequence[str]
-    index: Callable[[], Column]
+    measure: Callable[[], Column]
+    band_ends: Sequence[float] = ()
 
     @property
     def levels(self) -> list[str]:
@@ -36,20 +38,11 @@ class Trait:
     def column(self) -> str:
         return f"{self.name}_level"
 
-    def level(self) -> Column:
-        return F.coalesce(self.index().cast("int"), F.lit(len(self.known_levels)))
-
-
-def label_index(name: str, labels: Sequence[str]) -> Column:
-    """Which of the ``labels`` a hand-typed column spells; null if none."""
-    position = F.array_position(F.lit(list(labels)), tidy_label(F.col(name)))
-    return (F.nullif(position, F.lit(0)) - 1).cast("int")
-
 
-def _banded(name: str, value: Callable[[], Column], ends: Sequence[float], unit: str = "") -> Trait:
+def _banded(name: str, measure: Callable[[], Column], ends: Sequence[float], unit: str) -> Trait:
     inner = [f"{low:g} to {high:g}{unit}" for low, high in pairwise(ends)]
     levels = [f"up to {ends[0]:g}{unit}", *inner, f"above {ends[-1]:g}{unit}"]
-    return Trait(name, levels, lambda: band(value(), ends))
+    return Trait(name, levels, measure, ends)
 
 
 TRAITS = (
@@ -58,18 +51,15 @@ TRAITS = (
         "amount",
         lambda: F.when(amounts.is_finite(), F.abs("amount")),
         (0, 2, 3, 10, 30, 100, 300, 1_000, 3_000, 5_000, 9_000, 10_000, 30_000, 100_000),
+        unit="",
     ),
     _banded(
         "amount_against_usual",
-        lambda: F.exp(amounts.log_size() - F.col("usual_log_size")),
+        lambda: F.when(amounts.is_finite(), (F.abs("amount") + 1) / F.col("usual_size")),
         (0.02, 0.05, 0.1, 0.3, 1, 2, 3, 5, 8, 15, 50),
         unit=" times",
     ),
-    Trait(
-        "direction",
-        ("inflow", "outflow"),
-        lambda: F.when(F.col("amount") <= math.inf, F.col("amount") < 0),
-    ),
+    Trait("direction", ("inflow", "outflow"), lambda: F.col("amount") < 0),
     Trait("day", ("weekday", "weekend"), lambda: F.col("on_weekend")),
     Trait("risk_segment", RISK_SEGMENTS, lambda: F.col("segment_index")),
     Trait("kyc_status", KYC_STATUSES, lambda: F.col("kyc_index")),
@@ -80,3 +70,13 @@ TRAITS = (
         lambda: F.col("holder_id") != F.col("customer_id"),
     ),
 )
+
+
+def with_levels(rows: DataFrame) -> DataFrame:
+    """Add each trait's level index to transactions that have been joined to the profiles."""
+    levels = {}
+    for trait in TRAITS:
+        measure = F.col(trait.column)
+        index = band(measure, trait.band_ends) if trait.band_ends else measure.cast("int")
+        levels[trait.column] = F.coalesce(index, F.lit(len(trait.known_levels)))
+    return rows.withColumns({trait.column: trait.measure() for trait in TRAITS}).withColumns(levels)

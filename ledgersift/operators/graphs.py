@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from itertools import count
+
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgersift.operators.skew import lookup
-from ledgersift.sources.datasets import materialize
+from ledgersift.operators.skew import HotKeys, lookup
+from ledgersift.sources.datasets import materialize, materialize_and_count
 
 
-def both_ways(edges: DataFrame) -> DataFrame:
+def _both_ways(edges: DataFrame) -> DataFrame:
     """Each edge of two columns as ``(node, peer)``, once from either end."""
     a, b = map(F.col, edges.columns)
     ends = [F.struct(node.alias("node"), peer.alias("peer")) for node, peer in ((a, b), (b, a))]
@@ -38,7 +42,7 @@ def _with_lowest_peer(links: DataFrame) -> DataFrame:
 
 def _large_star(links: DataFrame) -> DataFrame:
     """Point each node's larger neighbours at the smallest node of its neighbourhood."""
-    upward = _with_lowest_peer(both_ways(links)).where(F.col("peer") > F.col("node"))
+    upward = _with_lowest_peer(_both_ways(links)).where(F.col("peer") > F.col("node"))
     return upward.select("peer", F.least("node", "lowest")).toDF("node", "peer")
 
 
@@ -50,5 +54,75 @@ def _small_star(links: DataFrame) -> DataFrame:
 
 def _are_stars(links: DataFrame) -> bool:
     """Whether every node that has a smaller neighbour has no other neighbour."""
-    degrees = both_ways(links).groupBy("node").agg(F.count("*"), F.min("peer"))
+    degrees = _both_ways(links).groupBy("node").agg(F.count("*"), F.min("peer"))
     return degrees.toDF("node", "degree", "lowest").where("degree > 1 AND lowest < node").isEmpty()
+
+
+def nearest_sources(
+    links: DataFrame, sources: DataFrame, hops_per_sweep: int = 12, max_task_links: int = 500_000
+) -> DataFrame:
+    """``(node, hops, source)`` for each node that can reach a source; ties go to the smallest.
+
+    ``links`` are distinct pairs of a node and a hub, and the nodes of a hub are one hop apart.
+    This is a breadth-first search from all sources at once. A hop can only lead back into the last
+    two levels, so it never consults the rest of what it has visited.
+
+    A long chain would cost a Spark job for every hop. So after each ``hops_per_sweep`` hops, the
+    unexplored rest is split into its connected parts, and those of at most ``max_task_links``
+    links are each finished in one task. The search goes on in the larger ones.
+    """
+    links = materialize(links.toDF("node", "hub"))
+    hot = {key: HotKeys(links, key) for key in links.columns}
+
+    def spread(reached: DataFrame, along: str, to: str) -> DataFrame:
+        touched = lookup(links, reached, along, hot=hot[along])
+        return touched.groupBy(to).agg(F.min("source").alias("source"))
+
+    found = sources.toDF("node").withColumn("source", F.col("node"))
+    levels, swept = [], []
+    for hops in count():
+        level, n_found = materialize_and_count(found.select("node", F.lit(hops).alias("hops"), "source"))
+        if not n_found:
+            return reduce(DataFrame.union, [*levels, *swept, level])
+        if hops and hops % hops_per_sweep == 0:
+            parts = _unexplored_parts(links, reduce(DataFrame.union, levels), level)
+            is_small = F.col("n_links") <= max_task_links
+            swept.append(_search_each_part(parts.where(is_small), hops))
+            links = parts.where(~is_small).select("node", "hub")
+        levels.append(level)
+        neighbours = spread(spread(level, "node", "hub"), "hub", "node")
+        found = neighbours.join(reduce(DataFrame.union, levels[-2:]), "node", "left_anti")
+
+
+def _unexplored_parts(links: DataFrame, explored: DataFrame, frontier: DataFrame) -> DataFrame:
+    """The links that the frontier can still reach, with their connected ``part`` and its size."""
+    rest = materialize(lookup(links, explored, "node", "left_anti"))
+    first_nodes = rest.groupBy("hub").agg(F.min("node").alias("first_node"))
+    edges = lookup(rest, first_nodes, "hub").select("node", "first_node")
+    nodes = connected_components(edges).toDF("node", "part").join(frontier, "node", "left")
+    labelled = materialize(lookup(rest, nodes.drop("hops"), "node"))
+    parts = labelled.groupBy("part").agg(F.count("*"), F.count("source"))
+    reachable = parts.toDF("part", "n_links", "n_entries").where(F.col("n_entries") > 0)
+    return materialize(lookup(labelled, reachable, "part"))
+
+
+def _search_each_part(parts: DataFrame, hops_so_far: int) -> DataFrame:
+    def search(links: pd.DataFrame) -> pd.DataFrame:
+        hubs_of, nodes_of = {}, {}
+        for node, hub in zip(links["node"], links["hub"]):
+            hubs_of.setdefault(node, []).append(hub)
+            nodes_of.setdefault(hub, []).append(node)
+        entries = links[links["is_entry"]].drop_duplicates("node").sort_values("source")
+        # The queue stays ordered by hops and source, so the first way to a node is the best.
+        queue = [(node, hops_so_far, source) for node, source in entries[["node", "source"]].values]
+        seen = set(entries["node"])
+        for node, hops, source in queue:
+            for hub in hubs_of[node]:
+                new = set(nodes_of.pop(hub, ())) - seen
+                seen |= new
+                queue.extend((neighbour, hops + 1, source) for neighbour in new)
+        return pd.DataFrame(queue[len(entries) :], columns=["node", "hops", "source"])
+
+    # With nulls in it pandas would turn the column into floats, which cannot hold every id.
+    filled = parts.withColumn("is_entry", F.col("source").isNotNull()).fillna({"source": 0})
+    return filled.groupBy("part").applyInPandas(search, "node bigint, hops int, source bigint")

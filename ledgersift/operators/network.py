@@ -6,17 +6,14 @@ a million squared pairs, and none has to be skipped.
 
 from __future__ import annotations
 
-from functools import reduce
-from itertools import count
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgersift.functions import amounts
-from ledgersift.operators.graphs import connected_components
+from ledgersift.operators.graphs import connected_components, nearest_sources
 from ledgersift.operators.reports import fraud_transactions
 from ledgersift.operators.skew import HotKeys, lookup
-from ledgersift.sources.datasets import materialize, materialize_and_count
+from ledgersift.sources.datasets import materialize
 
 _USE = ["customer_id", "account_id"]
 
@@ -40,7 +37,7 @@ def account_uses(facts: DataFrame, customers: DataFrame, accounts: DataFrame) ->
     return lookup(uses, usage, "account_id", hot=busy_accounts)
 
 
-def _is_shared():
+def _is_shared() -> Column:
     return F.col("n_users") > 1
 
 
@@ -59,32 +56,11 @@ def shared_account_rings(facts: DataFrame, customers: DataFrame, accounts: DataF
 
 
 def fraud_proximity(facts: DataFrame, customers: DataFrame, accounts: DataFrame) -> DataFrame:
-    """The hops from each customer to the nearest one with fraud, if there is any path.
-
-    A breadth-first search from all of them at once. A hop can only lead back into the last two
-    levels, so the search never has to consult the rest of what it has visited.
-    """
-    uses = materialize(account_uses(facts, customers, accounts).where(_is_shared()).select(*_USE))
-    hot = {key: HotKeys(uses, key) for key in _USE}
-
-    def spread(reached: DataFrame, along: str, to: str) -> DataFrame:
-        touched = lookup(uses, reached, along, hot=hot[along])
-        return touched.groupBy(to).agg(F.min("nearest_source_id").alias("nearest_source_id"))
-
+    """The hops from each customer to the nearest one with fraud, if there is any path."""
+    uses = account_uses(facts, customers, accounts).where(_is_shared()).select(*_USE)
     with_fraud = fraud_transactions(facts).select("customer_id").distinct()
     sources = with_fraud.join(customers, "customer_id", "left_semi")
-    found = sources.withColumn("nearest_source_id", F.col("customer_id"))
-    levels = []
-    for hops in count():
-        level, n_found = materialize_and_count(
-            found.select("customer_id", F.lit(hops).alias("hops"), "nearest_source_id")
-        )
-        levels.append(level)
-        if not n_found:
-            break
-        neighbours = spread(spread(level, "customer_id", "account_id"), "account_id", "customer_id")
-        found = neighbours.join(reduce(DataFrame.union, levels[-2:]), "customer_id", "left_anti")
-    return reduce(DataFrame.union, levels)
+    return nearest_sources(uses, sources).toDF("customer_id", "hops", "nearest_source_id")
 
 
 def fraud_risk_propagation(

@@ -11,17 +11,14 @@ from pyspark.sql import functions as F
 from ledgersift.functions.columns import named
 from ledgersift.operators.conformance import UNFIT_COLUMNS, conform
 from ledgersift.operators.keys import failure_counts, with_key_faults
-from ledgersift.plans.refresh import Warehouse
 from ledgersift.plans.stages import side_by_side
 from ledgersift.schema import FACTS, STAR_TABLES, TableSpec
-from ledgersift.sources.catalog import CatalogWarehouse
 from ledgersift.sources.datasets import REASONS, RECORD, SiftedDataset, replace_dataset, small_table
 from ledgersift.sources.tables import Dimensions
+from ledgersift.sources.warehouse import Warehouse
 
 
-def create_star_schema(
-    warehouse: CatalogWarehouse, facts: DataFrame, dimensions: Dimensions
-) -> None:
+def create_star_schema(warehouse: Warehouse, facts: DataFrame, dimensions: Dimensions) -> None:
     """Create the four tables and fill them, admitting only the facts that satisfy the keys."""
     warehouse.create(STAR_TABLES)
     side_by_side(
@@ -31,8 +28,8 @@ def create_star_schema(
             for spec, rows in dimensions.with_specs()
         },
     )
-    checked = with_key_faults(facts, FACTS.primary_key, stored_dimensions(warehouse))
-    warehouse.append(FACTS.name, checked.where(F.col(REASONS).isNull()))
+    checked = with_key_faults(facts, FACTS.primary_key, dimensions)
+    warehouse.append(FACTS.name, checked.where(F.col(REASONS).isNull()).select(*FACTS.columns))
 
 
 def stored_dimensions(warehouse: Warehouse) -> Dimensions:

@@ -3,22 +3,21 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgersift.schema import TableSpec
 from ledgersift.sources import storage
-
-
-class TableExistsError(RuntimeError):
-    """A table that was to be created is already there."""
+from ledgersift.sources.warehouse import Warehouse
 
 
 @dataclass(frozen=True)
-class CatalogWarehouse:
-    """Parquet tables under ``folder``, which SQL can query as ``database.table``."""
+class CatalogWarehouse(Warehouse):
+    """Parquet tables under ``folder``, which SQL can query as ``database.table``.
+
+    The catalog cannot enforce keys, so they are recorded as table properties and checked by jobs.
+    """
 
     spark: SparkSession
     database: str
@@ -32,42 +31,47 @@ class CatalogWarehouse:
         folder = storage.scratch_folder(spark, "warehouse")
         return cls(spark, f"warehouse_{uuid.uuid4().hex}", folder)
 
+    def _name(self, table: str) -> str:
+        return f"{self.database}.{table}"
+
+    def _location(self, table: str = "") -> str:
+        # The catalog would resolve a relative path against its own warehouse directory.
+        return storage.absolute(self.spark, f"{self.folder}/{table}")
+
     def _create_database(self) -> None:
-        statement = "CREATE DATABASE IF NOT EXISTS IDENTIFIER({name}) LOCATION {folder}"
-        self.spark.sql(statement, name=self.database, folder=self.folder)
+        statement = "CREATE DATABASE IF NOT EXISTS IDENTIFIER({name}) LOCATION {location}"
+        self.spark.sql(statement, name=self.database, location=self._location())
+
+    def _create(self, spec: TableSpec) -> None:
+        self._create_database()
+        self.spark.sql(
+            f"CREATE TABLE IDENTIFIER({{name}}) ({spec.ddl}) USING parquet LOCATION {{location}} "
+            "TBLPROPERTIES (primary_key = {primary}, foreign_keys = {foreign})",
+            name=self._name(spec.name),
+            location=self._location(spec.name),
+            primary=spec.primary_key,
+            foreign=",".join(spec.foreign_keys),
+        )
 
     def folders_of(self, table: str) -> list[str]:
-        """The locations that replacing the table writes to."""
-        return [f"{self.folder}/{table}"]
+        return [self._location(table)]
+
+    def has(self, table: str) -> bool:
+        is_stored = table in storage.list_names(self.spark, self.folder)
+        return is_stored or self.spark.catalog.tableExists(self._name(table))
 
     def read(self, table: str) -> DataFrame:
-        return self.spark.table(f"{self.database}.{table}")
-
-    def create(self, specs: Sequence[TableSpec]) -> None:
-        """Create empty tables, with their keys as properties. If one exists, create none."""
-        catalog = self.spark.catalog
-        taken = [spec.name for spec in specs if catalog.tableExists(f"{self.database}.{spec.name}")]
-        stored = storage.list_names(self.spark, self.folder)
-        taken += [spec.name for spec in specs if spec.name in stored and spec.name not in taken]
-        if taken:
-            raise TableExistsError(f"{self.database} already has {', '.join(taken)}")
-        self._create_database()
-        for spec in specs:
-            self.spark.sql(
-                f"CREATE TABLE IDENTIFIER({{name}}) ({spec.ddl}) USING parquet LOCATION {{folder}} "
-                "TBLPROPERTIES (primary_key = {primary}, foreign_keys = {foreign})",
-                name=f"{self.database}.{spec.name}",
-                folder=f"{self.folder}/{spec.name}",
-                primary=spec.primary_key,
-                foreign=",".join(spec.foreign_keys),
-            )
+        """A table by name. Without a metastore, one that an earlier session stored is attached."""
+        if not self.spark.catalog.tableExists(self._name(table)) and self.has(table):
+            self._create_database()
+            self.spark.catalog.createTable(self._name(table), self._location(table), "parquet")
+        return self.spark.table(self._name(table))
 
     def append(self, table: str, rows: DataFrame) -> None:
-        rows.select(*self.read(table).columns).write.insertInto(f"{self.database}.{table}")
+        rows.select(*self.read(table).columns).write.insertInto(self._name(table))
 
     def replace(self, table: str, rows: DataFrame) -> None:
-        """Replace the table's rows and schema. A rerun repairs a load that stopped halfway."""
-        folder = f"{self.folder}/{table}"
-        storage.refuse_foreign_content(self.spark, folder)
+        location = self._location(table)
+        storage.refuse_foreign_content(self.spark, location)
         self._create_database()
-        rows.write.saveAsTable(f"{self.database}.{table}", "parquet", "overwrite", path=folder)
+        rows.write.saveAsTable(self._name(table), "parquet", "overwrite", path=location)

@@ -11,6 +11,9 @@ from itertools import pairwise
 
 from pyspark.sql import DataFrame, Row, SparkSession
 
+from ledgersift.schema import TableSpec
+from ledgersift.sources.warehouse import Warehouse
+
 log = logging.getLogger(__name__)
 
 # Session settings that name a database: this prefix and url, user or password.
@@ -28,7 +31,7 @@ _RENAME = {
 
 
 @dataclass(frozen=True)
-class JdbcWarehouse:
+class JdbcWarehouse(Warehouse):
     """A database that executors read and write over up to ``connections`` connections.
 
     The password is only ever sent as a connection property. It is no part of the address, of
@@ -80,53 +83,90 @@ class JdbcWarehouse:
         """The few rows of an aggregate that the database computes."""
         return self.spark.read.jdbc(self.url, f"({query}) q", properties=self._properties).collect()
 
-    def folders_of(self, table: str) -> list[str]:
-        """The locations that replacing the table writes to: none that Spark can see."""
-        return []
+    @property
+    def _spark_jdbc(self):
+        return self.spark._jvm.org.apache.spark.sql.execution.datasources.jdbc
+
+    def _options_for(self, table: str):
+        properties = self.spark._jvm.PythonUtils.toScalaMap(self._properties)
+        return self._spark_jdbc.JdbcOptionsInWrite(self.url, _checked(table), properties)
+
+    @contextmanager
+    def _connection(self, table: str) -> Iterator:
+        """A connection made the way Spark makes its own, for what DataFrames cannot express."""
+        connection = self._dialect.createConnectionFactory(self._options_for(table)).apply(-1)
+        try:
+            yield connection
+        finally:
+            connection.close()
+
+    def _in_one_transaction(self, table: str, statements: list[str]) -> None:
+        with self._connection(table) as connection:
+            connection.setAutoCommit(False)
+            try:
+                for statement in statements:
+                    connection.createStatement().execute(statement)
+                connection.commit()
+            except BaseException:
+                connection.rollback()
+                raise
+
+    def has(self, table: str) -> bool:
+        with self._connection(table) as connection:
+            return self._spark_jdbc.JdbcUtils.tableExists(connection, self._options_for(table))
+
+    def _create(self, spec: TableSpec) -> None:
+        quoted = self._dialect.quoteIdentifier
+        keys = [f"PRIMARY KEY ({quoted(spec.primary_key)})"]
+        for dimension in spec.dimensions:
+            key = quoted(dimension.primary_key)
+            keys.append(f"FOREIGN KEY ({key}) REFERENCES {dimension.name} ({key})")
+        jvm = self.spark._jvm
+        schema = jvm.org.apache.spark.sql.types.StructType.fromDDL(spec.ddl)
+        columns = self._spark_jdbc.JdbcUtils.schemaString(
+            self._dialect, schema, False, jvm.scala.Option.empty()
+        )
+        statement = f"CREATE TABLE {spec.name} ({columns}, {', '.join(keys)})"
+        self._in_one_transaction(spec.name, [statement])
+
+    def _write(self, table: str, rows: DataFrame, mode: str) -> None:
+        writer = rows.write.option("numPartitions", self.connections)
+        writer.jdbc(self.url, _checked(table), mode, self._properties)
+
+    def append(self, table: str, rows: DataFrame) -> None:
+        """Add the rows, all or none. They go through a side table as in `replace`."""
+        loading = self._fill_side_table(table, rows)
+        columns = ", ".join(map(self._dialect.quoteIdentifier, rows.columns))
+        move = f"INSERT INTO {table} ({columns}) SELECT {columns} FROM {loading}"
+        self._in_one_transaction(table, [move, f"DROP TABLE {loading}"])
 
     def replace(self, table: str, rows: DataFrame) -> None:
         """Replace the table's rows and schema; until then readers see the earlier table.
 
-        Executors fill a side table, which takes the table's place in one transaction. An executor
-        lost just after its commit has its rows inserted again, so the side table is only
-        published if its row count is right, and is otherwise filled anew.
+        Executors fill a side table, which takes the table's place in one transaction.
         """
-        loading = f"{_checked(table)}_loading"
+        loading = self._fill_side_table(table, rows)
+        rename = _RENAME.get(self.url.split(":")[1], "ALTER TABLE {old} RENAME TO {name}")
+        swap = [f"DROP TABLE {table}"] if self.has(table) else []
+        swap.append(rename.format(old=loading, new=table, name=table.rpartition(".")[2]))
+        self._in_one_transaction(table, swap)
+
+    def _fill_side_table(self, table: str, rows: DataFrame) -> str:
+        """Write the rows to ``<table>_loading`` and return that name.
+
+        An executor lost just after its commit has its rows inserted again. The row count shows
+        that, and the side table is then filled anew.
+        """
+        loading = f"{table}_loading"
         expected = rows.count()
-        properties = {**self._properties, "numPartitions": str(self.connections)}
         for _ in range(_LOAD_ATTEMPTS):
-            rows.write.jdbc(self.url, loading, "overwrite", properties)
+            self._write(loading, rows, "overwrite")
             loaded = self._summary(f"SELECT COUNT(*) AS n FROM {loading}")[0][0]
             if loaded == expected:
-                self._swap(loading, table)
-                return
+                return loading
             log.warning("%s holds %d rows instead of %d", loading, loaded, expected)
         raise RuntimeError(f"could not load exactly {expected} rows; {table} is unchanged")
 
-    @contextmanager
-    def _transaction(self) -> Iterator:
-        jvm = self.spark._jvm
-        settings = jvm.PythonUtils.toScalaMap(self._properties)
-        jdbc = jvm.org.apache.spark.sql.execution.datasources.jdbc
-        factory = self._dialect.createConnectionFactory(jdbc.JDBCOptions(self.url, "-", settings))
-        connection = factory.apply(-1)
-        try:
-            connection.setAutoCommit(False)
-            yield connection
-            connection.commit()
-        finally:
-            connection.rollback()
-            connection.close()
-
-    def _swap(self, loading: str, table: str) -> None:
-        # Not every database has DROP TABLE IF EXISTS, so make sure that there is one to drop.
-        self.spark.range(0).write.jdbc(self.url, table, "ignore", self._properties)
-        rename = _RENAME.get(self.url.split(":")[1], "ALTER TABLE {old} RENAME TO {name}")
-        with self._transaction() as connection:
-            statement = connection.createStatement()
-            statement.execute(f"DROP TABLE {table}")
-            statement.execute(rename.format(old=loading, new=table, name=table.rpartition(".")[2]))
-
     def read(self, table: str, split_on: str | None = None) -> DataFrame:
         """Read a table in even ranges of a whole-number column, by default its first one.
 

@@ -20,6 +20,11 @@ def _resolve(spark: SparkSession, location: str):
     return filesystem, filesystem.makeQualified(path)
 
 
+def absolute(spark: SparkSession, location: str) -> str:
+    """The location with its file system's scheme and its full path."""
+    return _resolve(spark, location)[1].toString()
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The names of a folder's entries; none if the folder does not exist."""
     filesystem, path = _resolve(spark, folder)
