@@ -22,6 +22,7 @@ from ledgersift.sources.datasets import materialize
 from ledgersift.sources.tables import Dimensions
 
 _USE = ["customer_id", "account_id"]
+_DAY = ["customer_id", "full_date"]
 _HABITS = ("n", "n_outflows", "n_weekend", "n_sized", "sum_size", "sum_squares")
 
 # Until a history says otherwise, log sizes are taken to vary this much, as if seen this often.
@@ -30,6 +31,8 @@ _PRIOR_ROWS = 4
 # Sizes follow a Student's t distribution with these degrees of freedom. Its heavy tails keep one
 # freak amount from drowning out all other aspects.
 _DEGREES = 8
+# Until a history says otherwise, a customer is taken to transact once in this many days.
+_PRIOR_DAYS = 30
 
 
 def _habits(rows: DataFrame, accounts: DataFrame) -> DataFrame:
@@ -43,12 +46,15 @@ def _habits(rows: DataFrame, accounts: DataFrame) -> DataFrame:
             F.count(size).alias("n_sized"),
             F.sum(size).alias("sum_size"),
             F.sum(size * size).alias("sum_squares"),
+            F.min("full_date").alias("first_day"),
+            F.max("full_date").alias("last_day"),
         )
     )
     hot = {key: HotKeys(pairs, key) for key in _USE}
     habits = pairs.select(*_USE, F.col("n").alias("n_together"))
+    n_days = (F.datediff(F.max("last_day"), F.min("first_day")) + 1).alias("n_days")
     for key, name in zip(_USE, ("customer", "account")):
-        totals = pairs.groupBy(key).agg(F.struct(*sums(*_HABITS)).alias(name))
+        totals = pairs.groupBy(key).agg(F.struct(*sums(*_HABITS), n_days).alias(name))
         habits = lookup(habits, totals, key, "left", hot=hot[key])
     holders = accounts.select("account_id", F.col("customer_id").alias("holder_id"))
     return lookup(habits, holders, "account_id", "left", hot=hot["account_id"])
@@ -74,18 +80,27 @@ def _flag_surprise(flag: str, n_true: Column) -> Column:
     return _choice_surprise(n_alike)
 
 
+def _burst_surprise() -> Column:
+    """The Poisson deviance of the customer's other transactions that day, shared among them all."""
+    n_that_day = F.col("n_that_day")
+    usual = (F.col("customer.n") - n_that_day + 1) / (F.col("customer.n_days") + _PRIOR_DAYS)
+    others = n_that_day - 1
+    return F.when(others > usual, (others * F.log(others / usual) - others + usual) / n_that_day)
+
+
 def anomaly_scores(facts: DataFrame, dimensions: Dimensions) -> DataFrame:
     """Every fact with its ``anomaly_score``, ``main_reason`` and ``anomaly_rank``.
 
     Rank 1 is the most unusual, and equal scores share a rank.
     """
-    rows = join_dates(facts, dimensions.dates.select("date_key", "is_weekend"), "left").withColumns(
+    rows = join_dates(facts, dimensions.dates.drop("day_of_week"), "left").withColumns(
         {"log_size": amounts.log_size(), "is_outflow": F.col("amount") < 0}
     )
     is_foreign = ~F.col("holder_id").eqNullSafe(F.col("customer_id"))
     surprises = {
         "amount_for_customer": _size_surprise(F.col("customer")),
         "amount_for_account": _size_surprise(F.col("account")),
+        "busy_day": _burst_surprise(),
         "direction": _flag_surprise("is_outflow", F.col("customer.n_outflows")),
         "day_of_week": _flag_surprise("is_weekend", F.col("customer.n_weekend")),
         "foreign_account": F.when(
@@ -93,6 +108,8 @@ def anomaly_scores(facts: DataFrame, dimensions: Dimensions) -> DataFrame:
         ),
     }
     habits = _habits(rows, dimensions.accounts)
+    daily = rows.groupBy(*_DAY).agg(F.count("*").alias("n_that_day"))
+    rows = lookup(rows, daily, _DAY, "left")
     judged = lookup(rows, habits, _USE, hot=HotKeys(facts, *_USE), match_nulls=True).select(
         *map(named, facts.columns),
         *(F.coalesce(surprise, F.lit(0.0)).alias(name) for name, surprise in surprises.items()),

@@ -31,16 +31,16 @@ def _standardise(measures: DataFrame) -> DataFrame:
 
 
 def _cluster(points: DataFrame, n_groups: int, seed: int) -> DataFrame:
-    vectors = VectorAssembler(inputCols=_AXES, outputCol="features").transform(points)
-    if points.isEmpty():
-        return vectors.withColumn("peer_group", F.lit(0))
     # Equal customers count as one weighted point, so that they cannot crowd out the other seeds.
     distinct = materialize(points.groupBy(*_AXES).count())
-    examples = VectorAssembler(inputCols=_AXES, outputCol="features").transform(distinct)
+    n_groups = min(n_groups, distinct.count())
+    if n_groups < 2:
+        return points.withColumn("peer_group", F.lit(0))
+    vectors = VectorAssembler(inputCols=_AXES, outputCol="features")
     learner = KMeans(
         k=n_groups, seed=seed, maxIter=50, tol=0.01, weightCol="count", predictionCol="peer_group"
     )
-    return learner.fit(examples).transform(vectors)
+    return learner.fit(vectors.transform(distinct)).transform(vectors.transform(points))
 
 
 def peer_groups(

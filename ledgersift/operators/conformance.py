@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ledgersift.functions import values
 from ledgersift.functions.columns import named, names_where
-from ledgersift.sources.datasets import REASONS
+from ledgersift.sources.datasets import REASONS, RECORD
 
 UNFIT_COLUMNS = "unfit_columns"
 
@@ -38,9 +38,15 @@ def conform(rows: DataFrame, types: Mapping[str, str]) -> DataFrame:
 
 
 def conform_with_reasons(rows: DataFrame, types: Mapping[str, str]) -> DataFrame:
-    """`conform`, with a reason such as ``unfit:amount`` on the rows that cannot be loaded."""
+    """`conform`, giving rows with an unfit value a reason like ``unfit:amount`` and their text."""
+    typed = conform(rows.withColumn(RECORD, F.struct("*")), types)
     reason = F.concat(F.lit("unfit:"), F.col(UNFIT_COLUMNS))
-    return conform(rows, types).withColumn(REASONS, reason).drop(UNFIT_COLUMNS)
+    return with_rejects_as_json(typed.withColumn(REASONS, reason).drop(UNFIT_COLUMNS))
+
+
+def with_rejects_as_json(rows: DataFrame) -> DataFrame:
+    """Keep the struct of source values in `RECORD` only for the rows that have `REASONS`."""
+    return rows.withColumn(RECORD, F.when(F.col(REASONS).isNotNull(), F.to_json(RECORD)))
 
 
 def infer_types(rows: DataFrame) -> dict[str, str]:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgersift.operators.skew import HotKeys, lookup
-from ledgersift.sources.datasets import materialize, materialize_and_count
+from ledgersift.sources.datasets import materialize
 
 
 def _both_ways(edges: DataFrame) -> DataFrame:
@@ -81,8 +81,8 @@ def nearest_sources(
     found = sources.toDF("node").withColumn("source", F.col("node"))
     levels, swept = [], []
     for hops in count():
-        level, n_found = materialize_and_count(found.select("node", F.lit(hops).alias("hops"), "source"))
-        if not n_found:
+        level = materialize(found.select("node", F.lit(hops).alias("hops"), "source"))
+        if level.isEmpty():
             return reduce(DataFrame.union, [*levels, *swept, level])
         if hops and hops % hops_per_sweep == 0:
             parts = _unexplored_parts(links, reduce(DataFrame.union, levels), level)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ledgersift.operators import deliveries
 from ledgersift.operators.skew import lookup
 from ledgersift.schema import FACTS, SOURCE_RECORDS, STAGED
-from ledgersift.sources.datasets import materialize, materialize_and_count
+from ledgersift.sources.datasets import materialize
 from ledgersift.sources.versioned import AppendTable
 
 _LEDGER = "file_id bigint, status string, duplicate_of bigint, n_loaded bigint, digest string"
@@ -29,7 +29,7 @@ class FileLoader:
     def load(self, files: DataFrame) -> None:
         """Load those of the files that are not in the ledger yet."""
         lacking = F.array_except(F.lit(FACTS.columns), deliveries.header_of(F.col("content")))
-        arrivals, n_arrivals = materialize_and_count(
+        arrivals = materialize(
             self.ledger.unseen(files).select(
                 "file_id",
                 "delivered_at",
@@ -37,7 +37,7 @@ class FileLoader:
                 (F.size(lacking) == 0).alias("has_columns"),
             )
         )
-        if not n_arrivals:
+        if arrivals.isEmpty():
             return
         verdicts = materialize(self._judge(arrivals))
         to_load = self.bronze.unseen(verdicts.where(F.col("status") == "loaded"))

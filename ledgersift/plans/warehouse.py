@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgersift.functions.columns import named
-from ledgersift.operators.conformance import UNFIT_COLUMNS, conform
+from ledgersift.operators.conformance import UNFIT_COLUMNS, conform, with_rejects_as_json
 from ledgersift.operators.keys import failure_counts, with_key_faults
 from ledgersift.plans.stages import side_by_side
 from ledgersift.schema import FACTS, STAR_TABLES, TableSpec
@@ -74,12 +74,11 @@ def load_dimension(
         raise ValueError(f"the mapping must give each column of {spec.name} exactly once")
     renamed = source.select(
         *(named(theirs).alias(ours) for theirs, ours in mapping.items()),
-        F.to_json(F.struct(*map(named, mapping))).alias(RECORD),
+        F.struct(*map(named, mapping)).alias(RECORD),
     )
     checked = with_key_faults(conform(renamed, spec.types).drop(UNFIT_COLUMNS), spec.primary_key)
-    evidence = F.when(F.col(REASONS).isNotNull(), F.col(RECORD)).alias(RECORD)
     sifted = SiftedDataset(warehouse.spark, folder)
-    sifted.replace(checked.select(*spec.columns, REASONS, evidence))
+    sifted.replace(with_rejects_as_json(checked.select(*spec.columns, RECORD, REASONS)))
     warehouse.replace(spec.name, sifted.kept())
 
 

@@ -64,7 +64,10 @@ def _sort_out(parsed: DataFrame) -> DataFrame:
     """Tell apart what Spark calls corrupt: blank, short and over-long records."""
     columns = [name for name in parsed.columns if name != RECORD]
     record = F.col(RECORD)
-    is_blank = csv_text.is_blank(record if len(columns) > 1 else F.coalesce(record, columns[0]))
+    first = named(columns[0])
+    # Looking at the first field too keeps count() working: Spark refuses a query that needs
+    # nothing but the corrupt record.
+    is_blank = csv_text.is_blank(first) & csv_text.is_blank(record if len(columns) > 1 else first)
     is_over_long = F.size(csv_text.raw_fields(record)) > len(columns)
     return parsed.where(~is_blank.eqNullSafe(True)).withColumn(RECORD, F.when(is_over_long, record))
 

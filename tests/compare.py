@@ -48,11 +48,13 @@ def assert_rows(result: DataFrame | Iterable[tuple], expected: DataFrame | Itera
     assert len(got) == len(wanted), f"got {len(got)} rows, expected {len(wanted)}"
 
 
-def assert_matches_sql(result: DataFrame, statement: str, folder: str | Path) -> None:
-    """The same column names, types and rows as the statement gives over the folder's tables."""
+def assert_matches_sql(result: DataFrame, statement: str, folder: str | Path) -> int:
+    """The same columns and rows as the statement gives over the folder. Returns how many rows."""
     with connect(folder) as connection:
         expected = connection.sql(statement)
         types = [_SPARK_TYPES.get(str(kind), str(kind).lower()) for kind in expected.types]
         wanted = list(zip(expected.columns, types))
         assert result.dtypes == wanted, f"got columns {result.dtypes}, expected {wanted}"
-        assert_rows(result, expected.fetchall())
+        rows = expected.fetchall()
+    assert_rows(result, rows)
+    return len(rows)

@@ -27,7 +27,7 @@ def test_on_sample_tables(spark, data_root, name):
 @pytest.mark.parametrize("name", STATEMENTS)
 def test_on_awkward_tables_in_another_time_zone(spark, configure, awkward_dir, name):
     configure({"spark.sql.session.timeZone": "America/New_York"})
-    assert_matches_sql(QUERIES[name](spark, awkward_dir), STATEMENTS[name], awkward_dir)
+    assert assert_matches_sql(QUERIES[name](spark, awkward_dir), STATEMENTS[name], awkward_dir) > 0
 
 
 @pytest.mark.parametrize("name", QUERIES)
