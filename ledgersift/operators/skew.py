@@ -15,53 +15,23 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgersift.functions.columns import named
-from ledgersift.sources.datasets import materialize
+from ledgersift.runtime import input_bytes, is_small
 
 # Hot keys are estimated from about this much of the input. The estimate only steers how rows
 # are distributed; no result depends on it.
-_PROBE_BYTES = 64 << 20
+_PROBE_BYTES = 16 << 20
 # Any further key holds under a thousandth of the rows and takes the ordinary path.
 _MAX_HOT_KEYS = 1000
 # Spark's estimate for an input of unknown size.
 _UNKNOWN_SIZE = 2**63 - 1
 
 _SALT = "_salt"
-_KEY = "_lookup_key"
-
-
-def input_bytes(rows: DataFrame) -> int:
-    """The stored size of all that the DataFrame reads. Runs no job."""
-    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
-    sizes = (leaves.apply(i).computeStats().sizeInBytes() for i in range(leaves.size()))
-    return sum(int(str(size)) for size in sizes)
-
-
-def _is_small(table: DataFrame) -> bool:
-    settings = table.sparkSession._jsparkSession.sessionState().conf()
-    return input_bytes(table) <= settings.autoBroadcastJoinThreshold()
-
-
-def use_all_cores(rows: DataFrame) -> DataFrame:
-    """Deal a small input out to all cores before costly per-row work; leave a large one alone."""
-    spark = rows.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    smallest_split = spark._jsparkSession.sessionState().conf().filesOpenCostInBytes()
-    return rows.repartition(cores) if input_bytes(rows) < cores * smallest_split else rows
-
-
-def measured(table: DataFrame) -> DataFrame:
-    """Prepare for `lookup` a table that comes from a large input but is probably short.
-
-    Storing it reveals its real size, so that a short list of offending keys is broadcast and the
-    transactions are not shuffled at all. A long list is joined like any other table.
-    """
-    return table if _is_small(table) else materialize(table)
 
 
 class HotKeys:
     """The keys of a DataFrame that would each fill over half an average shuffle partition.
 
-    They are looked for on first use, in one pass over the key columns.
+    They are looked for on first use, in one pass over the key columns. A small DataFrame has none.
     """
 
     def __init__(self, rows: DataFrame, *key: str) -> None:
@@ -70,6 +40,8 @@ class HotKeys:
 
     @cached_property
     def _salts_by_hash(self) -> dict[int, int]:
+        if is_small(self._rows):
+            return {}
         size = input_bytes(self._rows)
         fraction = _PROBE_BYTES / size if _PROBE_BYTES < size < _UNKNOWN_SIZE else 1.0
         probe = self._rows.select(F.xxhash64(*self._key).alias("key")).sample(fraction, seed=0)
@@ -101,12 +73,12 @@ def lookup(
     hot: HotKeys | None = None,
     match_nulls: bool = False,
 ) -> DataFrame:
-    """Join many rows to a table that has one row per key. The rows' columns come first.
+    """Join many rows to a table that has one or a few rows per key. The rows' columns come first.
 
     ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. If the table is too large to
-    broadcast, the rows of each hot key are salted over several tasks, and that key's table row is
-    repeated for each. The salt is a hash of the row, so a retried task routes rows the same way;
-    exact copies share a salt and are left to Spark's adaptive skew join.
+    broadcast, the rows of each hot key are salted over several tasks, and that key's table rows
+    are repeated for each. The salt depends on the row and on the partition it is in, so a retried
+    task routes its rows the same way, and even exact copies are spread.
 
     Pass ``hot`` to measure the keys on a cheaper ancestor of ``rows``, or only once in a loop.
     """
@@ -114,13 +86,13 @@ def lookup(
     added = [] if how in ("left_semi", "left_anti") else [c for c in table.columns if c not in key]
     columns = [named(name) for name in rows.columns]
     hot = HotKeys(rows, *key) if hot is None else hot
-    salt = []
-    if not _is_small(table) and hot:
-        salt = [_SALT]
-        rows = rows.withColumn(_SALT, F.pmod(F.hash(*columns), hot.n_salts()))
+    if not is_small(table) and hot:
+        key.append(_SALT)
+        salt = F.pmod(F.hash(*columns, F.spark_partition_id()), hot.n_salts())
+        rows = rows.withColumn(_SALT, salt)
         table = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), hot.n_salts() - 1)))
+    condition = key
     if match_nulls:
-        rows = rows.withColumn(_KEY, F.struct(*key))
-        table = table.withColumn(_KEY, F.struct(*key)).drop(*key)
-        key = [_KEY]
-    return rows.join(table, key + salt, how).select(*columns, *map(named, added))
+        table = table.withColumnsRenamed({name: f"_their_{name}" for name in key})
+        condition = [F.col(name).eqNullSafe(F.col(f"_their_{name}")) for name in key]
+    return rows.join(table, condition, how).select(*columns, *map(named, added))

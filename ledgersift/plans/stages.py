@@ -13,8 +13,6 @@ from pyspark.sql import SparkSession
 
 log = logging.getLogger(__name__)
 
-Result = TypeVar("Result")
-
 
 class StageError(RuntimeError):
     """A stage failed. The original error is the cause."""
@@ -32,15 +30,3 @@ def stage(name: str) -> Iterator[None]:
     except Exception as error:
         raise StageError(name, error) from error
     log.info("Stage %s finished", name)
-
-
-def side_by_side(
-    spark: SparkSession, actions: Mapping[str, Callable[[], Result]]
-) -> dict[str, Result]:
-    """Submit independent Spark actions together, so that small ones fill the gaps of large ones."""
-    with ThreadPoolExecutor(len(actions)) as pool:
-        running = {
-            name: pool.submit(inheritable_thread_target(spark)(action))
-            for name, action in actions.items()
-        }
-        return {name: outcome.result() for name, outcome in running.items()}

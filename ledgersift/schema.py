@@ -8,6 +8,8 @@ from __future__ import annotations
 from collections.abc import Mapping
 from dataclasses import dataclass
 
+from pyspark.sql import DataFrame
+
 
 @dataclass(frozen=True)
 class TableSpec:
@@ -122,3 +124,19 @@ ACCOUNT_EXTRACT = TableSpec(
 RISK_SEGMENTS = ("LOW", "MEDIUM", "HIGH")
 KYC_STATUSES = ("VERIFIED", "PENDING", "EXPIRED", "REJECTED")
 ACCOUNT_TYPES = ("CHECKING", "SAVINGS", "CREDIT", "BUSINESS", "PREPAID")
+
+# Columns that only rows set aside have: why, and the source text where it could not be used.
+REASONS = "reject_reasons"
+RECORD = "rejected_record"
+
+
+@dataclass(frozen=True)
+class Dimensions:
+    """The three dimensions of the star. Each has one row per key."""
+
+    customers: DataFrame
+    accounts: DataFrame
+    dates: DataFrame
+
+    def with_specs(self) -> list[tuple[TableSpec, DataFrame]]:
+        return list(zip(FACTS.dimensions, (self.customers, self.accounts, self.dates)))

@@ -1,4 +1,4 @@
-"""Parquet datasets that a job replaces as a whole: layers, marts and intermediate results."""
+"""Parquet datasets that a job replaces as a whole: layers and marts."""
 
 from __future__ import annotations
 
@@ -12,20 +12,9 @@ from pyspark.sql.types import StructType
 
 from ledgersift.sources import storage
 
-# Columns that only rows set aside have: why, and the source text where it could not be split.
-REASONS = "reject_reasons"
-RECORD = "rejected_record"
-
 _OUTCOME = "row_outcome"
 
 
-def small_table(spark: SparkSession, rows: list[tuple], ddl: str) -> DataFrame:
-    """A few figures computed by a job, as a DataFrame whose size the optimizer knows."""
-    schema = StructType.fromDDL(ddl)
-    records = [dict(zip(schema.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
-
-
 def replace_dataset(rows: DataFrame, folder: str) -> DataFrame:
     """Store the rows in place of the folder's earlier dataset and return them as stored."""
     spark = rows.sparkSession
@@ -34,18 +23,6 @@ def replace_dataset(rows: DataFrame, folder: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute the rows once, into the shared scratch folder.
-
-    Unlike a cache the result survives lost executors, has no lineage, and has a measured size on
-    which the optimizer can base its choice of join.
-    """
-    spark = rows.sparkSession
-    folder = storage.scratch_folder(spark, "step")
-    rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
-
-
 @dataclass(frozen=True)
 class SiftedDataset:
     """The rows that a step keeps, stored beside those that it sets aside.

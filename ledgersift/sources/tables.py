@@ -10,18 +10,6 @@ from ledgersift import schema
 from ledgersift.schema import TableSpec
 
 
-@dataclass(frozen=True)
-class Dimensions:
-    """The three dimensions of the star. Each has one row per key."""
-
-    customers: DataFrame
-    accounts: DataFrame
-    dates: DataFrame
-
-    def with_specs(self) -> list[tuple[TableSpec, DataFrame]]:
-        return list(zip(schema.FACTS.dimensions, (self.customers, self.accounts, self.dates)))
-
-
 @dataclass(frozen=True)
 class Tables:
     """Reads the tables of a folder with their declared types."""

@@ -59,7 +59,7 @@ def fingerprint(spark: SparkSession, source: str) -> str:
 
 
 def write_note(spark: SparkSession, location: str, text: str = "") -> None:
-    """Write a small control file, such as a commit marker."""
+    """Write a small control file, such as a record of progress."""
     filesystem, path = _resolve(spark, location)
     stream = filesystem.create(path, True)
     try:
@@ -68,6 +68,15 @@ def write_note(spark: SparkSession, location: str, text: str = "") -> None:
         stream.close()
 
 
+def publish_note(spark: SparkSession, location: str, text: str) -> None:
+    """Write a new control file so that readers find all of it or nothing."""
+    filesystem, path = _resolve(spark, location)
+    draft = f"{location}.{uuid.uuid4().hex}"
+    write_note(spark, draft, text)
+    if filesystem.exists(path) or not filesystem.rename(_resolve(spark, draft)[1], path):
+        raise FileExistsError(f"another job has written {location}")
+
+
 def read_note(spark: SparkSession, location: str) -> str | None:
     """The text of a control file; ``None`` if it does not exist."""
     filesystem, path = _resolve(spark, location)
