@@ -9,7 +9,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgersift import queries
+from ledgersift import queries, storage
 from ledgersift.plans.layers import source_to_gold
 from ledgersift.plans.refresh import full_refresh
 from ledgersift.plans.stages import StageError
@@ -17,7 +17,6 @@ from ledgersift.plans.warehouse import create_star_schema, describe_star_schema,
 from ledgersift.schema import STAR_TABLES
 from ledgersift.session import build_session
 from ledgersift.settings import Settings
-from ledgersift.sources import storage
 from ledgersift.sources.csv_files import write_csv
 from ledgersift.sources.datasets import replace_dataset
 from ledgersift.sources.tables import Tables

@@ -16,10 +16,10 @@ from pyspark.sql import functions as F
 from ledgersift.functions import amounts
 from ledgersift.functions.columns import named, sums
 from ledgersift.operators.ordering import SortedGroups
-from ledgersift.operators.skew import HotKeys, lookup, measured
+from ledgersift.operators.skew import HotKeys, lookup
 from ledgersift.operators.star import join_dates
-from ledgersift.sources.datasets import materialize
-from ledgersift.sources.tables import Dimensions
+from ledgersift.runtime import materialize, measured
+from ledgersift.schema import Dimensions
 
 _USE = ["customer_id", "account_id"]
 _DAY = ["customer_id", "full_date"]

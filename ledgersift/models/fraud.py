@@ -22,16 +22,15 @@ from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgersift import storage
 from ledgersift.functions import amounts
 from ledgersift.functions.columns import named
 from ledgersift.functions.values import label_index
 from ledgersift.models.traits import TRAITS, Trait, with_levels
 from ledgersift.operators.skew import HotKeys, lookup
-from ledgersift.plans.stages import side_by_side
-from ledgersift.schema import ACCOUNT_TYPES, KYC_STATUSES, RISK_SEGMENTS
-from ledgersift.sources import storage
-from ledgersift.sources.datasets import materialize, replace_dataset
-from ledgersift.sources.tables import Dimensions
+from ledgersift.runtime import materialize, side_by_side
+from ledgersift.schema import ACCOUNT_TYPES, KYC_STATUSES, RISK_SEGMENTS, Dimensions
+from ledgersift.sources.datasets import replace_dataset
 
 # The profile tables that are stored with the scorecard, by the fact column they are joined on.
 _PROFILES = {
@@ -65,13 +64,11 @@ class FraudModel:
         if storage.read_note(spark, f"{folder}/scorecard.json"):
             raise FileExistsError(f"{folder} already holds a model, which jobs may be using")
         labelled = facts.where(F.col("is_fraud").isNotNull()).select(*cls.INPUTS, "is_fraud")
-        profiles = side_by_side(
-            spark,
-            {
-                key: partial(replace_dataset, rows, f"{folder}/{_PROFILES[key][0]}")
-                for key, rows in _profile(labelled, dimensions).items()
-            },
-        )
+        writes = {
+            key: partial(replace_dataset, rows, f"{folder}/{_PROFILES[key][0]}")
+            for key, rows in _profile(labelled, dimensions).items()
+        }
+        profiles = dict(zip(writes, side_by_side(spark, *writes.values())))
         scorecard = _fit(_levels_of(labelled, profiles))
         storage.write_note(spark, f"{folder}/scorecard.json", json.dumps(scorecard, indent=2))
         return cls(profiles, **scorecard)

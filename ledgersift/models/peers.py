@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgersift.functions import amounts
-from ledgersift.sources.datasets import materialize, small_table
+from ledgersift.runtime import materialize, small_table
 
 MEASURES = ("log_txn", "mean_log_amount", "outflow_share")
 

@@ -10,9 +10,8 @@ from pyspark.sql import functions as F
 from ledgersift.functions import amounts
 from ledgersift.functions.values import label_index, tidy_label
 from ledgersift.operators.star import join_dates
-from ledgersift.schema import ACCOUNT_TYPES, KYC_STATUSES, RISK_SEGMENTS
-from ledgersift.sources.datasets import materialize
-from ledgersift.sources.tables import Dimensions
+from ledgersift.runtime import materialize
+from ledgersift.schema import ACCOUNT_TYPES, KYC_STATUSES, RISK_SEGMENTS, Dimensions
 
 
 def _share(condition: Column) -> Column:

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from ledgersift.functions.columns import sums
 from ledgersift.operators.ordering import SortedGroups
-from ledgersift.operators.skew import lookup, measured
+from ledgersift.operators.skew import lookup
+from ledgersift.runtime import measured
 from ledgersift.schema import CUSTOMERS, FACTS
 
 CUSTOMER_DETAILS = CUSTOMERS.columns[1:]
@@ -31,10 +32,26 @@ def latest(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFra
     return rows.groupBy(*key).agg(last).select(*key, "last.*").select(*rows.columns)
 
 
-def latest_messages(feed: DataFrame) -> DataFrame:
-    """The message that decides each transaction's state: the one with the highest id."""
-    identified = feed.where(F.col("transaction_id").isNotNull())
-    return latest(identified, ["transaction_id"], ["message_id"])
+def latest_states(messages: DataFrame) -> DataFrame:
+    """Each transaction as its message with the highest id leaves it. A deleted one has no values.
+
+    The messages may be a stream. Taking each column on its own keeps this a hash aggregate.
+    """
+    values = {name: F.when(~is_delete(), F.col(name)) for name in FACTS.columns[1:]}
+    return (
+        messages.where(F.col("transaction_id").isNotNull())
+        .groupBy("transaction_id")
+        .agg(
+            *(F.max_by(value, "message_id").alias(name) for name, value in values.items()),
+            F.max("message_id").alias("message_id"),
+            F.max_by(is_delete(), "message_id").alias("is_deleted"),
+        )
+    )
+
+
+def unidentified_messages(messages: DataFrame) -> DataFrame:
+    """The messages that cannot be applied because they name no transaction, each once."""
+    return messages.where(F.col("transaction_id").isNull()).distinct()
 
 
 def is_usable_record() -> Column:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ledgersift.functions import values
 from ledgersift.functions.columns import named, names_where
-from ledgersift.sources.datasets import REASONS, RECORD
+from ledgersift.schema import REASONS, RECORD
 
 UNFIT_COLUMNS = "unfit_columns"
 

@@ -16,7 +16,7 @@ from ledgersift.operators.changes import is_usable_record, latest
 from ledgersift.operators.reports import fraud_transactions
 from ledgersift.operators.skew import HotKeys, lookup
 from ledgersift.operators.star import join_dates, with_day, with_segment
-from ledgersift.sources.tables import Dimensions
+from ledgersift.schema import Dimensions
 
 _VOLUME = ("total_txn", "fraud_txn", "total_amount")
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ledgersift.functions import csv_text, values
 from ledgersift.operators.conformance import UNFIT_COLUMNS, conform
-from ledgersift.operators.skew import use_all_cores
+from ledgersift.runtime import use_all_cores
 from ledgersift.schema import TableSpec
 
 

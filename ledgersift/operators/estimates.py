@@ -12,7 +12,7 @@ from ledgersift.functions.amounts import REPORTING_THRESHOLD
 from ledgersift.functions.dates import period_ends
 from ledgersift.operators.skew import HotKeys, lookup
 from ledgersift.operators.star import join_customers, with_day
-from ledgersift.sources.datasets import materialize
+from ledgersift.runtime import materialize
 
 # 2**14 HyperLogLog registers: 8 KB a day, with a standard error of 0.8%.
 _SKETCH_BITS = 14

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgersift.operators.skew import HotKeys, lookup
-from ledgersift.sources.datasets import materialize
+from ledgersift.runtime import materialize
 
 
 def _both_ways(edges: DataFrame) -> DataFrame:

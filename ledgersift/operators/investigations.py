@@ -11,7 +11,7 @@ from ledgersift.functions.values import tidy_label
 from ledgersift.operators.reports import fraud_transactions
 from ledgersift.operators.skew import lookup
 from ledgersift.operators.star import join_dates, with_day
-from ledgersift.sources.tables import Dimensions
+from ledgersift.schema import Dimensions
 
 _CUSTOMER_DAY = ["customer_id", "full_date"]
 

@@ -14,10 +14,9 @@ from pyspark.sql import functions as F
 from ledgersift.functions import amounts
 from ledgersift.functions.columns import named, names_where
 from ledgersift.operators.cleaning import is_complete
-from ledgersift.operators.skew import HotKeys, lookup, measured
-from ledgersift.schema import FACTS, TableSpec
-from ledgersift.sources.datasets import REASONS
-from ledgersift.sources.tables import Dimensions
+from ledgersift.operators.skew import HotKeys, lookup
+from ledgersift.runtime import measured
+from ledgersift.schema import FACTS, REASONS, Dimensions, TableSpec
 
 # What each foreign key points at, as it is called in reasons and check names.
 _SUBJECTS = {"customer_id": "customer", "account_id": "account", "date_key": "date"}
@@ -31,7 +30,8 @@ def _repeated_keys(rows: DataFrame, key: str) -> DataFrame:
     return _rows_per_key(rows.dropna(subset=key), key).where(F.col("n_rows") > 1)
 
 
-def _unknown_keys(facts: DataFrame, dimension: DataFrame, key: str) -> DataFrame:
+def unknown_keys(facts: DataFrame, dimension: DataFrame, key: str) -> DataFrame:
+    """The facts' values of a foreign key that the dimension lacks, with their number of rows."""
     return _rows_per_key(facts.dropna(subset=key), key).join(dimension, key, "left_anti")
 
 
@@ -67,7 +67,7 @@ def with_key_faults(rows: DataFrame, key: str, dimensions: Dimensions | None = N
     offenders = {"repeated_id": (key, _repeated_keys(rows, key))}
     for spec, dimension in dimensions.with_specs() if dimensions else []:
         column = spec.primary_key
-        offenders[f"unknown_{_SUBJECTS[column]}"] = (column, _unknown_keys(rows, dimension, column))
+        offenders[f"unknown_{_SUBJECTS[column]}"] = (column, unknown_keys(rows, dimension, column))
     flagged = rows
     for fault, (column, values) in offenders.items():
         marks = measured(values.select(column, F.lit(True).alias(fault)))
@@ -82,7 +82,7 @@ def failure_counts(facts: DataFrame, dimensions: Dimensions) -> DataFrame:
     offenders = {"id_unique": _repeated_keys(facts, key)}
     for spec, dimension in dimensions.with_specs():
         column = spec.primary_key
-        offenders[f"{_SUBJECTS[column]}_known"] = _unknown_keys(facts, dimension, column)
+        offenders[f"{_SUBJECTS[column]}_known"] = unknown_keys(facts, dimension, column)
     counts = facts.agg(
         F.count("*").alias("n_rows"),
         F.count_if(F.col(key).isNull()).alias("id_filled"),

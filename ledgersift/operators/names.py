@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgersift.operators.skew import lookup, use_all_cores
-from ledgersift.sources.datasets import materialize
+from ledgersift.operators.skew import lookup
+from ledgersift.runtime import materialize, use_all_cores
 
 # Longer stems are shuffled as their SHA-256, or a long name would cost the square of its length.
 _MAX_PLAIN_BYTES = 32

@@ -13,7 +13,7 @@ from ledgersift.functions import amounts
 from ledgersift.operators.graphs import connected_components, nearest_sources
 from ledgersift.operators.reports import fraud_transactions
 from ledgersift.operators.skew import HotKeys, lookup
-from ledgersift.sources.datasets import materialize
+from ledgersift.runtime import materialize
 
 _USE = ["customer_id", "account_id"]
 

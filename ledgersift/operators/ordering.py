@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from ledgersift.operators.skew import HotKeys, lookup
-from ledgersift.sources.datasets import materialize
+from ledgersift.runtime import materialize
 
 _SLICE = "_slice"
 _PIECE = "_piece"

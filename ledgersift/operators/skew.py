@@ -64,6 +64,16 @@ class HotKeys:
         return F.when(self.is_hot(), by_hash[F.xxhash64(*self._key)]).otherwise(1)
 
 
+def _stable_hash(rows: DataFrame) -> Column:
+    """A hash that a retried task computes alike, so that no row is lost or doubled.
+
+    It leaves out doubles, since a sum can differ in its last bits between attempts, and takes in
+    the partition, which spreads even exact copies.
+    """
+    ids = (named(name) for name, sql_type in rows.dtypes if sql_type == "bigint")
+    return F.hash(F.spark_partition_id(), *ids)
+
+
 def lookup(
     rows: DataFrame,
     table: DataFrame,
@@ -77,8 +87,7 @@ def lookup(
 
     ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. If the table is too large to
     broadcast, the rows of each hot key are salted over several tasks, and that key's table rows
-    are repeated for each. The salt depends on the row and on the partition it is in, so a retried
-    task routes its rows the same way, and even exact copies are spread.
+    are repeated for each.
 
     Pass ``hot`` to measure the keys on a cheaper ancestor of ``rows``, or only once in a loop.
     """
@@ -88,8 +97,7 @@ def lookup(
     hot = HotKeys(rows, *key) if hot is None else hot
     if not is_small(table) and hot:
         key.append(_SALT)
-        salt = F.pmod(F.hash(*columns, F.spark_partition_id()), hot.n_salts())
-        rows = rows.withColumn(_SALT, salt)
+        rows = rows.withColumn(_SALT, F.pmod(_stable_hash(rows), hot.n_salts()))
         table = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), hot.n_salts() - 1)))
     condition = key
     if match_nulls:

@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 from ledgersift.functions import dates as calendar
 from ledgersift.functions.columns import named
 from ledgersift.operators.skew import HotKeys, lookup
-from ledgersift.schema import CUSTOMERS, DATES
-from ledgersift.sources.tables import Dimensions
+from ledgersift.schema import CUSTOMERS, DATES, Dimensions
 
 
 def join_customers(facts: DataFrame, customers: DataFrame, how: str = "inner") -> DataFrame:

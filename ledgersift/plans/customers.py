@@ -11,9 +11,9 @@ from ledgersift.operators.changes import (
     is_usable_record,
     latest_records,
 )
+from ledgersift.runtime import materialize
 from ledgersift.schema import CUSTOMER_RECORDS, CUSTOMERS
-from ledgersift.sources.datasets import materialize
-from ledgersift.sources.versioned import AppendTable, KeyedTable
+from ledgersift.sources.incremental import AppendTable, JobTables, KeyedTable
 
 
 class CustomerDimension:
@@ -25,8 +25,9 @@ class CustomerDimension:
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         ddl = CUSTOMER_RECORDS.ddl
-        self.table = KeyedTable(spark, f"{root}/customers", ddl, ["customer_id"])
-        self.set_aside = KeyedTable(spark, f"{root}/set_aside", ddl, ["record_id"])
+        self._tables = JobTables(spark, root)
+        self.table = KeyedTable(self._tables, "customers", ddl, ["customer_id"])
+        self.set_aside = KeyedTable(self._tables, "set_aside", ddl, ["record_id"])
 
     def read(self) -> DataFrame:
         return self.table.read().select(*CUSTOMERS.columns)
@@ -53,8 +54,9 @@ class CustomerDimension:
             .where(is_new | (stamp > F.col("old_stamp")))
             .select(*CUSTOMER_RECORDS.columns, outcome.alias("outcome"))
         )
-        self.set_aside.merge(records.where(~is_usable_record()).distinct())
-        self.table.merge(newer)
+        with self._tables.together():
+            self.set_aside.merge(records.where(~is_usable_record()).distinct())
+            self.table.merge(newer)
         outcomes = newer.select("customer_id", "outcome")
         return self.read().join(outcomes, "customer_id", "left").fillna({"outcome": "unchanged"})
 
@@ -72,13 +74,14 @@ class CustomerHistory:
     )
 
     def __init__(self, spark: SparkSession, root: str) -> None:
-        self._records = AppendTable(spark, f"{root}/records", CUSTOMER_RECORDS.ddl, ["record_id"])
-        self.table = KeyedTable(spark, f"{root}/versions", self._DDL, ["customer_id", "valid_from"])
+        self._tables = JobTables(spark, root)
+        self._records = AppendTable(self._tables, "records", CUSTOMER_RECORDS.ddl)
+        self.table = KeyedTable(self._tables, "versions", self._DDL, ["customer_id", "valid_from"])
 
     def fold(self, records: DataFrame) -> None:
         """Work records of any date into the history of the customers whom they concern."""
-        usable = records.where(is_usable_record())
-        concerned = usable.select("customer_id")
-        self._records.append(usable)
-        versions = customer_versions(self._records.read(concerned))
-        self.table.merge(versions, removed=self.table.read(concerned))
+        with self._tables.together():
+            fresh = self._records.append(records.where(is_usable_record()))
+            concerned = fresh.select("customer_id")
+            versions = customer_versions(self._records.read(concerned).union(fresh))
+            self.table.exchange(self.table.read(concerned), versions)

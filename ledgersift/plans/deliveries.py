@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from ledgersift.operators import deliveries
 from ledgersift.operators.skew import lookup
+from ledgersift.runtime import materialize
 from ledgersift.schema import FACTS, SOURCE_RECORDS, STAGED
-from ledgersift.sources.datasets import materialize
-from ledgersift.sources.versioned import AppendTable
+from ledgersift.sources.incremental import AppendTable, JobTables
 
 _LEDGER = "file_id bigint, status string, duplicate_of bigint, n_loaded bigint, digest string"
 _BRONZE = f"file_id bigint, {STAGED.ddl}, other_fields array<struct<name: string, value: string>>"
@@ -18,19 +18,20 @@ _BRONZE = f"file_id bigint, {STAGED.ddl}, other_fields array<struct<name: string
 class FileLoader:
     """Bronze rows with their ``file_id``, and a ledger of every file that has been seen.
 
-    Bronze is committed before the ledger. A run that stopped between the two finds those files
-    in bronze on its restart and only writes their ledger entries.
+    A run's rows and its ledger entries count together or not at all, so a stop neither loses nor
+    doubles a file.
     """
 
     def __init__(self, spark: SparkSession, root: str) -> None:
-        self.bronze = AppendTable(spark, f"{root}/bronze", _BRONZE, ["file_id"])
-        self.ledger = AppendTable(spark, f"{root}/ledger", _LEDGER, ["file_id"])
+        self._tables = JobTables(spark, root)
+        self.bronze = AppendTable(self._tables, "bronze", _BRONZE)
+        self.ledger = AppendTable(self._tables, "ledger", _LEDGER)
 
     def load(self, files: DataFrame) -> None:
         """Load those of the files that are not in the ledger yet."""
         lacking = F.array_except(F.lit(FACTS.columns), deliveries.header_of(F.col("content")))
         arrivals = materialize(
-            self.ledger.unseen(files).select(
+            files.join(self.ledger.read(), "file_id", "left_anti").select(
                 "file_id",
                 "delivered_at",
                 F.sha2("content", 256).alias("digest"),
@@ -40,12 +41,11 @@ class FileLoader:
         if arrivals.isEmpty():
             return
         verdicts = materialize(self._judge(arrivals))
-        to_load = self.bronze.unseen(verdicts.where(F.col("status") == "loaded"))
-        wanted = files.join(to_load, "file_id", "left_semi")
-        self.bronze.append(deliveries.complete_records(wanted, SOURCE_RECORDS.columns))
-        loaded = self.bronze.read(verdicts.select("file_id"))
-        counts = loaded.groupBy("file_id").agg(F.count("*").alias("n_loaded"))
-        self.ledger.append(verdicts.join(counts, "file_id", "left").fillna({"n_loaded": 0}))
+        wanted = files.join(verdicts.where(F.col("status") == "loaded"), "file_id", "left_semi")
+        with self._tables.together():
+            loaded = self.bronze.append(deliveries.complete_records(wanted, SOURCE_RECORDS.columns))
+            counts = loaded.groupBy("file_id").agg(F.count("*").alias("n_loaded"))
+            self.ledger.append(verdicts.join(counts, "file_id", "left").fillna({"n_loaded": 0}))
 
     def _judge(self, arrivals: DataFrame) -> DataFrame:
         """Each new file's status. Contents are compared by digest, so they are never shuffled."""

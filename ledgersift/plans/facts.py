@@ -5,29 +5,29 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgersift.operators.changes import is_delete, latest_messages, latest_records
+from ledgersift.operators.changes import latest_records, latest_states, unidentified_messages
 from ledgersift.operators.cleaning import drop_incomplete_rows
+from ledgersift.operators.keys import unknown_keys
 from ledgersift.operators.skew import lookup
 from ledgersift.plans.refresh import type_facts
+from ledgersift.runtime import materialize, measured
 from ledgersift.schema import FACTS, FEED
-from ledgersift.sources.versioned import AppendTable, KeyedTable
+from ledgersift.sources.incremental import AppendTable, JobTables, KeyedTable
 
 
 class FactsById:
     """A fact table that takes inserts, corrections and deletions by transaction id."""
 
     def __init__(self, spark: SparkSession, root: str) -> None:
-        self.table = KeyedTable(spark, f"{root}/facts", FACTS.ddl, [FACTS.primary_key])
-        self.set_aside = KeyedTable(spark, f"{root}/set_aside", FEED.ddl, ["message_id"])
+        self._tables = JobTables(spark, root)
+        self.table = KeyedTable(self._tables, "facts", FACTS.ddl, [FACTS.primary_key])
+        self.set_aside = KeyedTable(self._tables, "set_aside", FEED.ddl, ["message_id"])
 
     def upsert(self, messages: DataFrame) -> None:
         """Apply a batch of the change feed. Batches must come in order of their message ids."""
-        is_identified = F.col("transaction_id").isNotNull()
-        self.set_aside.merge(messages.where(~is_identified).distinct())
-        self.table.merge(
-            latest_messages(messages.drop("booked_at", "published_at")).where(~is_delete()),
-            removed=messages.where(is_identified & is_delete()),
-        )
+        with self._tables.together():
+            self.set_aside.merge(unidentified_messages(messages))
+            self.table.merge(latest_states(messages), is_removal=F.col("is_deleted"))
 
 
 class FactsByDay:
@@ -55,42 +55,33 @@ class FactsByDay:
 
 
 class HeldFacts:
-    """Facts split into the accepted ones and those that wait for their customer to be known.
+    """Facts split into the ``accepted`` ones and those ``held`` until their customer is known.
 
-    Each step first stores its decision in the quarantine and then appends the released rows to
-    the accepted facts under the same version. If it stops in between, the next step finishes the
-    append, so no row is lost or released twice.
+    A row leaves the one table and enters the other in the same step, so a stop can neither lose it
+    nor release it twice.
     """
 
     def __init__(self, spark: SparkSession, root: str) -> None:
-        key = [FACTS.primary_key]
-        ddl = f"{FACTS.ddl}, released boolean, risk_segment string"
-        self.accepted = AppendTable(spark, f"{root}/accepted", FACTS.ddl, key)
-        self._quarantine = KeyedTable(spark, f"{root}/quarantine", ddl, key)
-
-    def held(self) -> DataFrame:
-        return self._quarantine.read().where(~F.col("released")).select(*FACTS.columns)
+        self._tables = JobTables(spark, root)
+        self.accepted = AppendTable(self._tables, "accepted", FACTS.ddl)
+        self.held = AppendTable(self._tables, "quarantine", FACTS.ddl)
 
     def load(self, facts: DataFrame, customers: DataFrame) -> None:
         """Make the first split: facts that name an unknown customer are held."""
-        known = customers.select("customer_id", F.lit(True).alias("is_known"))
-        checked = lookup(facts, known, "customer_id", "left")
-        is_held = F.col("customer_id").isNotNull() & F.col("is_known").isNull()
-        undecided = {"released": F.lit(False), "risk_segment": F.lit(None).cast("string")}
-        self.accepted.append(checked.where(~is_held), version=0)
-        self._quarantine.replace(checked.where(is_held).withColumns(undecided), version=0)
+        unknown = measured(unknown_keys(facts, customers, "customer_id").select("customer_id"))
+        with self._tables.together():
+            self.accepted.replace(lookup(facts, unknown, "customer_id", "left_anti"))
+            self.held.replace(lookup(facts, unknown, "customer_id", "left_semi"))
 
     def replay(self, records: DataFrame) -> DataFrame:
         """Release the held facts whose customer has a record, and return the decision on each."""
-        self._accept_released()
         arrived = latest_records(records).select(
             "customer_id", F.lit(True).alias("released"), "risk_segment"
         )
-        decided = lookup(self.held(), arrived, "customer_id", "left").fillna({"released": False})
-        self._quarantine.replace(decided)
-        self._accept_released()
-        return self._quarantine.read()
-
-    def _accept_released(self) -> None:
-        for version in self._quarantine.versions()[-1:]:
-            self.accepted.append(self._quarantine.read().where("released"), version)
+        decided = materialize(
+            lookup(self.held.read(), arrived, "customer_id", "left").fillna({"released": False})
+        )
+        with self._tables.together():
+            self.accepted.append(decided.where("released"))
+            self.held.replace(decided.where("NOT released"))
+        return decided

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import hashlib
 import json
 import logging
 from collections.abc import Callable
@@ -11,22 +10,15 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgersift import storage
 from ledgersift.operators import reports
 from ledgersift.operators.conformance import conform_with_reasons
 from ledgersift.operators.keys import with_key_faults
 from ledgersift.plans.refresh import extract_raw, transform_bronze
-from ledgersift.plans.stages import side_by_side, stage
-from ledgersift.schema import FACTS
-from ledgersift.sources import storage
-from ledgersift.sources.datasets import (
-    REASONS,
-    SiftedDataset,
-    materialize,
-    read_layer,
-    replace_dataset,
-    small_table,
-)
-from ledgersift.sources.tables import Dimensions
+from ledgersift.plans.stages import stage
+from ledgersift.runtime import fingerprint, materialize, side_by_side, small_table
+from ledgersift.schema import FACTS, REASONS, Dimensions
+from ledgersift.sources.datasets import SiftedDataset, read_layer, replace_dataset
 
 log = logging.getLogger(__name__)
 
@@ -62,8 +54,8 @@ def build_gold(facts: DataFrame, customers: DataFrame, dates: DataFrame, folder:
         "risk_segment_summary": (reports.risk_segment_summary(facts, customers), "total_txn"),
         "fraud_by_day_of_week": (reports.fraud_by_day_of_week(facts, dates), "fraud_txn"),
     }
-    actions = {name: partial(store, name, *mart) for name, mart in marts.items()}
-    return reduce(DataFrame.union, side_by_side(facts.sparkSession, actions).values())
+    actions = (partial(store, name, *mart) for name, mart in marts.items())
+    return reduce(DataFrame.union, side_by_side(facts.sparkSession, *actions))
 
 
 class _Progress:
@@ -119,9 +111,8 @@ def source_to_gold(
         marts = build_gold(silver.kept(), dimensions.customers, dimensions.dates, gold)
         return dict(marts.select("mart", "n_rows").collect())
 
-    dimension_files = [sorted(dimension.inputFiles()) for _, dimension in dimensions.with_specs()]
-    inputs = repr([storage.fingerprint(spark, source), dimension_files])
-    progress = _Progress(spark, note, hashlib.sha256(inputs.encode()).hexdigest())
+    dimension_files = fingerprint(*(dimension for _, dimension in dimensions.with_specs()))
+    progress = _Progress(spark, note, f"{storage.fingerprint(spark, source)}-{dimension_files}")
     progress.run("raw", raw_layer)
     progress.run("bronze", bronze_layer)
     progress.run("silver", silver_layer)

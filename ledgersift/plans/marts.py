@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgersift import storage
 from ledgersift.functions import amounts
 from ledgersift.operators import monitoring
-from ledgersift.operators.changes import is_delete, latest_messages
+from ledgersift.operators.changes import latest_states
 from ledgersift.operators.star import join_customers
-from ledgersift.sources.datasets import materialize, replace_dataset
-from ledgersift.sources.versioned import KeyedTable
+from ledgersift.runtime import fingerprint, materialize, measured
+from ledgersift.schema import FACTS
+from ledgersift.sources.datasets import replace_dataset
+from ledgersift.sources.incremental import JobTables, KeyedTable
 
 _CELL = ["date_key", "risk_segment"]
 _CELL_DDL = "date_key bigint, risk_segment string"
@@ -30,19 +33,32 @@ _TOTALS = {
 class DailySegmentMart:
     """Volume per day and risk segment, kept current from the change feed without rebuilding.
 
-    The mart remembers what each transaction contributed. A batch takes the old contributions of
-    its transactions out of their cells and adds the new ones; other cells are not touched.
+    A batch takes its transactions' old values out of their cells and adds the new ones; other
+    cells are not touched. The facts are not copied: the mart stores only its cells and the
+    corrections so far, so it needs the same ``facts`` and ``customers`` for as long as it lives.
     """
 
-    def __init__(self, spark: SparkSession, root: str) -> None:
-        self._contributions = KeyedTable(
-            spark,
-            f"{root}/contributions",
-            f"transaction_id bigint, {_CELL_DDL}, amount double, is_fraud boolean",
-            ["transaction_id"],
-        )
+    def __init__(self, facts: DataFrame, customers: DataFrame, root: str) -> None:
+        self._facts = facts
+        self._segments = customers.select("customer_id", "risk_segment")
+        self._tables = JobTables(facts.sparkSession, root)
+        self._corrections = KeyedTable(self._tables, "corrections", FACTS.ddl, ["transaction_id"])
         totals = ", ".join(f"{name} {sql_type}" for name, sql_type in _TOTALS.items())
-        self._cells = KeyedTable(spark, f"{root}/cells", f"{_CELL_DDL}, {totals}", _CELL)
+        self._cells = KeyedTable(self._tables, "cells", f"{_CELL_DDL}, {totals}", _CELL)
+        self._bind_to(fingerprint(facts, customers))
+
+    def _bind_to(self, inputs: str) -> None:
+        spark, note = self._tables.spark, f"{self._tables.root}/_inputs"
+        built_from = storage.read_note(spark, note)
+        if built_from is None:
+            storage.publish_note(spark, note, inputs)
+        elif built_from != inputs:
+            raise ValueError(f"{self._tables.root} was built from other facts or customers")
+
+    @property
+    def last_batch(self) -> int:
+        """The number of the last batch applied. The build counts as batch 0."""
+        return self._tables.manifest().n_batches - 1
 
     def read(self) -> DataFrame:
         total = amounts.to_cents("exact_amount").cast("double") + F.col("outsize_amount")
@@ -50,48 +66,41 @@ class DailySegmentMart:
             *_CELL, "total_txn", "fraud_txn", total.alias("total_amount")
         )
 
-    def applied_batches(self) -> list[int]:
-        return [version for version in self._cells.versions() if version > 0]
-
-    def build(self, facts: DataFrame, customers: DataFrame) -> None:
-        """Fill a new mart from the stored facts."""
-        self._contributions.replace(_with_segment(facts, customers), version=0)
-        self._cells.replace(_add_up(_signed(self._contributions.read(before=1), 1)), version=0)
+    def build(self) -> None:
+        """Fill a new mart from the facts. A mart that is built already stays as it is."""
+        if self._tables.is_due(0):
+            with self._tables.together(0):
+                self._cells.replace(_add_up(self._signed(self._facts, 1)))
 
-    def refresh(self, messages: DataFrame, customers: DataFrame, batch_no: int) -> None:
+    def refresh(self, messages: DataFrame, batch_no: int) -> None:
         """Apply a batch, numbered from 1 in order of message ids. A repeat changes nothing."""
         if batch_no < 1:
             raise ValueError("batches are numbered from 1")
-        if batch_no in self._cells.versions():
+        if not self._tables.is_due(batch_no):
             return
-        decisive = materialize(latest_messages(messages.drop("booked_at", "published_at")))
-        ids = decisive.select("transaction_id")
-        old = self._contributions.read(ids, before=batch_no)
-        new = _with_segment(decisive.where(~is_delete()), customers)
-        change = materialize(_add_up(_signed(new, 1).union(_signed(old, -1))))
+        states = materialize(latest_states(messages))
+        old = self._corrections.read(states.select("transaction_id"), start=self._facts)
+        moves = self._signed(states.where("NOT is_deleted"), 1).union(self._signed(measured(old), -1))
+        change = materialize(_add_up(moves))
         outsize = F.when(F.col("outsize_txn") > 0, F.col("outsize_amount")).otherwise(0.0)
         cells = _add_up(change.union(self._cells.read(change.select(*_CELL))))
-        cells = cells.where(F.col("total_txn") > 0).withColumn("outsize_amount", outsize)
-        self._contributions.merge(new, removed=ids, version=batch_no)
-        self._cells.merge(cells, removed=change, version=batch_no)
-
-
-def _with_segment(facts: DataFrame, customers: DataFrame) -> DataFrame:
-    return join_customers(facts, customers.select("customer_id", "risk_segment"))
-
-
-def _signed(contributions: DataFrame, sign: int) -> DataFrame:
-    amount = F.col("amount") * sign
-    is_exact = F.abs("amount") <= _MAX_EXACT_AMOUNT
-    is_outsize = amounts.is_finite() & ~is_exact
-    return contributions.select(
-        *_CELL,
-        F.lit(sign).alias("total_txn"),
-        F.when(F.col("is_fraud"), sign).otherwise(0).alias("fraud_txn"),
-        F.when(is_exact, amount).otherwise(0).cast(_EXACT).alias("exact_amount"),
-        F.when(is_outsize, sign).otherwise(0).alias("outsize_txn"),
-        F.when(is_outsize, amount).otherwise(0).alias("outsize_amount"),
-    )
+        with self._tables.together(batch_no):
+            self._corrections.merge(states, is_removal=F.col("is_deleted"))
+            self._cells.merge(cells.withColumn("outsize_amount", outsize), F.col("total_txn") == 0)
+
+    def _signed(self, facts: DataFrame, sign: int) -> DataFrame:
+        """What the known customers' facts add to their cells, or take from them."""
+        amount = F.col("amount") * sign
+        is_exact = F.abs("amount") <= _MAX_EXACT_AMOUNT
+        is_outsize = amounts.is_finite() & ~is_exact
+        return join_customers(facts.drop("transaction_id", "account_id"), self._segments).select(
+            *_CELL,
+            F.lit(sign).alias("total_txn"),
+            F.when(F.col("is_fraud"), sign).otherwise(0).alias("fraud_txn"),
+            F.when(is_exact, amount).otherwise(0).cast(_EXACT).alias("exact_amount"),
+            F.when(is_outsize, sign).otherwise(0).alias("outsize_txn"),
+            F.when(is_outsize, amount).otherwise(0).alias("outsize_amount"),
+        )
 
 
 def _add_up(parts: DataFrame) -> DataFrame:

@@ -7,16 +7,15 @@ import json
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgersift import storage
 from ledgersift.models import fraud
 from ledgersift.models.fraud import FraudModel
 from ledgersift.operators.conformance import conform
 from ledgersift.operators.star import with_day
 from ledgersift.plans.refresh import extract_raw
 from ledgersift.plans.stages import stage
-from ledgersift.schema import FACTS
-from ledgersift.sources import storage
+from ledgersift.schema import FACTS, Dimensions
 from ledgersift.sources.datasets import replace_dataset
-from ledgersift.sources.tables import Dimensions
 
 
 def train_and_test(

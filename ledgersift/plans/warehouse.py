@@ -11,23 +11,17 @@ from pyspark.sql import functions as F
 from ledgersift.functions.columns import named
 from ledgersift.operators.conformance import UNFIT_COLUMNS, conform, with_rejects_as_json
 from ledgersift.operators.keys import failure_counts, with_key_faults
-from ledgersift.plans.stages import side_by_side
-from ledgersift.schema import FACTS, STAR_TABLES, TableSpec
-from ledgersift.sources.datasets import REASONS, RECORD, SiftedDataset, replace_dataset, small_table
-from ledgersift.sources.tables import Dimensions
+from ledgersift.runtime import side_by_side, small_table
+from ledgersift.schema import FACTS, REASONS, RECORD, STAR_TABLES, Dimensions, TableSpec
+from ledgersift.sources.datasets import SiftedDataset, replace_dataset
 from ledgersift.sources.warehouse import Warehouse
 
 
 def create_star_schema(warehouse: Warehouse, facts: DataFrame, dimensions: Dimensions) -> None:
     """Create the four tables and fill them, admitting only the facts that satisfy the keys."""
     warehouse.create(STAR_TABLES)
-    side_by_side(
-        warehouse.spark,
-        {
-            spec.name: partial(warehouse.append, spec.name, rows)
-            for spec, rows in dimensions.with_specs()
-        },
-    )
+    fills = (partial(warehouse.append, spec.name, rows) for spec, rows in dimensions.with_specs())
+    side_by_side(warehouse.spark, *fills)
     checked = with_key_faults(facts, FACTS.primary_key, dimensions)
     warehouse.append(FACTS.name, checked.where(F.col(REASONS).isNull()).select(*FACTS.columns))
 

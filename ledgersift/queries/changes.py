@@ -12,8 +12,8 @@ from ledgersift.plans.facts import FactsByDay, FactsById, HeldFacts
 from ledgersift.plans.marts import DailySegmentMart
 from ledgersift.queries import sql_parts as sql
 from ledgersift.schema import FACTS
-from ledgersift.sources.storage import scratch_folder
 from ledgersift.sources.tables import Tables
+from ledgersift.storage import scratch_folder
 
 _LATEST_RECORDS = """(
     SELECT * FROM customer_records WHERE customer_id IS NOT NULL AND effective_at IS NOT NULL
@@ -103,10 +103,10 @@ LEFT JOIN {_LATEST_RECORDS} r USING (customer_id) WHERE f.customer_id IS NOT NUL
 def gold_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily risk-segment mart, built once and then refreshed by the feed in two batches."""
     tables = Tables(spark, data_dir)
-    mart = DailySegmentMart(spark, scratch_folder(spark, "mart"))
-    mart.build(tables.facts, tables.customers)
+    mart = DailySegmentMart(tables.facts, tables.customers, scratch_folder(spark, "mart"))
+    mart.build()
     for batch_no, batch in enumerate(consecutive_batches(tables.feed, F.col("message_id"), 2), 1):
-        mart.refresh(batch, tables.customers, batch_no)
+        mart.refresh(batch, batch_no)
     return mart.read()
 
 

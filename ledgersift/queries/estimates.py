@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgersift.operators import estimates
 from ledgersift.sources.datasets import replace_dataset
-from ledgersift.sources.storage import scratch_folder
 from ledgersift.sources.tables import Tables
+from ledgersift.storage import scratch_folder
 
 
 def approx_active_customers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,8 +12,8 @@ from ledgersift.plans.deliveries import FileLoader
 from ledgersift.queries import sql_parts as sql
 from ledgersift.schema import FACTS, SOURCE_RECORDS, STAGED
 from ledgersift.sources.csv_files import restore_source, write_csv
-from ledgersift.sources.storage import scratch_folder
 from ledgersift.sources.tables import Tables
+from ledgersift.storage import scratch_folder
 
 
 def extract_raw(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,8 +10,8 @@ from ledgersift.models.peers import peer_groups
 from ledgersift.models.segments import predict_risk_segments
 from ledgersift.plans import scoring
 from ledgersift.sources.csv_files import restore_source
-from ledgersift.sources.storage import scratch_folder
 from ledgersift.sources.tables import Tables
+from ledgersift.storage import scratch_folder
 
 # A transaction is put before an investigator from this estimated probability of fraud.
 ALERT_SCORE = 0.2

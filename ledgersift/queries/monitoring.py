@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgersift.operators import monitoring
 from ledgersift.plans.marts import build_case_queue
 from ledgersift.queries import sql_parts as sql
-from ledgersift.sources.storage import scratch_folder
 from ledgersift.sources.tables import Tables
+from ledgersift.storage import scratch_folder
 
 
 def daily_threshold_alerts(spark: SparkSession, data_dir: str) -> DataFrame:

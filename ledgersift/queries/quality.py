@@ -12,8 +12,8 @@ from ledgersift.plans import warehouse
 from ledgersift.queries import sql_parts as sql
 from ledgersift.schema import FACTS, STAGED, STAR_TABLES
 from ledgersift.sources.catalog import CatalogWarehouse
-from ledgersift.sources.storage import scratch_folder
 from ledgersift.sources.tables import Tables
+from ledgersift.storage import scratch_folder
 
 
 def drop_incomplete_rows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,8 +8,8 @@ from ledgersift.models.fraud import FraudModel
 from ledgersift.queries import sql_parts as sql
 from ledgersift.schema import FEED
 from ledgersift.sources.csv_files import restore_source
-from ledgersift.sources.storage import scratch_folder
 from ledgersift.sources.tables import Tables
+from ledgersift.storage import scratch_folder
 from ledgersift.streaming.alerts import FraudConfirmations, FraudScores, HighValueAlerts
 from ledgersift.streaming.bronze import BronzeIngest
 from ledgersift.streaming.jobs import read_feed

@@ -10,13 +10,12 @@ from ledgersift.operators.star import calendar_for
 from ledgersift.plans import layers, refresh
 from ledgersift.plans.warehouse import create_star_schema, describe_star_schema, load_dimension
 from ledgersift.queries import sql_parts as sql
-from ledgersift.schema import ACCOUNT_EXTRACT, ACCOUNTS, DATES, FACTS, STAR_TABLES
+from ledgersift.schema import ACCOUNT_EXTRACT, ACCOUNTS, DATES, FACTS, REASONS, STAR_TABLES
 from ledgersift.sources.catalog import CatalogWarehouse
 from ledgersift.sources.csv_files import restore_source
-from ledgersift.sources.datasets import REASONS
 from ledgersift.sources.jdbc import JdbcWarehouse
-from ledgersift.sources.storage import scratch_folder
 from ledgersift.sources.tables import Tables
+from ledgersift.storage import scratch_folder
 
 # The account system's column names, and ours.
 ACCOUNT_MAPPING = {

@@ -43,7 +43,7 @@ def is_small(rows: DataFrame) -> bool:
 
 def fingerprint(*tables: DataFrame) -> str:
     """A digest that changes when one of the tables is read from other files."""
-    files = [sorted(table.inputFiles()) for table in tables]
+    files = [(sorted(table.inputFiles()), input_bytes(table)) for table in tables]
     return hashlib.sha256(repr(files).encode()).hexdigest()
 
 

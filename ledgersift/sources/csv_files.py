@@ -9,12 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from ledgersift import storage
 from ledgersift.functions import csv_text
 from ledgersift.functions.columns import named
 from ledgersift.operators.conformance import UNFIT_COLUMNS, conform, infer_types
-from ledgersift.schema import SOURCE_RECORDS
-from ledgersift.sources import csv_lines, storage
-from ledgersift.sources.datasets import RECORD
+from ledgersift.schema import RECORD, SOURCE_RECORDS
+from ledgersift.sources import csv_lines
 
 # Spark's CSV reader gives a whole file to one task if quotes may hold line breaks. Sources with
 # a file larger than this are read by lines instead, which splits.

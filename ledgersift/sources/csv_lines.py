@@ -14,7 +14,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from ledgersift.functions import csv_text
-from ledgersift.sources.datasets import RECORD, materialize
+from ledgersift.runtime import materialize
+from ledgersift.schema import RECORD
 
 
 class Header(NamedTuple):

@@ -4,13 +4,11 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
-from ledgersift.sources import storage
+from ledgersift import storage
+from ledgersift.schema import REASONS, RECORD
 
 _OUTCOME = "row_outcome"
 

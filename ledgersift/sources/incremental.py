@@ -1,8 +1,9 @@
-"""The Parquet tables of a job that works batch by batch, without a table-format plug-in.
+"""The Parquet tables of a job that works batch by batch.
 
-Every write goes to a new folder, and a small manifest, written at the end of the batch, lists the
-folders that make up each table. A batch thus changes all its tables or none, a job that stops
-halfway leaves the earlier tables readable, and a write costs as much as the batch, not the table.
+Parquet files cannot be updated in place. So every write goes to a new folder, and a small
+manifest, published at the end of the batch, lists the folders that make up each table. A batch
+thus changes all its tables or none, a job that stops halfway leaves the earlier tables readable,
+and a write costs as much as the batch, not the table.
 """
 
 from __future__ import annotations
@@ -12,34 +13,31 @@ import json
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
-from typing import TypedDict
+from dataclasses import asdict, dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ledgersift import storage
 from ledgersift.operators.skew import lookup
-from ledgersift.runtime import small_table
+from ledgersift.runtime import is_small, small_table
 
 # So many parts of equal size are folded into one. A table then has a few dozen parts after a
 # million batches, and each row has been rewritten about six times.
 PARTS_PER_FOLD = 8
 
-_WRITE_NO = "_write_no"
+_VERSION = "_version"
 _REMOVED = "_removed"
 
 
-class _Part(TypedDict):
-    folder: str
-    n_writes: int
+@dataclass
+class _Manifest:
+    """Per table, the folder of its last full write, and those since with their number of writes."""
 
-
-class _Layout(TypedDict):
-    """Where a table is: its rows when it was last replaced, and what was written since."""
-
-    snapshot: str | None
-    parts: list[_Part]
+    n_batches: int = 0
+    snapshots: dict[str, str] = field(default_factory=dict)
+    parts: dict[str, dict[str, int]] = field(default_factory=dict)
 
 
 class JobTables:
@@ -48,99 +46,93 @@ class JobTables:
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark = spark
         self.root = root
-        self._open: dict[str, _Layout] | None = None
-        names = storage.list_names(spark, f"{root}/_batches")
-        self._seen = (max(map(int, filter(str.isdigit, names)), default=0), {})
-
-    def _committed(self) -> tuple[int, dict[str, _Layout]]:
-        n_batches, layouts = self._seen
-        while manifest := storage.read_note(self.spark, f"{self.root}/_batches/{n_batches}"):
-            n_batches, layouts = self._seen = n_batches + 1, json.loads(manifest)
-        return n_batches, layouts
-
-    @property
-    def n_batches(self) -> int:
-        return self._committed()[0]
+        self._published = _Manifest()
+        self._draft: _Manifest | None = None
+        names = storage.list_names(spark, f"{root}/_manifests")
+        self._next_no = max(map(int, filter(str.isdigit, names)), default=0)
+
+    def manifest(self) -> _Manifest:
+        """The newest manifest, even if another process has just published it."""
+        while text := storage.read_note(self.spark, f"{self.root}/_manifests/{self._next_no}"):
+            self._published = _Manifest(**json.loads(text))
+            self._next_no += 1
+        return self._published
 
     def is_due(self, batch_no: int) -> bool:
         """Whether a batch, counted from 0, is the next one rather than a repeat."""
-        upcoming = self.n_batches
+        upcoming = self.manifest().n_batches
         if batch_no > upcoming:
             raise ValueError(f"batch {batch_no} is out of order: {upcoming} is not applied yet")
         return batch_no == upcoming
 
     @contextmanager
-    def batch(self) -> Iterator[None]:
-        """Make the writes within count together. Until then reads give the earlier tables."""
-        if self._open is not None:
-            yield
+    def together(self, batch_no: int | None = None) -> Iterator[_Manifest]:
+        """Make the writes within count together, and record ``batch_no`` as applied with them.
+
+        Until then reads give the earlier tables.
+        """
+        if self._draft is not None:
+            yield self._draft
             return
-        batch_no, layouts = self._committed()
-        self._open = copy.deepcopy(layouts)
+        self._draft = copy.deepcopy(self.manifest())
+        location = f"{self.root}/_manifests/{self._next_no}"
+        if batch_no is not None:
+            self._draft.n_batches = batch_no + 1
         try:
-            yield
-            manifest = json.dumps(self._open, indent=2)
-            storage.publish_note(self.spark, f"{self.root}/_batches/{batch_no}", manifest)
+            yield self._draft
+            storage.publish_note(self.spark, location, json.dumps(asdict(self._draft), indent=2))
         finally:
-            self._open = None
-
-    def layout_of(self, table: str) -> _Layout:
-        return self._committed()[1].get(table, _Layout(snapshot=None, parts=[]))
-
-    @contextmanager
-    def changing(self, table: str) -> Iterator[_Layout]:
-        """A table's layout in the open batch, or else in a batch of its own."""
-        with self.batch():
-            yield self._open.setdefault(table, _Layout(snapshot=None, parts=[]))
-
-    def unused_folders(self) -> list[str]:
-        """What no table needs any more. It may be deleted while the job is not running."""
-        unused = []
-        for table, layout in self._committed()[1].items():
-            used = {layout["snapshot"], *(part["folder"] for part in layout["parts"])}
-            names = storage.list_names(self.spark, f"{self.root}/{table}")
-            unused += [f"{self.root}/{table}/{name}" for name in names if name not in used]
-        return sorted(unused)
+            self._draft = None
 
 
 class _Table:
-    def __init__(self, tables: JobTables, name: str, ddl: str, key: Sequence[str] = ()) -> None:
+    def __init__(self, tables: JobTables, name: str, ddl: str) -> None:
         self._tables = tables
-        self._spark = tables.spark
         self.name = name
-        self.ddl = self._part_ddl = ddl
-        self.key = list(key)
+        self.folder = f"{tables.root}/{name}"
+        self.ddl = ddl
         self.columns = StructType.fromDDL(ddl).names
 
     def replace(self, rows: DataFrame) -> None:
-        """Make the rows the whole table. Their keys need not be unique."""
-        with self._tables.changing(self.name) as layout:
-            layout.update(snapshot=self._write(rows.select(*self.columns)), parts=[])
+        """Make the rows the whole table."""
+        with self._tables.together() as manifest:
+            manifest.snapshots[self.name] = self._write(rows.select(*self.columns))
+            manifest.parts.pop(self.name, None)
+
+    def unused_folders(self) -> list[str]:
+        """What the table no longer needs. These may be deleted while the job is not running."""
+        snapshot, parts = self._folders()
+        names = set(storage.list_names(self._tables.spark, self.folder)) - {*snapshot, *parts}
+        return [f"{self.folder}/{name}" for name in sorted(names)]
+
+    def _folders(self) -> tuple[list[str], list[str]]:
+        manifest = self._tables.manifest()
+        snapshot = manifest.snapshots.get(self.name)
+        return [snapshot] if snapshot else [], list(manifest.parts.get(self.name, ()))
 
     def _write(self, rows: DataFrame) -> str:
-        folder = f"{self._tables.n_batches}-{uuid.uuid4().hex}"
-        rows.write.parquet(f"{self._tables.root}/{self.name}/{folder}")
-        return folder
-
-    def _scan(self, folders: Sequence[str | None], ddl: str) -> DataFrame:
-        paths = [f"{self._tables.root}/{self.name}/{folder}" for folder in folders if folder]
-        if not paths:
-            return small_table(self._spark, [], ddl)
-        return self._spark.read.schema(ddl).parquet(*paths)
-
-    def _combined(self, parts: Sequence[_Part]) -> DataFrame:
-        return self._scan([part["folder"] for part in parts], self._part_ddl)
-
-    def _add_part(self, parts: list[_Part], rows: DataFrame) -> DataFrame:
-        added = _Part(folder=self._write(rows), n_writes=1)
-        parts.append(added)
-        while len(newest := parts[-PARTS_PER_FOLD:]) == PARTS_PER_FOLD:
-            if newest[0]["n_writes"] != newest[-1]["n_writes"]:
-                break
-            folder = self._write(self._combined(newest))
-            n_writes = sum(part["n_writes"] for part in newest)
-            parts[-PARTS_PER_FOLD:] = [_Part(folder=folder, n_writes=n_writes)]
-        return self._combined([added])
+        name = uuid.uuid4().hex
+        rows.write.parquet(f"{self.folder}/{name}")
+        return name
+
+    def _scan(self, names: Sequence[str], ddl: str) -> DataFrame:
+        spark = self._tables.spark
+        if not names:
+            return small_table(spark, [], ddl)
+        return spark.read.schema(ddl).parquet(*(f"{self.folder}/{name}" for name in names))
+
+    def _combine(self, parts: Sequence[str]) -> DataFrame:
+        return self._scan(parts, self.ddl)
+
+    def _add_part(self, rows: DataFrame) -> DataFrame:
+        with self._tables.together() as manifest:
+            parts = manifest.parts.setdefault(self.name, {})
+            added, n_writes = self._write(rows), 1
+            parts[added] = n_writes
+            while len(equal := [p for p in parts if parts[p] == n_writes]) == PARTS_PER_FOLD:
+                n_writes = sum(map(parts.pop, equal))
+                parts[self._write(self._combine(equal))] = n_writes
+        return self._combine([added])
 
 
 class AppendTable(_Table):
@@ -148,96 +140,80 @@ class AppendTable(_Table):
 
     def read(self, keys: DataFrame | None = None) -> DataFrame:
         """All rows, or those that match a row of ``keys``, which has any of the table's columns."""
-        layout = self._tables.layout_of(self.name)
-        folders = [layout["snapshot"], *(part["folder"] for part in layout["parts"])]
-        rows = self._scan(folders, self.ddl)
-        return _matching([rows], keys)[0] if any(folders) else rows
+        snapshot, parts = self._folders()
+        return _matching(self._scan(snapshot + parts, self.ddl), keys)
 
     def append(self, rows: DataFrame) -> DataFrame:
         """Add the rows and return them as stored."""
-        with self._tables.changing(self.name) as layout:
-            return self._add_part(layout["parts"], rows.select(*self.columns))
-
-    def unseen(self, rows: DataFrame) -> DataFrame:
-        """The given rows whose key is not in the table yet, without their copies."""
-        stored = self.read(rows.select(*self.key))
-        return rows.distinct().join(stored, self.key, "left_anti").select(*rows.columns)
+        return self._add_part(rows.select(*self.columns))
 
 
 class KeyedTable(_Table):
-    """A table whose rows are replaced or removed by key.
+    """A table whose rows are replaced or removed by key. Null is a key like any other.
 
-    It may start from ``base``, rows that stay where they are and must not change.
+    The later merge wins, unless ``version`` names a column: then the row with its highest value
+    does, whenever it came. Keys need not be unique in the rows that the table starts from.
     """
 
     def __init__(
-        self,
-        tables: JobTables,
-        name: str,
-        ddl: str,
-        key: Sequence[str],
-        base: DataFrame | None = None,
+        self, tables: JobTables, name: str, ddl: str, key: Sequence[str], version: str | None = None
     ) -> None:
-        super().__init__(tables, name, ddl, key)
-        self._part_ddl = f"{ddl}, {_REMOVED} boolean, {_WRITE_NO} int"
-        self._base = base
+        super().__init__(tables, name, ddl)
+        self.key = list(key)
+        self._version = version
 
-    def read(self, keys: DataFrame | None = None) -> DataFrame:
-        """All rows, or those that match a row of ``keys``, which has some of the key's columns."""
-        layout = self._tables.layout_of(self.name)
-        if layout["snapshot"] is None and self._base is not None:
-            start = self._base.select(*self.columns)
-        else:
-            start = self._scan([layout["snapshot"]], self.ddl)
-            if layout["snapshot"] is None and not layout["parts"]:
-                return start
-        if not layout["parts"]:
-            return _matching([start], keys)[0]
-        start, changes = _matching([start, self._combined(layout["parts"])], keys)
-        changed_keys = changes.select(*self.key)
-        untouched = lookup(start, changed_keys, self.key, "left_anti", match_nulls=True)
-        return untouched.union(self._remaining(changes))
-
-    def merge(self, rows: DataFrame, removed: DataFrame | None = None) -> DataFrame:
-        """Remove the keys in ``removed``, then let ``rows``, one per key, replace their keys.
-
-        Returns the rows as stored.
+    def read(self, keys: DataFrame | None = None, start: DataFrame | None = None) -> DataFrame:
+        """All rows, or those that match a row of ``keys``, which has some of the key's columns.
+
+        A table that holds only corrections is read on top of ``start``, the rows they correct.
         """
-        changes = rows.select(*self.columns, F.lit(False).alias(_REMOVED))
-        if removed is not None:
-            gone = removed.select(*self.key).distinct().withColumn(_REMOVED, F.lit(True))
-            changes = changes.unionByName(gone, allowMissingColumns=True)
-        with self._tables.changing(self.name) as layout:
-            write_no = F.lit(sum(part["n_writes"] for part in layout["parts"]))
-            stored = self._add_part(layout["parts"], changes.withColumn(_WRITE_NO, write_no))
-        return self._remaining(stored)
-
-    def _remaining(self, changes: DataFrame) -> DataFrame:
-        return changes.where(~F.col(_REMOVED)).select(*self.columns)
-
-    def _combined(self, parts: Sequence[_Part]) -> DataFrame:
+        snapshot, parts = self._folders()
+        start = self._scan(snapshot, self.ddl) if start is None else start.select(*self.columns)
+        start = _matching(start, keys)
+        if not parts:
+            return start
+        changes = self._combine(parts, keys)
+        untouched = lookup(start, changes.select(self.key), self.key, "left_anti", match_nulls=True)
+        return untouched.union(changes.where(~F.col(_REMOVED)).select(*self.columns))
+
+    def merge(self, rows: DataFrame, is_removal: Column | None = None) -> None:
+        """Let each row replace its key, or only remove it. No key may come twice."""
+        removed = F.lit(False) if is_removal is None else is_removal
+        with self._tables.together() as manifest:
+            n_earlier = sum(manifest.parts.get(self.name, {}).values())
+            version = (F.col(self._version) if self._version else F.lit(n_earlier)).cast("bigint")
+            marks = (removed.alias(_REMOVED), version.alias(_VERSION))
+            self._add_part(rows.select(*self.columns, *marks))
+
+    def exchange(self, old: DataFrame, new: DataFrame) -> None:
+        """Remove the keys of the ``old`` rows and then merge the ``new`` ones."""
+        gone = old.select(*self.key, F.lit(True).alias(_REMOVED))
+        changes = new.select(*self.columns).unionByName(gone, allowMissingColumns=True)
+        self.merge(changes, F.col(_REMOVED).isNotNull())
+
+    def _combine(self, parts: Sequence[str], keys: DataFrame | None = None) -> DataFrame:
         """Each key's last change. A part has at most two rows per key, so no key is hot."""
-        changes = super()._combined(parts)
+        stored = self._scan(parts, f"{self.ddl}, {_REMOVED} boolean, {_VERSION} bigint")
+        changes = _matching(stored, keys)
         if len(parts) == 1:
             return changes
-        newest_first = Window.partitionBy(*self.key).orderBy(F.desc(_WRITE_NO), _REMOVED)
+        newest_first = Window.partitionBy(*self.key).orderBy(F.desc(_VERSION), _REMOVED)
         aged = changes.withColumn("_age", F.row_number().over(newest_first))
         return aged.where(F.col("_age") == 1).drop("_age")
 
 
-def _matching(tables: list[DataFrame], keys: DataFrame | None) -> list[DataFrame]:
-    """Each table's rows with one of the keys.
+def _matching(rows: DataFrame, keys: DataFrame | None) -> DataFrame:
+    """The rows that have one of the keys.
 
     Ids and times grow as data arrives, so limiting the scan to the keys' range lets Parquet
     statistics skip most of a long history.
     """
     if keys is None:
-        return tables
-    # As text, times make the round trip without passing through any time zone.
-    ends = (F.array(F.min(name), F.max(name)).cast("array<string>") for name in keys.columns)
-    for (name, sql_type), span in zip(keys.dtypes, keys.agg(*ends).first()):
-        low, high = (F.lit(end).cast(sql_type) for end in span)
-        in_range = F.col(name).between(low, high) | F.col(name).isNull()
-        tables = [table.where(in_range) for table in tables]
-    wanted = keys.distinct()
-    return [lookup(table, wanted, keys.columns, "left_semi", match_nulls=True) for table in tables]
+        return rows
+    if not is_small(rows):
+        # As text, times make the round trip without passing through any time zone.
+        ends = (F.array(F.min(name), F.max(name)).cast("array<string>") for name in keys.columns)
+        for (name, sql_type), span in zip(keys.dtypes, keys.agg(*ends).first()):
+            low, high = (F.lit(end).cast(sql_type) for end in span)
+            rows = rows.where(F.col(name).between(low, high) | F.col(name).isNull())
+    return lookup(rows, keys.distinct(), keys.columns, "left_semi", match_nulls=True)

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgersift import schema
-from ledgersift.schema import TableSpec
+from ledgersift.schema import Dimensions, TableSpec
 
 
 @dataclass(frozen=True)

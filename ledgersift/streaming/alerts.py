@@ -12,15 +12,13 @@ from ledgersift.functions.amounts import REPORTING_THRESHOLD
 from ledgersift.models.fraud import FraudModel
 from ledgersift.operators.changes import is_delete, is_insert
 from ledgersift.operators.star import join_customers
-from ledgersift.sources.versioned import AppendTable
-from ledgersift.streaming.jobs import FeedJob, Journal
+from ledgersift.sources.incremental import AppendTable
+from ledgersift.streaming.jobs import FeedJob, once_each
 
 
 class HighValueAlerts(FeedJob):
     """One alert, with the customer's risk details, for each message above the threshold."""
 
-    _MESSAGE = ("message_id", "transaction_id", "customer_id", "amount", "booked_at")
-
     def __init__(
         self,
         spark: SparkSession,
@@ -32,17 +30,18 @@ class HighValueAlerts(FeedJob):
         self._details = customers.select("customer_id", "kyc_status", "risk_segment")
         self._threshold = threshold
         self._alerts = AppendTable(
-            spark,
-            f"{root}/alerts",
+            self.tables,
+            "alerts",
             "message_id bigint, transaction_id bigint, customer_id bigint, amount double, "
             "booked_at timestamp_ntz, kyc_status string, risk_segment string",
-            ["message_id"],
         )
 
-    def apply(self, messages: DataFrame, batch_id: int) -> None:
-        large = messages.where(~is_delete() & amounts.is_high_value(self._threshold))
-        fresh = self._alerts.unseen(large.select(*self._MESSAGE)).distinct()
-        self._alerts.append(join_customers(fresh, self._details, "left"), batch_id)
+    def follow(self, feed: DataFrame) -> DataFrame:
+        large = feed.where(~is_delete() & amounts.is_high_value(self._threshold))
+        return once_each(large, "transaction_id", "customer_id", "amount", "booked_at")
+
+    def store(self, rows: DataFrame) -> None:
+        self._alerts.append(join_customers(rows, self._details, "left"))
 
     def read(self) -> DataFrame:
         return self._alerts.read()
@@ -55,12 +54,13 @@ class FraudScores(FeedJob):
         super().__init__(spark, root)
         self._model = FraudModel.load(spark, model_folder)
         ddl = "message_id bigint, transaction_id bigint, fraud_score double"
-        self._scores = AppendTable(spark, f"{root}/scores", ddl, ["message_id"])
+        self._scores = AppendTable(self.tables, "scores", ddl)
+
+    def follow(self, feed: DataFrame) -> DataFrame:
+        return once_each(feed.where(is_insert()), "transaction_id", *FraudModel.INPUTS)
 
-    def apply(self, messages: DataFrame, batch_id: int) -> None:
-        inserts = messages.where(is_insert())
-        inputs = inserts.select("message_id", "transaction_id", *FraudModel.INPUTS)
-        self._scores.append(self._model.score(self._scores.unseen(inputs).distinct()), batch_id)
+    def store(self, rows: DataFrame) -> None:
+        self._scores.append(self._model.score(rows))
 
     def read(self) -> DataFrame:
         return self._scores.read()
@@ -69,49 +69,53 @@ class FraudScores(FeedJob):
 class FraudConfirmations(FeedJob):
     """Matches a booking that passed unflagged with each update that flags it soon enough.
 
-    Either may arrive first: a match is made in the batch that brings the second of the two.
+    Either may arrive first: a match is made in the batch that brings the second of the two. A
+    faulty source may book under one id over and over, so the bookings of an id are dealt into
+    ``n_lanes``, and each confirmation, of which there are few, goes into all of them. The number
+    of lanes must stay the same across restarts.
     """
 
     def __init__(
-        self, spark: SparkSession, root: str, max_delay: timedelta = timedelta(days=30)
+        self,
+        spark: SparkSession,
+        root: str,
+        max_delay: timedelta = timedelta(days=30),
+        n_lanes: int = 16,
     ) -> None:
         super().__init__(spark, root)
         self._max_delay = max_delay
-        self._journal = Journal(
-            spark,
-            f"{root}/journal",
-            *("operation", "transaction_id", "customer_id", "amount", "published_at"),
-        )
+        self._n_lanes = n_lanes
         self._matches = AppendTable(
-            spark,
-            f"{root}/matches",
+            self.tables,
+            "matches",
             "booking_id bigint, confirmation_id bigint, transaction_id bigint, "
             "customer_id bigint, amount double, delay_seconds bigint",
-            ["booking_id", "confirmation_id"],
         )
 
-    def apply(self, messages: DataFrame, batch_id: int) -> None:
+    def follow(self, feed: DataFrame) -> DataFrame:
+        identified = feed.where(F.col("transaction_id").isNotNull())
         is_flagged = F.col("is_fraud").eqNullSafe(True)
-        is_relevant = F.when(is_flagged, F.col("operation") == "UPDATE").otherwise(is_insert())
-        relevant = messages.where(F.col("transaction_id").isNotNull() & is_relevant)
-        fresh = self._journal.admit(relevant, batch_id)
-        earlier = self._journal.read(fresh.select("transaction_id"), before=batch_id)
-        matches = self._match(fresh, fresh.union(earlier)).union(self._match(earlier, fresh))
-        self._matches.append(matches, batch_id)
-
-    def _match(self, with_bookings: DataFrame, with_confirmations: DataFrame) -> DataFrame:
-        bookings = with_bookings.where(is_insert()).withColumnRenamed("message_id", "booking_id")
-        confirmations = with_confirmations.where(~is_insert()).select(
-            "transaction_id",
-            F.col("message_id").alias("confirmation_id"),
-            F.col("published_at").alias("confirmed_at"),
+        unflagged = identified.where(is_insert() & ~is_flagged)
+        bookings = (
+            once_each(unflagged, "transaction_id", "customer_id", "amount", "published_at")
+            .withColumnRenamed("message_id", "booking_id")
+            .withColumn("lane", F.pmod(F.hash("booking_id"), self._n_lanes))
+        )
+        flagging = identified.where((F.col("operation") == "UPDATE") & is_flagged)
+        confirmations = (
+            once_each(flagging, "transaction_id", "published_at")
+            .toDF("confirmation_id", "transaction_id", "confirmed_at")
+            .withColumn("lane", F.explode(F.lit(list(range(self._n_lanes)))))
         )
         delay = F.col("confirmed_at") - F.col("published_at")
         return (
-            bookings.join(confirmations, "transaction_id")
+            bookings.join(confirmations, ["transaction_id", "lane"])
             .where(delay.between(F.lit(timedelta(0)), F.lit(self._max_delay)))
             .withColumn("delay_seconds", delay.cast("bigint"))
         )
 
+    def store(self, rows: DataFrame) -> None:
+        self._matches.append(rows)
+
     def read(self) -> DataFrame:
         return self._matches.read()

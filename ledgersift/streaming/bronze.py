@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StringType, StructField, StructType
 
+from ledgersift import storage
 from ledgersift.operators.cleaning import missing_columns
 from ledgersift.plans.refresh import TOO_LONG
-from ledgersift.schema import SOURCE_RECORDS
-from ledgersift.sources import csv_files, storage
-from ledgersift.sources.datasets import REASONS, RECORD
+from ledgersift.schema import REASONS, RECORD, SOURCE_RECORDS
+from ledgersift.sources import csv_files
 
 _IS_KEPT = "is_kept"
 

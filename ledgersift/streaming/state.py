@@ -6,75 +6,64 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgersift.functions.columns import sums
-from ledgersift.operators.changes import is_delete, latest_messages
+from ledgersift.operators.changes import latest_states, unidentified_messages
 from ledgersift.schema import FACTS, FEED
-from ledgersift.sources.datasets import materialize
-from ledgersift.sources.versioned import KeyedTable
-from ledgersift.streaming.jobs import FeedJob, Journal
-
-
-def _news(messages: DataFrame, states: KeyedTable, batch_id: int) -> DataFrame:
-    """The batch's messages that supersede a transaction's state, with that state as ``old``."""
-    stored = states.read(messages.select("transaction_id"), before=batch_id)
-    old = stored.select("transaction_id", F.struct(*stored.columns).alias("old"))
-    return (
-        latest_messages(messages)
-        .join(old, "transaction_id", "left")
-        .where(F.col("old").isNull() | (F.col("message_id") > F.col("old.message_id")))
-    )
+from ledgersift.sources.incremental import KeyedTable
+from ledgersift.streaming.jobs import FeedJob
 
 
 class CurrentFacts(FeedJob):
     """One row per transaction, from its newest message.
 
-    A deleted transaction keeps an empty row, so that an older message cannot bring it back.
+    The table itself lets the highest message id win, so a batch is merged without reading it. A
+    deleted transaction keeps an empty row, so that an older message cannot bring it back.
     """
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         super().__init__(spark, root)
         ddl = f"{FACTS.ddl}, message_id bigint, is_deleted boolean"
-        self.table = KeyedTable(spark, f"{root}/facts", ddl, ["transaction_id"])
-        self.set_aside = Journal(spark, f"{root}/set_aside", *FEED.columns[1:])
-
-    def apply(self, messages: DataFrame, batch_id: int) -> None:
-        self.set_aside.admit(messages.where(F.col("transaction_id").isNull()), batch_id)
-        states = messages.select(
-            "transaction_id",
-            *(F.when(~is_delete(), F.col(name)).alias(name) for name in FACTS.columns[1:]),
-            "message_id",
-            is_delete().alias("is_deleted"),
-        )
-        self.table.merge(_news(states, self.table, batch_id), version=batch_id)
+        self.table = KeyedTable(self.tables, "facts", ddl, ["transaction_id"], version="message_id")
+        self.set_aside = KeyedTable(self.tables, "set_aside", FEED.ddl, ["message_id"])
+
+    def follow(self, feed: DataFrame) -> DataFrame:
+        return feed
+
+    def store(self, rows: DataFrame) -> None:
+        self.set_aside.merge(unidentified_messages(rows))
+        self.table.merge(latest_states(rows))
 
     def read(self) -> DataFrame:
         return self.table.read()
 
 
 class FraudCounts(FeedJob):
-    """Live fraud counts per customer. They fall when a flag is cleared, moved or deleted."""
+    """Live fraud counts per customer. They fall when a flag is cleared, moved or deleted.
+
+    Beside the counts the job stores the current frauds, to know whose count a change lowers.
+    """
+
+    output_mode = "update"
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         super().__init__(spark, root)
-        self._states = KeyedTable(
-            spark,
-            f"{root}/states",
-            "transaction_id bigint, message_id bigint, customer_id bigint, is_fraud boolean",
-            ["transaction_id"],
+        self._frauds = KeyedTable(
+            self.tables, "frauds", "transaction_id bigint, customer_id bigint", ["transaction_id"]
         )
         self._counts = KeyedTable(
-            spark, f"{root}/counts", "customer_id bigint, fraud_count bigint", ["customer_id"]
+            self.tables, "counts", "customer_id bigint, fraud_count bigint", ["customer_id"]
         )
 
-    def apply(self, messages: DataFrame, batch_id: int) -> None:
-        states = messages.withColumn("is_fraud", F.col("is_fraud") & ~is_delete())
-        news = materialize(_news(states.select(*self._states.columns), self._states, batch_id))
-        gained = news.where("is_fraud").select("customer_id", F.lit(1).alias("fraud_count"))
-        lost = news.where("old.is_fraud").select("old.customer_id", F.lit(-1))
-        moves = gained.union(lost)
+    def follow(self, feed: DataFrame) -> DataFrame:
+        return latest_states(feed).select("transaction_id", "customer_id", "is_fraud")
+
+    def store(self, rows: DataFrame) -> None:
+        old = self._frauds.read(rows.select("transaction_id"))
+        new = rows.where("is_fraud")
+        moves = new.select("customer_id", F.lit(1)).union(old.select("customer_id", F.lit(-1)))
         stored = self._counts.read(moves.select("customer_id"))
         counts = stored.union(moves).groupBy("customer_id").agg(*sums("fraud_count"))
-        self._states.merge(news, version=batch_id)
-        self._counts.merge(counts.where("fraud_count > 0"), removed=lost, version=batch_id)
+        self._frauds.exchange(old, new)
+        self._counts.merge(counts, is_removal=F.col("fraud_count") == 0)
 
     def read(self) -> DataFrame:
         return self._counts.read()

@@ -13,20 +13,17 @@ from ledgersift.functions.columns import sums
 from ledgersift.operators.changes import is_insert
 from ledgersift.operators.star import with_segment
 from ledgersift.schema import FEED
-from ledgersift.sources.versioned import AppendTable, KeyedTable
-from ledgersift.streaming.jobs import FeedJob, Journal
+from ledgersift.sources.incremental import AppendTable, KeyedTable
+from ledgersift.streaming.jobs import FeedJob, once_each
 
 
 def _is_timed_insert() -> Column:
     return is_insert() & F.col("booked_at").isNotNull()
 
 
-def _add_to(totals: KeyedTable, increments: DataFrame, batch_id: int) -> None:
-    """Add the batch's partial totals to the stored ones of the same keys."""
-    stored = totals.read(increments.select(*totals.key))
-    measures = sums(*(name for name in totals.columns if name not in totals.key))
-    combined = stored.unionByName(increments.select(*totals.columns))
-    totals.merge(combined.groupBy(*totals.key).agg(*measures), version=batch_id)
+def _start_of(length: str, slide: str | None = None) -> Column:
+    """The start of each period of that length in which the message was booked."""
+    return F.window("booked_at", length, slide)["start"]
 
 
 class HourlyVolume(FeedJob):
@@ -46,33 +43,44 @@ class HourlyVolume(FeedJob):
         super().__init__(spark, root)
         self._customers = customers
         self._max_delay = max_delay
-        self._journal = Journal(spark, f"{root}/journal", *FEED.columns[2:])
-        self.late = AppendTable(spark, f"{root}/late", self._journal.ddl, ["message_id"])
+        self.late = AppendTable(self.tables, "late", FEED.ddl)
         self._totals = KeyedTable(
-            spark,
-            f"{root}/totals",
+            self.tables,
+            "totals",
             "hour_start timestamp_ntz, risk_segment string, "
             "total_txn bigint, fraud_txn bigint, total_amount double",
             ["hour_start", "risk_segment"],
         )
 
-    def apply(self, messages: DataFrame, batch_id: int) -> None:
-        fresh = self._journal.admit(messages.where(_is_timed_insert()), batch_id)
+    def follow(self, feed: DataFrame) -> DataFrame:
+        return once_each(feed.where(_is_timed_insert()), *FEED.columns[1:])
+
+    def store(self, rows: DataFrame) -> None:
         is_late = F.col("published_at") - F.col("booked_at") > F.lit(self._max_delay)
-        self.late.append(fresh.where(is_late), batch_id)
-        per_customer = (
-            fresh.where(~is_late)
-            .groupBy("customer_id", F.window("booked_at", "1 hour")["start"].alias("hour_start"))
-            .agg(amounts.total_txn(), amounts.fraud_txn(), amounts.total_amount())
+        self.late.append(rows.where(is_late))
+        counted = rows.where(~is_late).withColumn("hour_start", _start_of("1 hour"))
+        per_customer = counted.groupBy("customer_id", "hour_start").agg(
+            amounts.total_txn(), amounts.fraud_txn(), amounts.total_amount()
+        )
+        added = with_segment(per_customer, self._customers).select(*self._totals.columns)
+        self._totals.merge(
+            self._totals.read(counted.select("hour_start"))
+            .union(added)
+            .groupBy(*self._totals.key)
+            .agg(*sums("total_txn", "fraud_txn", "total_amount"))
         )
-        _add_to(self._totals, with_segment(per_customer, self._customers), batch_id)
 
     def read(self) -> DataFrame:
         return self._totals.read().withColumn("total_amount", amounts.to_cents("total_amount"))
 
 
 class SlidingDepositAlerts(FeedJob):
-    """Customers whose smaller deposits exceed the threshold within a sliding period."""
+    """Customers whose smaller deposits exceed the threshold within a sliding period.
+
+    Deposits only add up, so an alert may grow but is never withdrawn.
+    """
+
+    output_mode = "update"
 
     def __init__(
         self,
@@ -85,31 +93,31 @@ class SlidingDepositAlerts(FeedJob):
         super().__init__(spark, root)
         self._threshold = threshold
         self._window = (period, slide)
-        self._journal = Journal(spark, f"{root}/journal", "customer_id", "amount", "booked_at")
-        self._totals = KeyedTable(
-            spark,
-            f"{root}/totals",
+        self._alerts = KeyedTable(
+            self.tables,
+            "alerts",
             "customer_id bigint, period_start timestamp_ntz, total_txn bigint, total_amount double",
             ["customer_id", "period_start"],
         )
 
-    def apply(self, messages: DataFrame, batch_id: int) -> None:
-        deposits = messages.where(
+    def follow(self, feed: DataFrame) -> DataFrame:
+        deposits = feed.where(
             _is_timed_insert()
             & F.col("customer_id").isNotNull()
             & amounts.is_unreported_deposit(self._threshold)
         )
-        period_start = F.window("booked_at", *self._window)["start"].alias("period_start")
-        increments = (
-            self._journal.admit(deposits, batch_id)
-            .groupBy("customer_id", period_start)
-            .agg(amounts.total_txn(), amounts.total_amount())
+        return (
+            once_each(deposits, "customer_id", "amount", "booked_at")
+            .groupBy("customer_id", _start_of(*self._window).alias("period_start"))
+            .agg(amounts.total_txn(), amounts.to_cents(F.sum("amount")).alias("total_amount"))
+            .where(F.col("total_amount") > self._threshold)
         )
-        _add_to(self._totals, increments, batch_id)
+
+    def store(self, rows: DataFrame) -> None:
+        self._alerts.merge(rows)
 
     def read(self) -> DataFrame:
-        totals = self._totals.read().withColumn("total_amount", amounts.to_cents("total_amount"))
-        return totals.where(F.col("total_amount") > self._threshold)
+        return self._alerts.read()
 
 
 class AccountBursts(FeedJob):
@@ -128,39 +136,40 @@ class AccountBursts(FeedJob):
         super().__init__(spark, root)
         self._max_gap = max_gap
         self._min_txn = min_txn
-        self._journal = Journal(spark, f"{root}/journal", "account_id", "amount", "booked_at")
         self._runs = KeyedTable(
-            spark,
-            f"{root}/runs",
+            self.tables,
+            "runs",
             "account_id bigint, first_at timestamp_ntz, last_at timestamp_ntz, "
             "total_txn bigint, turnover double",
-            ["account_id", "first_at"],
+            ["account_id", "last_at"],
         )
 
-    def apply(self, messages: DataFrame, batch_id: int) -> None:
-        booked = messages.where(_is_timed_insert() & F.col("account_id").isNotNull())
-        fresh = self._journal.admit(booked, batch_id)
+    def follow(self, feed: DataFrame) -> DataFrame:
+        booked = feed.where(_is_timed_insert() & F.col("account_id").isNotNull())
+        return once_each(booked, "account_id", "amount", "booked_at")
+
+    def store(self, rows: DataFrame) -> None:
         # Messages within one gap-long slot are always one run. Totalling slots first leaves even
         # the busiest account with a few rows an hour to sort.
-        slot = F.window("booked_at", f"{self._max_gap.total_seconds()} seconds")
-        slots = fresh.groupBy("account_id", slot).agg(
+        slot = _start_of(f"{self._max_gap.total_seconds()} seconds")
+        slots = rows.groupBy("account_id", slot).agg(
             F.min("booked_at").alias("first_at"),
             F.max("booked_at").alias("last_at"),
             amounts.total_txn(),
             amounts.turnover(),
         )
-        nearby = self._runs_near(fresh)
-        runs = self._join_up(nearby.union(slots.select(*nearby.columns)))
-        self._runs.merge(runs, removed=nearby, version=batch_id)
+        nearby = self._runs_near(rows)
+        self._runs.exchange(nearby, self._join_up(nearby.union(slots.select(*nearby.columns))))
 
     def _runs_near(self, messages: DataFrame) -> DataFrame:
-        """The stored runs that the messages could touch."""
+        """The stored runs that the messages could touch. Files of older ones are not read."""
         gap = F.lit(self._max_gap)
-        spans = messages.groupBy("account_id").agg(
-            (F.min("booked_at") - gap).alias("since"), (F.max("booked_at") + gap).alias("until")
-        )
+        since, until = F.min("booked_at") - gap, F.max("booked_at") + gap
+        earliest = messages.agg(since.cast("string")).first()[0]
+        spans = messages.groupBy("account_id").agg(since.alias("since"), until.alias("until"))
         return (
-            self._runs.read(messages.select("account_id"))
+            self._runs.read()
+            .where(F.col("last_at") >= F.lit(earliest).cast("timestamp_ntz"))
             .join(spans, "account_id")
             .where((F.col("last_at") >= F.col("since")) & (F.col("first_at") <= F.col("until")))
             .select(*self._runs.columns)

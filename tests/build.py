@@ -9,10 +9,9 @@ from unittest.mock import patch
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgersift.schema import ACCOUNTS, CUSTOMERS, DATES, FACTS, TableSpec
-from ledgersift.sources import storage
-from ledgersift.sources.datasets import small_table
-from ledgersift.sources.tables import Dimensions
+from ledgersift import storage
+from ledgersift.runtime import small_table
+from ledgersift.schema import ACCOUNTS, CUSTOMERS, DATES, FACTS, Dimensions, TableSpec
 
 HEADER = "transaction_id,customer_id,account_id,date_key,amount,is_fraud,memo"
 
@@ -54,14 +53,14 @@ class Stopped(Exception):
 
 
 @contextmanager
-def stop_before_note(location_part: str) -> Iterator[None]:
-    """Stop when a matching commit marker is due: the data is written but does not count yet."""
-    write_note = storage.write_note
+def stop_at_commit(after: bool = False) -> Iterator[None]:
+    """Stop when a batch has written its data: just before that counts, or just ``after``."""
+    publish_note = storage.publish_note
 
-    def write_or_stop(spark, location, text=""):
-        if location_part in location:
-            raise Stopped(location)
-        write_note(spark, location, text)
+    def stop(spark, location, text):
+        if after:
+            publish_note(spark, location, text)
+        raise Stopped(location)
 
-    with patch.object(storage, "write_note", write_or_stop):
+    with patch.object(storage, "publish_note", stop):
         yield

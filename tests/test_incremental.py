@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from datetime import datetime
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
@@ -14,14 +15,17 @@ from ledgersift.plans.deliveries import FileLoader
 from ledgersift.plans.facts import FactsByDay, FactsById, HeldFacts
 from ledgersift.plans.marts import DailySegmentMart
 from ledgersift.queries.changes import FACT_UPSERT_SQL
+from ledgersift.runtime import small_table
 from ledgersift.schema import BRANCH_FILES, CUSTOMER_RECORDS, FEED, STAGED
-from ledgersift.sources.datasets import small_table
+from ledgersift.sources import incremental
+from ledgersift.sources.incremental import AppendTable, JobTables, KeyedTable
 from ledgersift.sources.tables import Tables
-from ledgersift.sources.versioned import KeyedTable
 from tests import build
-from tests.build import Stopped, fact, stop_before_note
+from tests.build import Stopped, fact, stop_at_commit
 from tests.compare import assert_matches_sql, assert_rows
 
+PAIR = "id bigint, text string"
+
 
 def january(day: int) -> datetime:
     return datetime(2025, 1, day)
@@ -33,22 +37,49 @@ def records(spark, *entries):
     return build.table(spark, CUSTOMER_RECORDS, rows)
 
 
-def test_a_keyed_table_applies_each_version_once_and_can_look_back(spark, tmp_path):
-    def rows(*pairs):
-        return small_table(spark, list(pairs), table.ddl)
+def pairs(spark, *rows):
+    return small_table(spark, list(rows), PAIR)
 
-    table = KeyedTable(spark, str(tmp_path), "id bigint, text string", ["id"])
-    first = [(1, "a"), (1, "b"), (2, "c"), (None, "d"), (3, "e")]
-    table.replace(rows(*first), version=0)
-    table.merge(rows((1, "new"), (None, "new")), removed=rows((1, ""), (2, "")), version=2)
-    table.merge(rows((3, "a repeat")), version=2)
-    with pytest.raises(ValueError, match="too late"):
-        table.merge(rows((3, "out of order")), version=1)
-    for _ in range(2):
-        assert_rows(table.read(), [(1, "new"), (None, "new"), (3, "e")])
-        assert_rows(table.read(rows((None, ""), (2, "")).select("id")), [(None, "new")])
-        assert_rows(table.read(before=2), first)
-        table.compact()
+
+def test_a_keyed_table_replaces_and_removes_by_key(spark, tmp_path):
+    def table():
+        return KeyedTable(JobTables(spark, str(tmp_path)), "pairs", PAIR, ["id"])
+
+    table().replace(pairs(spark, (1, "a"), (1, "b"), (2, "c"), (None, "d"), (3, "e")))
+    table().exchange(pairs(spark, (1, ""), (2, "")), pairs(spark, (1, "new"), (None, "new")))
+    for n_unused in (0, 2):
+        assert_rows(table().read(), [(1, "new"), (None, "new"), (3, "e")])
+        assert_rows(table().read(pairs(spark, (None, ""), (2, "")).select("id")), [(None, "new")])
+        assert len(table().unused_folders()) == n_unused
+        table().replace(table().read())
+
+
+def test_a_batch_changes_all_its_tables_at_once_and_counts_once(spark, tmp_path):
+    tables = JobTables(spark, str(tmp_path))
+    first, second = (AppendTable(tables, name, PAIR) for name in ("first", "second"))
+    with tables.together(batch_no=0):
+        second.append(first.append(pairs(spark, (1, "a"))))
+        assert first.read().isEmpty()
+    assert_rows(first.read().union(second.read()), [(1, "a"), (1, "a")])
+    first.replace(first.read())
+    assert not tables.is_due(0) and tables.is_due(1)
+    with pytest.raises(ValueError, match="out of order"):
+        tables.is_due(2)
+
+
+def test_of_two_jobs_writing_at_once_the_later_fails(spark, tmp_path):
+    with pytest.raises(FileExistsError), JobTables(spark, str(tmp_path)).together():
+        AppendTable(JobTables(spark, str(tmp_path)), "pairs", PAIR).append(pairs(spark))
+
+
+def test_small_parts_are_folded_without_changing_the_table(spark, tmp_path):
+    table = KeyedTable(JobTables(spark, str(tmp_path)), "pairs", PAIR, ["id"])
+    table.replace(pairs(spark, (0, "old"), (9, "old")))
+    with patch.object(incremental, "PARTS_PER_FOLD", 2):
+        for no in range(5):
+            table.merge(pairs(spark, (no, "new"), (7, str(no))), is_removal=F.col("id") < 3)
+    assert_rows(table.read(), [(3, "new"), (4, "new"), (7, "4"), (9, "old")])
+    assert len({Path(file).parent for file in table.read().inputFiles()}) == 3
 
 
 def test_an_upsert_in_batches_with_a_stop_and_a_repeat_equals_one(spark, awkward_dir, tmp_path):
@@ -56,7 +87,7 @@ def test_an_upsert_in_batches_with_a_stop_and_a_repeat_equals_one(spark, awkward
     stored = FactsById(spark, str(tmp_path))
     stored.table.replace(tables.facts)
     batches = consecutive_batches(tables.feed, F.col("message_id"), 3)
-    with stop_before_note("facts/_commits"), pytest.raises(Stopped):
+    with stop_at_commit(), pytest.raises(Stopped):
         stored.upsert(batches[0])
     assert_rows(stored.table.read(), tables.facts)
     for batch in [*batches, batches[-1]]:
@@ -84,12 +115,12 @@ def test_a_replay_that_stopped_halfway_releases_each_row_once(spark, tmp_path):
     rows = [fact(1), fact(2, customer=7), fact(2, customer=7), fact(3, customer=8), fact(4, customer=9)]
     stored = HeldFacts(spark, str(tmp_path))
     stored.load(build.facts(spark, *rows), build.dimensions(spark).customers)
-    with stop_before_note("accepted/_commits/1"), pytest.raises(Stopped):
+    with stop_at_commit(), pytest.raises(Stopped):
         stored.replay(records(spark, (1, 7, "LOW", 1)))
     for _ in range(2):
         stored.replay(records(spark, (1, 7, "LOW", 1), (2, 8, "LOW", 1)))
     assert_rows(stored.accepted.read(), rows[:4])
-    assert_rows(stored.held(), rows[4:])
+    assert_rows(stored.held.read(), rows[4:])
 
 
 def test_an_older_customer_record_does_not_overwrite_a_newer_one(spark, tmp_path):
@@ -122,19 +153,21 @@ def test_a_deleted_amount_leaves_no_trace_in_the_mart(spark, tmp_path):
 
     customers = build.dimensions(spark).customers
     rows = [fact(1, amount=0.01), fact(2, amount=9e14), fact(3, amount=1e300), fact(4, on=1)]
-    mart = DailySegmentMart(spark, str(tmp_path))
-    mart.build(build.facts(spark, *rows), customers)
-    with stop_before_note("cells/_commits"), pytest.raises(Stopped):
-        mart.refresh(deletions(2, 3, 4), customers, 1)
-    assert mart.applied_batches() == []
+    mart = DailySegmentMart(build.facts(spark, *rows), customers, str(tmp_path))
+    mart.build()
+    with stop_at_commit(), pytest.raises(Stopped):
+        mart.refresh(deletions(2, 3, 4), 1)
+    assert mart.last_batch == 0
     for _ in range(2):
-        mart.refresh(deletions(2, 3, 4), customers, 1)
-    assert mart.applied_batches() == [1]
+        mart.refresh(deletions(2, 3, 4), 1)
+    assert mart.last_batch == 1
     assert_rows(mart.read(), [(20240101, "LOW", 1, 0, 0.01)])
+    with pytest.raises(ValueError, match="other facts"):
+        DailySegmentMart(build.facts(spark, fact()), customers, str(tmp_path))
 
 
-@pytest.mark.parametrize("table", ["bronze", "ledger"])
-def test_files_are_loaded_once_whenever_the_run_stops(spark, tmp_path, table):
+@pytest.mark.parametrize("after", [False, True])
+def test_files_are_loaded_once_whenever_the_run_stops(spark, tmp_path, after):
     def files(*nos):
         rows = [(no, "branch.csv", january(no), contents[no]) for no in nos]
         return build.table(spark, BRANCH_FILES, rows)
@@ -142,7 +175,7 @@ def test_files_are_loaded_once_whenever_the_run_stops(spark, tmp_path, table):
     first = f"{build.HEADER},channel\n1,1,1,1,1,1,rent,web\n2,1,1,1,1,1,rent,NA"
     contents = {1: first, 2: "id\n1", 3: f"{build.HEADER}\n3,1,1,1,1,1,fee", 4: first}
     loader = FileLoader(spark, str(tmp_path))
-    with stop_before_note(f"{table}/_commits"), pytest.raises(Stopped):
+    with stop_at_commit(after), pytest.raises(Stopped):
         loader.load(files(1, 2))
     for run in [files(1, 2, 3), files(3, 4), files(1, 2, 3, 4)]:
         loader.load(run)

@@ -16,8 +16,8 @@ from ledgersift.models.peers import MEASURES, peer_groups
 from ledgersift.models.segments import predict_risk_segments
 from ledgersift.plans.scoring import train_and_test
 from ledgersift.queries import models, streams
-from ledgersift.schema import FACTS
-from ledgersift.sources.tables import Dimensions, Tables
+from ledgersift.schema import FACTS, Dimensions
+from ledgersift.sources.tables import Tables
 from tests import build
 from tests.build import fact
 from tests.compare import assert_rows, connect, rows_of

@@ -9,10 +9,10 @@ import pytest
 
 from ledgersift.plans import layers, refresh
 from ledgersift.plans.stages import StageError
-from ledgersift.schema import FACTS
+from ledgersift.schema import FACTS, REASONS, RECORD
 from ledgersift.sources.catalog import CatalogWarehouse
-from ledgersift.sources.datasets import REASONS, RECORD, SiftedDataset
-from ledgersift.sources.storage import UnsafeLocationError
+from ledgersift.sources.datasets import SiftedDataset
+from ledgersift.storage import UnsafeLocationError
 from tests import build
 from tests.compare import assert_rows, rows_of
 

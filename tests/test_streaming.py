@@ -9,8 +9,7 @@ from pyspark.errors import StreamingQueryException
 
 from ledgersift.models.fraud import FraudModel
 from ledgersift.queries import streams
-from ledgersift.schema import FEED
-from ledgersift.sources.datasets import REASONS
+from ledgersift.schema import FEED, REASONS
 from ledgersift.sources.tables import Tables
 from ledgersift.streaming.alerts import FraudConfirmations, FraudScores, HighValueAlerts
 from ledgersift.streaming.bronze import BronzeIngest
@@ -23,40 +22,36 @@ from tests.compare import assert_matches_sql, assert_rows
 MESSAGES = awkward_data.tables()[FEED.name]
 
 
-def run_roughly(spark, job, landing, last_table: str):
-    """Feed the job in three overlapping batches, and stop it before the second one's last commit."""
+def run_roughly(spark, job, landing):
+    """Feed the job three overlapping batches; stop it before one's commit and after another's."""
     landing.mkdir()
     feed = read_feed(spark, str(landing), files_per_batch=1)
     awkward_data.write_rows(landing / "0.parquet", FEED, MESSAGES[:400])
     awkward_data.write_rows(landing / "1.parquet", FEED, MESSAGES[350:700])
-    with build.stop_before_note(f"{last_table}/_commits/1"):
-        with pytest.raises(StreamingQueryException, match="Stopped"):
+    for after in (True, False):
+        with build.stop_at_commit(after), pytest.raises(StreamingQueryException, match="Stopped"):
             job.catch_up(feed)
     awkward_data.write_rows(landing / "2.parquet", FEED, MESSAGES[700:] + MESSAGES[:50])
     return job.catch_up(feed)
 
 
 @pytest.mark.parametrize(
-    ("kind", "last_table", "statement"),
+    ("kind", "statement"),
     [
-        pytest.param(FraudCounts, "counts", streams.STREAM_FRAUD_BY_CUSTOMER_SQL, id="counts"),
-        pytest.param(SlidingDepositAlerts, "totals", streams.STREAM_THRESHOLD_ALERTS_SQL, id="sums"),
-        pytest.param(AccountBursts, "runs", streams.STREAM_ACCOUNT_BURSTS_SQL, id="bursts"),
-        pytest.param(
-            FraudConfirmations, "matches", streams.STREAM_FRAUD_CONFIRMATIONS_SQL, id="matches"
-        ),
+        pytest.param(FraudCounts, streams.STREAM_FRAUD_BY_CUSTOMER_SQL, id="counts"),
+        pytest.param(SlidingDepositAlerts, streams.STREAM_THRESHOLD_ALERTS_SQL, id="sums"),
+        pytest.param(AccountBursts, streams.STREAM_ACCOUNT_BURSTS_SQL, id="bursts"),
+        pytest.param(FraudConfirmations, streams.STREAM_FRAUD_CONFIRMATIONS_SQL, id="matches"),
     ],
 )
-def test_the_result_is_that_of_the_whole_feed(
-    spark, tmp_path, awkward_dir, kind, last_table, statement
-):
-    result = run_roughly(spark, kind(spark, str(tmp_path / "job")), tmp_path / "feed", last_table)
+def test_the_result_is_that_of_the_whole_feed(spark, tmp_path, awkward_dir, kind, statement):
+    result = run_roughly(spark, kind(spark, str(tmp_path / "job")), tmp_path / "feed")
     assert assert_matches_sql(result, statement, awkward_dir) > 0
 
 
 def test_current_facts_and_the_messages_without_an_id(spark, tmp_path, awkward_dir):
     job = CurrentFacts(spark, str(tmp_path / "job"))
-    result = run_roughly(spark, job, tmp_path / "feed", "facts")
+    result = run_roughly(spark, job, tmp_path / "feed")
     assert_matches_sql(result, streams.STREAM_FACT_UPSERT_SQL, awkward_dir)
     unidentified = {(message[0],) for message in MESSAGES if message[2] is None}
     assert_rows(job.set_aside.read().select("message_id"), unidentified)
@@ -64,13 +59,13 @@ def test_current_facts_and_the_messages_without_an_id(spark, tmp_path, awkward_d
 
 def test_a_redelivery_never_alerts_again(spark, tmp_path, awkward_dir):
     job = HighValueAlerts(spark, str(tmp_path / "job"), Tables(spark, awkward_dir).customers)
-    result = run_roughly(spark, job, tmp_path / "feed", "alerts")
+    result = run_roughly(spark, job, tmp_path / "feed")
     assert_matches_sql(result, streams.STREAM_HIGH_VALUE_ALERTS_SQL, awkward_dir)
 
 
 def test_hourly_volume_and_its_late_messages(spark, tmp_path, awkward_dir):
     job = HourlyVolume(spark, str(tmp_path / "job"), Tables(spark, awkward_dir).customers)
-    result = run_roughly(spark, job, tmp_path / "feed", "totals")
+    result = run_roughly(spark, job, tmp_path / "feed")
     assert_matches_sql(result, streams.STREAM_RISK_SEGMENT_HOURLY_SQL, awkward_dir)
     late = {
         (message_id,)
@@ -84,7 +79,7 @@ def test_streamed_scores_equal_batch_scores(spark, tmp_path, awkward_dir):
     tables = Tables(spark, awkward_dir)
     model = FraudModel.train(tables.facts, tables.dimensions, str(tmp_path / "model"))
     job = FraudScores(spark, str(tmp_path / "job"), str(tmp_path / "model"))
-    result = run_roughly(spark, job, tmp_path / "feed", "scores")
+    result = run_roughly(spark, job, tmp_path / "feed")
     expected = model.score(tables.feed.where("operation = 'INSERT'").distinct())
     assert_rows(result, expected.select(*result.columns))
 

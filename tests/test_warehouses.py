@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 
 from ledgersift.plans import refresh
 from ledgersift.plans.warehouse import create_star_schema, load_dimension, quality_gate
-from ledgersift.schema import CUSTOMERS, DATES, FACTS, STAR_TABLES
+from ledgersift.runtime import small_table
+from ledgersift.schema import CUSTOMERS, DATES, FACTS, REASONS, STAR_TABLES
 from ledgersift.sources.catalog import CatalogWarehouse
-from ledgersift.sources.datasets import REASONS, SiftedDataset, small_table
+from ledgersift.sources.datasets import SiftedDataset
 from ledgersift.sources.jdbc import JdbcWarehouse
 from ledgersift.sources.warehouse import TableExistsError
 from tests import build
