@@ -15,7 +15,8 @@ _OPEN_QUOTE = r'"(?:[^"]++|"")*+'
 _QUOTED = rf'(?:{_OPEN_QUOTE}")?+'
 _FIELD = rf"{_QUOTED}[^,]*+"
 _FIELD_IN_FILE = rf"{_QUOTED}(?:[^,\r\n]++|\r(?!\n))*+"
-_RECORD = rf"(?:\A\x{{FEFF}})?+({_FIELD_IN_FILE}(?:,{_FIELD_IN_FILE})*+)(?:\r?\n|\z)"
+_RECORD = rf"({_FIELD_IN_FILE}(?:,{_FIELD_IN_FILE})*+)(?:\r?\n|\z)"
+_BYTE_ORDER_MARK = r"(?:\A\x{FEFF})?+"
 
 
 def is_blank(record: Column) -> Column:
@@ -25,25 +26,31 @@ def is_blank(record: Column) -> Column:
 
 def records(content: Column) -> Column:
     """The non-blank records of a whole file, without line endings or byte-order mark."""
-    return F.filter(F.regexp_extract_all(content, F.lit(_RECORD), 1), lambda r: ~is_blank(r))
+    found = F.regexp_extract_all(content, F.lit(_BYTE_ORDER_MARK + _RECORD), 1)
+    return F.filter(found, lambda record: ~is_blank(record))
+
+
+def first_record(content: Column) -> Column:
+    """The first of a file's `records`, found without reading on; null if there is none."""
+    record = F.regexp_extract(content, rf"\A{_BYTE_ORDER_MARK}(?: *+\r?\n)*+{_RECORD}", 1)
+    return F.when(~is_blank(record), record)
 
 
 def raw_fields(record: Column) -> Column:
     """The fields of one record, still in their quotes."""
-    quote_aware = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
-    return F.when(record.contains('"'), quote_aware).otherwise(F.split(record, ","))
+    return F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
 
 
-def unquote(field: Column) -> Column:
-    """The text that a raw field stands for."""
+def _unquote(field: Column) -> Column:
     is_quoted = field.startswith('"') & field.endswith('"') & (field != '"')
     inside = field.substr(F.lit(2), F.length(field) - 2)
     return F.when(is_quoted, F.replace(inside, F.lit('""'), F.lit('"'))).otherwise(field)
 
 
 def fields(record: Column) -> Column:
-    """The unquoted fields of one record."""
-    return F.transform(raw_fields(record), unquote)
+    """The texts that the fields of one record stand for. Most records need only a plain split."""
+    unquoted = F.transform(raw_fields(record), _unquote)
+    return F.when(record.contains('"'), unquoted).otherwise(F.split(record, ","))
 
 
 def has_unpaired_quote(line: Column) -> Column:

@@ -66,7 +66,7 @@ def _size_surprise(habits: Column) -> Column:
     mean = (habits["sum_size"] - size) / n_others
     scatter = habits["sum_squares"] - size * size - n_others * mean * mean
     variance = (scatter + _PRIOR_ROWS * _PRIOR_VARIANCE) / (n_others - 1 + _PRIOR_ROWS)
-    z_squared = (size - mean) ** 2 / (variance * (1 + 1 / n_others))
+    z_squared = (size - mean) * (size - mean) / (variance * (1 + 1 / n_others))
     return (_DEGREES + 1) / 2 * F.log1p(z_squared / _DEGREES)
 
 
@@ -107,19 +107,20 @@ def anomaly_scores(facts: DataFrame, dimensions: Dimensions) -> DataFrame:
             F.col("account_id").isNotNull() & is_foreign, _choice_surprise(F.col("n_together"))
         ),
     }
-    habits = _habits(rows, dimensions.accounts)
+    habits = measured(_habits(rows, dimensions.accounts))
     daily = rows.groupBy(*_DAY).agg(F.count("*").alias("n_that_day"))
-    rows = lookup(rows, daily, _DAY, "left")
+    rows = lookup(rows, measured(daily.where("n_that_day > 1")), _DAY, "left")
     judged = lookup(rows, habits, _USE, hot=HotKeys(facts, *_USE), match_nulls=True).select(
         *map(named, facts.columns),
         *(F.coalesce(surprise, F.lit(0.0)).alias(name) for name, surprise in surprises.items()),
     )
-    aspects = (F.struct(F.col(name).alias("nats"), F.lit(name).alias("name")) for name in surprises)
+    total = reduce(operator.add, map(F.col, surprises))
+    reasons = (F.when(F.col(name) == F.col("strongest"), name) for name in surprises)
     scored = materialize(
-        judged.select(
+        judged.withColumn("strongest", F.greatest(*surprises)).select(
             *map(named, facts.columns),
-            (F.rint(reduce(operator.add, map(F.col, surprises)) * 100) / 100).alias("anomaly_score"),
-            F.greatest(*aspects)["name"].alias("main_reason"),
+            (F.rint(total * 100) / 100).alias("anomaly_score"),
+            F.coalesce(*reasons).alias("main_reason"),
         )
     )
     return lookup(scored, measured(_ranks(scored)), "anomaly_score")
@@ -128,7 +129,7 @@ def anomaly_scores(facts: DataFrame, dimensions: Dimensions) -> DataFrame:
 def _ranks(scored: DataFrame) -> DataFrame:
     """The rank of each score. Scores have two decimals, so this sorts thousands of rows at most."""
     counts = scored.groupBy("anomaly_score").count()
-    ordered = SortedGroups.of(counts, [], [F.desc("anomaly_score")])
+    ordered = SortedGroups.in_slices(counts, [], [F.desc("anomaly_score")])
     return ordered.with_running_total("n_at_least", F.col("count")).rows.select(
         "anomaly_score", (F.col("n_at_least") - F.col("count") + 1).alias("anomaly_rank")
     )

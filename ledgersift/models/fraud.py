@@ -169,7 +169,11 @@ def _fit(history: DataFrame) -> dict:
     learner = GeneralizedLinearRegression(
         family="binomial", weightCol="count", regParam=penalty, tol=1e-3
     )
-    fitted = learner.fit(_one_hot(patterns))
+    examples = _one_hot(patterns).select("features", "label", "count").persist()
+    try:
+        fitted = learner.fit(examples)
+    finally:
+        examples.unpersist()
     starts = np.cumsum([len(trait.levels) for trait in TRAITS])[:-1]
     base, points = fitted.intercept, {}
     for trait, weights in zip(TRAITS, np.split(fitted.coefficients.toArray(), starts)):

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from ledgersift.functions.columns import sums
 from ledgersift.operators.ordering import SortedGroups
-from ledgersift.operators.skew import lookup
+from ledgersift.operators.skew import HotKeys, lookup, split_by_heat
 from ledgersift.runtime import measured
 from ledgersift.schema import CUSTOMERS, FACTS
 
@@ -66,16 +66,26 @@ def latest_records(records: DataFrame) -> DataFrame:
 
 def customer_versions(records: DataFrame) -> DataFrame:
     """Each period in which a customer's details stayed the same: a type 2 dimension."""
-    usable = records.where(is_usable_record())
-    in_force = latest(usable, ["customer_id", "effective_at"], ["record_id"])
     details = F.struct(*CUSTOMER_DETAILS)
-    versions = (
-        SortedGroups.of(in_force, ["customer_id"], ["effective_at"])
-        .with_previous("before", details)
-        .where(~details.eqNullSafe(F.col("before")))
-        .with_next("valid_to", F.col("effective_at"))
+
+    def openings(records: DataFrame, grouped: Callable[..., SortedGroups]) -> DataFrame:
+        in_force = latest(records, ["customer_id", "effective_at"], ["record_id"])
+        return (
+            grouped(in_force, ["customer_id"], ["effective_at"])
+            .with_previous("before", details)
+            .where(~details.eqNullSafe(F.col("before")))
+            .with_next("valid_to", F.col("effective_at"))
+            .rows
+        )
+
+    usable = records.where(is_usable_record())
+    versions = split_by_heat(
+        usable,
+        HotKeys(usable, "customer_id"),
+        ordinary=lambda rows: openings(rows.repartition("customer_id"), SortedGroups.whole),
+        busy=lambda rows: openings(rows, SortedGroups.in_slices),
     )
-    return versions.rows.select(
+    return versions.select(
         "customer_id",
         F.col("effective_at").alias("valid_from"),
         "valid_to",

@@ -43,8 +43,8 @@ def daily_fraud_trend(facts: DataFrame, dates: DataFrame) -> DataFrame:
 def fraud_cube(facts: DataFrame, dimensions: Dimensions) -> DataFrame:
     """Volume and distinct customers by month, risk segment and account type, with all subtotals.
 
-    Months and types are totalled per customer first. A customer has a single segment, so the
-    distinct counts then become plain counts, and the facts are never copied eight times.
+    A customer has a single segment. Marking their first row overall, per month and per type thus
+    makes the distinct counts additive, and only the finest cells are copied into the subtotals.
     """
     months = dimensions.dates.select("date_key", month_start())
     per_account = (
@@ -54,29 +54,31 @@ def fraud_cube(facts: DataFrame, dimensions: Dimensions) -> DataFrame:
     )
     types = dimensions.accounts.select("account_id", "account_type")
     typed = lookup(per_account, types, "account_id", "left", hot=HotKeys(facts, "account_id"))
-    subsets = [["month_start", "account_type"], ["month_start"], ["account_type"], []]
-    per_customer = typed.groupingSets(
-        [["customer_id", *subset] for subset in subsets], "customer_id", *subsets[0]
-    ).agg(
-        (F.grouping("month_start") == 1).alias("all_months"),
-        (F.grouping("account_type") == 1).alias("all_types"),
-        *sums(*_VOLUME),
-    )
-    cell = ["month_start", "account_type", "all_months", "all_types"]
-    return (
-        with_segment(per_customer, dimensions.customers, "left")
-        .groupingSets([[*cell, "risk_segment"], cell], *cell, "risk_segment")
-        .agg(
-            (F.grouping("risk_segment") == 1).alias("all_segments"),
-            F.count("customer_id").alias("n_customers"),
-            *sums(*_VOLUME),
-        )
-        .select(
-            *("month_start", "risk_segment", "account_type"),
-            *("all_months", "all_segments", "all_types"),
-            *("total_txn", "fraud_txn", "n_customers"),
-            amounts.to_cents("total_amount").alias("total_amount"),
-        )
+    cell = ["month_start", "risk_segment", "account_type"]
+    per_customer = typed.groupBy("customer_id", "month_start", "account_type").agg(*sums(*_VOLUME))
+    marked = with_segment(per_customer, dimensions.customers, "left")
+    scopes = {"overall": [], "in_month": ["month_start"], "of_type": ["account_type"]}
+    for scope, by in scopes.items():
+        rows = Window.partitionBy("customer_id", *by).orderBy("month_start", "account_type")
+        is_first = F.row_number().over(rows) == 1
+        marked = marked.withColumn(scope, F.when(is_first, F.col("customer_id")))
+    finest = marked.groupBy(*cell).agg(
+        *sums(*_VOLUME), *(F.count(name).alias(name) for name in ("customer_id", *scopes))
+    )
+    all_months, all_segments, all_types = (F.grouping(name) == 1 for name in cell)
+    n_customers = (
+        F.when(all_months & all_types, F.sum("overall"))
+        .when(all_types, F.sum("in_month"))
+        .when(all_months, F.sum("of_type"))
+        .otherwise(F.sum("customer_id"))
+    )
+    return finest.cube(*cell).agg(
+        all_months.alias("all_months"),
+        all_segments.alias("all_segments"),
+        all_types.alias("all_types"),
+        *sums("total_txn", "fraud_txn"),
+        n_customers.alias("n_customers"),
+        amounts.to_cents(F.sum("total_amount")).alias("total_amount"),
     )
 
 

@@ -19,20 +19,28 @@ from ledgersift.schema import TableSpec
 
 def header_of(content: Column) -> Column:
     """A file's column names; null if it has no non-blank record."""
-    return csv_text.fields(F.get(csv_text.records(content), 0))
+    return csv_text.fields(csv_text.first_record(content))
 
 
-def _records(files: DataFrame) -> DataFrame:
-    """One row per non-blank record, with the file's ``header`` and the record's raw ``fields``.
+def _records(files: DataFrame, columns: Sequence[str] = ()) -> DataFrame:
+    """One row per non-blank record, with the file's ``header`` and the record's ``fields``.
 
-    The header itself is ``record_no`` 0. A file without any record gives one row of nulls.
+    Each of ``columns`` holds the field under the first header of that name, if the record is data
+    and not over-long. The header itself is ``record_no`` 0, and a file without any record gives
+    one row of nulls.
     """
-    split = files.select("file_id", csv_text.records(F.col("content")).alias("records"))
-    headed = split.withColumn("header", csv_text.fields(F.get("records", 0)))
-    records = headed.select(
-        "file_id", "header", F.posexplode_outer("records").alias("record_no", "record")
+    headed = files.withColumn("header", header_of(F.col("content"))).withColumns(
+        {"width": F.size("header")}
+        | {name: F.array_position("header", name).cast("int") - 1 for name in columns}
+    )
+    numbered = F.posexplode_outer(csv_text.records(F.col("content"))).alias("record_no", "record")
+    return (
+        use_all_cores(headed.select("file_id", "header", "width", *columns, numbered))
+        .withColumn("fields", csv_text.fields(F.col("record")))
+        .withColumns(
+            {name: F.when(_is_data() & _fits_header(), F.get("fields", name)) for name in columns}
+        )
     )
-    return use_all_cores(records).withColumn("fields", csv_text.raw_fields(F.col("record")))
 
 
 def _is_data() -> Column:
@@ -40,26 +48,13 @@ def _is_data() -> Column:
 
 
 def _fits_header() -> Column:
-    return F.size("fields") <= F.size("header")
-
-
-def _text_of(name: str) -> Column:
-    """A usable record's field under the first header of that name; otherwise null."""
-    position = F.array_position("header", name).cast("int") - 1
-    return F.when(_is_data() & _fits_header(), csv_text.unquote(F.get("fields", position)))
+    return F.size("fields") <= F.col("width")
 
 
 def scan(files: DataFrame, spec: TableSpec) -> DataFrame:
     """Every record with the declared columns typed and a status: ok, unfit or too_long."""
-    texts = (
-        _records(files)
-        .where(_is_data())
-        .select(
-            "file_id",
-            _fits_header().alias("fits_header"),
-            *(_text_of(name).alias(name) for name in spec.columns),
-        )
-    )
+    records = _records(files, spec.columns).where(_is_data())
+    texts = records.select("file_id", _fits_header().alias("fits_header"), *spec.columns)
     status = (
         F.when(~F.col("fits_header"), "too_long")
         .when(F.col(UNFIT_COLUMNS).isNotNull(), "unfit")
@@ -73,22 +68,11 @@ def complete_records(files: DataFrame, columns: Sequence[str]) -> DataFrame:
 
     Fields beyond ``columns`` are kept as name and value pairs in ``other_fields``.
     """
-    fields = F.col("fields")
-    has_gap = F.exists(fields, lambda raw: values.unless_missing(csv_text.unquote(raw)).isNull())
-    pairs = F.zip_with(
-        "header",
-        fields,
-        lambda name, raw: F.struct(name.alias("name"), csv_text.unquote(raw).alias("value")),
-    )
-    return (
-        _records(files)
-        .where(_is_data() & (F.size(fields) == F.size("header")) & ~has_gap)
-        .select(
-            "file_id",
-            *(_text_of(name).alias(name) for name in columns),
-            F.filter(pairs, lambda pair: ~pair["name"].isin(*columns)).alias("other_fields"),
-        )
-    )
+    has_gap = F.exists("fields", lambda text: values.unless_missing(text).isNull())
+    is_complete = _is_data() & (F.size("fields") == F.col("width")) & ~has_gap
+    pairs = F.arrays_zip(F.col("header").alias("name"), F.col("fields").alias("value"))
+    others = F.filter(pairs, lambda pair: ~pair["name"].isin(*columns)).alias("other_fields")
+    return _records(files, columns).where(is_complete).select("file_id", *columns, others)
 
 
 def infer_schemas(files: DataFrame) -> DataFrame:
@@ -97,7 +81,7 @@ def infer_schemas(files: DataFrame) -> DataFrame:
     records = _records(files).where(_fits_header())
     cells = records.select("*", F.posexplode("header").alias("position", "column_name"))
     return (
-        cells.withColumn("text", F.when(_is_data(), csv_text.unquote(F.get("fields", "position"))))
+        cells.withColumn("text", F.when(_is_data(), F.get("fields", "position")))
         .withColumn("mask", values.fitting_types(F.col("text")))
         .groupBy("file_id", (F.col("position") + 1).alias("column_no"), "column_name")
         .agg(
@@ -109,9 +93,7 @@ def infer_schemas(files: DataFrame) -> DataFrame:
 
 def check_schemas(files: DataFrame, spec: TableSpec) -> DataFrame:
     """Per file, which columns are present, missing or extra, and how many values are unfit."""
-    texts = _records(files).select(
-        "file_id", "header", *(_text_of(name).alias(name) for name in spec.columns)
-    )
+    texts = _records(files, spec.columns)
     unfit_counts = [
         F.count_if(values.is_unfit(F.col(name), values.parse(F.col(name), sql_type)))
         for name, sql_type in spec.types.items()

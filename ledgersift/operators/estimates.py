@@ -12,7 +12,7 @@ from ledgersift.functions.amounts import REPORTING_THRESHOLD
 from ledgersift.functions.dates import period_ends
 from ledgersift.operators.skew import HotKeys, lookup
 from ledgersift.operators.star import join_customers, with_day
-from ledgersift.runtime import materialize
+from ledgersift.runtime import materialize, measured
 
 # 2**14 HyperLogLog registers: 8 KB a day, with a standard error of 0.8%.
 _SKETCH_BITS = 14
@@ -101,7 +101,8 @@ def audit_sample(
     """An even random draw from each risk segment, above and below the reporting threshold.
 
     Only transactions with an unambiguous id qualify. They are drawn in order of a seeded hash of
-    that id, so the sample does not depend on how the input is ordered or partitioned.
+    that id, so the sample does not depend on how the input is ordered or partitioned. Counting
+    the lots per power of two shows how low a winning lot must be, so only those few are sorted.
     """
     unambiguous = (
         facts.where(F.col("transaction_id").isNotNull())
@@ -119,13 +120,20 @@ def audit_sample(
         )
     )
     stratum = ["risk_segment", "is_high_value"]
-    lots = Window.partitionBy(*stratum).orderBy("lot", "transaction_id")
-    drawn = (
-        eligible.withColumn("lot", F.xxhash64(F.lit(seed), "transaction_id"))
-        .withColumn("draw_no", F.row_number().over(lots))
+    lot = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "transaction_id"), 1)
+    tiered = eligible.withColumn("tier", F.floor(F.log2(lot + 1.0)))
+    ascending = Window.partitionBy(*stratum).orderBy("tier")
+    winning_tiers = (
+        tiered.groupBy(*stratum, "tier")
+        .count()
+        .withColumn("stratum_size", F.sum("count").over(Window.partitionBy(*stratum)))
+        .withColumn("n_lower", F.sum("count").over(ascending) - F.col("count"))
+        .where(F.col("n_lower") < per_stratum)
+    )
+    draw_no = F.row_number().over(Window.partitionBy(*stratum).orderBy(lot, "transaction_id"))
+    return (
+        lookup(tiered, measured(winning_tiers), [*stratum, "tier"], match_nulls=True)
+        .withColumn("draw_no", draw_no)
         .where(F.col("draw_no") <= per_stratum)
-        .drop("lot", "draw_no")
+        .select(*eligible.columns, "stratum_size")
     )
-    sizes = eligible.groupBy(*stratum).agg(F.count("*").alias("stratum_size"))
-    key = F.struct(*stratum).alias("stratum")
-    return drawn.select("*", key).join(sizes.select(key, "stratum_size"), "stratum").drop("stratum")

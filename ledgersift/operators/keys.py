@@ -1,25 +1,24 @@
 """Primary and foreign keys, which Spark's tables declare but do not enforce.
 
-Checks count the rows per key value first. Only the values at fault, normally few, are joined
-back to the transactions.
+Where a dimension is too large to broadcast, checks count the rows per key value first. Only the
+values at fault, normally few, are joined back to the transactions.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgersift.functions import amounts
 from ledgersift.functions.columns import named, names_where
 from ledgersift.operators.cleaning import is_complete
-from ledgersift.operators.skew import HotKeys, lookup
-from ledgersift.runtime import measured
+from ledgersift.operators.skew import HotKeys, lookup, split_by_heat
+from ledgersift.runtime import fits_broadcast, materialize, measured
 from ledgersift.schema import FACTS, REASONS, Dimensions, TableSpec
 
 # What each foreign key points at, as it is called in reasons and check names.
 _SUBJECTS = {"customer_id": "customer", "account_id": "account", "date_key": "date"}
+_UNKNOWN = {key: f"unknown_{subject}" for key, subject in _SUBJECTS.items()}
 
 
 def _rows_per_key(rows: DataFrame, key: str) -> DataFrame:
@@ -45,18 +44,31 @@ def primary_key_violations(rows: DataFrame, spec: TableSpec) -> DataFrame:
     )
 
 
+def _with_unknown_keys(facts: DataFrame, dimensions: Dimensions) -> DataFrame:
+    """Add the flags of `_UNKNOWN`: whether a key is filled but its dimension lacks it."""
+    flagged = facts
+    for spec, dimension in dimensions.with_specs():
+        key, flag = spec.primary_key, _UNKNOWN[spec.primary_key]
+        if fits_broadcast(known := dimension.select(key)):
+            listed, is_unknown = known, F.col(flag).isNull() & F.col(key).isNotNull()
+        else:
+            listed = measured(unknown_keys(facts, known, key).select(key))
+            is_unknown = F.col(flag).isNotNull()
+        marks = listed.withColumn(flag, F.lit(True))
+        flagged = lookup(flagged, marks, key, "left", hot=HotKeys(facts, key))
+        flagged = flagged.withColumn(flag, is_unknown)
+    return flagged
+
+
 def foreign_key_violations(facts: DataFrame, dimensions: Dimensions) -> DataFrame:
     """One row for each key of each fact that its dimension lacks. A null key is legal."""
-    violations = []
-    for spec, dimension in dimensions.with_specs():
-        key = spec.primary_key
-        keyed = facts.select("transaction_id", key).where(F.col(key).isNotNull())
-        violations.append(
-            lookup(keyed, dimension.select(key), key, "left_anti").select(
-                "transaction_id", F.lit(key).alias("fk_column"), F.col(key).alias("fk_value")
-            )
-        )
-    return reduce(DataFrame.unionByName, violations)
+    return (
+        _with_unknown_keys(facts.select("transaction_id", *_UNKNOWN), dimensions)
+        .where(F.greatest(*_UNKNOWN.values()))
+        .withColumns({key: F.when(F.col(flag), F.col(key)) for key, flag in _UNKNOWN.items()})
+        .unpivot("transaction_id", list(_UNKNOWN), "fk_column", "fk_value")
+        .dropna(subset="fk_value")
+    )
 
 
 def with_key_faults(rows: DataFrame, key: str, dimensions: Dimensions | None = None) -> DataFrame:
@@ -64,16 +76,13 @@ def with_key_faults(rows: DataFrame, key: str, dimensions: Dimensions | None = N
 
     Every copy of a repeated key is at fault, because nothing says which of them is right.
     """
-    offenders = {"repeated_id": (key, _repeated_keys(rows, key))}
-    for spec, dimension in dimensions.with_specs() if dimensions else []:
-        column = spec.primary_key
-        offenders[f"unknown_{_SUBJECTS[column]}"] = (column, unknown_keys(rows, dimension, column))
-    flagged = rows
-    for fault, (column, values) in offenders.items():
-        marks = measured(values.select(column, F.lit(True).alias(fault)))
-        flagged = lookup(flagged, marks, column, "left", hot=HotKeys(rows, column))
-    faults = {"null_id": F.col(key).isNull()} | {fault: F.col(fault) for fault in offenders}
-    return flagged.select(*map(named, rows.columns), names_where(faults).alias(REASONS))
+    repeated = measured(_repeated_keys(rows, key).select(key, F.lit(True).alias("repeated_id")))
+    checked = _with_unknown_keys(rows, dimensions) if dimensions else rows
+    flags = ["repeated_id", *checked.columns[len(rows.columns) :]]
+    faults = {"null_id": F.col(key).isNull()} | {flag: F.col(flag) for flag in flags}
+    return lookup(checked, repeated, key, "left", hot=HotKeys(rows, key)).select(
+        *map(named, rows.columns), names_where(faults).alias(REASONS)
+    )
 
 
 def failure_counts(facts: DataFrame, dimensions: Dimensions) -> DataFrame:
@@ -96,10 +105,21 @@ def failure_counts(facts: DataFrame, dimensions: Dimensions) -> DataFrame:
 
 def collapse_copies(rows: DataFrame, key: str) -> DataFrame:
     """Each distinct row with ``n_copies``, and ``has_conflict`` if another one has its key."""
-    distinct = rows.groupBy(*map(named, rows.columns)).agg(F.count("*").alias("n_copies"))
-    conflicts = _repeated_keys(distinct, key).select(key, F.lit(True).alias("has_conflict"))
-    marked = lookup(distinct, conflicts, key, "left", hot=HotKeys(rows, key))
-    return marked.fillna({"has_conflict": False})
+    hot = HotKeys(rows, key)
+
+    def distinct(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*map(named, rows.columns)).agg(F.count("*").alias("n_copies"))
+
+    def ordinary(rows: DataFrame) -> DataFrame:
+        n_versions = F.count(key).over(Window.partitionBy(key))
+        return distinct(rows.repartition(key)).withColumn("has_conflict", n_versions > 1)
+
+    def busy(rows: DataFrame) -> DataFrame:
+        versions = materialize(distinct(rows))
+        verdicts = versions.groupBy(key).agg((F.count(key) > 1).alias("has_conflict"))
+        return lookup(versions, measured(verdicts), key, hot=hot, match_nulls=True)
+
+    return split_by_heat(rows, hot, ordinary, busy)
 
 
 def account_owner_mismatches(

@@ -14,6 +14,7 @@ from ledgersift.functions.amounts import REPORTING_THRESHOLD, to_cents
 from ledgersift.functions.columns import named, names_where
 from ledgersift.functions.dates import day_range, month_start
 from ledgersift.operators.ordering import SortedGroups, with_lower_median
+from ledgersift.operators.skew import HotKeys, split_by_heat
 from ledgersift.operators.star import with_day, with_segment
 
 CASE_RULES = ("fraud", "high_value", "split")
@@ -93,8 +94,9 @@ def pass_through_accounts(
     """Days on which an account took in a large sum and most of it left again soon."""
     moved = facts.where(amounts.is_finite())
     daily = _per_day(moved, dates, "account_id", amounts.money_in(), amounts.money_out())
+    could_matter = (F.col("money_out") > 0) | (F.col("money_in") > threshold - 1)
     soon = day_range("account_id", 0, n_days_after)
-    flows = daily.withColumns(
+    flows = daily.where(could_matter).withColumns(
         {"money_in": to_cents("money_in"), "money_out": to_cents(F.sum("money_out").over(soon))}
     )
     # Whole cents compare exactly; 90% of a decimal fraction does not.
@@ -136,19 +138,29 @@ def balance_limit_breaches(facts: DataFrame, accounts: DataFrame, dates: DataFra
 def duplicate_payments(facts: DataFrame) -> DataFrame:
     """Payments with the same customer, account, day and amount under different ids."""
     payment = ["customer_id", "account_id", "date_key", "amount"]
-    return (
-        facts.select(*payment, "transaction_id")
-        .dropna()
-        .where(amounts.is_finite() & (F.col("amount") != 0))
-        .distinct()
-        .groupBy(*payment)
-        .agg(
-            F.count("*").alias("n_payments"),
-            F.min("transaction_id").alias("first_id"),
-            F.max("transaction_id").alias("last_id"),
+    usable = facts.select(*payment, "transaction_id").dropna()
+    usable = usable.where(amounts.is_finite() & (F.col("amount") != 0))
+
+    def count_ids(rows: DataFrame) -> DataFrame:
+        return (
+            rows.distinct()
+            .groupBy(*payment)
+            .agg(
+                F.count("*").alias("n_payments"),
+                F.min("transaction_id").alias("first_id"),
+                F.max("transaction_id").alias("last_id"),
+            )
         )
-        .where(F.col("n_payments") > 1)
+
+    # One shuffle by account and day serves both aggregations, unless that pair is hot.
+    account_day = ["account_id", "date_key"]
+    counted = split_by_heat(
+        usable,
+        HotKeys(facts, *account_day),
+        ordinary=lambda rows: count_ids(rows.repartition(*account_day)),
+        busy=count_ids,
     )
+    return counted.where(F.col("n_payments") > 1)
 
 
 def rule_alerts(
@@ -174,5 +186,5 @@ def case_queue(alerts: DataFrame) -> DataFrame:
     cases = alerts.groupBy("customer_id", month_start(), "risk_segment").agg(
         F.count("*").alias("n_alerts"), names_where(raised).alias("rule_names")
     )
-    queues = SortedGroups.of(cases, ["month_start"], [F.desc("n_alerts"), "customer_id"])
+    queues = SortedGroups.in_slices(cases, ["month_start"], [F.desc("n_alerts"), "customer_id"])
     return queues.with_running_total("queue_no", F.lit(1)).rows

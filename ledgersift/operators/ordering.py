@@ -9,12 +9,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from ledgersift.operators.skew import HotKeys, lookup
-from ledgersift.runtime import materialize
+from ledgersift.operators.skew import HotKeys, lookup, split_by_heat
+from ledgersift.runtime import materialize, measured
 
 _SLICE = "_slice"
 _PIECE = "_piece"
@@ -30,8 +31,10 @@ class SortedGroups:
     order: Sequence[Column | str]
 
     @classmethod
-    def of(cls, rows: DataFrame, by: Sequence[str], order: Sequence[Column | str]) -> SortedGroups:
-        """Cut the rows into slices. ``order`` must have no ties within a group.
+    def in_slices(
+        cls, rows: DataFrame, by: Sequence[str], order: Sequence[Column | str]
+    ) -> SortedGroups:
+        """Groups of any size. ``order`` must have no ties within a group.
 
         The slices are stored because Spark draws range boundaries afresh for every plan.
         """
@@ -39,13 +42,24 @@ class SortedGroups:
         sliced = materialize(ranged).withColumn(_PIECE, F.struct(*by, _SLICE)).drop(_SLICE)
         return cls(sliced, by, order)
 
+    @classmethod
+    def whole(
+        cls, rows: DataFrame, by: Sequence[str], order: Sequence[Column | str]
+    ) -> SortedGroups:
+        """Groups that are known to fit a task, for which plain windows do."""
+        return cls(rows, by, order)
+
     @property
     def rows(self) -> DataFrame:
         return self.sliced.drop(_PIECE)
 
+    @property
+    def _is_cut(self) -> bool:
+        return _PIECE in self.sliced.columns
+
     @property
     def _within_piece(self) -> WindowSpec:
-        return Window.partitionBy(_PIECE).orderBy(*self.order)
+        return Window.partitionBy([_PIECE] if self._is_cut else list(self.by)).orderBy(*self.order)
 
     @property
     def _across_pieces(self) -> WindowSpec:
@@ -53,9 +67,12 @@ class SortedGroups:
         return Window.partitionBy(*(piece[name] for name in self.by)).orderBy(piece[_SLICE])
 
     def _with(self, name: str, value: Column, summary: Column, carried: Column) -> SortedGroups:
-        pieces = self.sliced.groupBy(_PIECE).agg(summary.alias(_CARRY)).withColumn(_CARRY, carried)
-        sliced = self.sliced.join(pieces, _PIECE).withColumn(name, value).drop(_CARRY)
-        return replace(self, sliced=sliced)
+        if self._is_cut:
+            pieces = self.sliced.groupBy(_PIECE).agg(summary.alias(_CARRY))
+            rows = self.sliced.join(pieces.withColumn(_CARRY, carried), _PIECE)
+        else:
+            rows = self.sliced.withColumn(_CARRY, F.lit(None))
+        return replace(self, sliced=rows.withColumn(name, value).drop(_CARRY))
 
     def where(self, condition: Column) -> SortedGroups:
         return replace(self, sliced=self.sliced.where(condition))
@@ -87,11 +104,12 @@ def with_lower_median(rows: DataFrame, by: str, value: Column) -> DataFrame:
     of hot groups stay where they are: only their counts per distinct value are sorted, in slices.
     """
     hot = HotKeys(rows, by)
-    if not hot:
-        return _median_by_sorting(rows, by, value)
-    ordinary = _median_by_sorting(rows.where(~hot.is_hot()), by, value)
-    busy = rows.where(hot.is_hot())
-    return ordinary.unionByName(lookup(busy, _medians_by_counting(busy, by, value), by, hot=hot))
+    return split_by_heat(
+        rows,
+        hot,
+        ordinary=partial(_median_by_sorting, by=by, value=value),
+        busy=lambda busy: lookup(busy, measured(_medians_by_counting(busy, by, value)), by, hot=hot),
+    )
 
 
 def _median_by_sorting(rows: DataFrame, by: str, value: Column) -> DataFrame:
@@ -105,7 +123,8 @@ def _median_by_sorting(rows: DataFrame, by: str, value: Column) -> DataFrame:
 
 
 def _medians_by_counting(rows: DataFrame, by: str, value: Column) -> DataFrame:
-    counts = SortedGroups.of(rows.groupBy(by, value.alias("value")).count(), [by], ["value"])
+    per_value = rows.groupBy(by, value.alias("value")).count()
+    counts = SortedGroups.in_slices(per_value, [by], ["value"])
     sizes = counts.rows.groupBy(by).agg(F.sum("count").alias("group_size"))
     placed = counts.with_running_total("position", F.col("count")).rows
     return (

@@ -1,25 +1,26 @@
-"""Joins that stay balanced when one key, such as a payment processor, holds much of a table.
+"""Staying balanced when one key, such as a payment processor, holds much of a table.
 
-Most reports avoid the problem by aggregating before they join. `lookup` is for the rest, which
-need something from another table on every single transaction. Nothing here forces a broadcast:
+Most reports avoid the problem by aggregating before they join. `lookup` and `split_by_heat` are
+for the rest, which need something on every single transaction. Nothing here forces a broadcast:
 Spark broadcasts a side only after checking its size.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgersift.functions.columns import named
-from ledgersift.runtime import input_bytes, is_small
+from ledgersift.functions.columns import named, quoted
+from ledgersift.runtime import fits_broadcast, input_bytes, is_tiny
 
-# Hot keys are estimated from about this much of the input. The estimate only steers how rows
-# are distributed; no result depends on it.
-_PROBE_BYTES = 16 << 20
+# Hot keys are estimated from this much input, and more with many shuffle partitions. The estimate
+# only steers how rows are distributed; no result depends on it.
+_PROBE_BYTES = 1 << 20
+_PROBE_BYTES_PER_PARTITION = 4 << 10
 # Any further key holds under a thousandth of the rows and takes the ordinary path.
 _MAX_HOT_KEYS = 1000
 # Spark's estimate for an input of unknown size.
@@ -27,11 +28,13 @@ _UNKNOWN_SIZE = 2**63 - 1
 
 _SALT = "_salt"
 
+Step = Callable[[DataFrame], DataFrame]
+
 
 class HotKeys:
     """The keys of a DataFrame that would each fill over half an average shuffle partition.
 
-    They are looked for on first use, in one pass over the key columns. A small DataFrame has none.
+    They are looked for on first use, in one pass over the key columns. A tiny DataFrame has none.
     """
 
     def __init__(self, rows: DataFrame, *key: str) -> None:
@@ -40,14 +43,15 @@ class HotKeys:
 
     @cached_property
     def _salts_by_hash(self) -> dict[int, int]:
-        if is_small(self._rows):
+        if is_tiny(self._rows):
             return {}
+        partitions = int(self._rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         size = input_bytes(self._rows)
-        fraction = _PROBE_BYTES / size if _PROBE_BYTES < size < _UNKNOWN_SIZE else 1.0
+        wanted = _PROBE_BYTES + _PROBE_BYTES_PER_PARTITION * partitions
+        fraction = wanted / size if wanted < size < _UNKNOWN_SIZE else 1.0
         probe = self._rows.select(F.xxhash64(*self._key).alias("key")).sample(fraction, seed=0)
         busiest = probe.rollup("key").count().orderBy(F.desc("count"), "key")
         counts = dict(busiest.take(_MAX_HOT_KEYS + 1))
-        partitions = int(self._rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         rows_per_salt = max(1.0, counts.pop(None, 0) / partitions / 2)
         return {key: math.ceil(n / rows_per_salt) for key, n in counts.items() if n > rows_per_salt}
 
@@ -64,14 +68,14 @@ class HotKeys:
         return F.when(self.is_hot(), by_hash[F.xxhash64(*self._key)]).otherwise(1)
 
 
-def _stable_hash(rows: DataFrame) -> Column:
-    """A hash that a retried task computes alike, so that no row is lost or doubled.
+def split_by_heat(rows: DataFrame, hot: HotKeys, ordinary: Step, busy: Step) -> DataFrame:
+    """Compute the same thing in two ways: one for ordinary keys and one for the hot ones.
 
-    It leaves out doubles, since a sum can differ in its last bits between attempts, and takes in
-    the partition, which spreads even exact copies.
+    ``ordinary`` may gather a key's rows in one task, which usually saves a shuffle.
     """
-    ids = (named(name) for name, sql_type in rows.dtypes if sql_type == "bigint")
-    return F.hash(F.spark_partition_id(), *ids)
+    if not hot:
+        return ordinary(rows)
+    return ordinary(rows.where(~hot.is_hot())).unionByName(busy(rows.where(hot.is_hot())))
 
 
 def lookup(
@@ -93,9 +97,9 @@ def lookup(
     """
     key = [on] if isinstance(on, str) else list(on)
     added = [] if how in ("left_semi", "left_anti") else [c for c in table.columns if c not in key]
-    columns = [named(name) for name in rows.columns]
+    columns = [*rows.columns, *added]
     hot = HotKeys(rows, *key) if hot is None else hot
-    if not is_small(table) and hot:
+    if not fits_broadcast(table) and hot:
         key.append(_SALT)
         rows = rows.withColumn(_SALT, F.pmod(_stable_hash(rows), hot.n_salts()))
         table = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), hot.n_salts() - 1)))
@@ -103,4 +107,14 @@ def lookup(
     if match_nulls:
         table = table.withColumnsRenamed({name: f"_their_{name}" for name in key})
         condition = [F.col(name).eqNullSafe(F.col(f"_their_{name}")) for name in key]
-    return rows.join(table, condition, how).select(*columns, *map(named, added))
+    return rows.join(table, condition, how).selectExpr(*map(quoted, columns))
+
+
+def _stable_hash(rows: DataFrame) -> Column:
+    """A hash that a retried task computes alike, so that no row is lost or doubled.
+
+    It leaves out doubles, since a sum can differ in its last bits between attempts, and takes in
+    the partition, which spreads even exact copies.
+    """
+    ids = (named(name) for name, sql_type in rows.dtypes if sql_type == "bigint")
+    return F.hash(F.spark_partition_id(), *ids)

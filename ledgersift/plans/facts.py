@@ -10,7 +10,7 @@ from ledgersift.operators.cleaning import drop_incomplete_rows
 from ledgersift.operators.keys import unknown_keys
 from ledgersift.operators.skew import lookup
 from ledgersift.plans.refresh import type_facts
-from ledgersift.runtime import materialize, measured
+from ledgersift.runtime import fills_all_cores, materialize, measured
 from ledgersift.schema import FACTS, FEED
 from ledgersift.sources.incremental import AppendTable, JobTables, KeyedTable
 
@@ -43,11 +43,15 @@ class FactsByDay:
 
     def replace_days(self, facts: DataFrame) -> None:
         """Replace the days that the facts cover. The files of other days are not even read."""
-        # Rebalancing gathers a quiet day into one file and spreads a busy one over many.
-        by_day = facts.select(*FACTS.columns).hint("rebalance", "date_key").write
-        by_day.option("partitionOverwriteMode", "dynamic").parquet(
-            self.folder, mode="overwrite", partitionBy="date_key"
-        )
+        # Either way a quiet day is gathered into one file and a busy one is spread over many.
+        # Rebalancing goes by size alone, and would leave all days of a modest input to one task.
+        if fills_all_cores(facts):
+            by_day = facts.hint("rebalance", "date_key")
+        else:
+            cores = self._spark.sparkContext.defaultParallelism
+            by_day = facts.repartitionByRange(cores, "date_key", "transaction_id")
+        writer = by_day.select(*FACTS.columns).write.option("partitionOverwriteMode", "dynamic")
+        writer.parquet(self.folder, mode="overwrite", partitionBy="date_key")
 
     def reload(self, extract: DataFrame) -> None:
         """Replace the days for which a text extract has loadable rows; set unfit rows aside."""

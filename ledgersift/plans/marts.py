@@ -7,24 +7,24 @@ from pyspark.sql import functions as F
 
 from ledgersift import storage
 from ledgersift.functions import amounts
+from ledgersift.functions.columns import sums
 from ledgersift.operators import monitoring
 from ledgersift.operators.changes import latest_states
-from ledgersift.operators.star import join_customers
-from ledgersift.runtime import fingerprint, materialize, measured
-from ledgersift.schema import FACTS
+from ledgersift.operators.skew import HotKeys, lookup
+from ledgersift.runtime import fingerprint
+from ledgersift.schema import FACTS, TableSpec
 from ledgersift.sources.datasets import replace_dataset
-from ledgersift.sources.incremental import JobTables, KeyedTable
+from ledgersift.sources.incremental import REMOVED, AppendTable, JobTables, KeyedTable
 
-_CELL = ["date_key", "risk_segment"]
-_CELL_DDL = "date_key bigint, risk_segment string"
-_EXACT = "decimal(38, 10)"
-# Sums are decimal, so that taking an amount out again leaves no trace. Amounts beyond any real
-# payment could overflow that and are totalled apart.
+_CELL = {"date_key": "bigint", "risk_segment": "string"}
+# Amounts are totalled as whole billionths, so that taking one out again leaves no trace. Amounts
+# beyond any real payment could overflow that and are totalled apart.
+_UNITS_PER_ONE = 1_000_000_000
 _MAX_EXACT_AMOUNT = 1e15
 _TOTALS = {
     "total_txn": "bigint",
     "fraud_txn": "bigint",
-    "exact_amount": _EXACT,
+    "units": "decimal(38, 0)",
     "outsize_txn": "bigint",
     "outsize_amount": "double",
 }
@@ -33,9 +33,9 @@ _TOTALS = {
 class DailySegmentMart:
     """Volume per day and risk segment, kept current from the change feed without rebuilding.
 
-    A batch takes its transactions' old values out of their cells and adds the new ones; other
-    cells are not touched. The facts are not copied: the mart stores only its cells and the
-    corrections so far, so it needs the same ``facts`` and ``customers`` for as long as it lives.
+    A batch takes its transactions' old values out of their cells and adds the new ones. The facts
+    are not copied: the mart stores only its cells, a few for each day, and the corrections so far.
+    It therefore needs the same ``facts`` and ``customers`` for as long as it lives.
     """
 
     def __init__(self, facts: DataFrame, customers: DataFrame, root: str) -> None:
@@ -43,8 +43,7 @@ class DailySegmentMart:
         self._segments = customers.select("customer_id", "risk_segment")
         self._tables = JobTables(facts.sparkSession, root)
         self._corrections = KeyedTable(self._tables, "corrections", FACTS.ddl, ["transaction_id"])
-        totals = ", ".join(f"{name} {sql_type}" for name, sql_type in _TOTALS.items())
-        self._cells = KeyedTable(self._tables, "cells", f"{_CELL_DDL}, {totals}", _CELL)
+        self._cells = AppendTable(self._tables, "cells", TableSpec("cells", _CELL | _TOTALS).ddl)
         self._bind_to(fingerprint(facts, customers))
 
     def _bind_to(self, inputs: str) -> None:
@@ -61,7 +60,8 @@ class DailySegmentMart:
         return self._tables.manifest().n_batches - 1
 
     def read(self) -> DataFrame:
-        total = amounts.to_cents("exact_amount").cast("double") + F.col("outsize_amount")
+        cents = F.round(F.col("units") / (_UNITS_PER_ONE // 100))
+        total = cents.cast("double") / 100 + F.col("outsize_amount")
         return self._cells.read().select(
             *_CELL, "total_txn", "fraud_txn", total.alias("total_amount")
         )
@@ -70,42 +70,42 @@ class DailySegmentMart:
         """Fill a new mart from the facts. A mart that is built already stays as it is."""
         if self._tables.is_due(0):
             with self._tables.together(0):
-                self._cells.replace(_add_up(self._signed(self._facts, 1)))
+                self._book(_signed(self._facts, 1), HotKeys(self._facts, "customer_id"))
 
     def refresh(self, messages: DataFrame, batch_no: int) -> None:
         """Apply a batch, numbered from 1 in order of message ids. A repeat changes nothing."""
         if batch_no < 1:
             raise ValueError("batches are numbered from 1")
-        if not self._tables.is_due(batch_no):
-            return
-        states = materialize(latest_states(messages))
-        old = self._corrections.read(states.select("transaction_id"), start=self._facts)
-        moves = self._signed(states.where("NOT is_deleted"), 1).union(self._signed(measured(old), -1))
-        change = materialize(_add_up(moves))
-        outsize = F.when(F.col("outsize_txn") > 0, F.col("outsize_amount")).otherwise(0.0)
-        cells = _add_up(change.union(self._cells.read(change.select(*_CELL))))
-        with self._tables.together(batch_no):
-            self._corrections.merge(states, is_removal=F.col("is_deleted"))
-            self._cells.merge(cells.withColumn("outsize_amount", outsize), F.col("total_txn") == 0)
-
-    def _signed(self, facts: DataFrame, sign: int) -> DataFrame:
-        """What the known customers' facts add to their cells, or take from them."""
-        amount = F.col("amount") * sign
+        if self._tables.is_due(batch_no):
+            with self._tables.together(batch_no):
+                states = self._corrections.merge(latest_states(messages), F.col("is_deleted"))
+                old = self._corrections.read(states.select("transaction_id"), start=self._facts)
+                moves = _signed(states.where(~F.col(REMOVED)), 1).union(_signed(old, -1))
+                self._book(moves, HotKeys(states, "customer_id"))
+
+    def _book(self, moves: DataFrame, hot: HotKeys) -> None:
+        """Add the known customers' facts to their cells or take them out, by their ``sign``."""
+        sign, amount = F.col("sign"), F.col("amount") * F.col("sign")
+        units = F.rint(amount * _UNITS_PER_ONE)
         is_exact = F.abs("amount") <= _MAX_EXACT_AMOUNT
         is_outsize = amounts.is_finite() & ~is_exact
-        return join_customers(facts.drop("transaction_id", "account_id"), self._segments).select(
+        # Where bigint can hold the units, the way through it is several times faster.
+        exact_units = F.when(F.abs(units) < 2.0**63, units.cast("bigint").cast(_TOTALS["units"]))
+        parts = lookup(moves, self._segments, "customer_id", hot=hot).select(
             *_CELL,
-            F.lit(sign).alias("total_txn"),
-            F.when(F.col("is_fraud"), sign).otherwise(0).alias("fraud_txn"),
-            F.when(is_exact, amount).otherwise(0).cast(_EXACT).alias("exact_amount"),
-            F.when(is_outsize, sign).otherwise(0).alias("outsize_txn"),
-            F.when(is_outsize, amount).otherwise(0).alias("outsize_amount"),
+            sign,
+            F.when(F.col("is_fraud"), sign).otherwise(0),
+            exact_units.when(is_exact, units.cast(_TOTALS["units"])).otherwise(0),
+            F.when(is_outsize, sign).otherwise(0),
+            F.when(is_outsize, amount).otherwise(0),
         )
+        cells = self._cells.read().union(parts).groupBy(*_CELL).agg(*sums(*_TOTALS))
+        outsize = F.when(F.col("outsize_txn") > 0, F.col("outsize_amount")).otherwise(0.0)
+        self._cells.replace(cells.where("total_txn > 0").withColumn("outsize_amount", outsize))
 
 
-def _add_up(parts: DataFrame) -> DataFrame:
-    totals = (F.sum(name).cast(sql_type).alias(name) for name, sql_type in _TOTALS.items())
-    return parts.groupBy(*_CELL).agg(*totals)
+def _signed(facts: DataFrame, sign: int) -> DataFrame:
+    return facts.select("customer_id", "date_key", "amount", "is_fraud", F.lit(sign).alias("sign"))
 
 
 def build_case_queue(

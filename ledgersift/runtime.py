@@ -1,4 +1,7 @@
-"""Running plans well: sizing inputs, storing intermediate results and overlapping actions."""
+"""Running plans well: sizing inputs, storing intermediate results and overlapping actions.
+
+PySpark has no public call for a plan's size, so this module alone asks the JVM for it.
+"""
 
 from __future__ import annotations
 
@@ -17,6 +20,9 @@ from ledgersift import storage
 
 Result = TypeVar("Result")
 
+# Below this a single task is done sooner than any scheme to spread or skip the work.
+_TINY_BYTES = 1 << 20
+
 
 def _settings(rows: DataFrame):
     """The session's settings with sizes as numbers; ``spark.conf`` gives text like ``10MB``."""
@@ -33,12 +39,15 @@ def input_bytes(rows: DataFrame) -> int:
     return sum(_size_of(leaves.apply(no)) for no in range(leaves.size()))
 
 
-def is_small(rows: DataFrame) -> bool:
-    """Whether the rows, or all that they come from, are within the session's broadcast limit."""
-    limit = _settings(rows).autoBroadcastJoinThreshold()
-    if input_bytes(rows) <= limit:
-        return True
-    return _size_of(rows._jdf.queryExecution().optimizedPlan()) <= limit
+def is_tiny(rows: DataFrame) -> bool:
+    """Whether all that the DataFrame reads is a trifle, and within the broadcast limit too."""
+    return input_bytes(rows) <= min(_TINY_BYTES, _settings(rows).autoBroadcastJoinThreshold())
+
+
+def fits_broadcast(table: DataFrame) -> bool:
+    """Whether Spark, going by its estimate of the size, will broadcast the table in a join."""
+    size = _size_of(table._jdf.queryExecution().optimizedPlan())
+    return size <= _settings(table).autoBroadcastJoinThreshold()
 
 
 def fingerprint(*tables: DataFrame) -> str:
@@ -47,11 +56,16 @@ def fingerprint(*tables: DataFrame) -> str:
     return hashlib.sha256(repr(files).encode()).hexdigest()
 
 
+def fills_all_cores(rows: DataFrame) -> bool:
+    """Whether the input is large enough to give every core a full split."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return input_bytes(rows) >= cores * _settings(rows).filesMaxPartitionBytes()
+
+
 def use_all_cores(rows: DataFrame) -> DataFrame:
-    """Deal the rows out evenly before costly work, unless the input has a split for every core."""
+    """Deal the rows of a modest input out evenly before costly work; leave a large one alone."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    has_enough_splits = input_bytes(rows) >= cores * _settings(rows).filesMaxPartitionBytes()
-    return rows if has_enough_splits else rows.repartition(cores)
+    return rows if fills_all_cores(rows) else rows.repartition(cores)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -72,8 +86,7 @@ def measured(table: DataFrame) -> DataFrame:
     Storing it reveals its real size, so that a short list of offending keys is broadcast and the
     transactions are not shuffled at all. A long list is joined like any other table.
     """
-    is_cheap = input_bytes(table) <= _settings(table).autoBroadcastJoinThreshold()
-    return table if is_cheap else materialize(table)
+    return table if is_tiny(table) or fits_broadcast(table) else materialize(table)
 
 
 def small_table(spark: SparkSession, rows: list[tuple], ddl: str) -> DataFrame:

@@ -13,6 +13,7 @@ from ledgersift import storage
 from ledgersift.functions import csv_text
 from ledgersift.functions.columns import named
 from ledgersift.operators.conformance import UNFIT_COLUMNS, conform, infer_types
+from ledgersift.runtime import fills_all_cores
 from ledgersift.schema import RECORD, SOURCE_RECORDS
 from ledgersift.sources import csv_lines
 
@@ -43,7 +44,8 @@ def read_records(
     columns = next(csv.reader([header.text]))
     if not all(columns) or len({name.lower() for name in columns}) < len(columns):
         raise ValueError(f"the header of {source} has empty or repeated names: {header.text}")
-    if header.is_plain and storage.largest_file(spark, source) <= max_whole_file_bytes:
+    is_large = F.col("_metadata.file_size") > max_whole_file_bytes
+    if header.is_plain and spark.read.text(source).where(is_large).isEmpty():
         return _sort_out(spark.read.schema(_as_text(columns)).options(**_READING).csv(source))
     return csv_lines.read_records(spark, source, columns)
 
@@ -106,10 +108,11 @@ def restore_source(lines: DataFrame, columns: Sequence[str] = tuple(SOURCE_RECOR
     spark = lines.sparkSession
     folder = storage.scratch_folder(spark, "source")
     header = ",".join(columns)
-    # Each task writes one file, and Spark starts a task's row ids at its number times 2**33.
-    first_id = F.shiftleft(F.spark_partition_id().cast("bigint"), 33)
-    text = F.concat_ws("\n", F.when(F.monotonically_increasing_id() == first_id, header), "line")
-    lines.select(text).write.option("maxRecordsPerFile", 0).text(folder)
+    per_file = 1 << (20 if fills_all_cores(lines) else 14)
+    # A task's row ids count up from a multiple of 2**33, so this finds the first row of each file.
+    opens_file = F.monotonically_increasing_id() % per_file == 0
+    text = F.concat_ws("\n", F.when(opens_file, header), "line")
+    lines.select(text).write.option("maxRecordsPerFile", per_file).text(folder)
     # A source without records still has a header.
     storage.write_note(spark, f"{folder}/header.csv", header + "\n")
     return folder

@@ -38,13 +38,18 @@ def _header_text() -> Column:
 
 
 def _lines(spark: SparkSession, source: str) -> DataFrame:
-    """Physical lines with their file, the offset of their block and their order within it."""
-    return spark.read.text(source, lineSep="\n").select(
+    """Physical lines with their file, the offset of their block and their order within it.
+
+    They are stored because Spark sizes blocks by the number of cores, which changes when an
+    executor is lost, and both passes must see the same blocks.
+    """
+    lines = spark.read.text(source, lineSep="\n").select(
         F.col("_metadata.file_path").alias("file"),
         F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("line_no"),
         F.col("value").alias("line"),
     )
+    return materialize(lines)
 
 
 def first_header(spark: SparkSession, source: str) -> Header:
@@ -136,11 +141,11 @@ def read_records(spark: SparkSession, source: str, columns: Sequence[str]) -> Da
         _whole_records(_lines(spark, source))
         .where(is_data.otherwise(~csv_text.is_blank(_header_text())))
         .select(_without_ending(F.col("line")).alias("record"))
-        .withColumn("fields", csv_text.raw_fields(F.col("record")))
+        .withColumn("fields", csv_text.fields(F.col("record")))
     )
     return records.select(
         *(
-            F.nullif(csv_text.unquote(F.get("fields", position)), F.lit("")).alias(name)
+            F.nullif(F.get("fields", position), F.lit("")).alias(name)
             for position, name in enumerate(columns)
         ),
         F.when(F.size("fields") > len(columns), F.col("record")).alias(RECORD),

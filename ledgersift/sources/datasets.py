@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,7 +19,6 @@ def replace_dataset(rows: DataFrame, folder: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
-@dataclass(frozen=True)
 class SiftedDataset:
     """The rows that a step keeps, stored beside those that it sets aside.
 
@@ -29,8 +26,10 @@ class SiftedDataset:
     is a plain Parquet folder: ``row_outcome=kept`` and ``row_outcome=set_aside``.
     """
 
-    spark: SparkSession
-    folder: str
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        self.spark = spark
+        self.folder = folder
+        self._reader = spark.read
 
     @property
     def kept_folder(self) -> str:
@@ -46,13 +45,14 @@ class SiftedDataset:
         for part in (f"{_OUTCOME}=kept", f"{_OUTCOME}=set_aside"):
             if part not in written:
                 rows.limit(0).write.parquet(f"{self.folder}/{part}")
+        self._reader = self.spark.read.schema(rows.schema)
         return self
 
     def kept(self) -> DataFrame:
-        return read_layer(self.spark, self.kept_folder)
+        return self._reader.parquet(self.kept_folder).drop(REASONS, RECORD)
 
     def set_aside(self) -> DataFrame:
-        return self.spark.read.parquet(f"{self.folder}/{_OUTCOME}=set_aside")
+        return self._reader.parquet(f"{self.folder}/{_OUTCOME}=set_aside")
 
 
 def read_layer(spark: SparkSession, folder: str) -> DataFrame:

@@ -21,14 +21,15 @@ from pyspark.sql.types import StructType
 
 from ledgersift import storage
 from ledgersift.operators.skew import lookup
-from ledgersift.runtime import is_small, small_table
+from ledgersift.runtime import is_tiny, small_table
 
 # So many parts of equal size are folded into one. A table then has a few dozen parts after a
 # million batches, and each row has been rewritten about six times.
 PARTS_PER_FOLD = 8
 
+# Marks the stored changes that take a key out of a table.
+REMOVED = "_removed"
 _VERSION = "_version"
-_REMOVED = "_removed"
 
 
 @dataclass
@@ -174,46 +175,53 @@ class KeyedTable(_Table):
             return start
         changes = self._combine(parts, keys)
         untouched = lookup(start, changes.select(self.key), self.key, "left_anti", match_nulls=True)
-        return untouched.union(changes.where(~F.col(_REMOVED)).select(*self.columns))
+        return untouched.union(changes.where(~F.col(REMOVED)).select(*self.columns))
 
-    def merge(self, rows: DataFrame, is_removal: Column | None = None) -> None:
-        """Let each row replace its key, or only remove it. No key may come twice."""
+    def merge(self, rows: DataFrame, is_removal: Column | None = None) -> DataFrame:
+        """Let each row replace its key, or only remove it. No key may come twice.
+
+        Returns the rows as stored, with the column `REMOVED`.
+        """
         removed = F.lit(False) if is_removal is None else is_removal
         with self._tables.together() as manifest:
             n_earlier = sum(manifest.parts.get(self.name, {}).values())
             version = (F.col(self._version) if self._version else F.lit(n_earlier)).cast("bigint")
-            marks = (removed.alias(_REMOVED), version.alias(_VERSION))
-            self._add_part(rows.select(*self.columns, *marks))
+            marks = (removed.alias(REMOVED), version.alias(_VERSION))
+            return self._add_part(rows.select(*self.columns, *marks)).drop(_VERSION)
 
-    def exchange(self, old: DataFrame, new: DataFrame) -> None:
-        """Remove the keys of the ``old`` rows and then merge the ``new`` ones."""
-        gone = old.select(*self.key, F.lit(True).alias(_REMOVED))
-        changes = new.select(*self.columns).unionByName(gone, allowMissingColumns=True)
-        self.merge(changes, F.col(_REMOVED).isNotNull())
+    def exchange(self, old: DataFrame, new: DataFrame) -> DataFrame:
+        """Remove the ``old`` rows and then `merge` the ``new`` ones."""
+        gone = old.select(*self.columns, F.lit(True).alias(REMOVED))
+        return self.merge(gone.union(new.select(*self.columns, F.lit(False))), F.col(REMOVED))
 
     def _combine(self, parts: Sequence[str], keys: DataFrame | None = None) -> DataFrame:
         """Each key's last change. A part has at most two rows per key, so no key is hot."""
-        stored = self._scan(parts, f"{self.ddl}, {_REMOVED} boolean, {_VERSION} bigint")
+        stored = self._scan(parts, f"{self.ddl}, {REMOVED} boolean, {_VERSION} bigint")
         changes = _matching(stored, keys)
         if len(parts) == 1:
             return changes
-        newest_first = Window.partitionBy(*self.key).orderBy(F.desc(_VERSION), _REMOVED)
+        newest_first = Window.partitionBy(*self.key).orderBy(F.desc(_VERSION), REMOVED)
         aged = changes.withColumn("_age", F.row_number().over(newest_first))
         return aged.where(F.col("_age") == 1).drop("_age")
 
 
-def _matching(rows: DataFrame, keys: DataFrame | None) -> DataFrame:
-    """The rows that have one of the keys.
+def in_range_of(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows, less some that lie outside the range of one of the columns of ``keys``.
 
-    Ids and times grow as data arrives, so limiting the scan to the keys' range lets Parquet
-    statistics skip most of a long history.
+    Ids and times grow as data arrives, so this lets Parquet statistics skip most of a long history.
     """
+    if is_tiny(rows):
+        return rows
+    # As text, times make the round trip without passing through any time zone.
+    ends = (F.array(F.min(name), F.max(name)).cast("array<string>") for name in keys.columns)
+    for (name, sql_type), span in zip(keys.dtypes, keys.agg(*ends).first()):
+        low, high = (F.lit(end).cast(sql_type) for end in span)
+        rows = rows.where(F.col(name).between(low, high) | F.col(name).isNull())
+    return rows
+
+
+def _matching(rows: DataFrame, keys: DataFrame | None) -> DataFrame:
     if keys is None:
         return rows
-    if not is_small(rows):
-        # As text, times make the round trip without passing through any time zone.
-        ends = (F.array(F.min(name), F.max(name)).cast("array<string>") for name in keys.columns)
-        for (name, sql_type), span in zip(keys.dtypes, keys.agg(*ends).first()):
-            low, high = (F.lit(end).cast(sql_type) for end in span)
-            rows = rows.where(F.col(name).between(low, high) | F.col(name).isNull())
-    return lookup(rows, keys.distinct(), keys.columns, "left_semi", match_nulls=True)
+    candidates = in_range_of(rows, keys)
+    return lookup(candidates, keys.distinct(), keys.columns, "left_semi", match_nulls=True)

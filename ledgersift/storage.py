@@ -2,12 +2,11 @@
 
 from __future__ import annotations
 
-import hashlib
 import tempfile
 import uuid
-from collections.abc import Iterator
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 
 class UnsafeLocationError(ValueError):
@@ -25,6 +24,11 @@ def absolute(spark: SparkSession, location: str) -> str:
     return _resolve(spark, location)[1].toString()
 
 
+def exists(spark: SparkSession, location: str) -> bool:
+    filesystem, path = _resolve(spark, location)
+    return filesystem.exists(path)
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The names of a folder's entries; none if the folder does not exist."""
     filesystem, path = _resolve(spark, folder)
@@ -33,29 +37,11 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return [status.getPath().getName() for status in filesystem.listStatus(path)]
 
 
-def _file_statuses(spark: SparkSession, source: str) -> Iterator:
-    """The data files of a file, folder or glob. Like Spark, this skips hidden ones."""
-    filesystem, pattern = _resolve(spark, source)
-    for match in filesystem.globStatus(pattern) or []:
-        files = filesystem.listFiles(match.getPath(), True)
-        while files.hasNext():
-            status = files.next()
-            if not status.getPath().getName().startswith(("_", ".")):
-                yield status
-
-
-def largest_file(spark: SparkSession, source: str) -> int:
-    """The size in bytes of the source's largest file."""
-    return max((status.getLen() for status in _file_statuses(spark, source)), default=0)
-
-
 def fingerprint(spark: SparkSession, source: str) -> str:
     """A digest that changes when a file of the source is added, removed or rewritten."""
-    listing = sorted(
-        (status.getPath().toString(), status.getLen(), status.getModificationTime())
-        for status in _file_statuses(spark, source)
-    )
-    return hashlib.sha256(repr(listing).encode()).hexdigest()
+    files = spark.read.format("binaryFile").load(source)
+    listing = files.coalesce(spark.sparkContext.defaultParallelism)
+    return str(listing.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0])
 
 
 def write_note(spark: SparkSession, location: str, text: str = "") -> None:

@@ -11,9 +11,10 @@ from ledgersift.functions import amounts
 from ledgersift.functions.amounts import REPORTING_THRESHOLD
 from ledgersift.models.fraud import FraudModel
 from ledgersift.operators.changes import is_delete, is_insert
+from ledgersift.operators.skew import lookup
 from ledgersift.operators.star import join_customers
-from ledgersift.sources.incremental import AppendTable
-from ledgersift.streaming.jobs import FeedJob, once_each
+from ledgersift.sources.incremental import AppendTable, in_range_of
+from ledgersift.streaming.jobs import FeedJob, Journal, unseen
 
 
 class HighValueAlerts(FeedJob):
@@ -36,12 +37,9 @@ class HighValueAlerts(FeedJob):
             "booked_at timestamp_ntz, kyc_status string, risk_segment string",
         )
 
-    def follow(self, feed: DataFrame) -> DataFrame:
-        large = feed.where(~is_delete() & amounts.is_high_value(self._threshold))
-        return once_each(large, "transaction_id", "customer_id", "amount", "booked_at")
-
-    def store(self, rows: DataFrame) -> None:
-        self._alerts.append(join_customers(rows, self._details, "left"))
+    def apply(self, messages: DataFrame) -> None:
+        large = messages.where(~is_delete() & amounts.is_high_value(self._threshold))
+        self._alerts.append(join_customers(unseen(large, self._alerts), self._details, "left"))
 
     def read(self) -> DataFrame:
         return self._alerts.read()
@@ -53,14 +51,12 @@ class FraudScores(FeedJob):
     def __init__(self, spark: SparkSession, root: str, model_folder: str) -> None:
         super().__init__(spark, root)
         self._model = FraudModel.load(spark, model_folder)
+        self._journal = Journal(self.tables, "transaction_id", *FraudModel.INPUTS)
         ddl = "message_id bigint, transaction_id bigint, fraud_score double"
         self._scores = AppendTable(self.tables, "scores", ddl)
 
-    def follow(self, feed: DataFrame) -> DataFrame:
-        return once_each(feed.where(is_insert()), "transaction_id", *FraudModel.INPUTS)
-
-    def store(self, rows: DataFrame) -> None:
-        self._scores.append(self._model.score(rows))
+    def apply(self, messages: DataFrame) -> None:
+        self._scores.append(self._model.score(self._journal.admit(messages.where(is_insert()))))
 
     def read(self) -> DataFrame:
         return self._scores.read()
@@ -69,22 +65,18 @@ class FraudScores(FeedJob):
 class FraudConfirmations(FeedJob):
     """Matches a booking that passed unflagged with each update that flags it soon enough.
 
-    Either may arrive first: a match is made in the batch that brings the second of the two. A
-    faulty source may book under one id over and over, so the bookings of an id are dealt into
-    ``n_lanes``, and each confirmation, of which there are few, goes into all of them. The number
-    of lanes must stay the same across restarts.
+    Either may arrive first: a match is made in the batch that brings the second of the two. Only
+    messages published within ``max_delay`` of the batch's own are looked at again.
     """
 
     def __init__(
-        self,
-        spark: SparkSession,
-        root: str,
-        max_delay: timedelta = timedelta(days=30),
-        n_lanes: int = 16,
+        self, spark: SparkSession, root: str, max_delay: timedelta = timedelta(days=30)
     ) -> None:
         super().__init__(spark, root)
-        self._max_delay = max_delay
-        self._n_lanes = n_lanes
+        self._max_delay = F.lit(max_delay)
+        self._journal = Journal(
+            self.tables, "transaction_id", "customer_id", "amount", "is_fraud", "published_at"
+        )
         self._matches = AppendTable(
             self.tables,
             "matches",
@@ -92,30 +84,29 @@ class FraudConfirmations(FeedJob):
             "customer_id bigint, amount double, delay_seconds bigint",
         )
 
-    def follow(self, feed: DataFrame) -> DataFrame:
-        identified = feed.where(F.col("transaction_id").isNotNull())
-        is_flagged = F.col("is_fraud").eqNullSafe(True)
-        unflagged = identified.where(is_insert() & ~is_flagged)
-        bookings = (
-            once_each(unflagged, "transaction_id", "customer_id", "amount", "published_at")
-            .withColumnRenamed("message_id", "booking_id")
-            .withColumn("lane", F.pmod(F.hash("booking_id"), self._n_lanes))
-        )
-        flagging = identified.where((F.col("operation") == "UPDATE") & is_flagged)
-        confirmations = (
-            once_each(flagging, "transaction_id", "published_at")
-            .toDF("confirmation_id", "transaction_id", "confirmed_at")
-            .withColumn("lane", F.explode(F.lit(list(range(self._n_lanes)))))
+    def apply(self, messages: DataFrame) -> None:
+        identified = messages.dropna(subset="transaction_id").fillna({"is_fraud": False})
+        wanted = F.when(F.col("is_fraud"), "UPDATE").otherwise("INSERT")
+        fresh = self._journal.admit(identified.where(F.col("operation") == wanted))
+        sent = F.col("published_at")
+        reach = F.explode(F.array(sent - self._max_delay, sent + self._max_delay))
+        earlier = in_range_of(self._journal.read(), fresh.select(reach.alias("published_at")))
+        matches = self._match(fresh, fresh.union(earlier)).union(self._match(earlier, fresh))
+        self._matches.append(matches)
+
+    def _match(self, with_bookings: DataFrame, with_confirmations: DataFrame) -> DataFrame:
+        bookings = with_bookings.where("NOT is_fraud").withColumnRenamed("message_id", "booking_id")
+        confirmations = with_confirmations.where("is_fraud").select(
+            "transaction_id",
+            F.col("message_id").alias("confirmation_id"),
+            F.col("published_at").alias("confirmed_at"),
         )
         delay = F.col("confirmed_at") - F.col("published_at")
         return (
-            bookings.join(confirmations, ["transaction_id", "lane"])
-            .where(delay.between(F.lit(timedelta(0)), F.lit(self._max_delay)))
+            lookup(bookings, confirmations, "transaction_id")
+            .where(delay.between(F.lit(timedelta(0)), self._max_delay))
             .withColumn("delay_seconds", delay.cast("bigint"))
         )
 
-    def store(self, rows: DataFrame) -> None:
-        self._matches.append(rows)
-
     def read(self) -> DataFrame:
         return self._matches.read()

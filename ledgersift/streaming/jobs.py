@@ -1,39 +1,31 @@
 """What the jobs on the change feed have in common.
 
-The feed repeats and reorders messages, and none may be dropped for coming late, so the jobs set
-no watermark. What they must remember is keyed by message or transaction and kept in Spark's
-RocksDB state store, where a micro-batch touches only its own keys. Results go to stored tables
-under the batch's id, so a batch that is replayed after a stop counts once.
+The feed repeats and reorders messages, and a message may arrive any time later. A watermark would
+drop such messages, and without one Spark's state store could never let go of a key. The jobs
+therefore keep what they must remember in stored tables, of which a micro-batch reads only the
+range of ids or times that it concerns. Its writes count together under the batch's id, so a batch
+that is replayed after a stop counts once.
 """
 
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
-from contextlib import contextmanager
-from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from ledgersift import storage
 from ledgersift.schema import FEED
-from ledgersift.sources.incremental import JobTables
+from ledgersift.sources.incremental import AppendTable, JobTables, in_range_of
 
 # A backlog is worked off in micro-batches of this much input.
 _BATCH_BYTES = 64 << 30
 
-# State stays off the heap, and a batch saves only its changes to it. Session settings come first.
-_STATE_DEFAULTS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
-
 
 def read_feed(spark: SparkSession, location: str, files_per_batch: int | None = None) -> DataFrame:
     """The change feed as a stream, from a folder where Parquet files arrive or from one file."""
+    if not storage.exists(spark, location):
+        raise FileNotFoundError(f"there is no feed at {location}")
     reader = spark.readStream.schema(FEED.ddl)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
@@ -44,39 +36,33 @@ def read_feed(spark: SparkSession, location: str, files_per_batch: int | None =
     return reader.parquet(f"{parent or '.'}/{{{name}}}")
 
 
-def once_each(messages: DataFrame, *columns: str) -> DataFrame:
-    """The id and the given columns of each message's first delivery."""
-    return messages.select("message_id", *columns).dropDuplicates(["message_id"])
+def unseen(messages: DataFrame, table: AppendTable) -> DataFrame:
+    """The messages whose id is not in the table yet, each once."""
+    seen = in_range_of(table.read(), messages.select("message_id"))
+    return messages.dropDuplicates(["message_id"]).join(seen, "message_id", "left_anti")
+
+
+class Journal(AppendTable):
+    """The messages that a job has taken, by which it recognises a redelivery however late."""
 
+    def __init__(self, tables: JobTables, *columns: str) -> None:
+        ddl = ", ".join(f"{name} {FEED.types[name]}" for name in ("message_id", *columns))
+        super().__init__(tables, "journal", ddl)
 
-@contextmanager
-def _state_defaults(spark: SparkSession) -> Iterator[None]:
-    """A query copies the session's settings as it starts, so they need not stay changed."""
-    added = [name for name in _STATE_DEFAULTS if spark.conf.get(name, None) is None]
-    for name in added:
-        spark.conf.set(name, _STATE_DEFAULTS[name])
-    try:
-        yield
-    finally:
-        for name in added:
-            spark.conf.unset(name)
+    def admit(self, messages: DataFrame) -> DataFrame:
+        """Record and return the messages that no earlier batch had."""
+        return self.append(unseen(messages, self))
 
 
 class FeedJob(ABC):
     """A job that follows the change feed and keeps its tables and its progress under ``root``."""
 
-    output_mode: ClassVar[str] = "append"
-
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.tables = JobTables(spark, root)
 
     @abstractmethod
-    def follow(self, feed: DataFrame) -> DataFrame:
-        """The stream of rows that change the job's tables."""
-
-    @abstractmethod
-    def store(self, rows: DataFrame) -> None:
-        """Work one micro-batch of those rows into the tables."""
+    def apply(self, messages: DataFrame) -> None:
+        """Work one micro-batch into the tables."""
 
     @abstractmethod
     def read(self) -> DataFrame:
@@ -84,27 +70,16 @@ class FeedJob(ABC):
 
     def start(self, feed: DataFrame, **trigger: str | bool) -> StreamingQuery:
         """Follow the feed from where the job last stopped, with Spark's ``trigger`` options."""
-        writer = (
-            self.follow(feed)
-            .writeStream.outputMode(self.output_mode)
-            .option("checkpointLocation", f"{self.tables.root}/progress")
-            .foreachBatch(self._store_once)
-        )
-        with _state_defaults(feed.sparkSession):
-            return (writer.trigger(**trigger) if trigger else writer).start()
+        writer = feed.writeStream.foreachBatch(self._apply_once)
+        writer = writer.option("checkpointLocation", f"{self.tables.root}/progress")
+        return (writer.trigger(**trigger) if trigger else writer).start()
 
     def catch_up(self, feed: DataFrame) -> DataFrame:
         """Work off all that has arrived, stop, and return the result."""
         self.start(feed, availableNow=True).awaitTermination()
         return self.read()
 
-    def _store_once(self, rows: DataFrame, batch_id: int) -> None:
-        rows.persist()
-        try:
-            # Spark saves a batch's state only if all its rows are computed, even in a replay.
-            rows.count()
-            if self.tables.is_due(batch_id):
-                with self.tables.together(batch_id):
-                    self.store(rows)
-        finally:
-            rows.unpersist()
+    def _apply_once(self, messages: DataFrame, batch_id: int) -> None:
+        if self.tables.is_due(batch_id):
+            with self.tables.together(batch_id):
+                self.apply(messages)

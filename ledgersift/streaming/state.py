@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ledgersift.functions.columns import sums
 from ledgersift.operators.changes import latest_states, unidentified_messages
 from ledgersift.schema import FACTS, FEED
-from ledgersift.sources.incremental import KeyedTable
+from ledgersift.sources.incremental import REMOVED, AppendTable, KeyedTable
 from ledgersift.streaming.jobs import FeedJob
 
 
@@ -25,12 +25,9 @@ class CurrentFacts(FeedJob):
         self.table = KeyedTable(self.tables, "facts", ddl, ["transaction_id"], version="message_id")
         self.set_aside = KeyedTable(self.tables, "set_aside", FEED.ddl, ["message_id"])
 
-    def follow(self, feed: DataFrame) -> DataFrame:
-        return feed
-
-    def store(self, rows: DataFrame) -> None:
-        self.set_aside.merge(unidentified_messages(rows))
-        self.table.merge(latest_states(rows))
+    def apply(self, messages: DataFrame) -> None:
+        self.set_aside.merge(unidentified_messages(messages))
+        self.table.merge(latest_states(messages))
 
     def read(self) -> DataFrame:
         return self.table.read()
@@ -39,30 +36,32 @@ class CurrentFacts(FeedJob):
 class FraudCounts(FeedJob):
     """Live fraud counts per customer. They fall when a flag is cleared, moved or deleted.
 
-    Beside the counts the job stores the current frauds, to know whose count a change lowers.
+    Beside the counts the job stores the current frauds, to know whose count a change lowers, and
+    a log of states, to know whether a later message has overtaken a change. Such a message has a
+    higher id, so only the end of the log is ever read.
     """
 
-    output_mode = "update"
-
     def __init__(self, spark: SparkSession, root: str) -> None:
         super().__init__(spark, root)
-        self._frauds = KeyedTable(
-            self.tables, "frauds", "transaction_id bigint, customer_id bigint", ["transaction_id"]
-        )
+        fraud = "transaction_id bigint, customer_id bigint"
+        self._log = AppendTable(self.tables, "log", f"{fraud}, is_fraud boolean, message_id bigint")
+        self._frauds = KeyedTable(self.tables, "frauds", fraud, ["transaction_id"])
         self._counts = KeyedTable(
             self.tables, "counts", "customer_id bigint, fraud_count bigint", ["customer_id"]
         )
 
-    def follow(self, feed: DataFrame) -> DataFrame:
-        return latest_states(feed).select("transaction_id", "customer_id", "is_fraud")
-
-    def store(self, rows: DataFrame) -> None:
-        old = self._frauds.read(rows.select("transaction_id"))
-        new = rows.where("is_fraud")
-        moves = new.select("customer_id", F.lit(1)).union(old.select("customer_id", F.lit(-1)))
+    def apply(self, messages: DataFrame) -> None:
+        states = self._log.append(latest_states(messages))
+        is_recent = F.col("message_id") >= states.agg(F.min("message_id")).first()[0]
+        logged = self._log.read().where(is_recent).groupBy("transaction_id")
+        news = states.join(
+            logged.agg(F.max("message_id").alias("logged_id")), "transaction_id", "left"
+        ).where("logged_id IS NULL OR logged_id < message_id")
+        old, new = self._frauds.read(news.select("transaction_id")), news.where("is_fraud")
+        sign = F.when(F.col(REMOVED), -1).otherwise(1)
+        moves = self._frauds.exchange(old, new).select("customer_id", sign)
         stored = self._counts.read(moves.select("customer_id"))
         counts = stored.union(moves).groupBy("customer_id").agg(*sums("fraud_count"))
-        self._frauds.exchange(old, new)
         self._counts.merge(counts, is_removal=F.col("fraud_count") == 0)
 
     def read(self) -> DataFrame:

@@ -14,7 +14,7 @@ from ledgersift.operators.changes import is_insert
 from ledgersift.operators.star import with_segment
 from ledgersift.schema import FEED
 from ledgersift.sources.incremental import AppendTable, KeyedTable
-from ledgersift.streaming.jobs import FeedJob, once_each
+from ledgersift.streaming.jobs import FeedJob, Journal
 
 
 def _is_timed_insert() -> Column:
@@ -26,6 +26,13 @@ def _start_of(length: str, slide: str | None = None) -> Column:
     return F.window("booked_at", length, slide)["start"]
 
 
+def _add_to(totals: KeyedTable, increments: DataFrame, touched: DataFrame) -> DataFrame:
+    """Add a batch's figures to the totals that match a row of ``touched``, and return those."""
+    measures = sums(*(name for name in totals.columns if name not in totals.key))
+    combined = totals.read(touched).union(increments.select(*totals.columns))
+    return totals.merge(combined.groupBy(*totals.key).agg(*measures))
+
+
 class HourlyVolume(FeedJob):
     """Known customers' volume per booking hour and risk segment.
 
@@ -43,7 +50,8 @@ class HourlyVolume(FeedJob):
         super().__init__(spark, root)
         self._customers = customers
         self._max_delay = max_delay
-        self.late = AppendTable(self.tables, "late", FEED.ddl)
+        self._journal = Journal(self.tables, *FEED.columns[2:])
+        self.late = AppendTable(self.tables, "late", self._journal.ddl)
         self._totals = KeyedTable(
             self.tables,
             "totals",
@@ -52,23 +60,16 @@ class HourlyVolume(FeedJob):
             ["hour_start", "risk_segment"],
         )
 
-    def follow(self, feed: DataFrame) -> DataFrame:
-        return once_each(feed.where(_is_timed_insert()), *FEED.columns[1:])
-
-    def store(self, rows: DataFrame) -> None:
+    def apply(self, messages: DataFrame) -> None:
+        fresh = self._journal.admit(messages.where(_is_timed_insert()))
         is_late = F.col("published_at") - F.col("booked_at") > F.lit(self._max_delay)
-        self.late.append(rows.where(is_late))
-        counted = rows.where(~is_late).withColumn("hour_start", _start_of("1 hour"))
+        self.late.append(fresh.where(is_late))
+        counted = fresh.where(~is_late).withColumn("hour_start", _start_of("1 hour"))
         per_customer = counted.groupBy("customer_id", "hour_start").agg(
             amounts.total_txn(), amounts.fraud_txn(), amounts.total_amount()
         )
-        added = with_segment(per_customer, self._customers).select(*self._totals.columns)
-        self._totals.merge(
-            self._totals.read(counted.select("hour_start"))
-            .union(added)
-            .groupBy(*self._totals.key)
-            .agg(*sums("total_txn", "fraud_txn", "total_amount"))
-        )
+        increments = with_segment(per_customer, self._customers)
+        _add_to(self._totals, increments, touched=counted.select("hour_start"))
 
     def read(self) -> DataFrame:
         return self._totals.read().withColumn("total_amount", amounts.to_cents("total_amount"))
@@ -80,8 +81,6 @@ class SlidingDepositAlerts(FeedJob):
     Deposits only add up, so an alert may grow but is never withdrawn.
     """
 
-    output_mode = "update"
-
     def __init__(
         self,
         spark: SparkSession,
@@ -93,28 +92,27 @@ class SlidingDepositAlerts(FeedJob):
         super().__init__(spark, root)
         self._threshold = threshold
         self._window = (period, slide)
-        self._alerts = KeyedTable(
-            self.tables,
-            "alerts",
-            "customer_id bigint, period_start timestamp_ntz, total_txn bigint, total_amount double",
-            ["customer_id", "period_start"],
-        )
-
-    def follow(self, feed: DataFrame) -> DataFrame:
-        deposits = feed.where(
+        self._journal = Journal(self.tables, "customer_id", "amount", "booked_at")
+        key = ["customer_id", "period_start"]
+        ddl = "customer_id long, period_start timestamp_ntz, total_txn long, total_amount double"
+        self._totals = KeyedTable(self.tables, "totals", ddl, key)
+        self._alerts = KeyedTable(self.tables, "alerts", ddl, key)
+
+    def apply(self, messages: DataFrame) -> None:
+        deposits = messages.where(
             _is_timed_insert()
             & F.col("customer_id").isNotNull()
             & amounts.is_unreported_deposit(self._threshold)
         )
-        return (
-            once_each(deposits, "customer_id", "amount", "booked_at")
-            .groupBy("customer_id", _start_of(*self._window).alias("period_start"))
-            .agg(amounts.total_txn(), amounts.to_cents(F.sum("amount")).alias("total_amount"))
-            .where(F.col("total_amount") > self._threshold)
+        increments = self._journal.admit(deposits).select(
+            "customer_id",
+            _start_of(*self._window).alias("period_start"),
+            F.lit(1).alias("total_txn"),
+            F.col("amount").alias("total_amount"),
         )
-
-    def store(self, rows: DataFrame) -> None:
-        self._alerts.merge(rows)
+        totals = _add_to(self._totals, increments, touched=increments.select(*self._totals.key))
+        rounded = totals.withColumn("total_amount", amounts.to_cents("total_amount"))
+        self._alerts.merge(rounded.where(F.col("total_amount") > self._threshold))
 
     def read(self) -> DataFrame:
         return self._alerts.read()
@@ -136,6 +134,7 @@ class AccountBursts(FeedJob):
         super().__init__(spark, root)
         self._max_gap = max_gap
         self._min_txn = min_txn
+        self._journal = Journal(self.tables, "account_id", "amount", "booked_at")
         self._runs = KeyedTable(
             self.tables,
             "runs",
@@ -144,21 +143,19 @@ class AccountBursts(FeedJob):
             ["account_id", "last_at"],
         )
 
-    def follow(self, feed: DataFrame) -> DataFrame:
-        booked = feed.where(_is_timed_insert() & F.col("account_id").isNotNull())
-        return once_each(booked, "account_id", "amount", "booked_at")
-
-    def store(self, rows: DataFrame) -> None:
+    def apply(self, messages: DataFrame) -> None:
+        booked = messages.where(_is_timed_insert() & F.col("account_id").isNotNull())
+        fresh = self._journal.admit(booked)
         # Messages within one gap-long slot are always one run. Totalling slots first leaves even
         # the busiest account with a few rows an hour to sort.
         slot = _start_of(f"{self._max_gap.total_seconds()} seconds")
-        slots = rows.groupBy("account_id", slot).agg(
+        slots = fresh.groupBy("account_id", slot).agg(
             F.min("booked_at").alias("first_at"),
             F.max("booked_at").alias("last_at"),
             amounts.total_txn(),
             amounts.turnover(),
         )
-        nearby = self._runs_near(rows)
+        nearby = self._runs_near(fresh)
         self._runs.exchange(nearby, self._join_up(nearby.union(slots.select(*nearby.columns))))
 
     def _runs_near(self, messages: DataFrame) -> DataFrame:

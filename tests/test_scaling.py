@@ -44,7 +44,7 @@ def test_a_hot_key_is_spread_over_tasks(spark, skewed, configure):
 
 def test_sliced_windows_equal_plain_windows(skewed):
     value, window = F.col("value"), Window.partitionBy("key").orderBy("no")
-    groups = SortedGroups.of(skewed, ["key"], ["no"])
+    groups = SortedGroups.in_slices(skewed, ["key"], ["no"])
     assert len(groups.rows.inputFiles()) > 1
     assert_rows(
         groups.with_running_total("a", value).with_previous("b", value).with_next("c", value).rows,
