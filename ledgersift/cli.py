@@ -7,24 +7,42 @@ import inspect
 import logging
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgersift import queries, storage
 from ledgersift.plans.layers import source_to_gold
 from ledgersift.plans.refresh import full_refresh
+from ledgersift.plans.scoring import score_source, train_and_test
 from ledgersift.plans.stages import StageError
 from ledgersift.plans.warehouse import create_star_schema, describe_star_schema, stored_dimensions
-from ledgersift.schema import STAR_TABLES
+from ledgersift.schema import CUSTOMERS, FACTS, STAR_TABLES
 from ledgersift.session import build_session
 from ledgersift.settings import Settings
 from ledgersift.sources.csv_files import write_csv
 from ledgersift.sources.datasets import replace_dataset
 from ledgersift.sources.tables import Tables
+from ledgersift.streaming.alerts import FraudConfirmations, FraudScores, HighValueAlerts
+from ledgersift.streaming.bronze import BronzeIngest
+from ledgersift.streaming.jobs import read_feed
+from ledgersift.streaming.state import CurrentFacts, FraudCounts
+from ledgersift.streaming.windows import AccountBursts, HourlyVolume, SlidingDepositAlerts
 
 log = logging.getLogger(__name__)
 
 _WRITERS = {"parquet": replace_dataset, "csv": write_csv}
 
+_FEED_JOBS = {
+    "current_facts": CurrentFacts,
+    "fraud_counts": FraudCounts,
+    "high_value_alerts": HighValueAlerts,
+    "deposit_alerts": SlidingDepositAlerts,
+    "hourly_volume": HourlyVolume,
+    "account_bursts": AccountBursts,
+    "fraud_confirmations": FraudConfirmations,
+    "fraud_scores": FraudScores,
+}
+
 
 def _setup(spark: SparkSession, args: argparse.Namespace) -> None:
     """Create the star schema and fill it from a folder of tables."""
@@ -48,6 +66,44 @@ def _layers(spark: SparkSession, args: argparse.Namespace) -> None:
     counts.show(truncate=False)
 
 
+def _train(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Train the fraud model on the warehouse and print its quality on the latest days."""
+    settings = Settings.read(args.settings)
+    warehouse = settings.warehouse(spark)
+    train_and_test(warehouse.read(FACTS.name), stored_dimensions(warehouse), settings.model_folder)
+    print(storage.read_note(spark, f"{settings.model_folder}/quality.json"))
+
+
+def _score(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Replace the stored scores with those that the fraud model gives the source CSV."""
+    settings = Settings.read(args.settings)
+    score_source(spark, settings.source, settings.model_folder, f"{settings.root}/scoring")
+
+
+def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Append the CSV files that arrive in a landing folder to bronze."""
+    job = BronzeIngest(spark, f"{Settings.read(args.settings).root}/streams/bronze")
+    job.start(args.landing, **_trigger(args)).awaitTermination()
+
+
+def _follow(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Run a streaming job on the change feed, from where it last stopped."""
+    settings, kind = Settings.read(args.settings), _FEED_JOBS[args.job]
+    root = f"{settings.root}/streams/{args.job}"
+    if kind in (HighValueAlerts, HourlyVolume):
+        job = kind(spark, root, settings.warehouse(spark).read(CUSTOMERS.name))
+    elif kind is FraudScores:
+        job = kind(spark, root, settings.model_folder)
+    else:
+        job = kind(spark, root)
+    job.start(read_feed(spark, args.feed), **_trigger(args)).awaitTermination()
+    _deliver(job.read(), [args.feed, root], args)
+
+
+def _trigger(args: argparse.Namespace) -> dict[str, str | bool]:
+    return {"processingTime": args.every} if args.every else {"availableNow": True}
+
+
 def _sql(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a Spark SQL statement over the warehouse's tables."""
     warehouse = Settings.read(args.settings).warehouse(spark)
@@ -73,11 +129,12 @@ def _deliver(result: DataFrame, inputs: Sequence[str], args: argparse.Namespace)
 
 
 def _parser() -> argparse.ArgumentParser:
-    settings, tables, output = (argparse.ArgumentParser(add_help=False) for _ in range(3))
+    settings, tables, output, stream = (argparse.ArgumentParser(add_help=False) for _ in range(4))
     settings.add_argument("--settings", required=True, help="TOML file of locations and warehouse")
     tables.add_argument("--tables", required=True, help="folder of <table>.parquet datasets")
     output.add_argument("--output", help="folder for the whole result; without it, print a preview")
     output.add_argument("--format", choices=_WRITERS, default="parquet")
+    stream.add_argument("--every", help="such as '1 minute'; without it, catch up and stop")
 
     parser = argparse.ArgumentParser(prog="ledgersift")
     commands = parser.add_subparsers(dest="command", required=True)
@@ -90,6 +147,12 @@ def _parser() -> argparse.ArgumentParser:
     command("setup", _setup, settings, tables)
     command("refresh", _refresh, settings)
     command("layers", _layers, settings)
+    command("train", _train, settings)
+    command("score", _score, settings)
+    command("ingest", _ingest, settings, stream).add_argument("landing")
+    follow = command("follow", _follow, settings, stream, output)
+    follow.add_argument("job", choices=_FEED_JOBS)
+    follow.add_argument("feed", help="folder where the feed's Parquet files arrive")
     command("sql", _sql, settings, output).add_argument("statement")
     query = command("query", _query, tables, output)
     query.add_argument("name", choices=queries.available(), metavar="name")
@@ -107,7 +170,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("ledgersift").setLevel(logging.INFO)
     try:
         args.run(build_session(), args)
-    except (StageError, FileNotFoundError, ValueError) as error:
+    except (StageError, AnalysisException, OSError, ValueError) as error:
         log.error("%s", error)
         return 1
     return 0

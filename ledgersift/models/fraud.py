@@ -199,7 +199,8 @@ def _one_hot(patterns: DataFrame) -> DataFrame:
 
 def quality(scored: DataFrame) -> dict[str, float | None]:
     """How well ``fraud_score`` ranks and how well it is calibrated on labelled rows."""
-    outcomes = scored.select(F.col("is_fraud").cast("double").alias("label"), "fraud_score").dropna()
+    label = F.col("is_fraud").cast("double").alias("label")
+    outcomes = scored.select(label, "fraud_score").dropna()
     figures = outcomes.agg(
         F.count("*").alias("n_rows"),
         F.count_if(F.col("label") == 1).alias("n_frauds"),
@@ -208,4 +209,5 @@ def quality(scored: DataFrame) -> dict[str, float | None]:
     ).first()
     has_both_classes = 0 < figures.n_frauds < figures.n_rows
     evaluator = BinaryClassificationEvaluator(rawPredictionCol="fraud_score")
-    return {**figures.asDict(), "roc_auc": evaluator.evaluate(outcomes) if has_both_classes else None}
+    roc_auc = evaluator.evaluate(outcomes) if has_both_classes else None
+    return {**figures.asDict(), "roc_auc": roc_auc}

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from datetime import timedelta
 from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
@@ -25,6 +26,11 @@ def is_insert() -> Column:
     return F.col("operation") == "INSERT"
 
 
+def is_late(max_delay: timedelta) -> Column:
+    """Whether a message was sent more than ``max_delay`` after its transaction was booked."""
+    return F.col("published_at") > F.col("booked_at") + F.lit(max_delay)
+
+
 def latest(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Each key's last row in ``order``. As an aggregate it is reduced before the shuffle."""
     others = [name for name in rows.columns if name not in key]
@@ -54,6 +60,26 @@ def unidentified_messages(messages: DataFrame) -> DataFrame:
     return messages.where(F.col("transaction_id").isNull()).distinct()
 
 
+def feed_health(feed: DataFrame, max_delay: timedelta = timedelta(hours=24)) -> DataFrame:
+    """Per day of sending, the messages, and how many were repeated, late or lacked a key."""
+    faults = {
+        "n_unidentified": F.col("transaction_id").isNull(),
+        "n_untimed_inserts": is_insert() & F.col("booked_at").isNull(),
+        "n_late_inserts": is_insert() & is_late(max_delay),
+    }
+    return (
+        feed.withColumns(faults)
+        .groupBy("message_id", F.col("published_at").cast("date").alias("sent_on"), *faults)
+        .count()
+        .groupBy("sent_on")
+        .agg(
+            F.count("*").alias("n_messages"),
+            F.sum(F.col("count") - 1).alias("n_redeliveries"),
+            *(F.count_if(name).alias(name) for name in faults),
+        )
+    )
+
+
 def is_usable_record() -> Column:
     """Whether a customer record says whom it is about and from when."""
     return F.col("customer_id").isNotNull() & F.col("effective_at").isNotNull()

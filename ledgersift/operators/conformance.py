@@ -25,7 +25,9 @@ def conform(rows: DataFrame, types: Mapping[str, str]) -> DataFrame:
         raise ValueError(f"declared columns are absent: {', '.join(absent)}")
     wanted = {name: types.get(name, "string") for name, kind in rows.dtypes if kind == "string"}
     parsed = {name: f"_parsed_{position}" for position, name in enumerate(wanted)}
-    both = rows.withColumns({parsed[name]: values.parse(named(name), wanted[name]) for name in wanted})
+    both = rows.withColumns(
+        {parsed[name]: values.parse(named(name), wanted[name]) for name in wanted}
+    )
     unfit = {
         name: values.is_unfit(named(name), F.col(parsed[name]))
         for name in wanted

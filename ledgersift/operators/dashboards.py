@@ -157,11 +157,12 @@ def amount_drift(
         .groupBy("customer_id", month_start())
         .agg(amounts.total_txn(), *counts)
     )
+    n_smoothed = F.col("total_txn") + len(bands)
     shares = (
         with_segment(per_customer, customers)
         .groupBy("risk_segment", "month_start")
         .agg(*sums("total_txn", *bands))
-        .withColumns({name: (F.col(name) + 1) / (F.col("total_txn") + len(bands)) for name in bands})
+        .withColumns({name: (F.col(name) + 1) / n_smoothed for name in bands})
     )
     by_month = Window.partitionBy("risk_segment").orderBy("month_start")
     pairs = [(F.col(name), F.lag(name).over(by_month)) for name in bands]
@@ -176,16 +177,19 @@ def amount_drift(
 
 
 def threshold_backtest(
-    facts: DataFrame, thresholds: Sequence[int] = range(1_000, 50_001, 1_000)
+    facts: DataFrame,
+    thresholds: Sequence[float] = range(1_000, 50_001, 1_000),
+    measure: str = "amount",
 ) -> DataFrame:
-    """The alerts, precision and recall that the high-value rule would have at each threshold.
+    """The alerts, precision and recall of a rule on ``measure`` at each of the thresholds.
 
     The facts are counted once, by the gap between thresholds that they fall into.
     """
     thresholds = sorted(set(thresholds))
+    kind = "bigint" if all(isinstance(threshold, int) for threshold in thresholds) else "double"
     counts = (
         facts.where(F.col("is_fraud").isNotNull())
-        .groupBy(band(F.col("amount"), thresholds).alias("n_exceeded"))
+        .groupBy(band(F.col(measure), thresholds).alias("n_exceeded"))
         .agg(amounts.total_txn(), amounts.fraud_txn())
         .fillna({"n_exceeded": 0})
     )
@@ -195,7 +199,7 @@ def threshold_backtest(
     caught, missed = F.col("n_caught"), F.col("n_missed")
     return (
         padded.select("*", F.posexplode(F.lit(thresholds)).alias("position", "threshold"))
-        .groupBy(F.col("threshold").cast("bigint").alias("threshold"))
+        .groupBy(F.col("threshold").cast(kind).alias("threshold"))
         .agg(
             F.sum(F.when(is_alert, F.col("total_txn")).otherwise(0)).alias("n_alerts"),
             F.sum(F.when(is_alert, F.col("fraud_txn")).otherwise(0)).alias("n_caught"),

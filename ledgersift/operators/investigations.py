@@ -2,19 +2,28 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgersift.functions import amounts
 from ledgersift.functions.columns import named, sums
+from ledgersift.functions.dates import month_start
 from ledgersift.functions.values import tidy_label
+from ledgersift.operators.changes import latest_records
 from ledgersift.operators.reports import fraud_transactions
 from ledgersift.operators.skew import lookup
 from ledgersift.operators.star import join_dates, with_day
+from ledgersift.runtime import measured
 from ledgersift.schema import Dimensions
 
 _CUSTOMER_DAY = ["customer_id", "full_date"]
 
+# The months between two reviews of a customer. An unknown segment gets the shortest cycle.
+REVIEW_CYCLES = {"LOW": 36, "MEDIUM": 24, "HIGH": 12}
+
 
 def customer_risk_profile(facts: DataFrame, dimensions: Dimensions) -> DataFrame:
     """One row per customer, active or not: accounts, activity, money moved and fraud."""
@@ -50,6 +59,50 @@ def unverified_customer_activity(facts: DataFrame, customers: DataFrame) -> Data
     return unverified.select("customer_id", "kyc_status").join(activity, "customer_id")
 
 
+def overdue_reviews(
+    facts: DataFrame,
+    records: DataFrame,
+    dates: DataFrame,
+    cycles: Mapping[str, int] = REVIEW_CYCLES,
+) -> DataFrame:
+    """Customers who went on transacting after their next review fell due, with that activity."""
+    months_by_segment = F.map_from_arrays(F.lit(list(cycles)), F.lit(list(cycles.values())))
+    months = months_by_segment[tidy_label(F.col("risk_segment"))]
+    reviewed_on = F.col("effective_at").cast("date")
+    reviews = latest_records(records.drop("name", "kyc_status")).select(
+        "customer_id",
+        "risk_segment",
+        reviewed_on.alias("reviewed_on"),
+        F.add_months(reviewed_on, F.coalesce(months, F.lit(min(cycles.values())))).alias("due_on"),
+    )
+    return (
+        lookup(with_day(facts, dates), measured(reviews), "customer_id")
+        .where(F.col("full_date") > F.col("due_on"))
+        .groupBy(*reviews.columns)
+        .agg(F.max("full_date").alias("last_day"), amounts.total_txn(), amounts.turnover())
+    )
+
+
+def account_statements(facts: DataFrame, dates: DataFrame) -> DataFrame:
+    """Per account and month with activity: the money moved, and the balance counted from zero."""
+    monthly = (
+        with_day(facts.where(F.col("account_id").isNotNull() & amounts.is_finite()), dates)
+        .groupBy("account_id", month_start())
+        .agg(amounts.total_txn(), amounts.money_in(), amounts.money_out())
+    )
+    net = F.col("money_in") - F.col("money_out")
+    by_month = Window.partitionBy("account_id").orderBy("month_start")
+    closed = monthly.withColumn("closing_balance", amounts.to_cents(F.sum(net).over(by_month)))
+    return closed.select(
+        "account_id",
+        "month_start",
+        "total_txn",
+        F.lag("closing_balance", 1, 0.0).over(by_month).alias("opening_balance"),
+        *(amounts.to_cents(name).alias(name) for name in ("money_in", "money_out")),
+        "closing_balance",
+    )
+
+
 def _dated_frauds(facts: DataFrame, dates: DataFrame) -> DataFrame:
     return with_day(fraud_transactions(facts).where(F.col("customer_id").isNotNull()), dates)
 
@@ -69,7 +122,9 @@ def fraud_episodes(facts: DataFrame, dates: DataFrame, max_gap_days: int = 7) ->
     episode_of_day = _fraud_days(frauds).select(
         *_CUSTOMER_DAY, F.max(F.when(opens, F.col("full_date"))).over(so_far).alias("first_day")
     )
-    daily = frauds.groupBy(*_CUSTOMER_DAY, "account_id").agg(amounts.fraud_txn(), amounts.turnover())
+    daily = frauds.groupBy(*_CUSTOMER_DAY, "account_id").agg(
+        amounts.fraud_txn(), amounts.turnover()
+    )
     return (
         lookup(daily, episode_of_day, _CUSTOMER_DAY)
         .groupBy("customer_id", "first_day")
@@ -82,14 +137,14 @@ def fraud_episodes(facts: DataFrame, dates: DataFrame, max_gap_days: int = 7) ->
     )
 
 
-def fraud_lookback(facts: DataFrame, dates: DataFrame, n_days: int = 30) -> DataFrame:
-    """The unflagged facts of the ``n_days`` up to one of their customer's frauds.
+def _days_up_to_fraud(facts: DataFrame, dates: DataFrame, n_days: int) -> DataFrame:
+    """Each customer's days that a fraud follows within ``n_days``, with the day of that fraud.
 
     Each fraud day claims the days back to the fraud before it. Every day is then claimed at most
-    once, and the range condition becomes an equi-join that cannot multiply a fact.
+    once, and a range condition becomes an equi-join that cannot multiply a row.
     """
     reach = F.least(F.col("gap") - 1, F.lit(n_days))
-    claimed = (
+    return (
         _fraud_days(_dated_frauds(facts, dates))
         .withColumn("days_before", F.explode(F.sequence(F.lit(0), reach)))
         .select(
@@ -99,7 +154,31 @@ def fraud_lookback(facts: DataFrame, dates: DataFrame, n_days: int = 30) -> Data
             "days_before",
         )
     )
+
+
+def fraud_lookback(facts: DataFrame, dates: DataFrame, n_days: int = 30) -> DataFrame:
+    """The unflagged facts of the ``n_days`` up to one of their customer's frauds."""
     unflagged = with_day(facts.where(~F.col("is_fraud").eqNullSafe(True)), dates)
-    return lookup(unflagged, claimed, _CUSTOMER_DAY).select(
+    return lookup(unflagged, _days_up_to_fraud(facts, dates, n_days), _CUSTOMER_DAY).select(
         *map(named, facts.columns), "next_fraud_day", "days_before"
     )
+
+
+def rule_yield(
+    alerts: Mapping[str, DataFrame], facts: DataFrame, dates: DataFrame, n_days: int = 30
+) -> DataFrame:
+    """For each rule that alerted, how often the customer had a fraud then or within ``n_days``.
+
+    ``alerts`` has each rule's rows of ``customer_id`` and ``full_date``; a day counts once.
+    """
+    named_alerts = (
+        rows.select(*_CUSTOMER_DAY).dropna().distinct().withColumn("rule_name", F.lit(rule))
+        for rule, rows in alerts.items()
+    )
+    return (
+        reduce(DataFrame.union, named_alerts)
+        .join(_days_up_to_fraud(facts, dates, n_days), _CUSTOMER_DAY, "left")
+        .groupBy("rule_name")
+        .agg(F.count("*").alias("n_alerts"), F.count("next_fraud_day").alias("n_before_fraud"))
+        .withColumn("hit_rate", F.col("n_before_fraud") / F.col("n_alerts"))
+    )

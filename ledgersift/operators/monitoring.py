@@ -6,6 +6,10 @@ then hold at most one row per calendar day, however many transactions a key has.
 
 from __future__ import annotations
 
+import math
+import operator
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -19,6 +23,9 @@ from ledgersift.operators.star import with_day, with_segment
 
 CASE_RULES = ("fraud", "high_value", "split")
 
+# The share of naturally arising amounts that begin with each digit, by Benford's law.
+_DIGIT_SHARES = {str(digit): math.log10(1 + 1 / digit) for digit in range(1, 10)}
+
 
 def _per_day(facts: DataFrame, dates: DataFrame, key: str, *totals: Column) -> DataFrame:
     keyed = facts.where(F.col(key).isNotNull())
@@ -163,6 +170,35 @@ def duplicate_payments(facts: DataFrame) -> DataFrame:
     return counted.where(F.col("n_payments") > 1)
 
 
+def first_digit_alerts(
+    facts: DataFrame, min_txn: int = 50, min_chi_square: float = 26.12, min_deviation: float = 0.015
+) -> DataFrame:
+    """Customers whose amounts begin with other digits than Benford's law expects.
+
+    Invented or steered amounts tend to. Chance exceeds the default chi-square once in a thousand
+    customers, and the mean deviation of the shares keeps a slight bias in a long history out.
+    """
+    size, n = F.abs("amount"), F.col("total_txn")
+    per_digit = (F.count_if(F.col("digit") == digit).alias(digit) for digit in _DIGIT_SHARES)
+    counts = (
+        facts.where(F.col("customer_id").isNotNull() & amounts.is_finite() & (size >= 1))
+        .withColumn("digit", F.substring(size.cast("string"), 1, 1))
+        .groupBy("customer_id")
+        .agg(amounts.total_txn(), *per_digit)
+    )
+    gaps = [(F.col(digit) / n - share, share) for digit, share in _DIGIT_SHARES.items()]
+    return counts.select(
+        "customer_id",
+        "total_txn",
+        (n * reduce(operator.add, (gap * gap / share for gap, share in gaps))).alias("chi_square"),
+        (reduce(operator.add, (F.abs(gap) for gap, _ in gaps)) / len(gaps)).alias("mean_deviation"),
+    ).where(
+        (n >= min_txn)
+        & (F.col("chi_square") >= min_chi_square)
+        & (F.col("mean_deviation") >= min_deviation)
+    )
+
+
 def rule_alerts(
     facts: DataFrame, customers: DataFrame, dates: DataFrame, threshold: float = REPORTING_THRESHOLD
 ) -> DataFrame:

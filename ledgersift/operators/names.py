@@ -23,16 +23,16 @@ def similar_customer_names(customers: DataFrame, min_letters: int = 8) -> DataFr
     Names are compared by their letters alone, in lower case.
     """
     letters = F.regexp_replace(F.lower("name"), r"\P{L}+", "")
-    members = materialize(
-        customers.select("customer_id", letters.alias("name")).where(F.length("name") >= min_letters)
-    )
+    reduced = customers.select("customer_id", letters.alias("name"))
+    members = materialize(reduced.where(F.length("name") >= min_letters))
     names = members.groupBy("name").agg(
         F.count("*").alias("n_customers"), F.min("customer_id").alias("first_id")
     )
     near = _near_names(names)
     is_first = F.col("customer_id") == F.col("first_id")
     named = lookup(members, names, "name").drop("name")
-    namesakes = named.where(~is_first).groupBy("first_id").agg(F.min("customer_id").alias("next_id"))
+    next_id = F.min("customer_id").alias("next_id")
+    namesakes = named.where(~is_first).groupBy("first_id").agg(next_id)
     matches = near.join(namesakes, "first_id", "full").fillna({"n_near": 0})
     first_namesake = F.when(is_first, F.col("next_id")).otherwise(F.col("first_id"))
     return lookup(named, matches, "first_id").select(
@@ -78,8 +78,8 @@ def _near_names(names: DataFrame) -> DataFrame:
 
     same_cut = Window.partitionBy("stem", "position").orderBy(first_id)
     whole_cut = same_cut.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    smallest = F.min(first_id).over(whole_cut)
-    smallest_other = F.when(smallest < first_id, smallest).otherwise(F.lead(first_id).over(same_cut))
+    smallest, following = F.min(first_id).over(whole_cut), F.lead(first_id).over(same_cut)
+    smallest_other = F.when(smallest < first_id, smallest).otherwise(following)
     return (
         _stems(names)
         .withColumn("n_near", F.coalesce(other_length(F.sum, n_customers), F.lit(0)))

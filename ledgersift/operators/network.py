@@ -107,7 +107,8 @@ def _weighted_links(uses: DataFrame, own_rates: DataFrame) -> DataFrame:
 
     A customer's unshared accounts all have the same value, so one link stands for all of them.
     """
-    sharing = own_rates.join(uses.where(_is_shared()).select("customer_id").distinct(), "customer_id")
+    sharers = uses.where(_is_shared()).select("customer_id").distinct()
+    sharing = own_rates.join(sharers, "customer_id")
     links = uses.groupBy("customer_id", F.when(_is_shared(), F.col("account_id"))).agg(
         F.min("account_id").alias("account_id"), F.count("*").alias("n_accounts")
     )

@@ -104,12 +104,11 @@ def with_lower_median(rows: DataFrame, by: str, value: Column) -> DataFrame:
     of hot groups stay where they are: only their counts per distinct value are sorted, in slices.
     """
     hot = HotKeys(rows, by)
-    return split_by_heat(
-        rows,
-        hot,
-        ordinary=partial(_median_by_sorting, by=by, value=value),
-        busy=lambda busy: lookup(busy, measured(_medians_by_counting(busy, by, value)), by, hot=hot),
-    )
+
+    def busy(rows: DataFrame) -> DataFrame:
+        return lookup(rows, measured(_medians_by_counting(rows, by, value)), by, hot=hot)
+
+    return split_by_heat(rows, hot, partial(_median_by_sorting, by=by, value=value), busy)
 
 
 def _median_by_sorting(rows: DataFrame, by: str, value: Column) -> DataFrame:

@@ -23,6 +23,8 @@ _PROBE_BYTES = 1 << 20
 _PROBE_BYTES_PER_PARTITION = 4 << 10
 # Any further key holds under a thousandth of the rows and takes the ordinary path.
 _MAX_HOT_KEYS = 1000
+# Salts are hashed to partitions, so they must be small for their collisions to even out.
+_SALTS_PER_PARTITION = 16
 # Spark's estimate for an input of unknown size.
 _UNKNOWN_SIZE = 2**63 - 1
 
@@ -52,8 +54,9 @@ class HotKeys:
         probe = self._rows.select(F.xxhash64(*self._key).alias("key")).sample(fraction, seed=0)
         busiest = probe.rollup("key").count().orderBy(F.desc("count"), "key")
         counts = dict(busiest.take(_MAX_HOT_KEYS + 1))
-        rows_per_salt = max(1.0, counts.pop(None, 0) / partitions / 2)
-        return {key: math.ceil(n / rows_per_salt) for key, n in counts.items() if n > rows_per_salt}
+        per_partition = max(2.0, counts.pop(None, 0) / partitions)
+        fills = {key: n / per_partition for key, n in counts.items()}
+        return {key: math.ceil(n * _SALTS_PER_PARTITION) for key, n in fills.items() if n > 0.5}
 
     def __bool__(self) -> bool:
         return bool(self._salts_by_hash)

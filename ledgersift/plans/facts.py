@@ -49,7 +49,7 @@ class FactsByDay:
             by_day = facts.hint("rebalance", "date_key")
         else:
             cores = self._spark.sparkContext.defaultParallelism
-            by_day = facts.repartitionByRange(cores, "date_key", "transaction_id")
+            by_day = facts.repartitionByRange(cores, "date_key", "transaction_id", "amount")
         writer = by_day.select(*FACTS.columns).write.option("partitionOverwriteMode", "dynamic")
         writer.parquet(self.folder, mode="overwrite", partitionBy="date_key")
 

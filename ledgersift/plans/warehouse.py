@@ -94,7 +94,7 @@ def quality_gate(
         warehouse.replace(table, candidate)
     report = small_table(
         warehouse.spark,
-        [(check, n_rows, n_failed, not n_failed, published) for check, n_failed in failures.items()],
+        [(check, n_rows, failed, not failed, published) for check, failed in failures.items()],
         "check_name string, n_rows bigint, n_failed bigint, passed boolean, published boolean",
     )
     return replace_dataset(report, report_folder)

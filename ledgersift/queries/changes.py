@@ -15,12 +15,6 @@ from ledgersift.schema import FACTS
 from ledgersift.sources.tables import Tables
 from ledgersift.storage import scratch_folder
 
-_LATEST_RECORDS = """(
-    SELECT * FROM customer_records WHERE customer_id IS NOT NULL AND effective_at IS NOT NULL
-    QUALIFY row_number()
-        OVER (PARTITION BY customer_id ORDER BY effective_at DESC, record_id DESC) = 1
-)"""
-
 
 def fact_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """A stored copy of the fact table after the change feed was merged into it."""
@@ -96,7 +90,7 @@ def late_customer_replay(spark: SparkSession, data_dir: str) -> DataFrame:
 LATE_CUSTOMER_REPLAY_SQL = f"""
 SELECT f.*, r.record_id IS NOT NULL AS released, r.risk_segment
 FROM fact_transactions f ANTI JOIN dim_customers USING (customer_id)
-LEFT JOIN {_LATEST_RECORDS} r USING (customer_id) WHERE f.customer_id IS NOT NULL
+LEFT JOIN {sql.LATEST_RECORDS} r USING (customer_id) WHERE f.customer_id IS NOT NULL
 """
 
 
@@ -125,7 +119,7 @@ def customer_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 CUSTOMER_UPSERT_SQL = f"""
-WITH latest AS {_LATEST_RECORDS}
+WITH latest AS {sql.LATEST_RECORDS}
 SELECT *, 'unchanged' AS outcome FROM dim_customers ANTI JOIN latest USING (customer_id)
 UNION ALL
 SELECT r.customer_id, r.name, r.kyc_status, r.risk_segment,

@@ -126,7 +126,9 @@ _UNFIT_COUNTS = " UNION ALL ".join(
 
 SCHEMA_CONFORMANCE_SQL = f"""
 WITH {_DELIVERED},
-declared AS (SELECT file_id, unnest({FACTS.columns}) AS column_name, true AS is_declared FROM files),
+declared AS (
+    SELECT file_id, unnest({FACTS.columns}) AS column_name, true AS is_declared FROM files
+),
 found AS (SELECT DISTINCT file_id, unnest(header) AS column_name, true AS is_found FROM files)
 SELECT file_id, column_name,
     CASE WHEN is_declared AND is_found THEN 'present' WHEN is_found THEN 'extra' ELSE 'missing' END

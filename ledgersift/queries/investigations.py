@@ -42,6 +42,43 @@ WHERE NOT regexp_full_match(coalesce(kyc_status, ''), ' *verified *', 'i') GROUP
 """
 
 
+def kyc_reviews_overdue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers who kept transacting after the periodic review of their identity fell due."""
+    tables = Tables(spark, data_dir)
+    return investigations.overdue_reviews(tables.facts, tables.customer_records, tables.dates)
+
+
+KYC_REVIEWS_OVERDUE_SQL = f"""
+WITH reviews AS (
+    SELECT customer_id, risk_segment, effective_at::DATE AS reviewed_on,
+        (reviewed_on + to_years(
+            CASE upper(trim(risk_segment, ' ')) WHEN 'LOW' THEN 3 WHEN 'MEDIUM' THEN 2 ELSE 1 END
+        ))::DATE AS due_on
+    FROM {sql.LATEST_RECORDS}
+)
+SELECT r.*, max(full_date) AS last_day, count(*) AS total_txn, {sql.TURNOVER}
+FROM reviews r JOIN {sql.DATED_FACTS} USING (customer_id) WHERE full_date > due_on GROUP BY ALL
+"""
+
+
+def account_monthly_statements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each account's opening balance, money in and out, and closing balance, month by month."""
+    tables = Tables(spark, data_dir)
+    return investigations.account_statements(tables.facts, tables.dates)
+
+
+ACCOUNT_MONTHLY_STATEMENTS_SQL = f"""
+SELECT account_id, month_start, count(*) AS total_txn,
+    round(sum(sum(amount)) OVER so_far - sum(amount), 2) AS opening_balance,
+    round(sum(greatest(amount, 0)), 2) AS money_in,
+    round(sum(greatest(-amount, 0)), 2) AS money_out,
+    round(sum(sum(amount)) OVER so_far, 2) AS closing_balance
+FROM (SELECT *, {sql.MONTH_START} FROM {sql.DATED_FACTS})
+WHERE account_id IS NOT NULL AND isfinite(amount) GROUP BY 1, 2
+WINDOW so_far AS (PARTITION BY account_id ORDER BY month_start)
+"""
+
+
 def fraud_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's frauds grouped into incidents with at most a week between them."""
     tables = Tables(spark, data_dir)

@@ -8,6 +8,7 @@ from ledgersift.models.anomalies import anomaly_scores
 from ledgersift.models.fraud import FraudModel
 from ledgersift.models.peers import peer_groups
 from ledgersift.models.segments import predict_risk_segments
+from ledgersift.operators.dashboards import threshold_backtest
 from ledgersift.plans import scoring
 from ledgersift.sources.csv_files import restore_source
 from ledgersift.sources.tables import Tables
@@ -15,6 +16,7 @@ from ledgersift.storage import scratch_folder
 
 # A transaction is put before an investigator from this estimated probability of fraud.
 ALERT_SCORE = 0.2
+CANDIDATE_ALERT_SCORES = (0.01, 0.02, 0.05, 0.1, 0.2, 0.3, 0.5, 0.8)
 
 
 def fraud_model_train(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -23,6 +25,12 @@ def fraud_model_train(spark: SparkSession, data_dir: str) -> DataFrame:
     return scoring.train_and_test(tables.facts, tables.dimensions, scratch_folder(spark, "model"))
 
 
+def fraud_score_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The alerts, precision and recall on held-out days for each cut-off that raises alerts."""
+    held_out = fraud_model_train(spark, data_dir)
+    return threshold_backtest(held_out, CANDIDATE_ALERT_SCORES, "fraud_score").where("n_alerts > 0")
+
+
 def fraud_batch_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """The source CSV's records, scored by a stored model that learnt from the warehouse."""
     tables = Tables(spark, data_dir)

@@ -5,6 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgersift.operators import monitoring
+from ledgersift.operators.investigations import rule_yield
+from ledgersift.operators.reports import high_value_transactions
+from ledgersift.operators.star import with_day
 from ledgersift.plans.marts import build_case_queue
 from ledgersift.queries import sql_parts as sql
 from ledgersift.sources.tables import Tables
@@ -138,6 +141,58 @@ GROUP BY ALL HAVING n_payments > 1
 """
 
 
+def first_digit_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers whose amounts look invented, because their first digits defy Benford's law."""
+    return monitoring.first_digit_alerts(Tables(spark, data_dir).facts)
+
+
+FIRST_DIGIT_ALERTS_SQL = """
+WITH shares AS (
+    SELECT customer_id, count(*) AS total_txn, log10(1 + 1 / digit) AS expected,
+        avg((printf('%.15e', abs(amount))[1] = digit::VARCHAR)::INT) - expected AS gap
+    FROM (SELECT *, unnest(range(1, 10)) AS digit FROM fact_transactions)
+    WHERE customer_id IS NOT NULL AND isfinite(amount) AND abs(amount) >= 1
+    GROUP BY customer_id, digit
+)
+SELECT customer_id, total_txn, total_txn * sum(gap * gap / expected) AS chi_square,
+    avg(abs(gap)) AS mean_deviation
+FROM shares GROUP BY 1, 2
+HAVING total_txn >= 50 AND chi_square >= 26.12 AND mean_deviation >= 0.015
+"""
+
+
+def alert_rule_yield(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each rule's alerts come up to 30 days before a fraud, against any active day."""
+    tables = Tables(spark, data_dir)
+    facts, dates = tables.facts, tables.dates
+    alerts = {
+        "any_activity": with_day(facts, dates),
+        "high_value": with_day(high_value_transactions(facts), dates),
+        "split": monitoring.daily_threshold_alerts(facts, dates),
+        "structuring": monitoring.structuring_alerts(facts, dates),
+        "velocity": monitoring.velocity_spikes(facts, dates),
+    }
+    return rule_yield(alerts, facts, dates)
+
+
+ALERT_RULE_YIELD_SQL = f"""
+WITH dated AS (SELECT * FROM {sql.DATED_FACTS} WHERE customer_id IS NOT NULL),
+alerts AS (
+    SELECT 'any_activity' AS rule_name, customer_id, full_date FROM dated
+    UNION SELECT 'high_value', customer_id, full_date FROM dated WHERE {sql.HIGH_VALUE}
+    UNION SELECT 'split', customer_id, full_date FROM ({DAILY_THRESHOLD_ALERTS_SQL})
+    UNION SELECT 'structuring', customer_id, full_date FROM ({STRUCTURING_ALERTS_SQL})
+    UNION SELECT 'velocity', customer_id, full_date FROM ({VELOCITY_SPIKES_SQL})
+)
+SELECT rule_name, count(*) AS n_alerts,
+    count(*) FILTER (f.full_date - a.full_date <= 30) AS n_before_fraud,
+    n_before_fraud / n_alerts AS hit_rate
+FROM alerts a ASOF LEFT JOIN (FROM dated WHERE is_fraud) f
+    ON a.customer_id = f.customer_id AND a.full_date <= f.full_date
+GROUP BY 1
+"""
+
+
 def aml_case_queue(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored monthly queue of customer cases, those with the most alerts first."""
     tables = Tables(spark, data_dir)

@@ -6,7 +6,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgersift.operators import cleaning, keys
+from ledgersift.operators import changes, cleaning, keys
 from ledgersift.operators.conformance import conform
 from ledgersift.plans import warehouse
 from ledgersift.queries import sql_parts as sql
@@ -32,7 +32,7 @@ def dropped_rows_impact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 _MISSING_COLUMNS = "concat_ws(',', {})".format(
-    ", ".join(f"if({name} IS NULL OR isnan({name}::DOUBLE), '{name}', NULL)" for name in FACTS.columns)
+    ", ".join(f"if({c} IS NULL OR isnan({c}::DOUBLE), '{c}', NULL)" for c in FACTS.columns)
 )
 
 DROPPED_ROWS_IMPACT_SQL = f"""
@@ -131,6 +131,22 @@ FROM (SELECT *, count(*) AS n_copies FROM fact_transactions GROUP BY ALL)
 """
 
 
+def feed_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Day by day, how many of the change feed's messages were repeated, late or incomplete."""
+    return changes.feed_health(Tables(spark, data_dir).feed)
+
+
+FEED_HEALTH_SQL = """
+SELECT published_at::DATE AS sent_on, count(DISTINCT message_id) AS n_messages,
+    count(*) - n_messages AS n_redeliveries,
+    count(DISTINCT message_id) FILTER (transaction_id IS NULL) AS n_unidentified,
+    count(DISTINCT inserted) FILTER (booked_at IS NULL) AS n_untimed_inserts,
+    count(DISTINCT inserted) FILTER (published_at - booked_at > INTERVAL 1 DAY) AS n_late_inserts
+FROM (SELECT *, if(operation = 'INSERT', message_id, NULL) AS inserted FROM transaction_feed)
+GROUP BY 1
+"""
+
+
 def quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The report of the checks that a candidate fact table must pass to be published."""
     tables = Tables(spark, data_dir)

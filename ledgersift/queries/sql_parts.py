@@ -27,6 +27,12 @@ LATEST_MESSAGES = """(
     QUALIFY row_number() OVER (PARTITION BY transaction_id ORDER BY message_id DESC) = 1
 )"""
 
+LATEST_RECORDS = """(
+    SELECT * FROM customer_records WHERE customer_id IS NOT NULL AND effective_at IS NOT NULL
+    QUALIFY row_number()
+        OVER (PARTITION BY customer_id ORDER BY effective_at DESC, record_id DESC) = 1
+)"""
+
 
 def present(text: str) -> str:
     return f"coalesce({text} NOT IN ({MARKERS}), false)"
@@ -51,7 +57,9 @@ def unfit(text: str, sql_type: str) -> str:
 
 ALL_PRESENT = " AND ".join(map(present, SOURCE_RECORDS.columns))
 ANY_UNFIT = "(" + " OR ".join(unfit(*column) for column in FACTS.types.items()) + ")"
-TYPED_COLUMNS = ", ".join(f"{typed(*column)} AS {column[0]}" for column in SOURCE_RECORDS.types.items())
+TYPED_COLUMNS = ", ".join(
+    f"{typed(name, sql_type)} AS {name}" for name, sql_type in SOURCE_RECORDS.types.items()
+)
 NULLED_COLUMNS = ", ".join(f"{typed(name, 'string')} AS {name}" for name in SOURCE_RECORDS.columns)
 
 

@@ -42,7 +42,8 @@ def warehouse_load_table(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Tables(spark, data_dir)
     warehouse = CatalogWarehouse.scratch(spark)
     warehouse.replace(FACTS.name, tables.facts)
-    refresh.load_facts(drop_incomplete_rows(tables.staged), warehouse, scratch_folder(spark, "load"))
+    bronze = drop_incomplete_rows(tables.staged)
+    refresh.load_facts(bronze, warehouse, scratch_folder(spark, "load"))
     return warehouse.read(FACTS.name)
 
 
@@ -56,7 +57,8 @@ def warehouse_load_jdbc(spark: SparkSession, data_dir: str) -> DataFrame:
     an embedded one that only this process sees, which works in local mode alone.
     """
     warehouse = JdbcWarehouse.from_session(spark, fallback="warehouse")
-    refresh.load_typed_facts(Tables(spark, data_dir).facts, warehouse, scratch_folder(spark, "load"))
+    facts = Tables(spark, data_dir).facts
+    refresh.load_typed_facts(facts, warehouse, scratch_folder(spark, "load"))
     return warehouse.read(FACTS.name)
 
 
@@ -114,7 +116,8 @@ def dimension_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 _MAPPED = ", ".join(
-    f"{sql.typed(theirs, ACCOUNTS.types[ours])} AS {ours}" for theirs, ours in ACCOUNT_MAPPING.items()
+    f"{sql.typed(theirs, ACCOUNTS.types[ours])} AS {ours}"
+    for theirs, ours in ACCOUNT_MAPPING.items()
 )
 
 DIMENSION_LOAD_SQL = f"""

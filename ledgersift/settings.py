@@ -22,12 +22,14 @@ class Settings:
     """Where the source CSV is, where the layers go, and which warehouse is loaded.
 
     With a ``jdbc`` section (``url``, and optionally ``user``, ``connections`` and ``options``) the
-    warehouse is that database; otherwise it is ``database`` in Spark's catalog.
+    warehouse is that database; otherwise it is ``database`` in Spark's catalog. A stored fraud
+    model never changes, so each training needs a new ``model`` name.
     """
 
     source: str
     root: str
     strict: bool = False
+    model: str = "first"
     database: str = "bank"
     jdbc: dict = field(default_factory=dict, repr=False)
 
@@ -41,6 +43,10 @@ class Settings:
             raise ValueError(f"{path}: give the password in {PASSWORD_VARIABLE} instead")
         return settings
 
+    @property
+    def model_folder(self) -> str:
+        return f"{self.root}/models/{self.model}"
+
     def warehouse(self, spark: SparkSession) -> Warehouse:
         if self.jdbc:
             return JdbcWarehouse(spark, password=os.environ.get(PASSWORD_VARIABLE), **self.jdbc)

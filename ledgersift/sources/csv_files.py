@@ -29,6 +29,9 @@ _READING = {
     "multiLine": True,
     "enforceSchema": False,
     "columnNameOfCorruptRecord": RECORD,
+    # By default a NUL counts as an escape, and a record of over 20,480 fields fails the whole read.
+    "charToEscapeQuoteEscaping": '"',
+    "maxColumns": 1 << 20,
 }
 
 
@@ -104,14 +107,20 @@ def write_csv(rows: DataFrame, folder: str) -> DataFrame:
 
 
 def restore_source(lines: DataFrame, columns: Sequence[str] = tuple(SOURCE_RECORDS.columns)) -> str:
-    """Turn an archived source, one record per ``line``, back into CSV files in a scratch folder."""
+    """Turn an archived source, one record per ``line``, back into CSV files in a scratch folder.
+
+    A quote that a record leaves open is closed, or it would swallow the records after it.
+    """
     spark = lines.sparkSession
     folder = storage.scratch_folder(spark, "source")
     header = ",".join(columns)
     per_file = 1 << (20 if fills_all_cores(lines) else 14)
     # A task's row ids count up from a multiple of 2**33, so this finds the first row of each file.
     opens_file = F.monotonically_increasing_id() % per_file == 0
-    text = F.concat_ws("\n", F.when(opens_file, header), "line")
+    line = F.col("line")
+    is_open = csv_text.has_unpaired_quote(line) & csv_text.opens_quoted_field(line)
+    record = F.when(is_open, F.concat(line, F.lit('"'))).otherwise(line)
+    text = F.concat_ws("\n", F.when(opens_file, header), record)
     lines.select(text).write.option("maxRecordsPerFile", per_file).text(folder)
     # A source without records still has a header.
     storage.write_note(spark, f"{folder}/header.csv", header + "\n")

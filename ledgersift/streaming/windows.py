@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from ledgersift.functions import amounts
 from ledgersift.functions.amounts import REPORTING_THRESHOLD
 from ledgersift.functions.columns import sums
-from ledgersift.operators.changes import is_insert
+from ledgersift.operators.changes import is_insert, is_late
 from ledgersift.operators.star import with_segment
 from ledgersift.schema import FEED
 from ledgersift.sources.incremental import AppendTable, KeyedTable
@@ -49,7 +49,7 @@ class HourlyVolume(FeedJob):
     ) -> None:
         super().__init__(spark, root)
         self._customers = customers
-        self._max_delay = max_delay
+        self._is_late = is_late(max_delay)
         self._journal = Journal(self.tables, *FEED.columns[2:])
         self.late = AppendTable(self.tables, "late", self._journal.ddl)
         self._totals = KeyedTable(
@@ -62,9 +62,8 @@ class HourlyVolume(FeedJob):
 
     def apply(self, messages: DataFrame) -> None:
         fresh = self._journal.admit(messages.where(_is_timed_insert()))
-        is_late = F.col("published_at") - F.col("booked_at") > F.lit(self._max_delay)
-        self.late.append(fresh.where(is_late))
-        counted = fresh.where(~is_late).withColumn("hour_start", _start_of("1 hour"))
+        self.late.append(fresh.where(self._is_late))
+        counted = fresh.where(~self._is_late).withColumn("hour_start", _start_of("1 hour"))
         per_customer = counted.groupBy("customer_id", "hour_start").agg(
             amounts.total_txn(), amounts.fraud_txn(), amounts.total_amount()
         )
@@ -111,7 +110,8 @@ class SlidingDepositAlerts(FeedJob):
             F.col("amount").alias("total_amount"),
         )
         totals = _add_to(self._totals, increments, touched=increments.select(*self._totals.key))
-        rounded = totals.withColumn("total_amount", amounts.to_cents("total_amount"))
+        near = totals.where(F.col("total_amount") > self._threshold - 1)
+        rounded = near.withColumn("total_amount", amounts.to_cents("total_amount"))
         self._alerts.merge(rounded.where(F.col("total_amount") > self._threshold))
 
     def read(self) -> DataFrame:

@@ -191,7 +191,10 @@ def tables(seed: int = 1) -> dict[str, list[tuple]]:
             [[make.sometimes(t, None, chance=0.01) for t in make.as_text(fact)] for fact in fresh]
         ),
         "transaction_feed": make.with_copies([make.message(no) for no in range(900)]),
-        "customer_records": make.with_copies([make.customer_record(no) for no in range(300)]),
+        "customer_records": [
+            *make.with_copies([make.customer_record(no) for no in range(300)]),
+            (300, CUSTOMER_IDS[3], "Bo Ek", "VERIFIED", " medium", datetime(2022, 2, 28, 23)),
+        ],
         "account_extract": [
             (texts[0], texts[1], texts[6], texts[4])
             for texts in (make.as_text(make.fact(make.randrange(200))) for _ in range(120))

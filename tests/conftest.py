@@ -18,11 +18,12 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
             "spark.master": "local[*]",
             "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "8",
-            "spark.checkpoint.dir": str(tmp_path_factory.mktemp("scratch")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
             "spark.python.sql.dataFrameDebugging.enabled": "false",
         }
     )
+    if session.conf.get("spark.checkpoint.dir", None) is None:
+        session.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("scratch")))
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()

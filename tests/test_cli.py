@@ -9,25 +9,33 @@ import pytest
 
 from ledgersift import queries
 from ledgersift.cli import main
+from ledgersift.streaming.bronze import BronzeIngest
 from tests import build
 
 pytestmark = pytest.mark.usefixtures("spark")
 
 
-def test_set_up_refresh_and_report(tmp_path, awkward_dir, caplog):
-    (tmp_path / "source.csv").write_text(f"{build.HEADER}\n7,1,101,20240101,25000,true,rent\n")
+def settings_for(tmp_path) -> list[str]:
+    """The options for a new deployment whose source has one record."""
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in/source.csv").write_text(f"{build.HEADER}\n7,1,101,20240101,25000,true,rent\n")
     (tmp_path / "bank.toml").write_text(
-        f'source = "{tmp_path}/source.csv"\n'
+        f'source = "{tmp_path}/in/source.csv"\n'
         f'root = "{tmp_path}/lake"\n'
         f'database = "bank_{uuid.uuid4().hex}"\n'
     )
-    settings = ["--settings", str(tmp_path / "bank.toml")]
+    return ["--settings", str(tmp_path / "bank.toml")]
+
+
+def test_set_up_refresh_and_report(tmp_path, awkward_dir, caplog):
+    settings = settings_for(tmp_path)
     assert main(["setup", *settings, "--tables", awkward_dir]) == 0
     assert main(["setup", *settings, "--tables", awkward_dir]) == 1
     assert "already has dim_customers" in caplog.text
     assert main(["refresh", *settings]) == 0
     statement = "SELECT memo, amount FROM fact_transactions JOIN dim_customers USING (customer_id)"
-    assert main(["sql", *settings, statement, "--output", f"{tmp_path}/out", "--format", "csv"]) == 0
+    as_csv = ["--output", f"{tmp_path}/out", "--format", "csv"]
+    assert main(["sql", *settings, statement, *as_csv]) == 0
     exported = pd.concat(map(pd.read_csv, (tmp_path / "out").glob("*.csv")))
     assert exported.values.tolist() == [["rent", 25000.0]]
 
@@ -49,3 +57,26 @@ def test_every_query_is_listed_with_its_purpose(capsys):
     assert main(["list"]) == 0
     listed = dict(line.split(maxsplit=1) for line in capsys.readouterr().out.splitlines())
     assert listed.keys() == queries.available().keys()
+
+
+def test_train_score_and_follow(tmp_path, awkward_dir, capsys, caplog):
+    settings, feed = settings_for(tmp_path), f"{awkward_dir}/transaction_feed.parquet"
+    assert main(["setup", *settings, "--tables", awkward_dir]) == 0
+    assert main(["score", *settings]) == 1
+    assert "no finished model" in caplog.text
+    assert main(["train", *settings]) == 0
+    assert "roc_auc" in capsys.readouterr().out
+    assert main(["score", *settings]) == 0
+    assert pd.read_parquet(tmp_path / "lake/scoring/scores").transaction_id.tolist() == [7]
+    for job in ("fraud_scores", "high_value_alerts", "current_facts"):
+        assert main(["follow", *settings, job, feed, "--output", f"{tmp_path}/{job}"]) == 0
+        assert pd.read_parquet(tmp_path / job).message_id.is_unique
+    assert main(["follow", *settings, "fraud_counts", f"{tmp_path}/mistyped"]) == 1
+    assert "no feed" in caplog.text
+
+
+def test_ingesting_twice_appends_once(spark, tmp_path):
+    settings = settings_for(tmp_path)
+    for _ in range(2):
+        assert main(["ingest", *settings, f"{tmp_path}/in"]) == 0
+    assert BronzeIngest(spark, f"{tmp_path}/lake/streams/bronze").bronze().count() == 1

@@ -9,12 +9,13 @@ from datetime import date
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from ledgersift.functions.values import MISSING_MARKERS
 from ledgersift.operators.cleaning import drop_incomplete_rows
 from ledgersift.operators.conformance import conform
 from ledgersift.runtime import small_table
-from ledgersift.sources.csv_files import read_csv, read_records, write_csv
+from ledgersift.sources.csv_files import read_csv, read_records, restore_source, write_csv
 from tests.awkward_data import TEXTS
 from tests.compare import assert_rows
 
@@ -48,6 +49,29 @@ def test_the_dialect(spark, tmp_path, limit, ending, start):
     assert_rows(read_records(spark, source, limit), records.values())
 
 
+@BOTH_READERS
+def test_random_text_survives_an_export_and_a_read(spark, tmp_path, limit):
+    draw = random.Random(1)
+    letters = 'a ,"\\\n\r\t#\0\x1a\x85\N{LINE SEPARATOR}\N{BYTE ORDER MARK}'
+    rows = [(str(n), "".join(draw.choices(letters, k=draw.randrange(1, 6)))) for n in range(3000)]
+    assert_rows(write_csv(small_table(spark, rows, "no string, text string"), str(tmp_path)), rows)
+    assert_rows(read_records(spark, str(tmp_path), limit), [(*row, None) for row in rows])
+
+
+@BOTH_READERS
+def test_a_record_with_very_many_fields_is_just_over_long(spark, tmp_path, limit):
+    wide = ",".join("1" * 30_000)
+    source = source_with(tmp_path, f"a,b\n{wide}\n2,3\n")
+    assert_rows(read_records(spark, source, limit), [("1", "1", wide), ("2", "3", None)])
+
+
+def test_an_archived_record_with_an_open_quote_spoils_no_other(spark):
+    lines = spark.range(40_000, numPartitions=2).select(F.concat("id", F.lit(',"x')).alias("line"))
+    restored = read_records(spark, restore_source(lines, ["no", "text"]))
+    assert len(restored.inputFiles()) > 3
+    assert_rows(restored, [(str(no), "x", None) for no in range(40_000)])
+
+
 @pytest.mark.parametrize("block_bytes", [37, 500])
 def test_one_file_is_split_among_tasks_without_cutting_a_record(
     spark, tmp_path, configure, block_bytes
@@ -79,12 +103,14 @@ def test_a_source_needs_a_header_of_distinct_names(spark, tmp_path, content):
 
 
 def test_types_are_inferred_past_missing_markers(spark, tmp_path):
-    content = "id,amount,flag,bit,day.booked,code,void\n1,NA,True,0,2024-01-06,1d,\nNULL,2.5,false,1,,2,"
+    header = "id,amount,flag,bit,day.booked,code,void"
+    content = f"{header}\n1,NA,True,0,2024-01-06,1d,\nNULL,2.5,false,1,,2,"
     table = read_csv(spark, source_with(tmp_path, content))
     kinds = ["bigint", "double", "boolean", "bigint", "string", "string", "double"]
     assert [kind for _, kind in table.dtypes] == kinds
     assert_rows(
-        table, [(1, None, True, 0, "2024-01-06", "1d", None), (None, 2.5, False, 1, None, "2", None)]
+        table,
+        [(1, None, True, 0, "2024-01-06", "1d", None), (None, 2.5, False, 1, None, "2", None)],
     )
 
 

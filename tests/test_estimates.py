@@ -66,8 +66,12 @@ def test_quantiles_are_within_half_a_thousandth_in_rank(spark, folder):
 
 def test_the_audit_sample_is_complete_and_even(spark, folder):
     statement = """
-        SELECT (risk_segment, amount > 10000), list((transaction_id, amount) ORDER BY transaction_id)
-        FROM (FROM fact_transactions QUALIFY count(transaction_id) OVER (PARTITION BY transaction_id) = 1)
+        SELECT (risk_segment, amount > 10000),
+            list((transaction_id, amount) ORDER BY transaction_id)
+        FROM (
+            FROM fact_transactions
+            QUALIFY count(transaction_id) OVER (PARTITION BY transaction_id) = 1
+        )
         JOIN dim_customers USING (customer_id) WHERE isfinite(amount) GROUP BY 1
     """
     strata, positions = dict(connect(folder).sql(statement).fetchall()), defaultdict(list)

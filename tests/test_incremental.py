@@ -104,7 +104,10 @@ def test_a_reload_leaves_the_files_of_other_days_alone(spark, tmp_path):
     stored = FactsByDay(spark, str(tmp_path))
     stored.replace_days(build.facts(spark, fact(1, on=0), fact(2, on=1), undated))
     before = files_of_first_day()
-    extract = [("9", "1", "10", "20240102", "1", "0", "x"), ("8", "1", "10", "20240101", "?", "0", "x")]
+    extract = [
+        ("9", "1", "10", "20240102", "1", "0", "x"),
+        ("8", "1", "10", "20240101", "?", "0", "x"),
+    ]
     for _ in range(2):
         stored.reload(build.table(spark, STAGED, extract))
     assert_rows(stored.read(), [fact(1, on=0), fact(9, on=1), undated])
@@ -112,7 +115,7 @@ def test_a_reload_leaves_the_files_of_other_days_alone(spark, tmp_path):
 
 
 def test_a_replay_that_stopped_halfway_releases_each_row_once(spark, tmp_path):
-    rows = [fact(1), fact(2, customer=7), fact(2, customer=7), fact(3, customer=8), fact(4, customer=9)]
+    rows = [fact(no, customer) for no, customer in [(1, 1), (2, 7), (2, 7), (3, 8), (4, 9)]]
     stored = HeldFacts(spark, str(tmp_path))
     stored.load(build.facts(spark, *rows), build.dimensions(spark).customers)
     with stop_at_commit(), pytest.raises(Stopped):
@@ -141,7 +144,11 @@ def test_back_dated_records_split_and_rejoin_stored_versions(spark, tmp_path):
     assert_rows(periods_after((1, 1, "LOW", 1), (2, 1, "LOW", 9)), [("LOW", january(1), None)])
     assert_rows(
         periods_after((3, 1, "HIGH", 5)),
-        [("LOW", january(1), january(5)), ("HIGH", january(5), january(9)), ("LOW", january(9), None)],
+        [
+            ("LOW", january(1), january(5)),
+            ("HIGH", january(5), january(9)),
+            ("LOW", january(9), None),
+        ],
     )
     assert_rows(periods_after((4, 1, "LOW", 5)), [("LOW", january(1), None)])
 
@@ -181,7 +188,12 @@ def test_files_are_loaded_once_whenever_the_run_stops(spark, tmp_path, after):
         loader.load(run)
     assert_rows(
         loader.ledger.read().drop("digest"),
-        [(1, "loaded", None, 1), (2, "refused", None, 0), (3, "loaded", None, 1), (4, "duplicate", 1, 0)],
+        [
+            (1, "loaded", None, 1),
+            (2, "refused", None, 0),
+            (3, "loaded", None, 1),
+            (4, "duplicate", 1, 0),
+        ],
     )
     assert_rows(
         loader.bronze.read().select("file_id", "memo", "other_fields"),

@@ -41,7 +41,8 @@ def test_the_fraud_model_ranks_and_is_calibrated_on_later_days(spark, sample_dir
     area = roc_auc(held_out.fraud_score, held_out.is_fraud)
     assert area > 0.8
     assert 0.5 < held_out.fraud_score.mean() / model.fraud_share < 2
-    assert json.loads((tmp_path / "quality.json").read_text())["roc_auc"] == pytest.approx(area, 0.01)
+    stored = json.loads((tmp_path / "quality.json").read_text())
+    assert stored["roc_auc"] == pytest.approx(area, 0.01)
     assert_rows(model.score(scored.drop("fraud_score")), scored)
 
 
@@ -66,6 +67,14 @@ def test_a_history_without_both_classes_scores_its_fraud_share(spark, tmp_path,
     assert_rows(scored.select("fraud_score"), [(score,), (score,)])
 
 
+def test_the_score_backtest_counts_the_held_out_rows_above_each_score(spark, awkward_dir):
+    scored = models.fraud_model_train(spark, awkward_dir).toPandas()
+    alerts = {cut: scored[scored.fraud_score > cut] for cut in models.CANDIDATE_ALERT_SCORES}
+    expected = [(cut, len(rows), rows.is_fraud.sum()) for cut, rows in alerts.items() if len(rows)]
+    backtest = models.fraud_score_backtest(spark, awkward_dir)
+    assert_rows(backtest.select("threshold", "n_alerts", "n_caught"), expected)
+
+
 def test_a_source_file_is_scored_well(spark, sample_dir):
     scored = models.fraud_batch_scoring(spark, sample_dir).toPandas()
     assert scored.fraud_score.between(0, 1).all()
@@ -110,7 +119,8 @@ def test_segments_beat_guessing_and_ignore_held_out_labels(spark, sample_dir):
 def test_segments_with_one_label_or_none_to_learn_from(spark, awkward_dir, label, segment):
     tables = Tables(spark, awkward_dir)
     customers = tables.customers.withColumn("risk_segment", F.lit(label))
-    result = predict_risk_segments(tables.facts, Dimensions(customers, tables.accounts, tables.dates))
+    dimensions = Dimensions(customers, tables.accounts, tables.dates)
+    result = predict_risk_segments(tables.facts, dimensions)
     assert set(rows_of(result.select("known_segment", "predicted_segment"))) == {(segment, segment)}
 
 

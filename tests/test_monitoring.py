@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import random
+from datetime import date, datetime
 
 import pytest
 
 from ledgersift.operators import investigations, monitoring
 from ledgersift.operators.names import similar_customer_names
 from ledgersift.runtime import small_table
+from ledgersift.schema import CUSTOMER_RECORDS
 from tests import build
 from tests.build import day, fact
 from tests.compare import assert_rows
@@ -24,7 +26,8 @@ def moves(spark, *days_and_amounts):
 
 
 def test_deposits_must_exceed_the_threshold_by_a_whole_cent(spark, dates):
-    facts = moves(spark, (0, 9999.7), (0, 0.1), (0, 0.2), (1, 10000), (1, 0.01), (1, -5), (1, 20000))
+    exactly_the_threshold = [(0, 9999.7), (0, 0.1), (0, 0.2)]
+    facts = moves(spark, *exactly_the_threshold, (1, 10000), (1, 0.01), (1, -5), (1, 20000))
     assert_rows(monitoring.daily_threshold_alerts(facts, dates), [(1, day(1), 2, 1, 10000.01)])
 
 
@@ -44,7 +47,8 @@ def test_nine_tenths_out_is_compared_in_exact_cents(spark, dates):
 
 
 def test_an_account_is_dormant_from_180_idle_days(spark, dates):
-    returns = monitoring.dormant_account_reactivation(moves(spark, (0, 1), (179, 1), (359, -2)), dates)
+    facts = moves(spark, (0, 1), (179, 1), (359, -2))
+    returns = monitoring.dormant_account_reactivation(facts, dates)
     assert_rows(returns, [(10, day(359), day(179), 180, 1, 2.0)])
 
 
@@ -62,11 +66,38 @@ def test_eight_quiet_days_end_an_episode(spark, dates):
 
 def test_the_lookback_gives_each_fact_its_next_fraud_once(spark, dates):
     frauds = [fact(on=on, fraud=True) for on in (40, 40, 45)]
-    facts = build.facts(spark, *frauds, *(fact(on, on=on, fraud=None) for on in (9, 10, 40, 41, 46)))
+    unflagged = [fact(on, on=on, fraud=None) for on in (9, 10, 40, 41, 46)]
+    facts = build.facts(spark, *frauds, *unflagged)
     pulled = investigations.fraud_lookback(facts, dates).select("transaction_id", "days_before")
     assert_rows(pulled, [(10, 30), (40, 0), (41, 4)])
 
 
+def test_a_statement_opens_with_the_balance_of_the_last_active_month(spark, dates):
+    facts = moves(spark, (0, 100.1), (1, -0.2), (70, -50), (71, float("nan")))
+    assert_rows(
+        investigations.account_statements(facts, dates),
+        [(10, day(0), 2, 0.0, 100.1, 0.2, 99.9), (10, date(2024, 3, 1), 1, 99.9, 0.0, 50.0, 49.9)],
+    )
+
+
+def test_a_review_is_overdue_from_the_day_after_its_segments_cycle(spark, dates):
+    reviewed = datetime(2023, 1, 2, 23)
+    records = [(1, 1, None, None, " high", reviewed), (2, 2, None, None, "LOW", reviewed)]
+    facts = build.facts(spark, fact(on=1), fact(on=2), fact(on=2, customer=2))
+    overdue = investigations.overdue_reviews(
+        facts, build.table(spark, CUSTOMER_RECORDS, records), dates
+    )
+    assert_rows(overdue, [(1, " high", reviewed.date(), day(1), day(2), 1, 1.0)])
+
+
+def test_steered_first_digits_alert_and_natural_ones_do_not(spark):
+    natural = [fact(customer=1, amount=1.1**no) for no in range(300)]
+    steered = [fact(customer=2, amount=-9000.0 - no) for no in range(50)]
+    too_few = [fact(customer=3, amount=9000.0)] * 49
+    alerts = monitoring.first_digit_alerts(build.facts(spark, *natural, *steered, *too_few))
+    assert_rows(alerts.select("customer_id", "total_txn"), [(2, 50)])
+
+
 def edit_distance(a: str, b: str) -> int:
     row = list(range(len(b) + 1))
     for i, x in enumerate(a, 1):

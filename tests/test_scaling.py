@@ -29,7 +29,8 @@ def skewed(spark, like_a_cluster):
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 @pytest.mark.parametrize("match_nulls", [False, True])
 def test_a_salted_lookup_equals_a_plain_join(spark, skewed, how, match_nulls):
-    table = small_table(spark, [(key, str(key)) for key in [None, *range(50)]], "key bigint, t string")
+    entries = [(key, str(key)) for key in [None, *range(50)]]
+    table = small_table(spark, entries, "key bigint, text string")
     other = table.withColumnRenamed("key", "other")
     same_key = F.expr("key <=> other" if match_nulls else "key = other")
     expected = skewed.join(other, same_key, how).drop("other")

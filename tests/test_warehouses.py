@@ -34,8 +34,9 @@ def warehouse(request, spark, database):
 
 def test_a_load_replaces_rows_and_schema(spark, warehouse):
     warehouse.replace("loaded", build.facts(spark, fact()))
+    other = small_table(spark, [(2**63 - 1, None)], "id bigint, memo string")
     for _ in range(2):
-        warehouse.replace("loaded", small_table(spark, [(2**63 - 1, None)], "id bigint, memo string"))
+        warehouse.replace("loaded", other)
     assert warehouse.read("loaded").dtypes == [("id", "bigint"), ("memo", "string")]
     assert_rows(warehouse.read("loaded"), [(2**63 - 1, None)])
 
@@ -73,7 +74,8 @@ def test_the_gate_publishes_a_sound_table_and_then_protects_it(spark, warehouse,
         return set(rows_of(report.where("NOT passed").select("check_name", "n_failed")))
 
     assert failed_checks(fact(1), fact(2)) == set()
-    assert failed_checks(fact(3), fact(3, amount=math.nan)) == {("id_unique", 2), ("row_complete", 1)}
+    unsound = [fact(3), fact(3, amount=math.nan)]
+    assert failed_checks(*unsound) == {("id_unique", 2), ("row_complete", 1)}
     assert_rows(warehouse.read(FACTS.name), [fact(1), fact(2)])
 
 
