@@ -48,9 +48,19 @@ def _spells(text: Column, form: str) -> Column:
     return text.rlike(rf"\A *+(?:{form}) *+\z")
 
 
+def missing_markers() -> Column:
+    """`MISSING_MARKERS` as a constant array. One text is much cheaper to send to the JVM."""
+    return F.split(F.lit(",".join(MISSING_MARKERS)), ",")
+
+
+def is_present(text: Column) -> Column:
+    """Whether the text is neither null nor a missing marker."""
+    return text.isNotNull() & ~F.array_contains(missing_markers(), text)
+
+
 def unless_missing(text: Column) -> Column:
     """The text unchanged, or null if it is a missing marker."""
-    return F.when(~text.isin(*MISSING_MARKERS), text)
+    return F.when(is_present(text), text)
 
 
 def parse(text: Column, sql_type: str) -> Column:
@@ -78,7 +88,7 @@ def parse(text: Column, sql_type: str) -> Column:
 
 def is_unfit(text: Column, value: Column) -> Column:
     """Whether ``value``, parsed from ``text``, is null although the text is not missing."""
-    return value.isNull() & unless_missing(text).isNotNull()
+    return value.isNull() & is_present(text)
 
 
 def fitting_types(text: Column) -> Column:
@@ -91,7 +101,7 @@ def fitting_types(text: Column) -> Column:
         F.when(is_whole, _TYPE_BITS["bigint"] | _TYPE_BITS["double"])
         .when(_spells(text, _NUMBER), _TYPE_BITS["double"])
         .when(_spells(text, "(?i:true|false)"), _TYPE_BITS["boolean"])
-        .when(unless_missing(text).isNotNull(), 0)
+        .when(is_present(text), 0)
     )
 
 

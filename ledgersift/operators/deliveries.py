@@ -68,7 +68,7 @@ def complete_records(files: DataFrame, columns: Sequence[str]) -> DataFrame:
 
     Fields beyond ``columns`` are kept as name and value pairs in ``other_fields``.
     """
-    has_gap = F.exists("fields", lambda text: values.unless_missing(text).isNull())
+    has_gap = F.arrays_overlap("fields", values.missing_markers())
     is_complete = _is_data() & (F.size("fields") == F.col("width")) & ~has_gap
     pairs = F.arrays_zip(F.col("header").alias("name"), F.col("fields").alias("value"))
     others = F.filter(pairs, lambda pair: ~pair["name"].isin(*columns)).alias("other_fields")

@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 from ledgersift.operators.skew import lookup
 from ledgersift.runtime import materialize, use_all_cores
 
-# Longer stems are shuffled as their SHA-256, or a long name would cost the square of its length.
+# A long name is worked on in blocks of this many letters, and longer texts than the second figure
+# travel as their SHA-256. Otherwise every stem would cost as much as the whole name.
+_BLOCK_LETTERS = 128
 _MAX_PLAIN_BYTES = 32
 
 
@@ -42,23 +44,51 @@ def similar_customer_names(customers: DataFrame, min_letters: int = 8) -> DataFr
     )
 
 
-def _letter_at(position: Column) -> Column:
-    return F.col("name").substr(position, F.lit(1))
+def _shortened(text: Column) -> Column:
+    return F.when(F.octet_length(text) <= _MAX_PLAIN_BYTES, text).otherwise(F.sha2(text, 256))
+
+
+def _blocks(names: DataFrame) -> DataFrame:
+    """Each block's ``letters``, with the one after them, and what stands around the block.
+
+    A name that lacks one of the block's letters has the same around a block one letter shorter.
+    """
+    start = F.col("start")
+
+    def around(n_letters: int) -> Column:
+        return _shortened(F.overlay("name", F.lit("|"), start, n_letters))
+
+    starts = F.sequence(F.lit(1), F.length("name") + 1, F.lit(_BLOCK_LETTERS))
+    return names.withColumn("start", F.explode(starts)).select(
+        "first_id",
+        "n_customers",
+        F.substring("name", start, _BLOCK_LETTERS + 1).alias("letters"),
+        around(_BLOCK_LETTERS).alias("around_block"),
+        around(_BLOCK_LETTERS - 1).alias("around_shorter"),
+    )
 
 
 def _stems(names: DataFrame) -> DataFrame:
-    """Each name's stems by the position deleted; position 0 stands for the name itself."""
+    """Each name's stems by block and position deleted; position 0 stands for the name itself."""
     position = F.col("position")
-    cuts = use_all_cores(names).withColumn(
-        "position", F.explode(F.sequence(F.lit(0), F.length("name")))
-    )
-    text = F.when(position == 0, F.col("name")).otherwise(F.overlay("name", F.lit(""), position, 1))
-    stem = F.col("stem")
-    short = F.when(F.octet_length(stem) <= _MAX_PLAIN_BYTES, stem).otherwise(F.sha2(stem, 256))
+    positions = F.sequence(F.lit(0), F.least(F.length("letters"), F.lit(_BLOCK_LETTERS)))
+    is_whole = position == 0
+    around = F.when(is_whole, F.col("around_shorter")).otherwise(F.col("around_block"))
+    rest = F.when(~is_whole, F.overlay("letters", F.lit(""), position, 1))
+    within = F.substring(rest.otherwise(F.col("letters")), 1, _BLOCK_LETTERS - 1)
     # Deleting either letter of a double gives the same stem, which may only count once.
-    is_distinct = (position > 0) & (_letter_at(position) != _letter_at(position + 1))
-    return cuts.withColumn("stem", text).select(
-        "first_id", "n_customers", position, short.alias("stem"), is_distinct.alias("is_distinct")
+    is_double = F.substring("letters", position, 1) == F.substring("letters", position + 1, 1)
+    return (
+        _blocks(use_all_cores(names))
+        .withColumn("position", F.explode(positions))
+        .withColumn("stem", F.concat_ws("/", around, within))
+        .select(
+            "first_id",
+            "n_customers",
+            position,
+            _shortened(F.col("stem")).alias("stem"),
+            (~is_whole & ~is_double).alias("is_distinct"),
+        )
     )
 
 

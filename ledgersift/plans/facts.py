@@ -20,11 +20,13 @@ class FactsById:
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         self._tables = JobTables(spark, root)
-        self.table = KeyedTable(self._tables, "facts", FACTS.ddl, [FACTS.primary_key])
+        self.table = KeyedTable(
+            self._tables, "facts", FACTS.ddl, [FACTS.primary_key], version="message_id"
+        )
         self.set_aside = KeyedTable(self._tables, "set_aside", FEED.ddl, ["message_id"])
 
     def upsert(self, messages: DataFrame) -> None:
-        """Apply a batch of the change feed. Batches must come in order of their message ids."""
+        """Apply a batch of the change feed. An older message never undoes a newer one."""
         with self._tables.together():
             self.set_aside.merge(unidentified_messages(messages))
             self.table.merge(latest_states(messages), is_removal=F.col("is_deleted"))

@@ -152,8 +152,8 @@ class AppendTable(_Table):
 class KeyedTable(_Table):
     """A table whose rows are replaced or removed by key. Null is a key like any other.
 
-    The later merge wins, unless ``version`` names a column: then the row with its highest value
-    does, whenever it came. Keys need not be unique in the rows that the table starts from.
+    A merge supersedes the rows that the table started from, in which keys need not be unique. Of
+    two merges the later wins, or if ``version`` names a column of theirs, the higher value.
     """
 
     def __init__(

@@ -22,13 +22,6 @@ SETTINGS_PREFIX = "spark.ledgersift.jdbc."
 _LOAD_ATTEMPTS = 3
 _HISTOGRAM_CELLS = 256
 
-# Databases that do not rename a table within its schema the way PostgreSQL does.
-_RENAME = {
-    "derby": "RENAME TABLE {old} TO {name}",
-    "mysql": "RENAME TABLE {old} TO {new}",
-    "sqlserver": "EXEC sp_rename '{old}', '{name}'",
-}
-
 
 @dataclass(frozen=True)
 class JdbcWarehouse(Warehouse):
@@ -146,9 +139,10 @@ class JdbcWarehouse(Warehouse):
         Executors fill a side table, which takes the table's place in one transaction.
         """
         loading = self._fill_side_table(table, rows)
-        rename = _RENAME.get(self.url.split(":")[1], "ALTER TABLE {old} RENAME TO {name}")
+        is_derby = self.url.startswith("jdbc:derby:")
+        rename = "RENAME TABLE {} TO {}" if is_derby else "ALTER TABLE {} RENAME TO {}"
         swap = [f"DROP TABLE {table}"] if self.has(table) else []
-        swap.append(rename.format(old=loading, new=table, name=table.rpartition(".")[2]))
+        swap.append(rename.format(loading, table.rpartition(".")[2]))
         self._in_one_transaction(table, swap)
 
     def _fill_side_table(self, table: str, rows: DataFrame) -> str:

@@ -90,7 +90,7 @@ def test_an_upsert_in_batches_with_a_stop_and_a_repeat_equals_one(spark, awkward
     with stop_at_commit(), pytest.raises(Stopped):
         stored.upsert(batches[0])
     assert_rows(stored.table.read(), tables.facts)
-    for batch in [*batches, batches[-1]]:
+    for batch in [*batches, batches[-1], batches[0]]:
         stored.upsert(batch)
     assert_matches_sql(stored.table.read(), FACT_UPSERT_SQL, awkward_dir)
     assert_rows(stored.set_aside.read(), tables.feed.where("transaction_id IS NULL").distinct())

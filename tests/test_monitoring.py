@@ -107,7 +107,9 @@ def edit_distance(a: str, b: str) -> int:
     return row[-1]
 
 
-def test_similar_names_equal_a_comparison_of_all_pairs(spark):
+@pytest.mark.parametrize("block_letters", [2, 3, 4, 128])
+def test_similar_names_equal_a_comparison_of_all_pairs(spark, monkeypatch, block_letters):
+    monkeypatch.setattr("ledgersift.operators.names._BLOCK_LETTERS", block_letters)
     draw = random.Random(1)
     names = ["".join(draw.choices("aAaé -", k=draw.randrange(9, 16))) for _ in range(250)]
     names += ["z" * 30 + name[:6] for name in names[:40]]
