@@ -168,8 +168,10 @@ def main(argv: Sequence[str] | None = None) -> int:
         return 0
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("ledgersift").setLevel(logging.INFO)
+    spark = build_session()
     try:
-        args.run(build_session(), args)
+        with storage.temporary_scratch(spark):
+            args.run(spark, args)
     except (StageError, AnalysisException, OSError, ValueError) as error:
         log.error("%s", error)
         return 1

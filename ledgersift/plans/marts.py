@@ -12,7 +12,7 @@ from ledgersift.operators import monitoring
 from ledgersift.operators.changes import latest_states
 from ledgersift.operators.skew import HotKeys, lookup
 from ledgersift.runtime import fingerprint
-from ledgersift.schema import FACTS, TableSpec
+from ledgersift.schema import FACTS, ddl_of
 from ledgersift.sources.datasets import replace_dataset
 from ledgersift.sources.incremental import REMOVED, AppendTable, JobTables, KeyedTable
 
@@ -43,7 +43,7 @@ class DailySegmentMart:
         self._segments = customers.select("customer_id", "risk_segment")
         self._tables = JobTables(facts.sparkSession, root)
         self._corrections = KeyedTable(self._tables, "corrections", FACTS.ddl, ["transaction_id"])
-        self._cells = AppendTable(self._tables, "cells", TableSpec("cells", _CELL | _TOTALS).ddl)
+        self._cells = AppendTable(self._tables, "cells", ddl_of(_CELL | _TOTALS))
         self._bind_to(fingerprint(facts, customers))
 
     def _bind_to(self, inputs: str) -> None:

@@ -41,7 +41,8 @@ def input_bytes(rows: DataFrame) -> int:
 
 def is_tiny(rows: DataFrame) -> bool:
     """Whether all that the DataFrame reads is a trifle, and within the broadcast limit too."""
-    return input_bytes(rows) <= min(_TINY_BYTES, _settings(rows).autoBroadcastJoinThreshold())
+    limit = max(0, _settings(rows).autoBroadcastJoinThreshold())
+    return input_bytes(rows) <= min(_TINY_BYTES, limit)
 
 
 def fits_broadcast(table: DataFrame) -> bool:

@@ -11,6 +11,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 
+def ddl_of(types: Mapping[str, str]) -> str:
+    """Column names with their SQL types, as Spark takes a schema."""
+    return ", ".join(f"{name} {sql_type}" for name, sql_type in types.items())
+
+
 @dataclass(frozen=True)
 class TableSpec:
     """A table's name, its columns with their SQL types, and its keys.
@@ -30,7 +35,7 @@ class TableSpec:
 
     @property
     def ddl(self) -> str:
-        return ", ".join(f"{name} {sql_type}" for name, sql_type in self.types.items())
+        return ddl_of(self.types)
 
     @property
     def foreign_keys(self) -> list[str]:

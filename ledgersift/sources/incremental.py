@@ -20,8 +20,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ledgersift import storage
+from ledgersift.operators.pruning import matching
 from ledgersift.operators.skew import lookup
-from ledgersift.runtime import is_tiny, small_table
+from ledgersift.runtime import small_table
 
 # So many parts of equal size are folded into one. A table then has a few dozen parts after a
 # million batches, and each row has been rewritten about six times.
@@ -142,7 +143,7 @@ class AppendTable(_Table):
     def read(self, keys: DataFrame | None = None) -> DataFrame:
         """All rows, or those that match a row of ``keys``, which has any of the table's columns."""
         snapshot, parts = self._folders()
-        return _matching(self._scan(snapshot + parts, self.ddl), keys)
+        return matching(self._scan(snapshot + parts, self.ddl), keys)
 
     def append(self, rows: DataFrame) -> DataFrame:
         """Add the rows and return them as stored."""
@@ -169,16 +170,19 @@ class KeyedTable(_Table):
         A table that holds only corrections is read on top of ``start``, the rows they correct.
         """
         snapshot, parts = self._folders()
-        start = self._scan(snapshot, self.ddl) if start is None else start.select(*self.columns)
-        start = _matching(start, keys)
-        if not parts:
-            return start
-        changes = self._combine(parts, keys)
-        untouched = lookup(start, changes.select(self.key), self.key, "left_anti", match_nulls=True)
-        return untouched.union(changes.where(~F.col(REMOVED)).select(*self.columns))
+        if start is None and snapshot:
+            start = self._scan(snapshot, self.ddl)
+        changes = matching(self._changes(parts), keys)
+        merged = self._newest(changes, parts).where(~F.col(REMOVED)).select(*self.columns)
+        if start is None:
+            return merged
+        kept = matching(start.select(*self.columns), keys)
+        if parts:
+            kept = lookup(kept, changes.select(*self.key), self.key, "left_anti", match_nulls=True)
+        return kept.union(merged)
 
     def merge(self, rows: DataFrame, is_removal: Column | None = None) -> DataFrame:
-        """Let each row replace its key, or only remove it. No key may come twice.
+        """Let each row replace its key, or only remove it. A key may have one row of each kind.
 
         Returns the rows as stored, with the column `REMOVED`.
         """
@@ -187,41 +191,25 @@ class KeyedTable(_Table):
             n_earlier = sum(manifest.parts.get(self.name, {}).values())
             version = (F.col(self._version) if self._version else F.lit(n_earlier)).cast("bigint")
             marks = (removed.alias(REMOVED), version.alias(_VERSION))
-            return self._add_part(rows.select(*self.columns, *marks)).drop(_VERSION)
+            # In order, a stray key spoils the statistics of one page rather than of its whole file.
+            changes = rows.select(*self.columns, *marks).sortWithinPartitions(self.key[0])
+            return self._add_part(changes).drop(_VERSION)
 
     def exchange(self, old: DataFrame, new: DataFrame) -> DataFrame:
         """Remove the ``old`` rows and then `merge` the ``new`` ones."""
         gone = old.select(*self.columns, F.lit(True).alias(REMOVED))
         return self.merge(gone.union(new.select(*self.columns, F.lit(False))), F.col(REMOVED))
 
-    def _combine(self, parts: Sequence[str], keys: DataFrame | None = None) -> DataFrame:
-        """Each key's last change. A part has at most two rows per key, so no key is hot."""
-        stored = self._scan(parts, f"{self.ddl}, {REMOVED} boolean, {_VERSION} bigint")
-        changes = _matching(stored, keys)
-        if len(parts) == 1:
+    def _changes(self, parts: Sequence[str]) -> DataFrame:
+        return self._scan(parts, f"{self.ddl}, {REMOVED} boolean, {_VERSION} bigint")
+
+    def _combine(self, parts: Sequence[str]) -> DataFrame:
+        return self._newest(self._changes(parts), parts)
+
+    def _newest(self, changes: DataFrame, parts: Sequence[str]) -> DataFrame:
+        """The changes that no other part overrules. A part has at most two rows for a key."""
+        if len(parts) < 2:
             return changes
         newest_first = Window.partitionBy(*self.key).orderBy(F.desc(_VERSION), REMOVED)
         aged = changes.withColumn("_age", F.row_number().over(newest_first))
         return aged.where(F.col("_age") == 1).drop("_age")
-
-
-def in_range_of(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """The rows, less some that lie outside the range of one of the columns of ``keys``.
-
-    Ids and times grow as data arrives, so this lets Parquet statistics skip most of a long history.
-    """
-    if is_tiny(rows):
-        return rows
-    # As text, times make the round trip without passing through any time zone.
-    ends = (F.array(F.min(name), F.max(name)).cast("array<string>") for name in keys.columns)
-    for (name, sql_type), span in zip(keys.dtypes, keys.agg(*ends).first()):
-        low, high = (F.lit(end).cast(sql_type) for end in span)
-        rows = rows.where(F.col(name).between(low, high) | F.col(name).isNull())
-    return rows
-
-
-def _matching(rows: DataFrame, keys: DataFrame | None) -> DataFrame:
-    if keys is None:
-        return rows
-    candidates = in_range_of(rows, keys)
-    return lookup(candidates, keys.distinct(), keys.columns, "left_semi", match_nulls=True)

@@ -4,10 +4,15 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
+# For each open `temporary_scratch`, the scratch folders that were made within it.
+_scopes: list[list[str]] = []
+
 
 class UnsafeLocationError(ValueError):
     """Writing to a location would destroy data that is not the job's own output."""
@@ -114,4 +119,22 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="ledgersift-"))
         root = context.getCheckpointDir()
-    return f"{root.rstrip('/')}/ledgersift/{context.applicationId}/{purpose}-{uuid.uuid4().hex}"
+    folder = f"{root.rstrip('/')}/ledgersift/{context.applicationId}/{purpose}-{uuid.uuid4().hex}"
+    if _scopes:
+        _scopes[-1].append(folder)
+    return folder
+
+
+@contextmanager
+def temporary_scratch(spark: SparkSession) -> Iterator[None]:
+    """On leaving, delete the scratch folders that this process made meanwhile, and nothing else.
+
+    Results that are still to be read from them must be stored elsewhere before that.
+    """
+    _scopes.append([])
+    try:
+        yield
+    finally:
+        for folder in _scopes.pop():
+            filesystem, path = _resolve(spark, folder)
+            filesystem.delete(path, True)

@@ -11,9 +11,10 @@ from ledgersift.functions import amounts
 from ledgersift.functions.amounts import REPORTING_THRESHOLD
 from ledgersift.models.fraud import FraudModel
 from ledgersift.operators.changes import is_delete, is_insert
+from ledgersift.operators.pruning import in_range_of
 from ledgersift.operators.skew import lookup
 from ledgersift.operators.star import join_customers
-from ledgersift.sources.incremental import AppendTable, in_range_of
+from ledgersift.sources.incremental import AppendTable
 from ledgersift.streaming.jobs import FeedJob, Journal, unseen
 
 
@@ -74,9 +75,8 @@ class FraudConfirmations(FeedJob):
     ) -> None:
         super().__init__(spark, root)
         self._max_delay = F.lit(max_delay)
-        self._journal = Journal(
-            self.tables, "transaction_id", "customer_id", "amount", "is_fraud", "published_at"
-        )
+        kept = ("transaction_id", "customer_id", "amount", "is_fraud", "published_at")
+        self._journal = Journal(self.tables, *kept, sent_on="date")
         self._matches = AppendTable(
             self.tables,
             "matches",
@@ -87,10 +87,13 @@ class FraudConfirmations(FeedJob):
     def apply(self, messages: DataFrame) -> None:
         identified = messages.dropna(subset="transaction_id").fillna({"is_fraud": False})
         wanted = F.when(F.col("is_fraud"), "UPDATE").otherwise("INSERT")
-        fresh = self._journal.admit(identified.where(F.col("operation") == wanted))
         sent = F.col("published_at")
-        reach = F.explode(F.array(sent - self._max_delay, sent + self._max_delay))
-        earlier = in_range_of(self._journal.read(), fresh.select(reach.alias("published_at")))
+        relevant = identified.where(F.col("operation") == wanted)
+        fresh = self._journal.admit(relevant.withColumn("sent_on", sent.cast("date")))
+        since, until = F.min(sent) - self._max_delay, F.max(sent) + self._max_delay
+        reach = F.sequence(since.cast("date"), until.cast("date")).alias("reach")
+        days = fresh.groupBy("sent_on").agg(reach).select(F.explode("reach").alias("sent_on"))
+        earlier = in_range_of(self._journal.read(), days)
         matches = self._match(fresh, fresh.union(earlier)).union(self._match(earlier, fresh))
         self._matches.append(matches)
 

@@ -3,7 +3,7 @@
 The feed repeats and reorders messages, and a message may arrive any time later. A watermark would
 drop such messages, and without one Spark's state store could never let go of a key. The jobs
 therefore keep what they must remember in stored tables, of which a micro-batch reads only the
-range of ids or times that it concerns. Its writes count together under the batch's id, so a batch
+range of ids or days that it concerns. Its writes count together under the batch's id, so a batch
 that is replayed after a stop counts once.
 """
 
@@ -15,8 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgersift import storage
-from ledgersift.schema import FEED
-from ledgersift.sources.incremental import AppendTable, JobTables, in_range_of
+from ledgersift.operators.pruning import in_range_of
+from ledgersift.schema import FEED, ddl_of
+from ledgersift.sources.incremental import AppendTable, JobTables
 
 # A backlog is worked off in micro-batches of this much input.
 _BATCH_BYTES = 64 << 30
@@ -43,11 +44,14 @@ def unseen(messages: DataFrame, table: AppendTable) -> DataFrame:
 
 
 class Journal(AppendTable):
-    """The messages that a job has taken, by which it recognises a redelivery however late."""
+    """The messages that a job has taken, by which it recognises a redelivery however late.
 
-    def __init__(self, tables: JobTables, *columns: str) -> None:
-        ddl = ", ".join(f"{name} {FEED.types[name]}" for name in ("message_id", *columns))
-        super().__init__(tables, "journal", ddl)
+    It keeps the given ``columns`` of the feed, and ``derived`` ones of the given types.
+    """
+
+    def __init__(self, tables: JobTables, *columns: str, **derived: str) -> None:
+        types = {name: FEED.types[name] for name in ("message_id", *columns)}
+        super().__init__(tables, "journal", ddl_of(types | derived))
 
     def admit(self, messages: DataFrame) -> DataFrame:
         """Record and return the messages that no earlier batch had."""

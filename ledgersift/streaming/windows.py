@@ -13,7 +13,7 @@ from ledgersift.functions.columns import sums
 from ledgersift.operators.changes import is_insert, is_late
 from ledgersift.operators.star import with_segment
 from ledgersift.schema import FEED
-from ledgersift.sources.incremental import AppendTable, KeyedTable
+from ledgersift.sources.incremental import REMOVED, AppendTable, KeyedTable
 from ledgersift.streaming.jobs import FeedJob, Journal
 
 
@@ -94,7 +94,7 @@ class SlidingDepositAlerts(FeedJob):
         self._journal = Journal(self.tables, "customer_id", "amount", "booked_at")
         key = ["customer_id", "period_start"]
         ddl = "customer_id long, period_start timestamp_ntz, total_txn long, total_amount double"
-        self._totals = KeyedTable(self.tables, "totals", ddl, key)
+        self._totals = KeyedTable(self.tables, "totals", f"{ddl}, day date", ["day", *key])
         self._alerts = KeyedTable(self.tables, "alerts", ddl, key)
 
     def apply(self, messages: DataFrame) -> None:
@@ -103,11 +103,11 @@ class SlidingDepositAlerts(FeedJob):
             & F.col("customer_id").isNotNull()
             & amounts.is_unreported_deposit(self._threshold)
         )
-        increments = self._journal.admit(deposits).select(
-            "customer_id",
-            _start_of(*self._window).alias("period_start"),
-            F.lit(1).alias("total_txn"),
-            F.col("amount").alias("total_amount"),
+        increments = (
+            self._journal.admit(deposits)
+            .withColumn("period_start", _start_of(*self._window))
+            .withColumns({"day": F.col("period_start").cast("date"), "total_txn": F.lit(1)})
+            .withColumnRenamed("amount", "total_amount")
         )
         totals = _add_to(self._totals, increments, touched=increments.select(*self._totals.key))
         near = totals.where(F.col("total_amount") > self._threshold - 1)
@@ -121,7 +121,8 @@ class SlidingDepositAlerts(FeedJob):
 class AccountBursts(FeedJob):
     """Runs of transactions on one account that follow each other within ``max_gap``.
 
-    Runs too short to report are stored as well, because a late message may extend one or join two.
+    A second table has all runs, also those too short to report, because a late message may extend
+    one or join two.
     """
 
     def __init__(
@@ -135,41 +136,51 @@ class AccountBursts(FeedJob):
         self._max_gap = max_gap
         self._min_txn = min_txn
         self._journal = Journal(self.tables, "account_id", "amount", "booked_at")
-        self._runs = KeyedTable(
-            self.tables,
-            "runs",
+        key = ["account_id", "first_at"]
+        ddl = (
             "account_id bigint, first_at timestamp_ntz, last_at timestamp_ntz, "
-            "total_txn bigint, turnover double",
-            ["account_id", "last_at"],
+            "total_txn bigint, turnover double"
         )
+        self._runs = KeyedTable(self.tables, "runs", f"{ddl}, day date", ["day", *key])
+        self._bursts = KeyedTable(self.tables, "bursts", ddl, key)
 
     def apply(self, messages: DataFrame) -> None:
         booked = messages.where(_is_timed_insert() & F.col("account_id").isNotNull())
         fresh = self._journal.admit(booked)
         # Messages within one gap-long slot are always one run. Totalling slots first leaves even
         # the busiest account with a few rows an hour to sort.
-        slot = _start_of(f"{self._max_gap.total_seconds()} seconds")
+        slot = _start_of(f"{self._max_gap.total_seconds()} seconds").alias("slot")
         slots = fresh.groupBy("account_id", slot).agg(
             F.min("booked_at").alias("first_at"),
             F.max("booked_at").alias("last_at"),
             amounts.total_txn(),
             amounts.turnover(),
         )
-        nearby = self._runs_near(fresh)
-        self._runs.exchange(nearby, self._join_up(nearby.union(slots.select(*nearby.columns))))
-
-    def _runs_near(self, messages: DataFrame) -> DataFrame:
-        """The stored runs that the messages could touch. Files of older ones are not read."""
+        old = self._short_runs_near(fresh).union(self._bursts_near(fresh))
+        new = self._join_up(old.unionByName(slots.drop("slot")))
+        day = F.col("first_at").cast("date")
+        changes = self._runs.exchange(old.withColumn("day", day), new.withColumn("day", day))
+        self._bursts.merge(changes.where(F.col("total_txn") >= self._min_txn), F.col(REMOVED))
+
+    def _short_runs_near(self, messages: DataFrame) -> DataFrame:
+        """The short runs that the messages could touch, which began at about their time."""
+        booked = F.col("booked_at")
+        since, until = booked - F.lit(self._max_gap * self._min_txn), booked + F.lit(self._max_gap)
+        days = F.explode(F.sequence(since.cast("date"), until.cast("date"))).alias("day")
+        runs = self._runs.read(messages.select(days, "account_id"))
+        return runs.where(F.col("total_txn") < self._min_txn).drop("day")
+
+    def _bursts_near(self, messages: DataFrame) -> DataFrame:
+        """The bursts that the messages could touch, however long ago those began."""
         gap = F.lit(self._max_gap)
-        since, until = F.min("booked_at") - gap, F.max("booked_at") + gap
-        earliest = messages.agg(since.cast("string")).first()[0]
-        spans = messages.groupBy("account_id").agg(since.alias("since"), until.alias("until"))
+        spans = messages.groupBy("account_id").agg(
+            (F.min("booked_at") - gap).alias("since"), (F.max("booked_at") + gap).alias("until")
+        )
         return (
-            self._runs.read()
-            .where(F.col("last_at") >= F.lit(earliest).cast("timestamp_ntz"))
+            self._bursts.read()
             .join(spans, "account_id")
             .where((F.col("last_at") >= F.col("since")) & (F.col("first_at") <= F.col("until")))
-            .select(*self._runs.columns)
+            .select(*self._bursts.columns)
         )
 
     def _join_up(self, pieces: DataFrame) -> DataFrame:
@@ -185,7 +196,8 @@ class AccountBursts(FeedJob):
                 F.max("last_at").alias("last_at"),
                 *sums("total_txn", "turnover"),
             )
+            .withColumn("last_day", F.col("last_at").cast("date"))
         )
 
     def read(self) -> DataFrame:
-        return self._runs.read().where(F.col("total_txn") >= self._min_txn)
+        return self._bursts.read()

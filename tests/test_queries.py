@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import inspect
+import re
 
 import pytest
 
@@ -15,6 +16,8 @@ STATEMENTS = {
     for name, query in QUERIES.items()
     if (statement := getattr(inspect.getmodule(query), f"{name.upper()}_SQL", None))
 }
+# Pairing all rows, broadcasting whatever the size, and calling Python row by row.
+UNSCALABLE_STEPS = "CartesianProduct|Broadcast|BatchEvalPython"
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
@@ -25,9 +28,12 @@ def test_on_sample_tables(spark, data_root, name):
 
 @pytest.mark.usefixtures("like_a_cluster")
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_on_awkward_tables_in_another_time_zone(spark, configure, awkward_dir, name):
+def test_on_awkward_tables_in_another_time_zone(spark, configure, capsys, awkward_dir, name):
     configure({"spark.sql.session.timeZone": "America/New_York"})
-    assert assert_matches_sql(QUERIES[name](spark, awkward_dir), STATEMENTS[name], awkward_dir) > 0
+    result = QUERIES[name](spark, awkward_dir)
+    assert assert_matches_sql(result, STATEMENTS[name], awkward_dir) > 0
+    result.explain()
+    assert not re.findall(UNSCALABLE_STEPS, capsys.readouterr().out)
 
 
 @pytest.mark.parametrize("name", QUERIES)

@@ -13,8 +13,10 @@ from pyspark.sql import functions as F
 
 from ledgersift.operators.graphs import connected_components, nearest_sources
 from ledgersift.operators.ordering import SortedGroups, with_lower_median
+from ledgersift.operators.pruning import in_range_of, matching
 from ledgersift.operators.skew import lookup
 from ledgersift.runtime import small_table
+from tests.build import day
 from tests.compare import assert_rows, rows_of
 
 
@@ -43,6 +45,18 @@ def test_a_hot_key_is_spread_over_tasks(spark, skewed, configure):
     assert max(n for _, n in rows_of(joined.groupBy(F.spark_partition_id()).count())) < 3000 / 8
 
 
+@pytest.mark.usefixtures("like_a_cluster")
+@pytest.mark.parametrize(("sql_type", "key_no"), [("date", day), ("bigint", lambda no: no << 30)])
+def test_a_stray_key_does_not_make_a_batch_read_the_history(spark, sql_type, key_no):
+    def keys(*nos):
+        return small_table(spark, [(None,), *((key_no(no),) for no in nos)], f"key {sql_type}")
+
+    history, batch = keys(*range(1000)), keys(-40_000, 3, 998, 999, 40_000)
+    assert_rows(in_range_of(history, batch), keys(3, 998, 999))
+    assert_rows(matching(history, keys(*range(0, 1000, 7))), keys(*range(0, 1000, 7)))
+    assert_rows(matching(history, batch.limit(0)), [])
+
+
 def test_sliced_windows_equal_plain_windows(skewed):
     value, window = F.col("value"), Window.partitionBy("key").orderBy("no")
     groups = SortedGroups.in_slices(skewed, ["key"], ["no"])

@@ -19,6 +19,8 @@ from ledgersift.streaming.windows import AccountBursts, HourlyVolume, SlidingDep
 from tests import awkward_data, build
 from tests.compare import assert_matches_sql, assert_rows
 
+pytestmark = pytest.mark.usefixtures("like_a_cluster")
+
 MESSAGES = awkward_data.tables()[FEED.name]
 
 
