@@ -18,8 +18,9 @@ from ledgersift.schema import RECORD, SOURCE_RECORDS
 from ledgersift.sources import csv_lines
 
 # Spark's CSV reader gives a whole file to one task if quotes may hold line breaks. Sources with
-# a file larger than this are read by lines instead, which splits.
-MAX_WHOLE_FILE_BYTES = 256 << 20
+# a file larger than this are read by lines instead, which splits. That needs a shuffle only if a
+# look at all lines finds that some record does span several.
+MAX_WHOLE_FILE_BYTES = 512 << 20
 
 # By default Spark escapes quotes with a backslash and trims what it writes.
 _DIALECT = {"header": True, "escape": '"', "positiveInf": "inf", "negativeInf": "-inf"}
@@ -47,9 +48,13 @@ def read_records(
     columns = next(csv.reader([header.text]))
     if not all(columns) or len({name.lower() for name in columns}) < len(columns):
         raise ValueError(f"the header of {source} has empty or repeated names: {header.text}")
-    is_large = F.col("_metadata.file_size") > max_whole_file_bytes
-    if header.is_plain and spark.read.text(source).where(is_large).isEmpty():
-        return _sort_out(spark.read.schema(_as_text(columns)).options(**_READING).csv(source))
+    if header.is_plain:
+        reader = spark.read.schema(_as_text(columns)).options(**_READING)
+        is_large = F.col("_metadata.file_size") > max_whole_file_bytes
+        if spark.read.text(source).where(is_large).isEmpty():
+            return _sort_out(reader.csv(source))
+        if csv_lines.lines_are_records(spark, source):
+            return _sort_out(reader.csv(source, multiLine=False, lineSep="\n"))
     return csv_lines.read_records(spark, source, columns)
 
 

@@ -1,8 +1,8 @@
 """Reading one very large CSV file with many tasks although its quotes may hold line breaks.
 
-Spark's text reader cuts a file into blocks of lines. A first pass works out, from the few lines
-with an unpaired quote, which blocks begin in the middle of a record. The second pass hands those
-leading lines to the block where their record began, and joins each record's lines again.
+Spark's text reader cuts a file into blocks of lines. The few lines with an unpaired quote show
+which blocks begin in the middle of a record, and from that, which lines belong together. Only those
+are grouped and joined again; every other line is a record as it stands.
 """
 
 from __future__ import annotations
@@ -37,21 +37,6 @@ def _header_text() -> Column:
     return _without_ending(F.ltrim("line", F.lit("\N{BYTE ORDER MARK}")))
 
 
-def _lines(spark: SparkSession, source: str) -> DataFrame:
-    """Physical lines with their file, the offset of their block and their order within it.
-
-    They are stored because Spark sizes blocks by the number of cores, which changes when an
-    executor is lost, and both passes must see the same blocks.
-    """
-    lines = spark.read.text(source, lineSep="\n").select(
-        F.col("_metadata.file_path").alias("file"),
-        F.col("_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("line_no"),
-        F.col("value").alias("line"),
-    )
-    return materialize(lines)
-
-
 def first_header(spark: SparkSession, source: str) -> Header:
     """The first non-blank line of one of the source's files."""
     starts = (
@@ -69,6 +54,17 @@ def first_header(spark: SparkSession, source: str) -> Header:
     return Header(first.text, is_plain=False)
 
 
+def lines_are_records(spark: SparkSession, source: str) -> bool:
+    """Whether Spark's CSV reader, taking each line for a record, would get all of them right.
+
+    It would keep the CR of a CRLF, and take a line of control characters for a blank one.
+    """
+    line = F.col("value")
+    is_odd = line.endswith("\r") | line.rlike(r"\A *+[\x00-\x20]++\z")
+    lines = spark.read.text(source, lineSep="\n")
+    return lines.where(csv_text.has_unpaired_quote(line) | is_odd).isEmpty()
+
+
 def _starts_in_quotes(rows: DataFrame, in_order: WindowSpec) -> DataFrame:
     """Add ``in_quotes``: whether the earlier rows leave a quoted field open.
 
@@ -81,72 +77,99 @@ def _starts_in_quotes(rows: DataFrame, in_order: WindowSpec) -> DataFrame:
     return counted.withColumn("in_quotes", (F.col("n_flips") - settled).bitwiseAND(1) == 1)
 
 
-def _with_quoting(lines: DataFrame) -> DataFrame:
-    """A stray quote, as in ``5" disk``, could close a field but cannot open one."""
-    unpaired = csv_text.has_unpaired_quote(F.col("line"))
-    opens = csv_text.opens_quoted_field(F.col("line"))
-    return lines.withColumns({"flips": (unpaired & opens).cast("int"), "closes": unpaired & ~opens})
+def _lines(spark: SparkSession, source: str) -> DataFrame:
+    """Physical lines with their file, the offset of their block and their number within it.
 
+    A stray quote, as in ``5" disk``, could close a field but cannot open one. The lines are stored
+    because Spark sizes blocks by the number of cores, which changes when an executor is lost.
+    """
+    line, block = F.col("line"), F.col("block")
+    lines = spark.read.text(source, lineSep="\n").select(
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("line_no"),
+        F.col("value").alias("line"),
+    )
+    can_open = F.when(csv_text.has_unpaired_quote(line), csv_text.opens_quoted_field(line))
+    marks = {
+        "flips": can_open.eqNullSafe(True).cast("int"),
+        "closes": can_open.eqNullSafe(False),
+        "could_be_header": (block == 0) & ~line.rlike(r"\A\x{FEFF}?+ *+\r?\z"),
+    }
+    return materialize(lines.withColumns(marks))
 
-def _block_starts(lines: DataFrame) -> DataFrame:
-    """Per block: its header line if any, and which earlier block owns it up to which line."""
-    line_no, flips, closes = F.col("line_no"), F.col("flips") == 1, F.col("closes")
-    is_filled = (F.col("block") == 0) & ~csv_text.is_blank(_header_text())
+
+def _is_unpaired() -> Column:
+    return (F.col("flips") == 1) | F.col("closes")
+
+
+def _blocks(lines: DataFrame) -> DataFrame:
+    """Each block's notable line numbers. If it begins within a record, that ``opened_at`` one."""
+    line_no = F.col("line_no")
     blocks = (
-        _with_quoting(lines)
-        .groupBy("file", "block")
+        lines.groupBy("file", "block")
         .agg(
-            F.min(F.when(is_filled, line_no)).alias("header_no"),
-            F.min(F.when(flips | closes, line_no)).alias("first_unpaired"),
-            F.max(F.when(closes, line_no).otherwise(-1)).alias("last_closing"),
-            F.collect_list(F.when(flips, line_no)).alias("flipping"),
+            F.min(line_no).alias("first_no"),
+            F.max(line_no).alias("last_no"),
+            F.min(F.when(F.col("could_be_header"), line_no)).alias("header_no"),
+            F.min(F.when(_is_unpaired(), line_no)).alias("first_unpaired"),
+            F.max(F.when(_is_unpaired(), line_no)).alias("last_unpaired"),
+            F.max(F.when(F.col("closes"), line_no).otherwise(-1)).alias("last_closing"),
+            F.collect_list(F.when(F.col("flips") == 1, line_no)).alias("flipping"),
         )
         .withColumn("closes", F.col("last_closing") >= 0)
         .withColumn("flips", F.size(F.filter("flipping", lambda no: no > F.col("last_closing"))))
     )
     in_file = Window.partitionBy("file").orderBy("block")
-    last_with_quote = F.max(F.when(F.col("first_unpaired").isNotNull(), F.col("block")))
-    owner = last_with_quote.over(in_file.rowsBetween(Window.unboundedPreceding, -1))
-    return (
+    last_quote = F.last("last_unpaired", ignorenulls=True)
+    opened_at = last_quote.over(in_file.rowsBetween(Window.unboundedPreceding, -1))
+    return materialize(
         _starts_in_quotes(blocks, in_file)
-        .withColumn("owner", F.when(F.col("in_quotes"), owner))
-        .select("file", "block", "header_no", "first_unpaired", "owner")
+        .withColumn("opened_at", F.when(F.col("in_quotes"), opened_at))
+        .select("file", "block", "first_no", "last_no", "header_no", "first_unpaired", "opened_at")
     )
 
 
-def _whole_records(lines: DataFrame) -> DataFrame:
-    line_no = F.col("line_no")
-    continues = F.col("first_unpaired").isNull() | (line_no <= F.col("first_unpaired"))
-    placed = lines.join(materialize(_block_starts(lines)), ["file", "block"]).select(
-        *lines.columns,
-        F.coalesce(F.when(continues, F.col("owner")), F.col("block")).alias("home"),
-        line_no.eqNullSafe(F.col("header_no")).alias("is_header"),
+def _fragments(lines: DataFrame, blocks: DataFrame) -> DataFrame:
+    """The ``line_no`` of each line of a record that has several, and where it ``opened_at``."""
+    is_continued = F.col("opened_at").isNotNull()
+    continued = blocks.where(is_continued).select(
+        "opened_at", "first_no", F.coalesce("first_unpaired", "last_no").alias("last_no")
     )
-    in_home = Window.partitionBy("file", "home").orderBy("block", "line_no")
-    its_lines = F.array_sort(F.collect_list(F.struct("block", "line_no", "line")))["line"]
-    return (
-        _starts_in_quotes(_with_quoting(placed), in_home)
-        .withColumn("record_no", F.count_if(~F.col("in_quotes")).over(in_home))
-        .groupBy("file", "home", "record_no")
-        .agg(F.array_join(its_lines, "\n").alias("line"), F.max("is_header").alias("is_header"))
+    unpaired = lines.where(_is_unpaired()).join(blocks, ["file", "block"])
+    own = unpaired.where(~is_continued | (F.col("line_no") > F.col("first_unpaired")))
+    in_block = Window.partitionBy("file", "block").orderBy("line_no")
+    opened = (
+        _starts_in_quotes(own, in_block)
+        .withColumn("last_no", F.coalesce(F.lead("line_no").over(in_block), "last_no"))
+        .where((F.col("flips") == 1) & ~F.col("in_quotes"))
+        .select(F.col("line_no").alias("opened_at"), "line_no", "last_no")
     )
+    line_no = F.explode(F.sequence("first_no", "last_no")).alias("line_no")
+    return materialize(continued.union(opened).select(line_no, "opened_at"))
 
 
 def read_records(spark: SparkSession, source: str, columns: Sequence[str]) -> DataFrame:
     """The source's records in the form that `csv_files.read_records` describes."""
+    lines = _lines(spark, source)
+    blocks = _blocks(lines)
+    header_nos = blocks.select(F.col("header_no").alias("line_no")).dropna()
+    headers = lines.where("could_be_header").join(header_nos, "line_no").select("file", "line")
     is_expected = csv_text.fields(_header_text()) == F.lit(list(columns))
-    complaint = F.concat(F.lit("unexpected header in "), F.col("file"))
-    is_data = F.when(F.col("is_header"), F.assert_true(is_expected, complaint).isNotNull())
+    if stranger := materialize(headers).where(~is_expected).first():
+        raise ValueError(f"unexpected header in {stranger.file}")
+    fragments = _fragments(lines, blocks)
+    its_lines = F.array_sort(F.collect_list(F.struct("block", "line_no", "line")))["line"]
+    rejoined = lines.join(fragments, "line_no").groupBy("opened_at")
     records = (
-        _whole_records(_lines(spark, source))
-        .where(is_data.otherwise(~csv_text.is_blank(_header_text())))
+        lines.join(fragments.select("line_no").union(header_nos), "line_no", "left_anti")
+        .select("line_no", "line")
+        .union(rejoined.agg(F.array_join(its_lines, "\n")))
         .select(_without_ending(F.col("line")).alias("record"))
+        .where(~csv_text.is_blank(F.col("record")))
         .withColumn("fields", csv_text.fields(F.col("record")))
     )
     return records.select(
-        *(
-            F.nullif(F.get("fields", position), F.lit("")).alias(name)
-            for position, name in enumerate(columns)
-        ),
+        *(F.nullif(F.get("fields", no), F.lit("")).alias(name) for no, name in enumerate(columns)),
         F.when(F.size("fields") > len(columns), F.col("record")).alias(RECORD),
     )

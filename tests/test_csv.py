@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from ledgersift.functions.values import MISSING_MARKERS
 from ledgersift.operators.cleaning import drop_incomplete_rows
 from ledgersift.operators.conformance import conform
-from ledgersift.runtime import small_table
+from ledgersift.runtime import materialize, small_table
+from ledgersift.sources import csv_lines
 from ledgersift.sources.csv_files import read_csv, read_records, restore_source, write_csv
 from tests.awkward_data import TEXTS
 from tests.compare import assert_rows
@@ -58,6 +59,24 @@ def test_random_text_survives_an_export_and_a_read(spark, tmp_path, limit):
     assert_rows(read_records(spark, str(tmp_path), limit), [(*row, None) for row in rows])
 
 
+@pytest.mark.parametrize(("odd_line", "shuffles"), [("", False), ("\t", True), ("x\r", True)])
+def test_a_large_file_of_one_line_records_is_split_without_a_shuffle(
+    spark, tmp_path, configure, capsys, odd_line, shuffles
+):
+    draw = random.Random(1)
+    texts = ["".join(draw.choices('a ,"\\\r\t#\0', k=draw.randrange(1, 6))) for _ in range(2000)]
+    quoted = [f'{no},"' + text.replace('"', '""') + '"' for no, text in enumerate(texts)]
+    ragged = {"short": ("short", None, None), "1,2,": ("1", "2", "1,2,"), '" "': (" ", None, None)}
+    source = source_with(tmp_path, "\n".join(["a,b", "  ", odd_line, *quoted, *ragged]))
+    configure({"spark.sql.files.maxPartitionBytes": "5000"})
+    records = read_records(spark, source, max_whole_file_bytes=0)
+    expected = [*((str(no), text, None) for no, text in enumerate(texts)), *ragged.values()]
+    assert_rows(records, expected + [(odd_line[:1], None, None)] * shuffles)
+    records.explain()
+    assert ("Exchange" in capsys.readouterr().out) == shuffles
+    assert shuffles or records.select(F.spark_partition_id()).distinct().count() > 3
+
+
 @BOTH_READERS
 def test_a_record_with_very_many_fields_is_just_over_long(spark, tmp_path, limit):
     wide = ",".join("1" * 30_000)
@@ -74,8 +93,15 @@ def test_an_archived_record_with_an_open_quote_spoils_no_other(spark):
 
 @pytest.mark.parametrize("block_bytes", [37, 500])
 def test_one_file_is_split_among_tasks_without_cutting_a_record(
-    spark, tmp_path, configure, block_bytes
+    spark, tmp_path, configure, monkeypatch, block_bytes
 ):
+    def store_and_stop_splitting(rows):
+        stored = materialize(rows)
+        configure({"spark.sql.files.maxPartitionBytes": "128m"})
+        return stored
+
+    # The tiny blocks are meant for the source, not for the Parquet files made from it.
+    monkeypatch.setattr(csv_lines, "materialize", store_and_stop_splitting)
     draw = random.Random(block_bytes)
     texts = [*TEXTS[:-1], "long\n" * 40, '"\n"\n', '\n"",x\n']
     rows = [(str(no), draw.choice(texts), draw.choice(texts)) for no in range(150)]
@@ -90,8 +116,9 @@ def test_one_file_is_split_among_tasks_without_cutting_a_record(
 
 
 @BOTH_READERS
-def test_a_file_with_another_header_fails_the_read(spark, tmp_path, limit):
-    source = source_with(tmp_path, "a,b\n1,2\n", "b,a\n2,1\n")
+@pytest.mark.parametrize("field", ["2", '"two\nlines"'])
+def test_a_file_with_another_header_fails_the_read(spark, tmp_path, limit, field):
+    source = source_with(tmp_path, f"a,b\n1,{field}\n", "b,a\n2,1\n")
     with pytest.raises(Exception, match="header|FAILED_READ_FILE"):
         read_records(spark, source, limit).collect()
 
