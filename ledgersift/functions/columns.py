@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -18,6 +18,14 @@ def named(name: str) -> Column:
     return F.col(quoted(name))
 
 
+def spare_name(name: str, *tables: DataFrame) -> str:
+    """The name for a working column, lengthened until none of the tables has such a column."""
+    taken = {column.lower() for table in tables for column in table.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def names_where(conditions: Mapping[str, Column]) -> Column:
     """The names whose condition holds, joined by commas; null if none does."""
     names = F.concat_ws(",", *(F.when(holds, name) for name, holds in conditions.items()))

@@ -14,29 +14,26 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgersift.functions.columns import named, quoted
+from ledgersift.functions.columns import named, quoted, spare_name
 from ledgersift.runtime import fits_broadcast, input_bytes, is_tiny
 
 # Hot keys are estimated from this much input, and more with many shuffle partitions. The estimate
 # only steers how rows are distributed; no result depends on it.
 _PROBE_BYTES = 1 << 20
 _PROBE_BYTES_PER_PARTITION = 4 << 10
-# Any further key holds under a thousandth of the rows and takes the ordinary path.
-_MAX_HOT_KEYS = 1000
 # Salts are hashed to partitions, so they must be small for their collisions to even out.
 _SALTS_PER_PARTITION = 16
 # Spark's estimate for an input of unknown size.
 _UNKNOWN_SIZE = 2**63 - 1
 
-_SALT = "_salt"
-
 Step = Callable[[DataFrame], DataFrame]
 
 
 class HotKeys:
     """The keys of a DataFrame that would each fill over half an average shuffle partition.
 
-    They are looked for on first use, in one pass over the key columns. A tiny DataFrame has none.
+    There are thus fewer than two per partition. They are looked for on first use, in one pass over
+    the key columns. A tiny DataFrame has none.
     """
 
     def __init__(self, rows: DataFrame, *key: str) -> None:
@@ -53,7 +50,7 @@ class HotKeys:
         fraction = wanted / size if wanted < size < _UNKNOWN_SIZE else 1.0
         probe = self._rows.select(F.xxhash64(*self._key).alias("key")).sample(fraction, seed=0)
         busiest = probe.rollup("key").count().orderBy(F.desc("count"), "key")
-        counts = dict(busiest.take(_MAX_HOT_KEYS + 1))
+        counts = dict(busiest.take(2 * partitions + 1))
         per_partition = max(2.0, counts.pop(None, 0) / partitions)
         fills = {key: n / per_partition for key, n in counts.items()}
         return {key: math.ceil(n * _SALTS_PER_PARTITION) for key, n in fills.items() if n > 0.5}
@@ -89,6 +86,7 @@ def lookup(
     *,
     hot: HotKeys | None = None,
     match_nulls: bool = False,
+    spread_by: Sequence[str] = (),
 ) -> DataFrame:
     """Join many rows to a table that has one or a few rows per key. The rows' columns come first.
 
@@ -97,15 +95,20 @@ def lookup(
     are repeated for each.
 
     Pass ``hot`` to measure the keys on a cheaper ancestor of ``rows``, or only once in a loop.
+
+    Pass ``spread_by``, columns that tell a key's rows apart, where callers may filter the result.
+    The salt then comes from these alone, so that filters and column pruning still reach the scan.
     """
     key = [on] if isinstance(on, str) else list(on)
     added = [] if how in ("left_semi", "left_anti") else [c for c in table.columns if c not in key]
     columns = [*rows.columns, *added]
     hot = HotKeys(rows, *key) if hot is None else hot
     if not fits_broadcast(table) and hot:
-        key.append(_SALT)
-        rows = rows.withColumn(_SALT, F.pmod(_stable_hash(rows), hot.n_salts()))
-        table = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), hot.n_salts() - 1)))
+        salt = spare_name("_salt", rows, table)
+        spread = F.hash(*map(named, spread_by)) if spread_by else _stable_hash(rows)
+        rows = rows.withColumn(salt, F.pmod(spread, hot.n_salts()))
+        table = table.withColumn(salt, F.explode(F.sequence(F.lit(0), hot.n_salts() - 1)))
+        key.append(salt)
     condition = key
     if match_nulls:
         table = table.withColumnsRenamed({name: f"_their_{name}" for name in key})

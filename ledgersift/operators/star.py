@@ -8,17 +8,25 @@ from pyspark.sql import functions as F
 from ledgersift.functions import dates as calendar
 from ledgersift.functions.columns import named
 from ledgersift.operators.skew import HotKeys, lookup
-from ledgersift.schema import CUSTOMERS, DATES, Dimensions
+from ledgersift.schema import CUSTOMERS, DATES, FACTS, Dimensions
+
+
+def _join_dimension(
+    rows: DataFrame, dimension: DataFrame, key: str, how: str, facts: DataFrame
+) -> DataFrame:
+    """A `lookup` that spreads the hot keys of ``facts`` by transaction, so filters pass it."""
+    spread_by = [FACTS.primary_key] if FACTS.primary_key in rows.columns else []
+    return lookup(rows, dimension, key, how, hot=HotKeys(facts, key), spread_by=spread_by)
 
 
 def join_customers(facts: DataFrame, customers: DataFrame, how: str = "inner") -> DataFrame:
     """Add the customer's columns. By default facts with a null or unknown customer drop out."""
-    return lookup(facts, customers, "customer_id", how)
+    return _join_dimension(facts, customers, "customer_id", how, facts)
 
 
 def join_dates(facts: DataFrame, dates: DataFrame, how: str = "inner") -> DataFrame:
     """Add the calendar's columns. By default facts with a null or unknown date drop out."""
-    return lookup(facts, dates, "date_key", how)
+    return _join_dimension(facts, dates, "date_key", how, facts)
 
 
 def with_day(facts: DataFrame, dates: DataFrame) -> DataFrame:
@@ -37,9 +45,10 @@ def enrich(facts: DataFrame, dimensions: Dimensions) -> DataFrame:
     Accounts are joined first so that the long customer names are never shuffled with the facts.
     """
     details = ["account_type", "balance_limit"]
-    wide = lookup(facts, dimensions.accounts.select("account_id", *details), "account_id", "left")
-    wide = lookup(wide, dimensions.customers, "customer_id", hot=HotKeys(facts, "customer_id"))
-    wide = lookup(wide, dimensions.dates, "date_key", hot=HotKeys(facts, "date_key"))
+    accounts = dimensions.accounts.select("account_id", *details)
+    wide = _join_dimension(facts, accounts, "account_id", "left", facts)
+    wide = _join_dimension(wide, dimensions.customers, "customer_id", "inner", facts)
+    wide = _join_dimension(wide, dimensions.dates, "date_key", "inner", facts)
     return wide.select(
         *map(named, facts.columns), *CUSTOMERS.columns[1:], *DATES.columns[1:], *details
     )

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import re
 import statistics
 from collections import defaultdict
 from itertools import pairwise
@@ -11,11 +12,13 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from ledgersift.operators import star
 from ledgersift.operators.graphs import connected_components, nearest_sources
 from ledgersift.operators.ordering import SortedGroups, with_lower_median
 from ledgersift.operators.pruning import in_range_of, matching
 from ledgersift.operators.skew import lookup
 from ledgersift.runtime import small_table
+from ledgersift.sources.tables import Tables
 from tests.build import day
 from tests.compare import assert_rows, rows_of
 
@@ -45,6 +48,29 @@ def test_a_hot_key_is_spread_over_tasks(spark, skewed, configure):
     assert max(n for _, n in rows_of(joined.groupBy(F.spark_partition_id()).count())) < 3000 / 8
 
 
+def test_a_lookup_keeps_a_column_that_is_named_like_its_salt(spark, skewed):
+    rows = skewed.withColumnRenamed("value", "_salt")
+    assert_rows(lookup(rows, spark.range(100).toDF("key"), "key", "left"), rows)
+
+
+@pytest.mark.usefixtures("like_a_cluster")
+@pytest.mark.parametrize("whole_star", [False, True])
+def test_filters_and_pruning_pass_a_salted_join(spark, sample_dir, configure, capsys, whole_star):
+    configure({"spark.sql.shuffle.partitions": "200"})
+    tables = Tables(spark, sample_dir)
+    if whole_star:
+        wide = star.enrich(tables.facts, tables.dimensions)
+    else:
+        wide = star.join_customers(tables.facts, tables.customers)
+    wide.where("date_key = 20240105").select("name").explain("formatted")
+    plan = capsys.readouterr().out
+    filters, columns = re.search(r"fact_transactions.*\n(.*)\n(.*)", plan).groups()
+    assert "_salt" in plan
+    assert "EqualTo(date_key,20240105)" in filters
+    assert "amount" not in columns and "is_fraud" not in columns
+    assert ("account_id" in columns) == whole_star
+
+
 @pytest.mark.usefixtures("like_a_cluster")
 @pytest.mark.parametrize(("sql_type", "key_no"), [("date", day), ("bigint", lambda no: no << 30)])
 def test_a_stray_key_does_not_make_a_batch_read_the_history(spark, sql_type, key_no):
