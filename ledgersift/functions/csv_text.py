@@ -53,12 +53,17 @@ def fields(record: Column) -> Column:
     return F.when(record.contains('"'), unquoted).otherwise(F.split(record, ","))
 
 
-def has_unpaired_quote(line: Column) -> Column:
-    """Whether a physical line holds an odd number of quotes."""
-    n_quotes = F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))
-    return n_quotes.bitwiseAND(1) == 1
+def without_ending(line: Column) -> Column:
+    """Text that was cut off at an LF, less the CR of a CRLF."""
+    return F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
 
 
 def opens_quoted_field(line: Column) -> Column:
     """Whether a line, read from the start of a record, ends inside a quoted field."""
-    return line.rlike(rf'\A(?:(?:{_OPEN_QUOTE}"|(?!"))[^,]*+,)*+{_OPEN_QUOTE}\z')
+    ends_inside = rf'\A(?:(?:{_OPEN_QUOTE}"|(?!"))[^,]*+,)*+{_OPEN_QUOTE}\z'
+    return line.contains('"') & line.rlike(ends_inside)
+
+
+def leaves_field_open(line: Column) -> Column:
+    """Whether a line, read from within a quoted field, ends inside that or another one."""
+    return ~line.contains('"') | opens_quoted_field(F.concat(F.lit('"'), line))

@@ -63,6 +63,18 @@ def fills_all_cores(rows: DataFrame) -> bool:
     return input_bytes(rows) >= cores * _settings(rows).filesMaxPartitionBytes()
 
 
+def least_split_bytes(rows: DataFrame) -> int:
+    """The size up to which Spark never splits a file."""
+    return min(_settings(rows).filesMaxPartitionBytes(), _settings(rows).filesOpenCostInBytes())
+
+
+def keep_splits_stable(spark: SparkSession) -> None:
+    """Have later scans split a file alike. By default that follows the cores, which can be lost."""
+    setting = "spark.sql.files.minPartitionNum"
+    if spark.conf.get(setting, None) is None:
+        spark.conf.set(setting, spark.sparkContext.defaultParallelism)
+
+
 def use_all_cores(rows: DataFrame) -> DataFrame:
     """Deal the rows of a modest input out evenly before costly work; leave a large one alone."""
     cores = rows.sparkSession.sparkContext.defaultParallelism

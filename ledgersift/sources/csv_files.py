@@ -2,12 +2,10 @@
 
 from __future__ import annotations
 
-import csv
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
 from ledgersift import storage
 from ledgersift.functions import csv_text
@@ -15,80 +13,76 @@ from ledgersift.functions.columns import named
 from ledgersift.operators.conformance import UNFIT_COLUMNS, conform, infer_types
 from ledgersift.runtime import fills_all_cores
 from ledgersift.schema import RECORD, SOURCE_RECORDS
-from ledgersift.sources import csv_lines
+from ledgersift.sources import csv_blocks, csv_lines
 
-# Spark's CSV reader gives a whole file to one task if quotes may hold line breaks. Sources with
-# a file larger than this are read by lines instead, which splits. That needs a shuffle only if a
-# look at all lines finds that some record does span several.
-MAX_WHOLE_FILE_BYTES = 512 << 20
+# A quote that is still open after so many bytes of lines is taken to be unclosed.
+MAX_RECORD_BYTES = 2 << 20
 
-# By default Spark escapes quotes with a backslash and trims what it writes.
+# By default Spark escapes quotes with a backslash, trims what it writes and reads NUL as an escape.
 _DIALECT = {"header": True, "escape": '"', "positiveInf": "inf", "negativeInf": "-inf"}
 _WRITING = {**_DIALECT, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
-_READING = {
-    **_DIALECT,
-    "multiLine": True,
-    "enforceSchema": False,
-    "columnNameOfCorruptRecord": RECORD,
-    # By default a NUL counts as an escape, and a record of over 20,480 fields fails the whole read.
-    "charToEscapeQuoteEscaping": '"',
-    "maxColumns": 1 << 20,
-}
+_READING_BACK = {**_DIALECT, "multiLine": True, "charToEscapeQuoteEscaping": '"'}
 
 
 def read_records(
-    spark: SparkSession, source: str, max_whole_file_bytes: int = MAX_WHOLE_FILE_BYTES
+    spark: SparkSession, source: str, max_record_bytes: int = MAX_RECORD_BYTES
 ) -> DataFrame:
     """The non-blank records of a CSV file, folder or glob, as text under the header's names.
 
-    Short records are padded with nulls. A record with too many fields has its source text in the
-    extra column `RECORD`, which is otherwise null. A file with another header fails the read.
+    The grammar is that of `csv_text`, whatever a file's size and line endings. Short records are
+    padded with nulls. A file with another header fails the read.
+
+    The extra column `RECORD` has the source text of a record with a `fault`, and is otherwise null.
+    A quote that closes neither within its file nor within ``max_record_bytes`` spoils only its own
+    line: the lines that it would have swallowed are read as one record each.
     """
-    header = csv_lines.first_header(spark, source)
-    columns = next(csv.reader([header.text]))
+    lines = csv_lines.with_blocks(spark.read.text(source, lineSep="\n"))
+    texts = lines.where(~F.col("line").rlike(r"\A\x{FEFF}?+ *+\r?\z"))
+    header = texts.select("line").first()
+    if header is None:
+        raise ValueError(f"{source} has no header")
+    columns = csv_blocks.header_names(header.line.encode())
     if not all(columns) or len({name.lower() for name in columns}) < len(columns):
-        raise ValueError(f"the header of {source} has empty or repeated names: {header.text}")
-    if header.is_plain:
-        reader = spark.read.schema(_as_text(columns)).options(**_READING)
-        is_large = F.col("_metadata.file_size") > max_whole_file_bytes
-        if spark.read.text(source).where(is_large).isEmpty():
-            return _sort_out(reader.csv(source))
-        if csv_lines.lines_are_records(spark, source):
-            return _sort_out(reader.csv(source, multiLine=False, lineSep="\n"))
-    return csv_lines.read_records(spark, source, columns)
-
-
-def stream_records(
-    spark: SparkSession, landing: str, columns: Sequence[str], **options: str | int
-) -> DataFrame:
-    """`read_records` for the files that arrive in a landing folder."""
-    reader = spark.readStream.schema(_as_text(columns)).options(**_READING, **options)
-    return _sort_out(reader.csv(landing))
+        raise ValueError(f"the header of {source} has empty or repeated names: {header.line}")
+    return parse_lines(lines, columns, max_record_bytes)
 
 
-def _as_text(columns: Sequence[str]) -> StructType:
-    return StructType([StructField(name, StringType()) for name in (*columns, RECORD)])
+def stream_lines(spark: SparkSession, landing: str, **options: str | int) -> DataFrame:
+    """The lines of the files that arrive in a folder. Give each micro-batch to `parse_lines`."""
+    return csv_lines.with_blocks(spark.readStream.options(**options).text(landing, lineSep="\n"))
 
 
-def _sort_out(parsed: DataFrame) -> DataFrame:
-    """Tell apart what Spark calls corrupt: blank, short and over-long records."""
-    columns = [name for name in parsed.columns if name != RECORD]
+def parse_lines(
+    lines: DataFrame, columns: Sequence[str], max_record_bytes: int = MAX_RECORD_BYTES
+) -> DataFrame:
+    """`read_records` for the lines of whole files whose header is known."""
+    records = (
+        csv_lines.records(lines, columns, max_record_bytes)
+        .withColumn("record", csv_text.without_ending(F.make_valid_utf8("record")))
+        .where(~csv_text.is_blank(F.col("record")))
+        .withColumn("fields", csv_text.fields(F.col("record")))
+    )
+    is_faulty = F.col("is_unclosed") | (F.size("fields") > len(columns))
+    return records.select(
+        *(F.nullif(F.get("fields", no), F.lit("")).alias(name) for no, name in enumerate(columns)),
+        F.when(is_faulty, F.col("record")).alias(RECORD),
+    )
+
+
+def fault() -> Column:
+    """Why a row has a `RECORD`: ``unclosed_quote``, or ``too_long`` for its header; else null."""
     record = F.col(RECORD)
-    first = named(columns[0])
-    # Looking at the first field too keeps count() working: Spark refuses a query that needs
-    # nothing but the corrupt record.
-    is_blank = csv_text.is_blank(first) & csv_text.is_blank(record if len(columns) > 1 else first)
-    is_over_long = F.size(csv_text.raw_fields(record)) > len(columns)
-    return parsed.where(~is_blank.eqNullSafe(True)).withColumn(RECORD, F.when(is_over_long, record))
+    unclosed = F.when(csv_text.opens_quoted_field(record), "unclosed_quote")
+    return unclosed.when(record.isNotNull(), "too_long")
 
 
 def read_csv(spark: SparkSession, source: str, types: Mapping[str, str] | None = None) -> DataFrame:
-    """A typed table, with missing markers as nulls. An over-long record fails the read.
+    """A typed table, with missing markers as nulls. A record with a `fault` fails the read.
 
     Without ``types`` they are inferred from all values, at the price of a second pass.
     """
     records = read_records(spark, source)
-    complaint = F.concat(F.lit("record has more fields than the header: "), F.col(RECORD))
+    complaint = F.concat(F.lit("an open quote or more fields than the header: "), F.col(RECORD))
     texts = records.where(F.col(RECORD).isNull() | F.raise_error(complaint).isNull()).drop(RECORD)
     return conform(texts, infer_types(texts) if types is None else types).drop(UNFIT_COLUMNS)
 
@@ -108,7 +102,7 @@ def write_csv(rows: DataFrame, folder: str) -> DataFrame:
         fields.append(field.alias(name))
     storage.refuse_foreign_content(spark, folder)
     rows.select(*fields).write.mode("overwrite").options(**_WRITING).csv(folder)
-    return spark.read.schema(rows.schema).options(**_READING).csv(folder)
+    return spark.read.schema(rows.schema).options(**_READING_BACK).csv(folder)
 
 
 def restore_source(lines: DataFrame, columns: Sequence[str] = tuple(SOURCE_RECORDS.columns)) -> str:
@@ -123,8 +117,7 @@ def restore_source(lines: DataFrame, columns: Sequence[str] = tuple(SOURCE_RECOR
     # A task's row ids count up from a multiple of 2**33, so this finds the first row of each file.
     opens_file = F.monotonically_increasing_id() % per_file == 0
     line = F.col("line")
-    is_open = csv_text.has_unpaired_quote(line) & csv_text.opens_quoted_field(line)
-    record = F.when(is_open, F.concat(line, F.lit('"'))).otherwise(line)
+    record = F.when(csv_text.opens_quoted_field(line), F.concat(line, F.lit('"'))).otherwise(line)
     text = F.concat_ws("\n", F.when(opens_file, header), record)
     lines.select(text).write.option("maxRecordsPerFile", per_file).text(folder)
     # A source without records still has a header.

@@ -1,175 +1,93 @@
-"""Reading one very large CSV file with many tasks although its quotes may hold line breaks.
+"""From the lines of CSV files to their records, with any number of tasks to a file.
 
-Spark's text reader cuts a file into blocks of lines. The few lines with an unpaired quote show
-which blocks begin in the middle of a record, and from that, which lines belong together. Only those
-are grouped and joined again; every other line is a record as it stands.
+Spark's text reader cuts a large file into blocks of lines, and as quotes may hold line breaks, a
+block cannot tell whether it begins within a record. So a first pass reads each such block from both
+states. These summaries, linked per file, give every block its true state and yield the few records
+that cross an edge. The second pass joins lines within the blocks. Only summaries are shuffled.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from typing import NamedTuple
+from itertools import groupby
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
+from ledgersift import runtime
 from ledgersift.functions import csv_text
-from ledgersift.runtime import materialize
-from ledgersift.schema import RECORD
-
-
-class Header(NamedTuple):
-    """A file's header. It is plain if it is the very first line and ends with a bare LF.
-
-    Spark's CSV reader would take a leading line of spaces for the header, and in a CRLF file it
-    rewrites the line breaks within quotes.
-    """
-
-    text: str
-    is_plain: bool
-
-
-def _without_ending(text: Column) -> Column:
-    return F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
-
-
-def _header_text() -> Column:
-    return _without_ending(F.ltrim("line", F.lit("\N{BYTE ORDER MARK}")))
+from ledgersift.sources import csv_blocks
+from ledgersift.sources.csv_blocks import Edges
+
+_READING = "struct<in_quotes:boolean,in_head:boolean,head:binary,tail:binary>"
+_BLOCK = "struct<file:string,start:bigint,key:bigint,is_whole:boolean>"
+_SUMMARIES = f"block {_BLOCK}, has_text boolean, outside {_READING}, inside {_READING}"
+_LINKS = f"key bigint, {', '.join(f'{name} boolean' for name in vars(Edges()))}, record binary"
+
+
+def with_blocks(text: DataFrame) -> DataFrame:
+    """What the text reader gives, as a batch or a stream, as each ``line`` with its ``block``."""
+    file, size = F.col("_metadata.file_path"), F.col("_metadata.file_size")
+    start, length = F.col("_metadata.file_block_start"), F.col("_metadata.file_block_length")
+    block = F.struct(file, start, F.xxhash64(file, start, length), length >= size).cast(_BLOCK)
+    return text.select(size, block.alias("block"), F.col("value").alias("line"))
+
+
+def records(lines: DataFrame, columns: Sequence[str], max_record_bytes: int) -> DataFrame:
+    """Each ``record`` after its file's header, and whether it is a line that ``is_unclosed``."""
+    links = _link_blocks(lines, max_record_bytes)
+    # Four flags for each block, of which Spark already lists every one to plan its tasks.
+    flags = {key: tuple(own) for key, *own in links.drop("record").collect()}
+    known = lines.sparkSession.sparkContext.broadcast(flags)
+
+    def join_lines(batches):
+        for block, parts in csv_blocks.blocks_in(batches):
+            if not block["is_whole"] and block["key"] not in known.value:
+                raise RuntimeError(f"the split size changed while {block['file']} was being read")
+            edges = Edges(*known.value.get(block["key"], ()))
+            if not edges.is_past_header:
+                parts = csv_blocks.without_header(parts, list(columns), block["file"])
+            yield from csv_blocks.records_in(parts, edges, max_record_bytes)
+
+    within = _marked(lines).mapInArrow(join_lines, "record binary, is_unclosed boolean")
+    crossing = links.select("record", F.lit(False)).dropna()
+    return within.union(crossing).withColumn("record", F.col("record").cast("string"))
+
+
+def _marked(lines: DataFrame) -> DataFrame:
+    line = F.col("line")
+    return lines.select(
+        "block",
+        line.cast("binary"),
+        csv_text.opens_quoted_field(line).alias("opens"),
+        csv_text.leaves_field_open(line).alias("stays_open"),
+    )
 
 
-def first_header(spark: SparkSession, source: str) -> Header:
-    """The first non-blank line of one of the source's files."""
-    starts = (
-        spark.read.text(source, lineSep="\n")
-        .where(F.col("_metadata.file_block_start") == 0)
-        .select(F.col("value").alias("line"))
-        .withColumn("text", _header_text())
-    )
-    first = starts.first()
-    if first and first.text.strip(" "):
-        return Header(first.text, is_plain=not first.line.endswith("\r"))
-    first = starts.where(~csv_text.is_blank(F.col("text"))).first()
-    if first is None:
-        raise ValueError(f"{source} has no header")
-    return Header(first.text, is_plain=False)
-
-
-def lines_are_records(spark: SparkSession, source: str) -> bool:
-    """Whether Spark's CSV reader, taking each line for a record, would get all of them right.
-
-    It would keep the CR of a CRLF, and take a line of control characters for a blank one.
-    """
-    line = F.col("value")
-    is_odd = line.endswith("\r") | line.rlike(r"\A *+[\x00-\x20]++\z")
-    lines = spark.read.text(source, lineSep="\n")
-    return lines.where(csv_text.has_unpaired_quote(line) | is_odd).isEmpty()
-
-
-def _starts_in_quotes(rows: DataFrame, in_order: WindowSpec) -> DataFrame:
-    """Add ``in_quotes``: whether the earlier rows leave a quoted field open.
-
-    A row that ``closes`` leaves none open, whatever came before; each of its ``flips``, which
-    count from there, then opens a field or closes the open one.
-    """
-    before = in_order.rowsBetween(Window.unboundedPreceding, -1)
-    counted = rows.withColumn("n_flips", F.coalesce(F.sum("flips").over(before), F.lit(0)))
-    settled = F.coalesce(F.max(F.when(F.col("closes"), F.col("n_flips"))).over(before), F.lit(0))
-    return counted.withColumn("in_quotes", (F.col("n_flips") - settled).bitwiseAND(1) == 1)
-
-
-def _lines(spark: SparkSession, source: str) -> DataFrame:
-    """Physical lines with their file, the offset of their block and their number within it.
-
-    A stray quote, as in ``5" disk``, could close a field but cannot open one. The lines are stored
-    because Spark sizes blocks by the number of cores, which changes when an executor is lost.
-    """
-    line, block = F.col("line"), F.col("block")
-    lines = spark.read.text(source, lineSep="\n").select(
-        F.col("_metadata.file_path").alias("file"),
-        F.col("_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("line_no"),
-        F.col("value").alias("line"),
-    )
-    can_open = F.when(csv_text.has_unpaired_quote(line), csv_text.opens_quoted_field(line))
-    marks = {
-        "flips": can_open.eqNullSafe(True).cast("int"),
-        "closes": can_open.eqNullSafe(False),
-        "could_be_header": (block == 0) & ~line.rlike(r"\A\x{FEFF}?+ *+\r?\z"),
-    }
-    return materialize(lines.withColumns(marks))
-
-
-def _is_unpaired() -> Column:
-    return (F.col("flips") == 1) | F.col("closes")
-
-
-def _blocks(lines: DataFrame) -> DataFrame:
-    """Each block's notable line numbers. If it begins within a record, that ``opened_at`` one."""
-    line_no = F.col("line_no")
-    blocks = (
-        lines.groupBy("file", "block")
-        .agg(
-            F.min(line_no).alias("first_no"),
-            F.max(line_no).alias("last_no"),
-            F.min(F.when(F.col("could_be_header"), line_no)).alias("header_no"),
-            F.min(F.when(_is_unpaired(), line_no)).alias("first_unpaired"),
-            F.max(F.when(_is_unpaired(), line_no)).alias("last_unpaired"),
-            F.max(F.when(F.col("closes"), line_no).otherwise(-1)).alias("last_closing"),
-            F.collect_list(F.when(F.col("flips") == 1, line_no)).alias("flipping"),
-        )
-        .withColumn("closes", F.col("last_closing") >= 0)
-        .withColumn("flips", F.size(F.filter("flipping", lambda no: no > F.col("last_closing"))))
-    )
-    in_file = Window.partitionBy("file").orderBy("block")
-    last_quote = F.last("last_unpaired", ignorenulls=True)
-    opened_at = last_quote.over(in_file.rowsBetween(Window.unboundedPreceding, -1))
-    return materialize(
-        _starts_in_quotes(blocks, in_file)
-        .withColumn("opened_at", F.when(F.col("in_quotes"), opened_at))
-        .select("file", "block", "first_no", "last_no", "header_no", "first_unpaired", "opened_at")
+def _link_blocks(lines: DataFrame, limit: int) -> DataFrame:
+    """`csv_blocks.link` for the files that have several blocks."""
+    spark = lines.sparkSession
+    large = lines.where(F.col("file_size") > runtime.least_split_bytes(lines))
+    if large.isEmpty():
+        return runtime.small_table(spark, [], _LINKS)
+    runtime.keep_splits_stable(spark)
+    summary_schema, link_schema = (
+        to_arrow_schema(StructType.fromDDL(ddl)) for ddl in (_SUMMARIES, _LINKS)
     )
 
+    def summarise(batches):
+        for block, parts in csv_blocks.blocks_in(batches):
+            summary = {"block": block, **csv_blocks.summarise(parts, limit)}
+            yield pa.RecordBatch.from_pylist([summary], summary_schema)
 
-def _fragments(lines: DataFrame, blocks: DataFrame) -> DataFrame:
-    """The ``line_no`` of each line of a record that has several, and where it ``opened_at``."""
-    is_continued = F.col("opened_at").isNotNull()
-    continued = blocks.where(is_continued).select(
-        "opened_at", "first_no", F.coalesce("first_unpaired", "last_no").alias("last_no")
-    )
-    unpaired = lines.where(_is_unpaired()).join(blocks, ["file", "block"])
-    own = unpaired.where(~is_continued | (F.col("line_no") > F.col("first_unpaired")))
-    in_block = Window.partitionBy("file", "block").orderBy("line_no")
-    opened = (
-        _starts_in_quotes(own, in_block)
-        .withColumn("last_no", F.coalesce(F.lead("line_no").over(in_block), "last_no"))
-        .where((F.col("flips") == 1) & ~F.col("in_quotes"))
-        .select(F.col("line_no").alias("opened_at"), "line_no", "last_no")
-    )
-    line_no = F.explode(F.sequence("first_no", "last_no")).alias("line_no")
-    return materialize(continued.union(opened).select(line_no, "opened_at"))
-
-
-def read_records(spark: SparkSession, source: str, columns: Sequence[str]) -> DataFrame:
-    """The source's records in the form that `csv_files.read_records` describes."""
-    lines = _lines(spark, source)
-    blocks = _blocks(lines)
-    header_nos = blocks.select(F.col("header_no").alias("line_no")).dropna()
-    headers = lines.where("could_be_header").join(header_nos, "line_no").select("file", "line")
-    is_expected = csv_text.fields(_header_text()) == F.lit(list(columns))
-    if stranger := materialize(headers).where(~is_expected).first():
-        raise ValueError(f"unexpected header in {stranger.file}")
-    fragments = _fragments(lines, blocks)
-    its_lines = F.array_sort(F.collect_list(F.struct("block", "line_no", "line")))["line"]
-    rejoined = lines.join(fragments, "line_no").groupBy("opened_at")
-    records = (
-        lines.join(fragments.select("line_no").union(header_nos), "line_no", "left_anti")
-        .select("line_no", "line")
-        .union(rejoined.agg(F.array_join(its_lines, "\n")))
-        .select(_without_ending(F.col("line")).alias("record"))
-        .where(~csv_text.is_blank(F.col("record")))
-        .withColumn("fields", csv_text.fields(F.col("record")))
-    )
-    return records.select(
-        *(F.nullif(F.get("fields", no), F.lit("")).alias(name) for no, name in enumerate(columns)),
-        F.when(F.size("fields") > len(columns), F.col("record")).alias(RECORD),
-    )
+    def link(batches):
+        summaries = (summary for batch in batches for summary in batch.to_pylist())
+        for _, of_file in groupby(summaries, lambda summary: summary["block"]["file"]):
+            yield pa.RecordBatch.from_pylist(csv_blocks.link(of_file, limit), link_schema)
+
+    summaries = _marked(large.where("NOT block.is_whole")).mapInArrow(summarise, _SUMMARIES)
+    in_order = summaries.repartition("block.file").sortWithinPartitions("block.file", "block.start")
+    return runtime.materialize(in_order.mapInArrow(link, _LINKS))

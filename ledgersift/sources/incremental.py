@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ledgersift import storage
+from ledgersift.functions.columns import named
 from ledgersift.operators.pruning import matching
 from ledgersift.operators.skew import lookup
 from ledgersift.runtime import small_table
@@ -147,7 +148,7 @@ class AppendTable(_Table):
 
     def append(self, rows: DataFrame) -> DataFrame:
         """Add the rows and return them as stored."""
-        return self._add_part(rows.select(*self.columns))
+        return self._add_part(rows.select(*map(named, self.columns)))
 
 
 class KeyedTable(_Table):

@@ -7,61 +7,51 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StringType, StructField, StructType
 
 from ledgersift import storage
+from ledgersift.functions.columns import quoted
 from ledgersift.operators.cleaning import missing_columns
-from ledgersift.plans.refresh import TOO_LONG
-from ledgersift.schema import REASONS, RECORD, SOURCE_RECORDS
+from ledgersift.schema import REASONS, RECORD, SOURCE_RECORDS, ddl_of
 from ledgersift.sources import csv_files
-
-_IS_KEPT = "is_kept"
+from ledgersift.sources.incremental import AppendTable, JobTables
+from ledgersift.streaming.jobs import follow
 
 
 class BronzeIngest:
     """Appends the complete records of landing files to bronze and sets the others aside.
 
-    Both go through one file sink, whose log makes every file count exactly once.
+    Each micro-batch is read just like a source that is there already, and counts exactly once.
     """
 
     def __init__(
         self, spark: SparkSession, root: str, columns: Sequence[str] = tuple(SOURCE_RECORDS.columns)
     ) -> None:
-        self._spark = spark
-        self._root = root
+        self._tables = JobTables(spark, root)
         self._columns = columns
+        ddl = ddl_of(dict.fromkeys(map(quoted, [*columns, RECORD, REASONS]), "string"))
+        self._records = AppendTable(self._tables, "records", ddl)
 
     def start(
         self, landing: str, files_per_batch: int = 10_000, **trigger: str | bool
     ) -> StreamingQuery:
         """Follow the landing folder from where the job last stopped."""
-        sink, progress = f"{self._root}/records", f"{self._root}/progress"
-        storage.refuse_overlap(self._spark, landing, sink, progress)
-        records = csv_files.stream_records(
-            self._spark, landing, self._columns, maxFilesPerTrigger=files_per_batch
-        )
-        gaps = F.concat(F.lit("missing:"), missing_columns(records.drop(RECORD)))
-        writer = (
-            records.withColumn(REASONS, F.when(F.col(RECORD).isNotNull(), TOO_LONG).otherwise(gaps))
-            .withColumn(_IS_KEPT, F.col(REASONS).isNull())
-            .writeStream.partitionBy(_IS_KEPT)
-            .option("checkpointLocation", progress)
-        )
-        return (writer.trigger(**trigger) if trigger else writer).start(sink, "parquet")
+        spark = self._tables.spark
+        storage.refuse_overlap(spark, landing, self._tables.root)
+        lines = csv_files.stream_lines(spark, landing, maxFilesPerTrigger=files_per_batch)
+        return follow(lines, self._tables, self._append, **trigger)
 
     def catch_up(self, landing: str, files_per_batch: int = 10_000) -> DataFrame:
         """Ingest all that has landed, stop, and return bronze."""
         self.start(landing, files_per_batch, availableNow=True).awaitTermination()
         return self.bronze()
 
-    def _stored(self, is_kept: bool) -> DataFrame:
-        texts = [StructField(name, StringType()) for name in (*self._columns, RECORD, REASONS)]
-        reader = self._spark.read.schema(StructType(texts).add(_IS_KEPT, "boolean"))
-        records = reader.parquet(f"{self._root}/records")
-        return records.where(F.col(_IS_KEPT) == is_kept).drop(_IS_KEPT)
+    def _append(self, lines: DataFrame) -> None:
+        records = csv_files.parse_lines(lines, self._columns)
+        gaps = F.concat(F.lit("missing:"), missing_columns(records.drop(RECORD)))
+        self._records.append(records.withColumn(REASONS, F.coalesce(csv_files.fault(), gaps)))
 
     def bronze(self) -> DataFrame:
-        return self._stored(is_kept=True).drop(RECORD, REASONS)
+        return self._records.read().where(F.col(REASONS).isNull()).drop(RECORD, REASONS)
 
     def set_aside(self) -> DataFrame:
-        return self._stored(is_kept=False)
+        return self._records.read().where(F.col(REASONS).isNotNull())

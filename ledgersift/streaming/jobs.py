@@ -10,12 +10,12 @@ that is replayed after a stop counts once.
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgersift import storage
-from ledgersift.operators.pruning import in_range_of
 from ledgersift.schema import FEED, ddl_of
 from ledgersift.sources.incremental import AppendTable, JobTables
 
@@ -37,9 +37,24 @@ def read_feed(spark: SparkSession, location: str, files_per_batch: int | None =
     return reader.parquet(f"{parent or '.'}/{{{name}}}")
 
 
+def follow(
+    stream: DataFrame, tables: JobTables, apply: Callable[[DataFrame], None], **trigger: str | bool
+) -> StreamingQuery:
+    """``apply`` each micro-batch to the tables once, from where the stream last stopped."""
+
+    def apply_once(batch: DataFrame, batch_id: int) -> None:
+        if tables.is_due(batch_id):
+            with tables.together(batch_id):
+                apply(batch)
+
+    writer = stream.writeStream.foreachBatch(apply_once)
+    writer = writer.option("checkpointLocation", f"{tables.root}/progress")
+    return (writer.trigger(**trigger) if trigger else writer).start()
+
+
 def unseen(messages: DataFrame, table: AppendTable) -> DataFrame:
     """The messages whose id is not in the table yet, each once."""
-    seen = in_range_of(table.read(), messages.select("message_id"))
+    seen = table.read(messages.select("message_id"))
     return messages.dropDuplicates(["message_id"]).join(seen, "message_id", "left_anti")
 
 
@@ -74,16 +89,9 @@ class FeedJob(ABC):
 
     def start(self, feed: DataFrame, **trigger: str | bool) -> StreamingQuery:
         """Follow the feed from where the job last stopped, with Spark's ``trigger`` options."""
-        writer = feed.writeStream.foreachBatch(self._apply_once)
-        writer = writer.option("checkpointLocation", f"{self.tables.root}/progress")
-        return (writer.trigger(**trigger) if trigger else writer).start()
+        return follow(feed, self.tables, self.apply, **trigger)
 
     def catch_up(self, feed: DataFrame) -> DataFrame:
         """Work off all that has arrived, stop, and return the result."""
         self.start(feed, availableNow=True).awaitTermination()
         return self.read()
-
-    def _apply_once(self, messages: DataFrame, batch_id: int) -> None:
-        if self.tables.is_due(batch_id):
-            with self.tables.together(batch_id):
-                self.apply(messages)

@@ -6,6 +6,7 @@ import csv
 import math
 import random
 from datetime import date
+from pathlib import Path
 
 import pandas as pd
 import pytest
@@ -14,13 +15,25 @@ from pyspark.sql import functions as F
 from ledgersift.functions.values import MISSING_MARKERS
 from ledgersift.operators.cleaning import drop_incomplete_rows
 from ledgersift.operators.conformance import conform
-from ledgersift.runtime import materialize, small_table
-from ledgersift.sources import csv_lines
+from ledgersift.runtime import small_table
 from ledgersift.sources.csv_files import read_csv, read_records, restore_source, write_csv
+from ledgersift.streaming.bronze import BronzeIngest
 from tests.awkward_data import TEXTS
 from tests.compare import assert_rows
 
-BOTH_READERS = pytest.mark.parametrize("limit", [1 << 30, 0], ids=["whole_files", "by_lines"])
+ANY_SPLIT = pytest.mark.parametrize("n_blocks", [1, 7], ids=["whole_files", "split_files"])
+
+
+@pytest.fixture
+def read_in(spark, configure):
+    """Reads a source with its largest file cut into so many blocks."""
+
+    def read(n_blocks: int, source: str, **options):
+        largest = max(file.stat().st_size for file in Path(source).glob("*.csv"))
+        configure({"spark.sql.files.maxPartitionBytes": str(math.ceil(largest / n_blocks))})
+        return read_records(spark, source, **options)
+
+    return read
 
 
 def source_with(tmp_path, *contents: str) -> str:
@@ -31,10 +44,10 @@ def source_with(tmp_path, *contents: str) -> str:
     return str(folder)
 
 
-@BOTH_READERS
+@ANY_SPLIT
 @pytest.mark.parametrize("ending", ["\n", "\r\n"])
 @pytest.mark.parametrize("start", ["", "\N{BYTE ORDER MARK}", " \n"])
-def test_the_dialect(spark, tmp_path, limit, ending, start):
+def test_the_dialect(read_in, tmp_path, n_blocks, ending, start):
     records = {
         '"x,y","say ""hi"""': ("x,y", 'say "hi"', None),
         '"two\nlines","cr\r\nlf"': ("two\nlines", "cr\r\nlf", None),
@@ -47,21 +60,53 @@ def test_the_dialect(spark, tmp_path, limit, ending, start):
         "1,2,": ("1", "2", "1,2,"),
     }
     source = source_with(tmp_path, start + ending.join(["a,b", "", "   ", *records]))
-    assert_rows(read_records(spark, source, limit), records.values())
+    assert_rows(read_in(n_blocks, source), records.values())
 
 
-@BOTH_READERS
-def test_random_text_survives_an_export_and_a_read(spark, tmp_path, limit):
+@ANY_SPLIT
+def test_random_text_survives_an_export_and_a_read(spark, read_in, tmp_path, n_blocks):
     draw = random.Random(1)
     letters = 'a ,"\\\n\r\t#\0\x1a\x85\N{LINE SEPARATOR}\N{BYTE ORDER MARK}'
     rows = [(str(n), "".join(draw.choices(letters, k=draw.randrange(1, 6)))) for n in range(3000)]
     assert_rows(write_csv(small_table(spark, rows, "no string, text string"), str(tmp_path)), rows)
-    assert_rows(read_records(spark, str(tmp_path), limit), [(*row, None) for row in rows])
+    assert_rows(read_in(n_blocks, str(tmp_path)), [(*row, None) for row in rows])
 
 
-@pytest.mark.parametrize(("odd_line", "shuffles"), [("", False), ("\t", True), ("x\r", True)])
-def test_a_large_file_of_one_line_records_is_split_without_a_shuffle(
-    spark, tmp_path, configure, capsys, odd_line, shuffles
+@pytest.mark.parametrize("n_blocks", [1, 2, 5])
+@pytest.mark.parametrize(
+    ("contents", "expected"),
+    [
+        (["a,b\n1,NA\r\n\r\n2,x\r\n"], [("1", "NA", None), ("2", "x", None)]),
+        (["a,b\n1,x\n", 'a,b\r\n2,"p\r\nq"\r\n'], [("1", "x", None), ("2", "p\r\nq", None)]),
+        (["a,b\n1,x\n", "   \n" * 5 + "a,b\n2,y"], [("1", "x", None), ("2", "y", None)]),
+        (['a,b\n5" disk,"p\nq"\n'], [('5" disk', "p\nq", None)]),
+        (['a,b\n1,"x\n' + "2,y\n" * 3], [("1", '"x', '1,"x'), *[("2", "y", None)] * 3]),
+    ],
+    ids=["mixed_endings", "mixed_files", "blank_start", "stray_quote", "unclosed_quote"],
+)
+def test_files_mean_the_same_at_any_block_size_and_in_a_stream(
+    spark, read_in, tmp_path, contents, expected, n_blocks
+):
+    source = source_with(tmp_path, *contents)
+    assert_rows(read_in(n_blocks, source), expected)
+    job = BronzeIngest(spark, str(tmp_path / "job"), ["a", "b"])
+    job.catch_up(source)
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "128m")
+    streamed = job.set_aside().unionByName(job.bronze(), allowMissingColumns=True)
+    assert_rows(streamed.drop("reject_reasons"), expected)
+
+
+@pytest.mark.parametrize("n_blocks", [1, 3, 20])
+def test_a_quote_that_closes_too_late_spoils_only_its_line(read_in, tmp_path, n_blocks):
+    good = [(str(no), "y", None) for no in range(300)]
+    lines = ["a,b", '1,"x', *(f"{no},y" for no, *_ in good), '2,"z"', '3,"p\nq"']
+    records = read_in(n_blocks, source_with(tmp_path, "\n".join(lines)), max_record_bytes=200)
+    assert_rows(records, [("1", '"x', '1,"x'), *good, ("2", "z", None), ("3", "p\nq", None)])
+
+
+@pytest.mark.parametrize("odd_line", ["", "\t", "x\r"])
+def test_a_large_file_is_split_without_shuffling_its_records(
+    spark, tmp_path, configure, capsys, odd_line
 ):
     draw = random.Random(1)
     texts = ["".join(draw.choices('a ,"\\\r\t#\0', k=draw.randrange(1, 6))) for _ in range(2000)]
@@ -69,39 +114,34 @@ def test_a_large_file_of_one_line_records_is_split_without_a_shuffle(
     ragged = {"short": ("short", None, None), "1,2,": ("1", "2", "1,2,"), '" "': (" ", None, None)}
     source = source_with(tmp_path, "\n".join(["a,b", "  ", odd_line, *quoted, *ragged]))
     configure({"spark.sql.files.maxPartitionBytes": "5000"})
-    records = read_records(spark, source, max_whole_file_bytes=0)
+    records = read_records(spark, source)
     expected = [*((str(no), text, None) for no, text in enumerate(texts)), *ragged.values()]
-    assert_rows(records, expected + [(odd_line[:1], None, None)] * shuffles)
+    assert_rows(records, expected + [(odd_line[:1], None, None)] * bool(odd_line))
     records.explain()
-    assert ("Exchange" in capsys.readouterr().out) == shuffles
-    assert shuffles or records.select(F.spark_partition_id()).distinct().count() > 3
+    assert "Exchange" not in capsys.readouterr().out
+    assert records.select(F.spark_partition_id()).distinct().count() > 3
 
 
-@BOTH_READERS
-def test_a_record_with_very_many_fields_is_just_over_long(spark, tmp_path, limit):
+@ANY_SPLIT
+def test_a_record_with_very_many_fields_is_just_over_long(read_in, tmp_path, n_blocks):
     wide = ",".join("1" * 30_000)
     source = source_with(tmp_path, f"a,b\n{wide}\n2,3\n")
-    assert_rows(read_records(spark, source, limit), [("1", "1", wide), ("2", "3", None)])
+    assert_rows(read_in(n_blocks, source), [("1", "1", wide), ("2", "3", None)])
 
 
-def test_an_archived_record_with_an_open_quote_spoils_no_other(spark):
-    lines = spark.range(40_000, numPartitions=2).select(F.concat("id", F.lit(',"x')).alias("line"))
-    restored = read_records(spark, restore_source(lines, ["no", "text"]))
+@pytest.mark.parametrize("unit", ["", '" disk'])
+def test_an_archived_record_with_an_open_quote_spoils_no_other(spark, unit):
+    line = F.concat("id", F.lit(f'{unit},"x')).alias("line")
+    source = restore_source(spark.range(40_000, numPartitions=2).select(line), ["no", "text"])
+    restored = read_records(spark, source)
     assert len(restored.inputFiles()) > 3
-    assert_rows(restored, [(str(no), "x", None) for no in range(40_000)])
+    assert_rows(restored, [(f"{no}{unit}", "x", None) for no in range(40_000)])
 
 
 @pytest.mark.parametrize("block_bytes", [37, 500])
 def test_one_file_is_split_among_tasks_without_cutting_a_record(
-    spark, tmp_path, configure, monkeypatch, block_bytes
+    spark, tmp_path, configure, block_bytes
 ):
-    def store_and_stop_splitting(rows):
-        stored = materialize(rows)
-        configure({"spark.sql.files.maxPartitionBytes": "128m"})
-        return stored
-
-    # The tiny blocks are meant for the source, not for the Parquet files made from it.
-    monkeypatch.setattr(csv_lines, "materialize", store_and_stop_splitting)
     draw = random.Random(block_bytes)
     texts = [*TEXTS[:-1], "long\n" * 40, '"\n"\n', '\n"",x\n']
     rows = [(str(no), draw.choice(texts), draw.choice(texts)) for no in range(150)]
@@ -111,16 +151,16 @@ def test_one_file_is_split_among_tasks_without_cutting_a_record(
         file.write('stray,5" disk,x\n')
         writer.writerows(rows[70:])
     configure({"spark.sql.files.maxPartitionBytes": str(block_bytes)})
-    records = read_records(spark, str(tmp_path / "large.csv"), max_whole_file_bytes=0)
+    records = read_records(spark, str(tmp_path / "large.csv"))
     assert_rows(records, [(*row, None) for row in [*rows, ("stray", '5" disk', "x")]])
 
 
-@BOTH_READERS
+@ANY_SPLIT
 @pytest.mark.parametrize("field", ["2", '"two\nlines"'])
-def test_a_file_with_another_header_fails_the_read(spark, tmp_path, limit, field):
+def test_a_file_with_another_header_fails_the_read(read_in, tmp_path, n_blocks, field):
     source = source_with(tmp_path, f"a,b\n1,{field}\n", "b,a\n2,1\n")
     with pytest.raises(Exception, match="header|FAILED_READ_FILE"):
-        read_records(spark, source, limit).collect()
+        read_in(n_blocks, source).collect()
 
 
 @pytest.mark.parametrize("content", ["", "a,a\n1,2\n"])
