@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgersift import storage
+from ledgersift.functions.dates import date_of_key
 from ledgersift.operators.changes import latest_records, latest_states, unidentified_messages
 from ledgersift.operators.cleaning import drop_incomplete_rows
 from ledgersift.operators.keys import unknown_keys
@@ -33,18 +35,34 @@ class FactsById:
 
 
 class FactsByDay:
-    """A fact table partitioned by ``date_key``, so that a day can be replaced on its own."""
+    """A fact table with a folder for each real day, so that a day can be replaced on its own.
+
+    Facts whose ``date_key`` is null or spells no day share one table, however many such keys occur.
+    """
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         self._spark = spark
+        self._undated = AppendTable(JobTables(spark, root), "undated", FACTS.ddl)
         self.folder = f"{root}/facts"
         self.extract_folder = f"{root}/last_extract"
 
     def read(self) -> DataFrame:
-        return self._spark.read.schema(FACTS.ddl).parquet(self.folder).select(*FACTS.columns)
+        undated = self._undated.read()
+        if not storage.exists(self._spark, self.folder):
+            return undated
+        return undated.unionByName(self._spark.read.schema(FACTS.ddl).parquet(self.folder))
 
     def replace_days(self, facts: DataFrame) -> None:
-        """Replace the days that the facts cover. The files of other days are not even read."""
+        """Replace the date keys that the facts have. The files of other days are not even read."""
+        is_day = date_of_key(F.col("date_key")).isNotNull()
+        self._replace_real_days(facts.where(is_day))
+        undated = facts.where(~is_day).select(*FACTS.columns)
+        if not undated.isEmpty():
+            keys = undated.select("date_key").distinct()
+            others = lookup(self._undated.read(), keys, "date_key", "left_anti", match_nulls=True)
+            self._undated.replace(others.union(undated))
+
+    def _replace_real_days(self, facts: DataFrame) -> None:
         # Either way a quiet day is gathered into one file and a busy one is spread over many.
         # Rebalancing goes by size alone, and would leave all days of a modest input to one task.
         if fills_all_cores(facts):

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgersift import storage
@@ -10,12 +10,14 @@ from ledgersift.functions import amounts
 from ledgersift.functions.columns import sums
 from ledgersift.operators import monitoring
 from ledgersift.operators.changes import latest_states
-from ledgersift.operators.skew import HotKeys, lookup
-from ledgersift.runtime import fingerprint
-from ledgersift.schema import FACTS, ddl_of
+from ledgersift.operators.skew import lookup
+from ledgersift.runtime import fingerprint, materialize
+from ledgersift.schema import ddl_of
+from ledgersift.sources.bucketed import BucketedTable
 from ledgersift.sources.datasets import replace_dataset
 from ledgersift.sources.incremental import REMOVED, AppendTable, JobTables, KeyedTable
 
+_ID = "transaction_id"
 _CELL = {"date_key": "bigint", "risk_segment": "string"}
 # Amounts are totalled as whole billionths, so that taking one out again leaves no trace. Amounts
 # beyond any real payment could overflow that and are totalled apart.
@@ -33,16 +35,18 @@ _TOTALS = {
 class DailySegmentMart:
     """Volume per day and risk segment, kept current from the change feed without rebuilding.
 
-    A batch takes its transactions' old values out of their cells and adds the new ones. The facts
-    are not copied: the mart stores only its cells, a few for each day, and the corrections so far.
-    It therefore needs the same ``facts`` and ``customers`` for as long as it lives.
+    A batch takes its transactions' old shares out of their cells and adds the new ones. The build
+    stores every transaction's share, bucketed by id, so a batch neither reads the facts nor shuffles
+    more than its own ids. The mart needs the same ``facts`` and ``customers`` as long as it lives.
     """
 
     def __init__(self, facts: DataFrame, customers: DataFrame, root: str) -> None:
         self._facts = facts
         self._segments = customers.select("customer_id", "risk_segment")
         self._tables = JobTables(facts.sparkSession, root)
-        self._corrections = KeyedTable(self._tables, "corrections", FACTS.ddl, ["transaction_id"])
+        shares = ddl_of({_ID: "bigint"} | _CELL | _TOTALS)
+        self._first_shares = BucketedTable(facts.sparkSession, f"{root}/shares", shares, _ID)
+        self._corrections = KeyedTable(self._tables, "corrections", shares, [_ID])
         self._cells = AppendTable(self._tables, "cells", ddl_of(_CELL | _TOTALS))
         self._bind_to(fingerprint(facts, customers))
 
@@ -70,7 +74,9 @@ class DailySegmentMart:
         """Fill a new mart from the facts. A mart that is built already stays as it is."""
         if self._tables.is_due(0):
             with self._tables.together(0):
-                self._book(_signed(self._facts, 1), HotKeys(self._facts, "customer_id"))
+                per_id = self._shares_of(self._facts).groupBy(_ID, *_CELL).agg(*sums(*_TOTALS))
+                self._first_shares.replace(per_id)
+                self._book(self._first_shares.read(), F.lit(False))
 
     def refresh(self, messages: DataFrame, batch_no: int) -> None:
         """Apply a batch, numbered from 1 in order of message ids. A repeat changes nothing."""
@@ -78,36 +84,38 @@ class DailySegmentMart:
             raise ValueError("batches are numbered from 1")
         if self._tables.is_due(batch_no):
             with self._tables.together(batch_no):
-                states = self._corrections.merge(latest_states(messages), F.col("is_deleted"))
-                old = self._corrections.read(states.select("transaction_id"), start=self._facts)
-                moves = _signed(states.where(~F.col(REMOVED)), 1).union(_signed(old, -1))
-                self._book(moves, HotKeys(states, "customer_id"))
-
-    def _book(self, moves: DataFrame, hot: HotKeys) -> None:
-        """Add the known customers' facts to their cells or take them out, by their ``sign``."""
-        sign, amount = F.col("sign"), F.col("amount") * F.col("sign")
-        units = F.rint(amount * _UNITS_PER_ONE)
+                states = materialize(latest_states(messages))
+                ids = states.select(_ID)
+                old = self._corrections.read(ids, start=self._first_shares.read(ids))
+                new = self._shares_of(states.where("NOT is_deleted"))
+                self._book(self._corrections.exchange(old, new), F.col(REMOVED))
+
+    def _shares_of(self, facts: DataFrame) -> DataFrame:
+        """What each fact of a known customer adds to its cell."""
+        units = F.rint(F.col("amount") * _UNITS_PER_ONE)
         is_exact = F.abs("amount") <= _MAX_EXACT_AMOUNT
         is_outsize = amounts.is_finite() & ~is_exact
         # Where bigint can hold the units, the way through it is several times faster.
         exact_units = F.when(F.abs(units) < 2.0**63, units.cast("bigint").cast(_TOTALS["units"]))
-        parts = lookup(moves, self._segments, "customer_id", hot=hot).select(
+        shares = lookup(facts, self._segments, "customer_id").select(
+            _ID,
             *_CELL,
-            sign,
-            F.when(F.col("is_fraud"), sign).otherwise(0),
+            F.lit(1),
+            F.when(F.col("is_fraud"), 1).otherwise(0),
             exact_units.when(is_exact, units.cast(_TOTALS["units"])).otherwise(0),
-            F.when(is_outsize, sign).otherwise(0),
-            F.when(is_outsize, amount).otherwise(0),
+            F.when(is_outsize, 1).otherwise(0),
+            F.when(is_outsize, F.col("amount")).otherwise(0),
         )
-        cells = self._cells.read().union(parts).groupBy(*_CELL).agg(*sums(*_TOTALS))
+        return shares.toDF(_ID, *_CELL, *_TOTALS)
+
+    def _book(self, shares: DataFrame, is_taken_out: Column) -> None:
+        signed = (F.when(is_taken_out, 0 - F.col(name)).otherwise(F.col(name)) for name in _TOTALS)
+        moves = shares.select(*_CELL, *signed)
+        cells = self._cells.read().union(moves).groupBy(*_CELL).agg(*sums(*_TOTALS))
         outsize = F.when(F.col("outsize_txn") > 0, F.col("outsize_amount")).otherwise(0.0)
         self._cells.replace(cells.where("total_txn > 0").withColumn("outsize_amount", outsize))
 
 
-def _signed(facts: DataFrame, sign: int) -> DataFrame:
-    return facts.select("customer_id", "date_key", "amount", "is_fraud", F.lit(sign).alias("sign"))
-
-
 def build_case_queue(
     facts: DataFrame, customers: DataFrame, dates: DataFrame, root: str
 ) -> DataFrame:

@@ -66,8 +66,8 @@ class FraudScores(FeedJob):
 class FraudConfirmations(FeedJob):
     """Matches a booking that passed unflagged with each update that flags it soon enough.
 
-    Either may arrive first: a match is made in the batch that brings the second of the two. Only
-    messages published within ``max_delay`` of the batch's own are looked at again.
+    Either may arrive first: a match is made in the batch that brings the second of the two. Only the
+    messages of the batch's transactions, published within ``max_delay`` of it, are looked at again.
     """
 
     def __init__(
@@ -93,20 +93,24 @@ class FraudConfirmations(FeedJob):
         since, until = F.min(sent) - self._max_delay, F.max(sent) + self._max_delay
         reach = F.sequence(since.cast("date"), until.cast("date")).alias("reach")
         days = fresh.groupBy("sent_on").agg(reach).select(F.explode("reach").alias("sent_on"))
-        earlier = in_range_of(self._journal.read(), days)
+        earlier = in_range_of(self._journal.read(fresh.select("transaction_id")), days)
         matches = self._match(fresh, fresh.union(earlier)).union(self._match(earlier, fresh))
         self._matches.append(matches)
 
     def _match(self, with_bookings: DataFrame, with_confirmations: DataFrame) -> DataFrame:
+        """Messages meet within periods of ``max_delay``, so far-apart uses of an id never pair."""
+        period_days = F.extract(F.lit("DAY"), self._max_delay) + 1
+        period = F.floor(F.unix_date("sent_on") / period_days)
         bookings = with_bookings.where("NOT is_fraud").withColumnRenamed("message_id", "booking_id")
         confirmations = with_confirmations.where("is_fraud").select(
             "transaction_id",
+            F.explode(F.array(period - 1, period)).alias("period"),
             F.col("message_id").alias("confirmation_id"),
             F.col("published_at").alias("confirmed_at"),
         )
         delay = F.col("confirmed_at") - F.col("published_at")
         return (
-            lookup(bookings, confirmations, "transaction_id")
+            lookup(bookings.withColumn("period", period), confirmations, ["transaction_id", "period"])
             .where(delay.between(F.lit(timedelta(0)), self._max_delay))
             .withColumn("delay_seconds", delay.cast("bigint"))
         )

@@ -37,8 +37,8 @@ class FraudCounts(FeedJob):
     """Live fraud counts per customer. They fall when a flag is cleared, moved or deleted.
 
     Beside the counts the job stores the current frauds, to know whose count a change lowers, and
-    a log of states, to know whether a later message has overtaken a change. Such a message has a
-    higher id, so only the end of the log is ever read.
+    a log of states, to know whether a later message has overtaken a change. Of that log a batch
+    takes only its own transactions.
     """
 
     def __init__(self, spark: SparkSession, root: str) -> None:
@@ -53,7 +53,8 @@ class FraudCounts(FeedJob):
     def apply(self, messages: DataFrame) -> None:
         states = self._log.append(latest_states(messages))
         is_recent = F.col("message_id") >= states.agg(F.min("message_id")).first()[0]
-        logged = self._log.read().where(is_recent).groupBy("transaction_id")
+        known = self._log.read(states.select("transaction_id"))
+        logged = known.where(is_recent).groupBy("transaction_id")
         news = states.join(
             logged.agg(F.max("message_id").alias("logged_id")), "transaction_id", "left"
         ).where("logged_id IS NULL OR logged_id < message_id")

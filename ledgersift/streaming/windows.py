@@ -139,10 +139,10 @@ class AccountBursts(FeedJob):
         key = ["account_id", "first_at"]
         ddl = (
             "account_id bigint, first_at timestamp_ntz, last_at timestamp_ntz, "
-            "total_txn bigint, turnover double"
+            "total_txn bigint, turnover double, day date, last_day date"
         )
-        self._runs = KeyedTable(self.tables, "runs", f"{ddl}, day date", ["day", *key])
-        self._bursts = KeyedTable(self.tables, "bursts", ddl, key)
+        self._runs = KeyedTable(self.tables, "runs", ddl, ["day", *key])
+        self._bursts = KeyedTable(self.tables, "bursts", ddl, ["last_day", *key])
 
     def apply(self, messages: DataFrame) -> None:
         booked = messages.where(_is_timed_insert() & F.col("account_id").isNotNull())
@@ -157,9 +157,8 @@ class AccountBursts(FeedJob):
             amounts.turnover(),
         )
         old = self._short_runs_near(fresh).union(self._bursts_near(fresh))
-        new = self._join_up(old.unionByName(slots.drop("slot")))
-        day = F.col("first_at").cast("date")
-        changes = self._runs.exchange(old.withColumn("day", day), new.withColumn("day", day))
+        new = self._join_up(old.unionByName(slots.drop("slot"), allowMissingColumns=True))
+        changes = self._runs.exchange(old, new)
         self._bursts.merge(changes.where(F.col("total_txn") >= self._min_txn), F.col(REMOVED))
 
     def _short_runs_near(self, messages: DataFrame) -> DataFrame:
@@ -168,16 +167,16 @@ class AccountBursts(FeedJob):
         since, until = booked - F.lit(self._max_gap * self._min_txn), booked + F.lit(self._max_gap)
         days = F.explode(F.sequence(since.cast("date"), until.cast("date"))).alias("day")
         runs = self._runs.read(messages.select(days, "account_id"))
-        return runs.where(F.col("total_txn") < self._min_txn).drop("day")
+        return runs.where(F.col("total_txn") < self._min_txn)
 
     def _bursts_near(self, messages: DataFrame) -> DataFrame:
-        """The bursts that the messages could touch, however long ago those began."""
+        """The bursts that the messages could touch, which did not end before their time."""
         gap = F.lit(self._max_gap)
-        spans = messages.groupBy("account_id").agg(
-            (F.min("booked_at") - gap).alias("since"), (F.max("booked_at") + gap).alias("until")
-        )
+        since, until = F.min("booked_at") - gap, F.max("booked_at") + gap
+        spans = messages.groupBy("account_id").agg(since.alias("since"), until.alias("until"))
         return (
-            self._bursts.read()
+            self._bursts.read(messages.select("account_id"))
+            .where(F.col("last_day") >= messages.agg(since.cast("date")).first()[0])
             .join(spans, "account_id")
             .where((F.col("last_at") >= F.col("since")) & (F.col("first_at") <= F.col("until")))
             .select(*self._bursts.columns)
@@ -196,8 +195,9 @@ class AccountBursts(FeedJob):
                 F.max("last_at").alias("last_at"),
                 *sums("total_txn", "turnover"),
             )
+            .withColumn("day", F.col("first_at").cast("date"))
             .withColumn("last_day", F.col("last_at").cast("date"))
         )
 
     def read(self) -> DataFrame:
-        return self._bursts.read()
+        return self._bursts.read().drop("day", "last_day")

@@ -114,6 +114,15 @@ def test_a_reload_leaves_the_files_of_other_days_alone(spark, tmp_path):
     assert before and files_of_first_day() == before
 
 
+def test_junk_date_keys_get_no_folders_and_are_reloaded_one_by_one(spark, tmp_path):
+    junk = [(no, 1, 10, no, 1.0, False) for no in range(10_000)]
+    stored = FactsByDay(spark, str(tmp_path))
+    stored.replace_days(build.facts(spark, *junk))
+    stored.reload(build.table(spark, STAGED, [("-9", "1", "10", "0", "1", "0", "x")]))
+    assert_rows(stored.read(), [(-9, 1, 10, 0, 1.0, False), *junk[1:]])
+    assert sum(path.is_dir() for path in tmp_path.rglob("*")) < 12
+
+
 def test_a_replay_that_stopped_halfway_releases_each_row_once(spark, tmp_path):
     rows = [fact(no, customer) for no, customer in [(1, 1), (2, 7), (2, 7), (3, 8), (4, 9)]]
     stored = HeldFacts(spark, str(tmp_path))
