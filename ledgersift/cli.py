@@ -12,11 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgersift import queries, storage
 from ledgersift.plans.layers import source_to_gold
+from ledgersift.plans.rebuild import rebuild_star
 from ledgersift.plans.refresh import full_refresh
 from ledgersift.plans.scoring import score_source, train_and_test
 from ledgersift.plans.stages import StageError
 from ledgersift.plans.warehouse import create_star_schema, describe_star_schema, stored_dimensions
-from ledgersift.schema import CUSTOMERS, FACTS, STAR_TABLES
+from ledgersift.schema import ACCOUNT_EXTRACT, CUSTOMERS, FACTS, STAR_TABLES
 from ledgersift.session import build_session
 from ledgersift.settings import Settings
 from ledgersift.sources.csv_files import write_csv
@@ -58,6 +59,13 @@ def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
     full_refresh(settings.source, f"{settings.root}/refresh", warehouse, strict=settings.strict)
 
 
+def _rebuild(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Replace all four tables together from the source CSV, customer records and account list."""
+    settings, tables = Settings.read(args.settings), Tables(spark, args.tables)
+    lists = tables.customer_records, tables.read(ACCOUNT_EXTRACT)
+    rebuild_star(settings.source, *lists, settings.warehouse(spark), f"{settings.root}/rebuild")
+
+
 def _layers(spark: SparkSession, args: argparse.Namespace) -> None:
     """Carry the source CSV through raw, bronze, silver and gold, resuming a stopped run."""
     settings = Settings.read(args.settings)
@@ -146,6 +154,7 @@ def _parser() -> argparse.ArgumentParser:
 
     command("setup", _setup, settings, tables)
     command("refresh", _refresh, settings)
+    command("rebuild", _rebuild, settings, tables)
     command("layers", _layers, settings)
     command("train", _train, settings)
     command("score", _score, settings)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from ledgersift.functions import csv_text, values
 from ledgersift.operators.conformance import UNFIT_COLUMNS, conform
 from ledgersift.runtime import use_all_cores
-from ledgersift.schema import TableSpec
+from ledgersift.schema import REASONS, RECORD, TableSpec
 
 
 def header_of(content: Column) -> Column:
@@ -75,6 +75,25 @@ def complete_records(files: DataFrame, columns: Sequence[str]) -> DataFrame:
     return _records(files, columns).where(is_complete).select("file_id", *columns, others)
 
 
+def named_fields(files: DataFrame) -> DataFrame:
+    """Every record as ``texts`` by header name; of a repeated name the first counts.
+
+    An over-long record has `REASONS` and its `RECORD` instead.
+    """
+    names = F.array_distinct("header")
+    texts = F.transform(names, lambda name: F.get("fields", F.array_position("header", name) - 1))
+    return (
+        _records(files)
+        .where(_is_data())
+        .select(
+            "file_id",
+            F.when(_fits_header(), F.map_from_arrays(names, texts)).alias("texts"),
+            F.when(~_fits_header(), F.col("record")).alias(RECORD),
+            F.when(~_fits_header(), "too_long").alias(REASONS),
+        )
+    )
+
+
 def infer_schemas(files: DataFrame) -> DataFrame:
     """For each column of each file, the narrowest type that fits all its values."""
     # The header stays in as a record without values, so that every column is seen at least once.

@@ -6,6 +6,8 @@ values at fault, normally few, are joined back to the transactions.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -86,20 +88,34 @@ def with_key_faults(rows: DataFrame, key: str, dimensions: Dimensions | None = N
 
 
 def failure_counts(facts: DataFrame, dimensions: Dimensions) -> DataFrame:
-    """One row with the table's ``n_rows`` and, for each quality check, how many fail it."""
-    key = FACTS.primary_key
-    offenders = {"id_unique": _repeated_keys(facts, key)}
-    for spec, dimension in dimensions.with_specs():
-        column = spec.primary_key
-        offenders[f"{_SUBJECTS[column]}_known"] = unknown_keys(facts, dimension, column)
-    counts = facts.agg(
-        F.count("*").alias("n_rows"),
-        F.count_if(F.col(key).isNull()).alias("id_filled"),
-        F.count_if(~is_complete(facts)).alias("row_complete"),
+    """One row with the table's ``n_rows`` and, for each quality check, how many fail it.
+
+    One pass over the facts finds the repeated ids. The other counts the rows per value of all three
+    foreign keys, and the checks on single rows ride along with the dates.
+    """
+    key, subject = FACTS.primary_key, F.col("subject")
+    faults = {"id_filled": F.col(key).isNull(), "row_complete": ~is_complete(facts)}
+    per_value = (
+        facts.withColumns(faults)
+        .unpivot(list(faults), list(_SUBJECTS), "subject", "value")
+        .groupBy("subject", "value")
+        .agg(F.count("*").alias("n_rows"), *(F.count_if(name).alias(name) for name in faults))
+    )
+    listed = (
+        dimension.select(F.lit(spec.primary_key), spec.primary_key, F.lit(True))
+        for spec, dimension in dimensions.with_specs()
+    )
+    known = reduce(DataFrame.union, listed).toDF("subject", "value", "is_known")
+    is_unknown = F.col("value").isNotNull() & F.col("is_known").isNull()
+    counts = per_value.join(known, ["subject", "value"], "left").select(
+        *(F.when(subject == "date_key", F.col(name)).alias(name) for name in ("n_rows", *faults)),
+        *(
+            F.when(is_unknown & (subject == column), F.col("n_rows")).alias(f"{name}_known")
+            for column, name in _SUBJECTS.items()
+        ),
     )
-    for check, values in offenders.items():
-        n_failed = values.agg(F.sum("n_rows").alias(check))
-        counts = counts.unionByName(n_failed, allowMissingColumns=True)
+    repeats = _repeated_keys(facts, key).select(F.col("n_rows").alias("id_unique"))
+    counts = counts.unionByName(repeats, allowMissingColumns=True)
     return counts.agg(*(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in counts.columns))
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -39,19 +41,20 @@ def with_segment(totals: DataFrame, customers: DataFrame, how: str = "inner") ->
     return totals.join(customers.select("customer_id", "risk_segment"), "customer_id", how)
 
 
-def enrich(facts: DataFrame, dimensions: Dimensions) -> DataFrame:
+def enrich(
+    facts: DataFrame, dimensions: Dimensions, extra_columns: Sequence[str] = ()
+) -> DataFrame:
     """The wide table: facts with a known customer and date, with all three dimensions' details.
 
     Accounts are joined first so that the long customer names are never shuffled with the facts.
     """
     details = ["account_type", "balance_limit"]
-    accounts = dimensions.accounts.select("account_id", *details)
+    accounts = dimensions.accounts.drop("customer_id")
     wide = _join_dimension(facts, accounts, "account_id", "left", facts)
     wide = _join_dimension(wide, dimensions.customers, "customer_id", "inner", facts)
     wide = _join_dimension(wide, dimensions.dates, "date_key", "inner", facts)
-    return wide.select(
-        *map(named, facts.columns), *CUSTOMERS.columns[1:], *DATES.columns[1:], *details
-    )
+    added = [*CUSTOMERS.columns[1:], *DATES.columns[1:], *details, *extra_columns]
+    return wide.select(*map(named, facts.columns), *added)
 
 
 def calendar_for(facts: DataFrame) -> DataFrame:

@@ -59,7 +59,14 @@ def load_dimension(
     warehouse: Warehouse,
     folder: str,
 ) -> None:
-    """Replace a dimension from a table of text; ``mapping`` goes from its names to ours.
+    """Replace a dimension with the rows that `sift_dimension` keeps."""
+    warehouse.refill(spec, sift_dimension(source, mapping, spec, folder))
+
+
+def sift_dimension(
+    source: DataFrame, mapping: Mapping[str, str], spec: TableSpec, folder: str
+) -> DataFrame:
+    """A dimension's rows from a table of text; ``mapping`` goes from its names to ours.
 
     Rows whose key is null or repeated are set aside in ``folder`` with their source values, since
     a repeated key would multiply the facts in every report.
@@ -71,9 +78,9 @@ def load_dimension(
         F.struct(*map(named, mapping)).alias(RECORD),
     )
     checked = with_key_faults(conform(renamed, spec.types).drop(UNFIT_COLUMNS), spec.primary_key)
-    sifted = SiftedDataset(warehouse.spark, folder)
+    sifted = SiftedDataset(source.sparkSession, folder)
     sifted.replace(with_rejects_as_json(checked.select(*spec.columns, RECORD, REASONS)))
-    warehouse.replace(spec.name, sifted.kept())
+    return sifted.kept()
 
 
 def quality_gate(

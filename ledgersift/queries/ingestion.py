@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from ledgersift.operators import cleaning, deliveries, star
 from ledgersift.operators.changes import consecutive_batches
-from ledgersift.plans import refresh
+from ledgersift.plans import evolution, refresh
 from ledgersift.plans.deliveries import FileLoader
 from ledgersift.queries import sql_parts as sql
 from ledgersift.schema import FACTS, SOURCE_RECORDS, STAGED
+from ledgersift.sources.catalog import CatalogWarehouse
 from ledgersift.sources.csv_files import restore_source, write_csv
 from ledgersift.sources.tables import Tables
 from ledgersift.storage import scratch_folder
@@ -139,6 +140,46 @@ LEFT JOIN ({_UNFIT_COUNTS}) USING (file_id, column_name)
 """
 
 
+def evolving_schema_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The columns of a table loaded from all branch files, undeclared ones in inferred types."""
+    files, warehouse = Tables(spark, data_dir).branch_files, CatalogWarehouse.scratch(spark)
+    table, folder = "branch_transactions", scratch_folder(spark, "records")
+    columns = evolution.load_all_columns(files, FACTS, warehouse, table, folder)
+    return evolution.describe_columns(warehouse.read(table), columns)
+
+
+_DECLARED = ", ".join(map(repr, FACTS.types.items()))
+
+EVOLVING_SCHEMA_LOAD_SQL = f"""
+WITH {_DELIVERED},
+declared (column_name, declared_type) AS (VALUES {_DECLARED}),
+names AS (SELECT column_name FROM declared UNION SELECT unnest(header) FROM files),
+cells AS (
+    SELECT column_name, fs IS NOT NULL AS is_record,
+        {sql.typed("fs[list_position(header, column_name)]", "string")} AS v
+    FROM names LEFT JOIN fitting ON true
+),
+typed AS (
+    SELECT *, {sql.typed("v", "bigint")} AS whole, {sql.typed("v", "double")} AS number,
+        {sql.typed("v", "boolean")} AS flag
+    FROM cells LEFT JOIN declared USING (column_name)
+)
+SELECT column_name,
+    CASE WHEN declared_type IS NOT NULL THEN declared_type
+         WHEN count(v) = 0 THEN 'double'
+         WHEN count(whole) FILTER (v NOT LIKE '%.%') = count(v) THEN 'bigint'
+         WHEN count(number) = count(v) THEN 'double'
+         WHEN count(flag) = count(v) AND count(number) = 0 THEN 'boolean'
+         ELSE 'string' END AS data_type,
+    declared_type IS NOT NULL AS is_declared, count(*) FILTER (is_record) AS n_rows,
+    CASE data_type WHEN 'bigint' THEN count(whole) WHEN 'double' THEN count(number)
+        WHEN 'boolean' THEN count(flag) ELSE count(v) END AS n_filled,
+    CASE data_type WHEN 'bigint' THEN count(DISTINCT whole) WHEN 'boolean' THEN count(DISTINCT flag)
+        WHEN 'double' THEN count(DISTINCT number) ELSE count(DISTINCT v) END AS n_distinct
+FROM typed GROUP BY column_name, declared_type
+"""
+
+
 def incremental_file_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ledger after loading the branch files into bronze in two runs, in order of delivery."""
     loader = FileLoader(spark, scratch_folder(spark, "deliveries"))

@@ -7,23 +7,26 @@ from pyspark.sql import functions as F
 
 from ledgersift.operators.cleaning import drop_incomplete_rows
 from ledgersift.operators.star import calendar_for
-from ledgersift.plans import layers, refresh
+from ledgersift.plans import layers, rebuild, refresh
 from ledgersift.plans.warehouse import create_star_schema, describe_star_schema, load_dimension
 from ledgersift.queries import sql_parts as sql
-from ledgersift.schema import ACCOUNT_EXTRACT, ACCOUNTS, DATES, FACTS, REASONS, STAR_TABLES
+from ledgersift.schema import (
+    ACCOUNT_EXTRACT,
+    ACCOUNT_MAPPING,
+    ACCOUNTS,
+    DATES,
+    FACTS,
+    REASONS,
+    STAR_TABLES,
+)
 from ledgersift.sources.catalog import CatalogWarehouse
 from ledgersift.sources.csv_files import restore_source
-from ledgersift.sources.jdbc import JdbcWarehouse
+from ledgersift.sources.jdbc import SETTINGS_PREFIX, JdbcWarehouse
 from ledgersift.sources.tables import Tables
 from ledgersift.storage import scratch_folder
 
-# The account system's column names, and ours.
-ACCOUNT_MAPPING = {
-    "account_no": "account_id",
-    "holder_no": "customer_id",
-    "product": "account_type",
-    "limit_amount": "balance_limit",
-}
+# The database that stands in when the session names none.
+EMBEDDED_DATABASE = "warehouse"
 
 
 def etl_full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,7 +59,7 @@ def warehouse_load_jdbc(spark: SparkSession, data_dir: str) -> DataFrame:
     The database is the one that ``spark.ledgersift.jdbc.url`` names. Without that setting it is
     an embedded one that only this process sees, which works in local mode alone.
     """
-    warehouse = JdbcWarehouse.from_session(spark, fallback="warehouse")
+    warehouse = JdbcWarehouse.from_session(spark, fallback=EMBEDDED_DATABASE)
     facts = Tables(spark, data_dir).facts
     refresh.load_typed_facts(facts, warehouse, scratch_folder(spark, "load"))
     return warehouse.read(FACTS.name)
@@ -67,6 +70,16 @@ SELECT * FROM fact_transactions WHERE COLUMNS(*) IS NOT NULL AND isfinite(amount
 """
 
 
+def warehouse_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A table of a relational database as several readers fetch it. Nothing is written.
+
+    The database is that of `warehouse_load_jdbc`, so ``data_dir`` is not used. The table is the one
+    that ``spark.ledgersift.jdbc.table`` names, by default the fact table.
+    """
+    table = spark.conf.get(f"{SETTINGS_PREFIX}table", FACTS.name)
+    return JdbcWarehouse.from_session(spark, fallback=EMBEDDED_DATABASE).read(table)
+
+
 def star_schema_create(spark: SparkSession, data_dir: str) -> DataFrame:
     """The columns, keys and fill of a newly created and loaded star schema."""
     tables = Tables(spark, data_dir)
@@ -126,6 +139,35 @@ WHERE account_id IS NOT NULL QUALIFY count(*) OVER (PARTITION BY account_id) = 1
 """
 
 
+def star_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The star, joined, after all four tables were rebuilt together from the source systems."""
+    tables, warehouse = Tables(spark, data_dir), CatalogWarehouse.scratch(spark)
+    rebuild.rebuild_star(
+        restore_source(tables.source_lines),
+        tables.customer_records,
+        tables.read(ACCOUNT_EXTRACT),
+        warehouse,
+        scratch_folder(spark, "rebuild"),
+    )
+    details = ("name", "kyc_status", "risk_segment", "account_type", "day_of_week")
+    flags = ("customer_is_placeholder", "account_is_placeholder")
+    return rebuild.read_star(warehouse).select(*FACTS.columns, *details, *flags)
+
+
+STAR_REBUILD_SQL = f"""
+WITH facts AS (
+    SELECT {sql.FACT_COLUMNS}, try_strptime(date_key::VARCHAR, '%Y%m%d') AS day
+    FROM {sql.loadable(sql.SOURCE_TEXTS)}
+    WHERE date_key BETWEEN 19000101 AND 20991231 AND day IS NOT NULL
+    QUALIFY count(*) OVER (PARTITION BY transaction_id) = 1
+)
+SELECT f.* EXCLUDE day, name, kyc_status, risk_segment, account_type, dayname(day) AS day_of_week,
+    c.customer_id IS NULL AS customer_is_placeholder, a.account_id IS NULL AS account_is_placeholder
+FROM facts f LEFT JOIN {sql.LATEST_RECORDS} c ON f.customer_id = c.customer_id
+LEFT JOIN ({DIMENSION_LOAD_SQL}) a ON f.account_id = a.account_id
+"""
+
+
 def silver_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every transaction with the layer it was stored in and, if quarantined, the reasons."""
     tables = Tables(spark, data_dir)

@@ -125,6 +125,14 @@ ACCOUNT_EXTRACT = TableSpec(
     dict.fromkeys(["account_no", "holder_no", "product", "limit_amount"], "string"),
 )
 
+# The account system's column names, and ours.
+ACCOUNT_MAPPING = {
+    "account_no": "account_id",
+    "holder_no": "customer_id",
+    "product": "account_type",
+    "limit_amount": "balance_limit",
+}
+
 # The labels that the dimensions are meant to hold.
 RISK_SEGMENTS = ("LOW", "MEDIUM", "HIGH")
 KYC_STATUSES = ("VERIFIED", "PENDING", "EXPIRED", "REJECTED")

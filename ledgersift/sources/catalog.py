@@ -3,12 +3,17 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from ledgersift import storage
+from ledgersift.runtime import side_by_side
 from ledgersift.schema import TableSpec
+from ledgersift.sources.incremental import JobTables
 from ledgersift.sources.warehouse import Warehouse
 
 
@@ -16,6 +21,9 @@ from ledgersift.sources.warehouse import Warehouse
 class CatalogWarehouse(Warehouse):
     """Parquet tables under ``folder``, which SQL can query as ``database.table``.
 
+    Every load goes to a new version folder. Once all its tables are written, one manifest makes them
+    current, and the catalog is pointed at them. A failed load thus changes nothing.
+
     The catalog cannot enforce keys, so they are recorded as table properties and checked by jobs.
     """
 
@@ -31,47 +39,92 @@ class CatalogWarehouse(Warehouse):
         folder = storage.scratch_folder(spark, "warehouse")
         return cls(spark, f"warehouse_{uuid.uuid4().hex}", folder)
 
+    @cached_property
+    def _versions(self) -> JobTables:
+        return JobTables(self.spark, self.folder)
+
+    @cached_property
+    def _attached(self) -> dict[str, str]:
+        """The version at which this object has last pointed each table's catalog entry."""
+        return {}
+
     def _name(self, table: str) -> str:
         return f"{self.database}.{table}"
 
-    def _location(self, table: str = "") -> str:
+    def _location(self, *parts: str) -> str:
         # The catalog would resolve a relative path against its own warehouse directory.
-        return storage.absolute(self.spark, f"{self.folder}/{table}")
-
-    def _create_database(self) -> None:
-        statement = "CREATE DATABASE IF NOT EXISTS IDENTIFIER({name}) LOCATION {location}"
-        self.spark.sql(statement, name=self.database, location=self._location())
+        return storage.absolute(self.spark, "/".join([self.folder, *parts]))
+
+    def _publish(self, tables: Mapping[str, tuple[DataFrame | None, TableSpec | None]]) -> None:
+        """Make new versions current together, each from its rows, its declaration, or both."""
+        versions = {table: f"version={uuid.uuid4().hex}" for table in tables}
+
+        def write(table: str, rows: DataFrame | None, spec: TableSpec | None) -> None:
+            storage.refuse_foreign_content(self.spark, self._location(table))
+            location = self._location(table, versions[table])
+            if rows is not None:
+                rows.write.parquet(location)
+            schema = StructType.fromDDL(spec.ddl) if rows is None else rows.schema
+            storage.write_note(self.spark, f"{location}/_definition", _definition(schema, spec))
+
+        with self._versions.together() as manifest:
+            side_by_side(self.spark, *(partial(write, table, *tables[table]) for table in tables))
+            manifest.snapshots.update(versions)
+        for table in tables:
+            self._attach(table)
+
+    def _attach(self, table: str) -> None:
+        """Point the catalog at the current version, which another session may have published."""
+        version = self._versions.manifest().snapshots.get(table)
+        if version == self._attached.get(table):
+            return
+        location = self._location(table, version)
+        definition = storage.read_note(self.spark, f"{location}/_definition")
+        create_database = "CREATE DATABASE IF NOT EXISTS IDENTIFIER({name}) LOCATION {location}"
+        self.spark.sql(create_database, name=self.database, location=self._location())
+        self.spark.sql("DROP TABLE IF EXISTS IDENTIFIER({name})", name=self._name(table))
+        columns = definition.replace("{", "{{").replace("}", "}}")
+        create_table = f"CREATE TABLE IDENTIFIER({{name}}) {columns} LOCATION {{location}}"
+        self.spark.sql(create_table, name=self._name(table), location=location)
+        self._attached[table] = version
 
     def _create(self, spec: TableSpec) -> None:
-        self._create_database()
-        self.spark.sql(
-            f"CREATE TABLE IDENTIFIER({{name}}) ({spec.ddl}) USING parquet LOCATION {{location}} "
-            "TBLPROPERTIES (primary_key = {primary}, foreign_keys = {foreign})",
-            name=self._name(spec.name),
-            location=self._location(spec.name),
-            primary=spec.primary_key,
-            foreign=",".join(spec.foreign_keys),
-        )
+        self._publish({spec.name: (None, spec)})
 
     def folders_of(self, table: str) -> list[str]:
         return [self._location(table)]
 
+    def unused_folders(self, table: str) -> list[str]:
+        """The table's superseded and unfinished versions, which may be deleted between loads."""
+        current = self._versions.manifest().snapshots.get(table)
+        versions = sorted(storage.list_names(self.spark, self._location(table)))
+        return [self._location(table, version) for version in versions if version != current]
+
     def has(self, table: str) -> bool:
-        is_stored = table in storage.list_names(self.spark, self.folder)
+        is_stored = table in self._versions.manifest().snapshots
         return is_stored or self.spark.catalog.tableExists(self._name(table))
 
     def read(self, table: str) -> DataFrame:
-        """A table by name. Without a metastore, one that an earlier session stored is attached."""
-        if not self.spark.catalog.tableExists(self._name(table)) and self.has(table):
-            self._create_database()
-            self.spark.catalog.createTable(self._name(table), self._location(table), "parquet")
+        self._attach(table)
         return self.spark.table(self._name(table))
 
     def append(self, table: str, rows: DataFrame) -> None:
         rows.select(*self.read(table).columns).write.insertInto(self._name(table))
 
     def replace(self, table: str, rows: DataFrame) -> None:
-        location = self._location(table)
-        storage.refuse_foreign_content(self.spark, location)
-        self._create_database()
-        rows.write.saveAsTable(self._name(table), "parquet", "overwrite", path=location)
+        self._publish({table: (rows, None)})
+
+    def refill(self, spec: TableSpec, rows: DataFrame) -> None:
+        self.rebuild([(spec, rows)])
+
+    def rebuild(self, tables: Sequence[tuple[TableSpec, DataFrame]]) -> None:
+        self._publish({spec.name: (rows.select(*spec.columns), spec) for spec, rows in tables})
+
+
+def _definition(schema: StructType, spec: TableSpec | None) -> str:
+    """The part of ``CREATE TABLE`` between name and location."""
+    definition = f"({schema.toNullable().toDDL()}) USING parquet"
+    if spec is None:
+        return definition
+    keys = f"primary_key = '{spec.primary_key}', foreign_keys = '{','.join(spec.foreign_keys)}'"
+    return f"{definition} TBLPROPERTIES ({keys})"

@@ -4,15 +4,15 @@ from __future__ import annotations
 
 import logging
 import re
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, Row, SparkSession
 
-from ledgersift.schema import TableSpec
-from ledgersift.sources.warehouse import Warehouse
+from ledgersift.schema import FACTS, TableSpec
+from ledgersift.sources.warehouse import KeysInUseError, Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -109,6 +109,9 @@ class JdbcWarehouse(Warehouse):
             return self._spark_jdbc.JdbcUtils.tableExists(connection, self._options_for(table))
 
     def _create(self, spec: TableSpec) -> None:
+        self._in_one_transaction(spec.name, [self._creation(spec)])
+
+    def _creation(self, spec: TableSpec) -> str:
         quoted = self._dialect.quoteIdentifier
         keys = [f"PRIMARY KEY ({quoted(spec.primary_key)})"]
         for dimension in spec.dimensions:
@@ -119,8 +122,7 @@ class JdbcWarehouse(Warehouse):
         columns = self._spark_jdbc.JdbcUtils.schemaString(
             self._dialect, schema, False, jvm.scala.Option.empty()
         )
-        statement = f"CREATE TABLE {spec.name} ({columns}, {', '.join(keys)})"
-        self._in_one_transaction(spec.name, [statement])
+        return f"CREATE TABLE {spec.name} ({columns}, {', '.join(keys)})"
 
     def _write(self, table: str, rows: DataFrame, mode: str) -> None:
         writer = rows.write.option("numPartitions", self.connections)
@@ -128,10 +130,47 @@ class JdbcWarehouse(Warehouse):
 
     def append(self, table: str, rows: DataFrame) -> None:
         """Add the rows, all or none. They go through a side table as in `replace`."""
+        self._in_one_transaction(table, self._prepare_insertion(table, rows))
+
+    def _prepare_insertion(self, table: str, rows: DataFrame) -> list[str]:
+        """Fill the side table and return the statements that move its rows over."""
         loading = self._fill_side_table(table, rows)
         columns = ", ".join(map(self._dialect.quoteIdentifier, rows.columns))
         move = f"INSERT INTO {table} ({columns}) SELECT {columns} FROM {loading}"
-        self._in_one_transaction(table, [move, f"DROP TABLE {loading}"])
+        return [move, f"DROP TABLE {loading}"]
+
+    def rebuild(self, tables: Sequence[tuple[TableSpec, DataFrame]]) -> None:
+        statements = [f"DROP TABLE {spec.name}" for spec, _ in tables[::-1] if self.has(spec.name)]
+        for spec, rows in tables:
+            statements.append(self._creation(spec))
+            statements += self._prepare_insertion(spec.name, rows.select(*spec.columns))
+        self._in_one_transaction(tables[0][0].name, statements)
+
+    def refill(self, spec: TableSpec, rows: DataFrame) -> None:
+        """Merge from the side table, since the target of a foreign key cannot be dropped."""
+        if not self.has(spec.name):
+            self.rebuild([(spec, rows)])
+            return
+        table, loading = spec.name, self._fill_side_table(spec.name, rows)
+        key, *columns = map(self._dialect.quoteIdentifier, [spec.primary_key, *spec.columns])
+        index = f"CREATE INDEX {loading}_key ON {loading} ({key})"
+        self._in_one_transaction(table, [index])
+        is_gone = f"NOT EXISTS (SELECT 1 FROM {loading} n WHERE n.{key} = {table}.{key})"
+        if spec in FACTS.dimensions and self.has(FACTS.name):
+            n_used, first = self._summary(
+                f"SELECT COUNT(*) AS n, MIN({key}) AS lo FROM {table} "
+                f"WHERE {is_gone} AND {key} IN (SELECT {key} FROM {FACTS.name})"
+            )[0]
+            if n_used:
+                raise KeysInUseError(f"{table} would lose {n_used} keys in use, such as {first}")
+        changes = ", ".join(f"{name} = n.{name}" for name in columns if name != key)
+        merge = (
+            f"MERGE INTO {table} t USING {loading} n ON t.{key} = n.{key} "
+            f"WHEN MATCHED THEN UPDATE SET {changes} WHEN NOT MATCHED THEN "
+            f"INSERT ({', '.join(columns)}) VALUES ({', '.join(f'n.{name}' for name in columns)})"
+        )
+        removal = f"DELETE FROM {table} WHERE {is_gone}"
+        self._in_one_transaction(table, [removal, merge, f"DROP TABLE {loading}"])
 
     def replace(self, table: str, rows: DataFrame) -> None:
         """Replace the table's rows and schema; until then readers see the earlier table.

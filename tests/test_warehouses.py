@@ -4,19 +4,30 @@ from __future__ import annotations
 
 import math
 import uuid
+from datetime import datetime
 from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
 
 from ledgersift.plans import refresh
+from ledgersift.plans.rebuild import read_star, rebuild_star
 from ledgersift.plans.warehouse import create_star_schema, load_dimension, quality_gate
+from ledgersift.queries.warehouse import warehouse_scan
 from ledgersift.runtime import small_table
-from ledgersift.schema import CUSTOMERS, DATES, FACTS, REASONS, STAR_TABLES
+from ledgersift.schema import (
+    ACCOUNT_EXTRACT,
+    CUSTOMER_RECORDS,
+    CUSTOMERS,
+    DATES,
+    FACTS,
+    REASONS,
+    STAR_TABLES,
+)
 from ledgersift.sources.catalog import CatalogWarehouse
 from ledgersift.sources.datasets import SiftedDataset
 from ledgersift.sources.jdbc import JdbcWarehouse
-from ledgersift.sources.warehouse import TableExistsError
+from ledgersift.sources.warehouse import KeysInUseError, TableExistsError
 from tests import build
 from tests.build import fact
 from tests.compare import assert_rows, rows_of
@@ -41,6 +52,71 @@ def test_a_load_replaces_rows_and_schema(spark, warehouse):
     assert_rows(warehouse.read("loaded"), [(2**63 - 1, None)])
 
 
+def failing(rows):
+    """The rows, except that a task raises an error when it computes their amounts."""
+    return rows.repartition(2).withColumn("amount", F.raise_error(F.lit("lost")).cast("double"))
+
+
+def test_a_failed_load_leaves_the_earlier_table(spark, warehouse):
+    warehouse.replace("loaded", build.facts(spark, fact(1)))
+    with pytest.raises(Exception, match="lost"):
+        warehouse.replace("loaded", failing(build.facts(spark, fact(2))))
+    assert_rows(warehouse.read("loaded"), [fact(1)])
+
+
+def test_another_job_sees_a_load_and_can_list_what_it_superseded(spark):
+    writer = CatalogWarehouse.scratch(spark)
+    reader = CatalogWarehouse(spark, f"{writer.database}_elsewhere", writer.folder)
+    for no in range(2):
+        writer.replace("loaded", build.facts(spark, fact(no)))
+        assert_rows(reader.read("loaded"), [fact(no)])
+        assert len(reader.unused_folders("loaded")) == no
+
+
+def test_a_rebuild_replaces_all_four_tables_or_none(spark, warehouse, tmp_path):
+    dimensions = build.dimensions(spark)
+    create_star_schema(warehouse, build.facts(spark, fact(1)), dimensions)
+    emptied = [(spec, rows.limit(0)) for spec, rows in dimensions.with_specs()]
+    with pytest.raises(Exception, match="lost"):
+        warehouse.rebuild([*emptied, (FACTS, failing(build.facts(spark, fact(2))))])
+    assert [warehouse.read(spec.name).count() for spec in STAR_TABLES] == [4, 3, 366, 1]
+
+    lines = ["7,5,50,20240229,1,0,x", "8,6,60,20240302,1,0,x", "9,6,60,20240230,1,0,x"]
+    (tmp_path / "source.csv").write_text("\n".join([build.HEADER, *lines]))
+    records = build.table(spark, CUSTOMER_RECORDS, [(1, 5, None, None, None, datetime(2024, 1, 1))])
+    accounts = build.table(spark, ACCOUNT_EXTRACT, [("060", "6", "CREDIT", "1")])
+    rebuild_star(f"{tmp_path}/source.csv", records, accounts, warehouse, f"{tmp_path}/rebuild")
+    assert [warehouse.read(spec.name).count() for spec in STAR_TABLES] == [2, 2, 3, 2]
+    star = read_star(warehouse)
+    expected = [(7, "Thursday", False, True), (8, "Saturday", True, False)]
+    assert_rows(star.select("transaction_id", "day_of_week", *star.columns[-2:]), expected)
+    rejected = SiftedDataset(spark, f"{tmp_path}/rebuild/typed").set_aside()
+    assert_rows(rejected.select("transaction_id", REASONS), [(9, "unreal_date")])
+
+
+def test_a_dimension_is_reloaded_under_the_facts_with_all_keys_intact(spark, database):
+    create_star_schema(database, build.facts(spark, fact(1, customer=2)), build.dimensions(spark))
+    customers = [(2, "Al Oz", None, "LOW"), (9, "Di Ng", "PENDING", None)]
+    with pytest.raises(KeysInUseError, match="1 keys in use, such as 2"):
+        database.refill(CUSTOMERS, build.table(spark, CUSTOMERS, customers[1:]))
+    assert database.read(CUSTOMERS.name).count() == 4
+    for _ in range(2):
+        database.refill(CUSTOMERS, build.table(spark, CUSTOMERS, customers))
+    assert_rows(database.read(CUSTOMERS.name), customers)
+    with pytest.raises(Exception, match="foreign key"):
+        database.append(FACTS.name, build.facts(spark, fact(2, customer=1)))
+
+
+def test_the_scan_reads_the_named_table_and_writes_nothing(spark, database, sample_dir):
+    rows = [fact(1), fact(1), fact(None)]
+    database.replace("their_facts", build.facts(spark, *rows))
+    session = spark.newSession()
+    session.conf.set("spark.ledgersift.jdbc.url", database.url)
+    session.conf.set("spark.ledgersift.jdbc.table", "their_facts")
+    assert_rows(warehouse_scan(session, sample_dir), rows)
+    assert not database.has(FACTS.name)
+
+
 def test_the_star_schema_admits_only_facts_that_satisfy_its_keys(spark, warehouse):
     good = [fact(1), fact(2, customer=None)]
     bad = [fact(None), fact(3), fact(3), fact(4, account=99)]
