@@ -33,6 +33,8 @@ _PRIOR_ROWS = 4
 _DEGREES = 8
 # Until a history says otherwise, a customer is taken to transact once in this many days.
 _PRIOR_DAYS = 30
+# An infinite or NaN amount counts about as much as the largest finite one would.
+_BROKEN_AMOUNT_SURPRISE = 100.0
 
 
 def _habits(rows: DataFrame, accounts: DataFrame) -> DataFrame:
@@ -91,7 +93,7 @@ def _burst_surprise() -> Column:
 def anomaly_scores(facts: DataFrame, dimensions: Dimensions) -> DataFrame:
     """Every fact with its ``anomaly_score``, ``main_reason`` and ``anomaly_rank``.
 
-    Rank 1 is the most unusual, and equal scores share a rank.
+    Rank 1 is the most unusual, and equal scores share a rank. A score of 0 has no reason.
     """
     rows = join_dates(facts, dimensions.dates.drop("day_of_week"), "left").withColumns(
         {"log_size": amounts.log_size(), "is_outflow": F.col("amount") < 0}
@@ -100,6 +102,7 @@ def anomaly_scores(facts: DataFrame, dimensions: Dimensions) -> DataFrame:
     surprises = {
         "amount_for_customer": _size_surprise(F.col("customer")),
         "amount_for_account": _size_surprise(F.col("account")),
+        "amount_not_finite": F.when(~amounts.is_finite(), _BROKEN_AMOUNT_SURPRISE),
         "busy_day": _burst_surprise(),
         "direction": _flag_surprise("is_outflow", F.col("customer.n_outflows")),
         "day_of_week": _flag_surprise("is_weekend", F.col("customer.n_weekend")),
@@ -117,9 +120,9 @@ def anomaly_scores(facts: DataFrame, dimensions: Dimensions) -> DataFrame:
     total = reduce(operator.add, map(F.col, surprises))
     reasons = (F.when(F.col(name) == F.col("strongest"), name) for name in surprises)
     scored = materialize(
-        judged.withColumn("strongest", F.greatest(*surprises)).select(
+        judged.withColumn("strongest", F.nullif(F.greatest(*surprises), F.lit(0.0))).select(
             *map(named, facts.columns),
-            (F.rint(total * 100) / 100).alias("anomaly_score"),
+            total.alias("anomaly_score"),
             F.coalesce(*reasons).alias("main_reason"),
         )
     )
@@ -127,7 +130,7 @@ def anomaly_scores(facts: DataFrame, dimensions: Dimensions) -> DataFrame:
 
 
 def _ranks(scored: DataFrame) -> DataFrame:
-    """The rank of each score. Scores have two decimals, so this sorts thousands of rows at most."""
+    """The rank of each score. Ties are counted first, so a common score is one row to sort."""
     counts = scored.groupBy("anomaly_score").count()
     ordered = SortedGroups.in_slices(counts, [], [F.desc("anomaly_score")])
     return ordered.with_running_total("n_at_least", F.col("count")).rows.select(

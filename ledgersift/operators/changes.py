@@ -6,7 +6,7 @@ from collections.abc import Callable, Sequence
 from datetime import timedelta
 from itertools import pairwise
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgersift.functions.columns import sums
@@ -90,6 +90,27 @@ def latest_records(records: DataFrame) -> DataFrame:
     return latest(records.where(is_usable_record()), ["customer_id"], ["effective_at", "record_id"])
 
 
+def with_record_in_force(daily: DataFrame, records: DataFrame) -> DataFrame:
+    """Add to customers' daily totals the ``risk_segment`` and ``effective_at`` as of that evening.
+
+    The totals and each day's last record are put on one timeline per customer. That avoids pairing
+    every day with every record, and the calendar bounds a timeline's length.
+    """
+    dated = records.where(is_usable_record()).select(
+        "customer_id",
+        F.col("effective_at").cast("date").alias("full_date"),
+        F.struct("effective_at", "record_id", "risk_segment").alias("record"),
+    )
+    last_of_day = dated.groupBy("customer_id", "full_date").agg(F.max("record").alias("record"))
+    up_to_day = Window.partitionBy("customer_id").orderBy("full_date", F.col("record").isNull())
+    return (
+        daily.unionByName(last_of_day, allowMissingColumns=True)
+        .withColumn("in_force", F.last("record", ignorenulls=True).over(up_to_day))
+        .where(F.col("record").isNull())
+        .select(*daily.columns, "in_force.risk_segment", "in_force.effective_at")
+    )
+
+
 def customer_versions(records: DataFrame) -> DataFrame:
     """Each period in which a customer's details stayed the same: a type 2 dimension."""
     details = F.struct(*CUSTOMER_DETAILS)

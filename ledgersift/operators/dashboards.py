@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from ledgersift.functions import amounts
 from ledgersift.functions.columns import band, sums
 from ledgersift.functions.dates import month_start, period_ends
-from ledgersift.operators.changes import is_usable_record, latest
+from ledgersift.operators.changes import with_record_in_force
 from ledgersift.operators.reports import fraud_transactions
 from ledgersift.operators.skew import HotKeys, lookup
 from ledgersift.operators.star import join_dates, with_day, with_segment
@@ -107,32 +107,15 @@ def top_fraud_customers(
 def risk_segment_as_of(
     facts: DataFrame, customers: DataFrame, dates: DataFrame, records: DataFrame
 ) -> DataFrame:
-    """Volume by the segment that the customer had on the day and the one they have now.
-
-    Daily totals and each day's last record are put on one timeline per customer. That avoids
-    pairing every fact with every record, and the calendar bounds a timeline's length.
-    """
-    day = ["customer_id", "full_date"]
+    """Volume by the segment that the customer had on the day and the one they have now."""
     activity = (
         with_day(facts, dates)
-        .groupBy(*day)
+        .groupBy("customer_id", "full_date")
         .agg(amounts.total_txn(), amounts.fraud_txn(), amounts.total_amount())
     )
-    dated = records.where(is_usable_record()).select(
-        "customer_id",
-        F.col("effective_at").cast("date").alias("full_date"),
-        "effective_at",
-        "record_id",
-        F.struct("risk_segment").alias("record"),
-    )
-    timeline = activity.unionByName(
-        latest(dated, day, ["effective_at", "record_id"]), allowMissingColumns=True
-    )
-    up_to_day = Window.partitionBy("customer_id").orderBy("full_date", F.col("record").isNull())
-    in_force = F.last("record", ignorenulls=True).over(up_to_day)["risk_segment"]
-    rated = timeline.withColumn("segment_then", in_force).where(F.col("record").isNull())
+    rated = with_record_in_force(activity, records)
     return (
-        with_segment(rated, customers)
+        with_segment(rated.withColumnRenamed("risk_segment", "segment_then"), customers)
         .groupBy("segment_then", F.col("risk_segment").alias("segment_now"))
         .agg(*sums(*_VOLUME))
         .withColumn("total_amount", amounts.to_cents("total_amount"))

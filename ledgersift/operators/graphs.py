@@ -2,16 +2,15 @@
 
 from __future__ import annotations
 
-from functools import reduce
-from itertools import count
-
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgersift.operators.skew import HotKeys, lookup
 from ledgersift.runtime import materialize
 
+# Rays that circle a ring of plain links never arrive, so they stop growing beyond any real path.
+_MAX_RAY_STEPS = 1 << 40
+
 
 def _both_ways(edges: DataFrame) -> DataFrame:
     """Each edge of two columns as ``(node, peer)``, once from either end."""
@@ -58,71 +57,79 @@ def _are_stars(links: DataFrame) -> bool:
     return degrees.toDF("node", "degree", "lowest").where("degree > 1 AND lowest < node").isEmpty()
 
 
-def nearest_sources(
-    links: DataFrame, sources: DataFrame, hops_per_sweep: int = 12, max_task_links: int = 500_000
-) -> DataFrame:
+def nearest_sources(links: DataFrame, sources: DataFrame) -> DataFrame:
     """``(node, hops, source)`` for each node that can reach a source; ties go to the smallest.
 
-    ``links`` are distinct pairs of a node and a hub, and the nodes of a hub are one hop apart.
-    This is a breadth-first search from all sources at once. A hop can only lead back into the last
-    two levels, so it never consults the rest of what it has visited.
+    ``links`` are distinct pairs of a node and a hub, and the nodes of a hub are one hop apart. Both
+    are vertices here, so a hub of any size costs only its links.
 
-    A long chain would cost a Spark job for every hop. So after each ``hops_per_sweep`` hops, the
-    unexplored rest is split into its connected parts, and those of at most ``max_task_links``
-    links are each finished in one task. The search goes on in the larger ones.
+    Each vertex sends a ray along each of its links and takes the best offer from where its rays
+    end. After every pass, a ray that ends at a vertex with just one other link takes over that
+    vertex's ray. Rays thus double, and a chain takes passes logarithmic in its length. A vertex no
+    farther than the nearest one that a pass improved is settled, and its rays are dropped.
+    """
+    node, hub = (_vertex(name, is_hub) for name, is_hub in zip(links.columns, (False, True)))
+    (source,) = sources.columns
+    labels = sources.select(_vertex(source, False), F.lit(0).cast("bigint"), source)
+    labels = materialize(labels.toDF("vertex", "steps", "source"))
+    steps = _both_ways(materialize(links.select(node.alias("a"), hub.alias("b"))))
+    rays = _still_needed(_first_rays(steps), labels, HotKeys(steps.toDF("vertex", "end"), "vertex"))
+    while True:
+        labels = _relax(labels, rays)
+        nearest = labels.where("is_improved").agg(F.min("steps")).first()[0]
+        if nearest is None:
+            break
+        done = labels.where(F.col("steps") <= nearest)
+        rays = _still_needed(_doubled(rays), done, HotKeys(rays, "vertex"))
+        labels = labels.drop("is_improved")
+    hops = (F.col("steps") / 2).cast("int").alias("hops")
+    return labels.where("NOT vertex.is_hub").select(F.col("vertex.id").alias("node"), hops, "source")
+
+
+def _vertex(name: str, is_hub: bool) -> Column:
+    return F.struct(F.lit(is_hub).alias("is_hub"), F.col(name).cast("bigint").alias("id"))
+
+
+def _first_rays(steps: DataFrame) -> DataFrame:
+    """A ray for each step from a ``node`` to its ``peer``.
+
+    It arrives at its ``end`` ``by_way_of`` a neighbour of that. If its vertex has only one other
+    neighbour, it ``continues`` the rays that come from there.
     """
-    links = materialize(links.toDF("node", "hub"))
-    hot = {key: HotKeys(links, key) for key in links.columns}
-
-    def spread(reached: DataFrame, along: str, to: str) -> DataFrame:
-        touched = lookup(links, reached, along, hot=hot[along])
-        return touched.groupBy(to).agg(F.min("source").alias("source"))
-
-    found = sources.toDF("node").withColumn("source", F.col("node"))
-    levels, swept = [], []
-    for hops in count():
-        level = materialize(found.select("node", F.lit(hops).alias("hops"), "source"))
-        if level.isEmpty():
-            return reduce(DataFrame.union, [*levels, *swept, level])
-        if hops and hops % hops_per_sweep == 0:
-            parts = _unexplored_parts(links, reduce(DataFrame.union, levels), level)
-            is_small = F.col("n_links") <= max_task_links
-            swept.append(_search_each_part(parts.where(is_small), hops))
-            links = parts.where(~is_small).select("node", "hub")
-        levels.append(level)
-        neighbours = spread(spread(level, "node", "hub"), "hub", "node")
-        found = neighbours.join(reduce(DataFrame.union, levels[-2:]), "node", "left_anti")
-
-
-def _unexplored_parts(links: DataFrame, explored: DataFrame, frontier: DataFrame) -> DataFrame:
-    """The links that the frontier can still reach, with their connected ``part`` and its size."""
-    rest = materialize(lookup(links, explored, "node", "left_anti"))
-    first_nodes = rest.groupBy("hub").agg(F.min("node").alias("first_node"))
-    edges = lookup(rest, first_nodes, "hub").select("node", "first_node")
-    nodes = connected_components(edges).toDF("node", "part").join(frontier, "node", "left")
-    labelled = materialize(lookup(rest, nodes.drop("hops"), "node"))
-    parts = labelled.groupBy("part").agg(F.count("*"), F.count("source"))
-    reachable = parts.toDF("part", "n_links", "n_entries").where(F.col("n_entries") > 0)
-    return materialize(lookup(labelled, reachable, "part"))
-
-
-def _search_each_part(parts: DataFrame, hops_so_far: int) -> DataFrame:
-    def search(links: pd.DataFrame) -> pd.DataFrame:
-        hubs_of, nodes_of = {}, {}
-        for node, hub in zip(links["node"], links["hub"]):
-            hubs_of.setdefault(node, []).append(hub)
-            nodes_of.setdefault(hub, []).append(node)
-        entries = links[links["is_entry"]].drop_duplicates("node").sort_values("source")
-        # The queue stays ordered by hops and source, so the first way to a node is the best.
-        queue = [(node, hops_so_far, source) for node, source in entries[["node", "source"]].values]
-        seen = set(entries["node"])
-        for node, hops, source in queue:
-            for hub in hubs_of[node]:
-                new = set(nodes_of.pop(hub, ())) - seen
-                seen |= new
-                queue.extend((neighbour, hops + 1, source) for neighbour in new)
-        return pd.DataFrame(queue[len(entries) :], columns=["node", "hops", "source"])
-
-    # With nulls in it pandas would turn the column into floats, which cannot hold every id.
-    filled = parts.withColumn("is_entry", F.col("source").isNotNull()).fillna({"source": 0})
-    return filled.groupBy("part").applyInPandas(search, "node bigint, hops int, source bigint")
+    peer = F.col("peer")
+    around = steps.groupBy("node").agg(F.count("*"), F.min(peer), F.max(peer))
+    plain = around.toDF("node", "degree", "low", "high").where("degree = 2")
+    other = F.when(peer == F.col("low"), F.col("high")).otherwise(F.col("low"))
+    rays = lookup(steps, plain, "node", "left", spread_by=["peer"]).select(
+        "node", other, peer, "node", F.lit(1).cast("bigint")
+    )
+    return rays.toDF("vertex", "continues", "end", "by_way_of", "length")
+
+
+def _relax(labels: DataFrame, rays: DataFrame) -> DataFrame:
+    """Each vertex's best of its own label and those its rays reach, and if it ``is_improved``."""
+    reached = lookup(rays, labels.withColumnRenamed("vertex", "end"), "end", spread_by=["vertex"])
+    offers = reached.select("vertex", F.col("steps") + F.col("length"), "source", F.lit(True))
+    choices = labels.withColumn("is_improved", F.lit(False)).union(offers)
+    best = F.min(F.struct("steps", "source", "is_improved")).alias("best")
+    return materialize(choices.groupBy("vertex").agg(best).select("vertex", "best.*"))
+
+
+def _doubled(rays: DataFrame) -> DataFrame:
+    can_continue = F.col("continues").isNotNull() & (F.col("length") < _MAX_RAY_STEPS)
+    onward = rays.where(can_continue).select(
+        F.col("vertex").alias("end"),
+        F.col("continues").alias("by_way_of"),
+        F.struct("end", "by_way_of", "length").alias("onward"),
+    )
+    arrival = ["end", "by_way_of"]
+    return lookup(rays, onward, arrival, "left", spread_by=["vertex"]).select(
+        "vertex",
+        "continues",
+        *(F.coalesce(f"onward.{name}", name).alias(name) for name in arrival),
+        (F.col("length") + F.coalesce("onward.length", F.lit(0))).alias("length"),
+    )
+
+
+def _still_needed(rays: DataFrame, settled: DataFrame, hot: HotKeys) -> DataFrame:
+    return materialize(lookup(rays, settled, "vertex", "left_anti", hot=hot, spread_by=["end"]))

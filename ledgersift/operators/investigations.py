@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -12,11 +11,10 @@ from ledgersift.functions import amounts
 from ledgersift.functions.columns import named, sums
 from ledgersift.functions.dates import month_start
 from ledgersift.functions.values import tidy_label
-from ledgersift.operators.changes import latest_records
+from ledgersift.operators.changes import with_record_in_force
 from ledgersift.operators.reports import fraud_transactions
 from ledgersift.operators.skew import lookup
 from ledgersift.operators.star import join_dates, with_day
-from ledgersift.runtime import measured
 from ledgersift.schema import Dimensions
 
 _CUSTOMER_DAY = ["customer_id", "full_date"]
@@ -65,33 +63,43 @@ def overdue_reviews(
     dates: DataFrame,
     cycles: Mapping[str, int] = REVIEW_CYCLES,
 ) -> DataFrame:
-    """Customers who went on transacting after their next review fell due, with that activity."""
+    """Each review after which a customer went on transacting beyond the next one's due date.
+
+    A day is judged by the record in force on it, so a late review ends a lapse without erasing it.
+    """
     months_by_segment = F.map_from_arrays(F.lit(list(cycles)), F.lit(list(cycles.values())))
     months = months_by_segment[tidy_label(F.col("risk_segment"))]
     reviewed_on = F.col("effective_at").cast("date")
-    reviews = latest_records(records.drop("name", "kyc_status")).select(
-        "customer_id",
-        "risk_segment",
-        reviewed_on.alias("reviewed_on"),
-        F.add_months(reviewed_on, F.coalesce(months, F.lit(min(cycles.values())))).alias("due_on"),
-    )
+    due_on = F.add_months(reviewed_on, F.coalesce(months, F.lit(min(cycles.values()))))
+    daily = with_day(facts, dates).groupBy(*_CUSTOMER_DAY)
     return (
-        lookup(with_day(facts, dates), measured(reviews), "customer_id")
+        with_record_in_force(daily.agg(amounts.total_txn(), amounts.turnover()), records)
+        .withColumns({"reviewed_on": reviewed_on, "due_on": due_on})
         .where(F.col("full_date") > F.col("due_on"))
-        .groupBy(*reviews.columns)
-        .agg(F.max("full_date").alias("last_day"), amounts.total_txn(), amounts.turnover())
+        .groupBy("customer_id", "risk_segment", "reviewed_on", "due_on")
+        .agg(F.max("full_date").alias("last_day"), *sums("total_txn", "turnover"))
     )
 
 
 def account_statements(facts: DataFrame, dates: DataFrame) -> DataFrame:
-    """Per account and month with activity: the money moved, and the balance counted from zero."""
+    """The money moved, and the balance counted from zero, per account and month.
+
+    Every month from an account's first activity to its last has a statement, quiet ones too.
+    """
+    by_month = Window.partitionBy("account_id").orderBy("month_start")
+    n_months = F.months_between(F.lead("month_start").over(by_month), "month_start").cast("int")
+    is_quiet = F.col("months_later") > 0
+    moved = ("total_txn", "money_in", "money_out")
     monthly = (
         with_day(facts.where(F.col("account_id").isNotNull() & amounts.is_finite()), dates)
         .groupBy("account_id", month_start())
         .agg(amounts.total_txn(), amounts.money_in(), amounts.money_out())
+        .withColumn("n_quiet", F.coalesce(n_months - 1, F.lit(0)))
+        .withColumn("months_later", F.explode(F.sequence(F.lit(0), "n_quiet")))
+        .withColumn("month_start", F.add_months("month_start", "months_later"))
+        .withColumns({name: F.when(is_quiet, 0).otherwise(F.col(name)) for name in moved})
     )
     net = F.col("money_in") - F.col("money_out")
-    by_month = Window.partitionBy("account_id").orderBy("month_start")
     closed = monthly.withColumn("closing_balance", amounts.to_cents(F.sum(net).over(by_month)))
     return closed.select(
         "account_id",
@@ -162,23 +170,3 @@ def fraud_lookback(facts: DataFrame, dates: DataFrame, n_days: int = 30) -> Data
     return lookup(unflagged, _days_up_to_fraud(facts, dates, n_days), _CUSTOMER_DAY).select(
         *map(named, facts.columns), "next_fraud_day", "days_before"
     )
-
-
-def rule_yield(
-    alerts: Mapping[str, DataFrame], facts: DataFrame, dates: DataFrame, n_days: int = 30
-) -> DataFrame:
-    """For each rule that alerted, how often the customer had a fraud then or within ``n_days``.
-
-    ``alerts`` has each rule's rows of ``customer_id`` and ``full_date``; a day counts once.
-    """
-    named_alerts = (
-        rows.select(*_CUSTOMER_DAY).dropna().distinct().withColumn("rule_name", F.lit(rule))
-        for rule, rows in alerts.items()
-    )
-    return (
-        reduce(DataFrame.union, named_alerts)
-        .join(_days_up_to_fraud(facts, dates, n_days), _CUSTOMER_DAY, "left")
-        .groupBy("rule_name")
-        .agg(F.count("*").alias("n_alerts"), F.count("next_fraud_day").alias("n_before_fraud"))
-        .withColumn("hit_rate", F.col("n_before_fraud") / F.col("n_alerts"))
-    )

@@ -23,6 +23,11 @@ from ledgersift.operators.star import with_day, with_segment
 
 CASE_RULES = ("fraud", "high_value", "split")
 
+# By default, structuring is so many deposits from this amount up within so many days, and a spike
+# is a day of so many transactions that is so many times busier than the days before.
+_NEAR_DEPOSITS, _NEAR_FROM, _NEAR_DAYS = 3, 9_000, 7
+_SPIKE_TXN, _SPIKE_FACTOR, _SPIKE_DAYS = 5, 5, 30
+
 # The share of naturally arising amounts that begin with each digit, by Benford's law.
 _DIGIT_SHARES = {str(digit): math.log10(1 + 1 / digit) for digit in range(1, 10)}
 
@@ -50,10 +55,10 @@ def daily_threshold_alerts(
 def structuring_alerts(
     facts: DataFrame,
     dates: DataFrame,
-    near_from: float = 9_000,
+    near_from: float = _NEAR_FROM,
     threshold: float = REPORTING_THRESHOLD,
-    min_deposits: int = 3,
-    n_days: int = 7,
+    min_deposits: int = _NEAR_DEPOSITS,
+    n_days: int = _NEAR_DAYS,
 ) -> DataFrame:
     """Days that end a period in which a customer made several deposits just under the threshold."""
     near = facts.where(F.col("amount").between(near_from, threshold))
@@ -69,15 +74,24 @@ def structuring_alerts(
 
 
 def velocity_spikes(
-    facts: DataFrame, dates: DataFrame, min_txn: int = 5, factor: float = 5, n_days: int = 30
+    facts: DataFrame,
+    dates: DataFrame,
+    min_txn: int = _SPIKE_TXN,
+    factor: float = _SPIKE_FACTOR,
+    n_days: int = _SPIKE_DAYS,
 ) -> DataFrame:
     """Days with more than ``factor`` times a customer's mean daily count of the days before."""
     daily = _per_day(facts, dates, "customer_id", F.count("*").alias("day_txn"))
-    prior = F.sum("day_txn").over(day_range("customer_id", -n_days, -1))
-    today = F.col("day_txn")
-    return daily.withColumn("prior_txn", F.coalesce(prior, F.lit(0))).where(
-        (today >= min_txn) & (today * n_days > F.col("prior_txn") * factor)
-    )
+    compared = daily.withColumn("prior_txn", _prior_txn(n_days))
+    return compared.where(_is_spike(F.col("prior_txn"), min_txn, factor, n_days))
+
+
+def _prior_txn(n_days: int) -> Column:
+    return F.coalesce(F.sum("day_txn").over(day_range("customer_id", -n_days, -1)), F.lit(0))
+
+
+def _is_spike(prior_txn: Column, min_txn: int, factor: float, n_days: int) -> Column:
+    return (F.col("day_txn") >= min_txn) & (F.col("day_txn") * n_days > prior_txn * factor)
 
 
 def amount_outliers(facts: DataFrame, factor: float = 10, min_history: int = 20) -> DataFrame:
@@ -173,7 +187,7 @@ def duplicate_payments(facts: DataFrame) -> DataFrame:
 def first_digit_alerts(
     facts: DataFrame, min_txn: int = 50, min_chi_square: float = 26.12, min_deviation: float = 0.015
 ) -> DataFrame:
-    """Customers whose amounts begin with other digits than Benford's law expects.
+    """Customers whose amounts have other first significant digits than Benford's law expects.
 
     Invented or steered amounts tend to. Chance exceeds the default chi-square once in a thousand
     customers, and the mean deviation of the shares keeps a slight bias in a long history out.
@@ -181,8 +195,8 @@ def first_digit_alerts(
     size, n = F.abs("amount"), F.col("total_txn")
     per_digit = (F.count_if(F.col("digit") == digit).alias(digit) for digit in _DIGIT_SHARES)
     counts = (
-        facts.where(F.col("customer_id").isNotNull() & amounts.is_finite() & (size >= 1))
-        .withColumn("digit", F.substring(size.cast("string"), 1, 1))
+        facts.where(F.col("customer_id").isNotNull() & amounts.is_finite() & (size > 0))
+        .withColumn("digit", F.regexp_extract(size.cast("string"), "[1-9]", 0))
         .groupBy("customer_id")
         .agg(amounts.total_txn(), *per_digit)
     )
@@ -199,19 +213,53 @@ def first_digit_alerts(
     )
 
 
-def rule_alerts(
-    facts: DataFrame, customers: DataFrame, dates: DataFrame, threshold: float = REPORTING_THRESHOLD
-) -> DataFrame:
-    """One alert per known customer, day and rule of `CASE_RULES`, from one pass over the facts."""
+def _case_rules(threshold: float) -> list[Column]:
+    """For each of `CASE_RULES`, the aggregate that says whether a customer's day raises it."""
     deposits = F.sum(F.when(amounts.is_unreported_deposit(threshold), F.col("amount")))
-    daily = _per_day(
-        facts,
-        dates,
-        "customer_id",
+    return [
         F.bool_or("is_fraud").alias("fraud"),
         F.bool_or(amounts.is_high_value(threshold)).alias("high_value"),
         (to_cents(deposits) > threshold).alias("split"),
+    ]
+
+
+def rule_yield(facts: DataFrame, dates: DataFrame, n_days: int = 30) -> DataFrame:
+    """For each rule that alerted, how often that warned of a fraud within the next ``n_days``.
+
+    An alert is a customer's day. A fraud on that same day may well be what raised it, so it is no
+    warning and is counted apart. ``any_activity`` is the rate to beat. The facts are read once.
+    """
+    n_near = F.count_if(F.col("amount").between(_NEAR_FROM, REPORTING_THRESHOLD)).alias("n_near")
+    totals = (F.count("*").alias("day_txn"), n_near, *_case_rules(REPORTING_THRESHOLD))
+    n_near_lately = F.sum("n_near").over(day_range("customer_id", 1 - _NEAR_DAYS, 0))
+    rules = {
+        "any_activity": F.lit(True),
+        "high_value": F.col("high_value"),
+        "split": F.col("split"),
+        "structuring": (F.col("n_near") > 0) & (n_near_lately >= _NEAR_DEPOSITS),
+        "velocity": _is_spike(_prior_txn(_SPIKE_DAYS), _SPIKE_TXN, _SPIKE_FACTOR, _SPIKE_DAYS),
+    }
+    fraud_follows = F.bool_or("fraud").over(day_range("customer_id", 1, n_days))
+    return (
+        _per_day(facts, dates, "customer_id", *totals)
+        .withColumns(rules | {"fraud_follows": fraud_follows})
+        .unpivot(["fraud", "fraud_follows"], list(rules), "rule_name", "is_raised")
+        .where("is_raised")
+        .groupBy("rule_name")
+        .agg(
+            F.count("*").alias("n_alerts"),
+            F.count_if("fraud").alias("n_on_fraud_day"),
+            F.count_if("fraud_follows").alias("n_before_fraud"),
+        )
+        .withColumn("hit_rate", F.col("n_before_fraud") / F.col("n_alerts"))
     )
+
+
+def rule_alerts(
+    facts: DataFrame, customers: DataFrame, dates: DataFrame, threshold: float = REPORTING_THRESHOLD
+) -> DataFrame:
+    """One alert per known customer, day and rule of `CASE_RULES`, from one pass over the facts."""
+    daily = _per_day(facts, dates, "customer_id", *_case_rules(threshold))
     alerts = daily.unpivot(["customer_id", "full_date"], CASE_RULES, "rule_name", "is_raised")
     return with_segment(alerts.where("is_raised").drop("is_raised"), customers)
 

@@ -84,6 +84,13 @@ class SortedGroups:
         total = F.coalesce(F.col(_CARRY), F.lit(0)) + F.sum(weight).over(so_far)
         return self._with(name, total, F.sum(weight), F.sum(_CARRY).over(earlier))
 
+    def with_running_max(self, name: str, value: Column) -> SortedGroups:
+        """Add the group's greatest ``value`` up to and including each row."""
+        earlier = self._across_pieces.rowsBetween(Window.unboundedPreceding, -1)
+        so_far = self._within_piece.rowsBetween(Window.unboundedPreceding, 0)
+        greatest = F.greatest(F.col(_CARRY), F.max(value).over(so_far))
+        return self._with(name, greatest, F.max(value), F.max(_CARRY).over(earlier))
+
     def with_previous(self, name: str, value: Column) -> SortedGroups:
         """Add the non-null ``value`` of the group's row before. The order must be ascending."""
         previous = F.coalesce(F.lag(value).over(self._within_piece), F.col(_CARRY))

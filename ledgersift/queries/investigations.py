@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgersift.operators import investigations, names, network
+from ledgersift.operators import investigations, names, network, tracing
 from ledgersift.queries import sql_parts as sql
 from ledgersift.sources.tables import Tables
 
@@ -54,10 +54,14 @@ WITH reviews AS (
         (reviewed_on + to_years(
             CASE upper(trim(risk_segment, ' ')) WHEN 'LOW' THEN 3 WHEN 'MEDIUM' THEN 2 ELSE 1 END
         ))::DATE AS due_on
-    FROM {sql.LATEST_RECORDS}
+    FROM customer_records WHERE effective_at IS NOT NULL
+    QUALIFY row_number()
+        OVER (PARTITION BY customer_id, reviewed_on ORDER BY effective_at DESC, record_id DESC) = 1
 )
 SELECT r.*, max(full_date) AS last_day, count(*) AS total_txn, {sql.TURNOVER}
-FROM reviews r JOIN {sql.DATED_FACTS} USING (customer_id) WHERE full_date > due_on GROUP BY ALL
+FROM {sql.DATED_FACTS} f
+ASOF JOIN reviews r ON f.customer_id = r.customer_id AND full_date >= reviewed_on
+WHERE full_date > due_on GROUP BY ALL
 """
 
 
@@ -68,14 +72,22 @@ def account_monthly_statements(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 ACCOUNT_MONTHLY_STATEMENTS_SQL = f"""
-SELECT account_id, month_start, count(*) AS total_txn,
-    round(sum(sum(amount)) OVER so_far - sum(amount), 2) AS opening_balance,
-    round(sum(greatest(amount, 0)), 2) AS money_in,
-    round(sum(greatest(-amount, 0)), 2) AS money_out,
-    round(sum(sum(amount)) OVER so_far, 2) AS closing_balance
-FROM (SELECT *, {sql.MONTH_START} FROM {sql.DATED_FACTS})
-WHERE account_id IS NOT NULL AND isfinite(amount) GROUP BY 1, 2
-WINDOW so_far AS (PARTITION BY account_id ORDER BY month_start)
+WITH moves AS (SELECT *, {sql.MONTH_START} FROM {sql.DATED_FACTS} WHERE isfinite(amount)),
+months AS (
+    SELECT account_id,
+        unnest(generate_series(min(m.month_start), max(m.month_start), INTERVAL 1 MONTH))::DATE
+            AS month_start
+    FROM moves m WHERE account_id IS NOT NULL GROUP BY 1
+)
+SELECT account_id, month_start, count(amount) AS total_txn,
+    round(sum(sum(net)) OVER so_far - sum(net), 2) AS opening_balance,
+    round(sum(greatest(net, 0)), 2) AS money_in,
+    round(sum(greatest(-net, 0)), 2) AS money_out,
+    round(sum(sum(net)) OVER so_far, 2) AS closing_balance
+FROM (
+    SELECT *, coalesce(amount, 0) AS net FROM months LEFT JOIN moves USING (account_id, month_start)
+)
+GROUP BY 1, 2 WINDOW so_far AS (PARTITION BY account_id ORDER BY month_start)
 """
 
 
@@ -113,6 +125,41 @@ WHERE is_fraud IS NOT TRUE AND days_before <= 30
 """
 
 
+def fraud_funds_tracing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The withdrawals that carried each fraudulent deposit away, and what is left of it."""
+    tables = Tables(spark, data_dir)
+    return tracing.trace_fraud_funds(tables.facts, tables.dates)
+
+
+FRAUD_FUNDS_TRACING_SQL = f"""
+WITH moves AS (
+    SELECT *, try_cast(round(amount, 2) AS DECIMAL(30, 2)) AS money FROM {sql.DATED_FACTS}
+    WHERE account_id IS NOT NULL AND isfinite(amount) AND money <> 0 AND transaction_id IN (
+        SELECT transaction_id FROM fact_transactions GROUP BY 1 HAVING count(*) = 1
+    )
+),
+totals AS (
+    SELECT *, sum(greatest(money, 0)) OVER w AS paid_in, sum(greatest(-money, 0)) OVER w AS asked
+    FROM moves WINDOW w AS (PARTITION BY account_id ORDER BY full_date, transaction_id)
+),
+takings AS (
+    SELECT *, asked - greatest(max(asked - paid_in) OVER v, 0) AS taken,
+        asked + money - greatest(max(asked - paid_in) OVER earlier, 0) AS taken_before
+    FROM totals WINDOW v AS (PARTITION BY account_id ORDER BY full_date, transaction_id),
+        earlier AS (v ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+),
+takers AS (
+    SELECT account_id, transaction_id, customer_id, full_date, taken_before, taken
+    FROM takings WHERE money < 0
+    UNION ALL SELECT account_id, NULL, NULL, NULL, max(taken), max(paid_in) FROM takings GROUP BY 1
+)
+SELECT account_id, d.transaction_id AS deposit_id, t.transaction_id AS withdrawal_id,
+    t.customer_id AS withdrawn_by, (t.full_date - d.full_date)::INT AS days_held,
+    (least(paid_in, t.taken) - greatest(paid_in - money, t.taken_before))::DOUBLE AS traced_amount
+FROM takings d JOIN takers t USING (account_id) WHERE is_fraud AND money > 0 AND traced_amount > 0
+"""
+
+
 def similar_customer_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers who may be registered twice: their names are equal or one letter apart."""
     return names.similar_customer_names(Tables(spark, data_dir).customers)

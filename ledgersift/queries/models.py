@@ -26,9 +26,9 @@ def fraud_model_train(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fraud_score_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The alerts, precision and recall on held-out days for each cut-off that raises alerts."""
+    """The alerts, precision and recall on held-out days for each candidate cut-off."""
     held_out = fraud_model_train(spark, data_dir)
-    return threshold_backtest(held_out, CANDIDATE_ALERT_SCORES, "fraud_score").where("n_alerts > 0")
+    return threshold_backtest(held_out, CANDIDATE_ALERT_SCORES, "fraud_score")
 
 
 def fraud_batch_scoring(spark: SparkSession, data_dir: str) -> DataFrame:

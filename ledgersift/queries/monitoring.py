@@ -5,9 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgersift.operators import monitoring
-from ledgersift.operators.investigations import rule_yield
-from ledgersift.operators.reports import high_value_transactions
-from ledgersift.operators.star import with_day
+from ledgersift.operators.rule_mining import TRAITS, mine_fraud_rules
 from ledgersift.plans.marts import build_case_queue
 from ledgersift.queries import sql_parts as sql
 from ledgersift.sources.tables import Tables
@@ -149,9 +147,9 @@ def first_digit_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 FIRST_DIGIT_ALERTS_SQL = """
 WITH shares AS (
     SELECT customer_id, count(*) AS total_txn, log10(1 + 1 / digit) AS expected,
-        avg((printf('%.15e', abs(amount))[1] = digit::VARCHAR)::INT) - expected AS gap
+        avg((printf('%.14e', abs(amount))[1] = digit::VARCHAR)::INT) - expected AS gap
     FROM (SELECT *, unnest(range(1, 10)) AS digit FROM fact_transactions)
-    WHERE customer_id IS NOT NULL AND isfinite(amount) AND abs(amount) >= 1
+    WHERE customer_id IS NOT NULL AND isfinite(amount) AND amount <> 0
     GROUP BY customer_id, digit
 )
 SELECT customer_id, total_txn, total_txn * sum(gap * gap / expected) AS chi_square,
@@ -162,21 +160,14 @@ HAVING total_txn >= 50 AND chi_square >= 26.12 AND mean_deviation >= 0.015
 
 
 def alert_rule_yield(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How often each rule's alerts come up to 30 days before a fraud, against any active day."""
+    """How often each rule's alerts come 1 to 30 days before a fraud, against any active day."""
     tables = Tables(spark, data_dir)
-    facts, dates = tables.facts, tables.dates
-    alerts = {
-        "any_activity": with_day(facts, dates),
-        "high_value": with_day(high_value_transactions(facts), dates),
-        "split": monitoring.daily_threshold_alerts(facts, dates),
-        "structuring": monitoring.structuring_alerts(facts, dates),
-        "velocity": monitoring.velocity_spikes(facts, dates),
-    }
-    return rule_yield(alerts, facts, dates)
+    return monitoring.rule_yield(tables.facts, tables.dates)
 
 
 ALERT_RULE_YIELD_SQL = f"""
 WITH dated AS (SELECT * FROM {sql.DATED_FACTS} WHERE customer_id IS NOT NULL),
+frauds AS (SELECT DISTINCT customer_id, full_date FROM dated WHERE is_fraud),
 alerts AS (
     SELECT 'any_activity' AS rule_name, customer_id, full_date FROM dated
     UNION SELECT 'high_value', customer_id, full_date FROM dated WHERE {sql.HIGH_VALUE}
@@ -184,15 +175,48 @@ alerts AS (
     UNION SELECT 'structuring', customer_id, full_date FROM ({STRUCTURING_ALERTS_SQL})
     UNION SELECT 'velocity', customer_id, full_date FROM ({VELOCITY_SPIKES_SQL})
 )
-SELECT rule_name, count(*) AS n_alerts,
+SELECT rule_name, count(*) AS n_alerts, count(s.full_date) AS n_on_fraud_day,
     count(*) FILTER (f.full_date - a.full_date <= 30) AS n_before_fraud,
     n_before_fraud / n_alerts AS hit_rate
-FROM alerts a ASOF LEFT JOIN (FROM dated WHERE is_fraud) f
-    ON a.customer_id = f.customer_id AND a.full_date <= f.full_date
+FROM alerts a LEFT JOIN frauds s ON a.customer_id = s.customer_id AND a.full_date = s.full_date
+ASOF LEFT JOIN frauds f ON a.customer_id = f.customer_id AND a.full_date < f.full_date
 GROUP BY 1
 """
 
 
+def fraud_rule_mining(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The combinations of traits in which fraud is at least twice as common as overall."""
+    tables = Tables(spark, data_dir)
+    return mine_fraud_rules(tables.facts, tables.dimensions)
+
+
+_TRAITS = ", ".join(TRAITS)
+_HAS_VALUES = " AND ".join(f"(grouping({name}) = 1 OR {name} IS NOT NULL)" for name in TRAITS)
+_IS_WITHIN = " AND ".join(f"(s.{name} IS NULL OR s.{name} = r.{name})" for name in TRAITS)
+
+FRAUD_RULE_MINING_SQL = f"""
+WITH traits AS (
+    SELECT is_fraud, risk_segment, kyc_status, account_type, is_weekend,
+        f.customer_id = a.customer_id AS own_account, if(isfinite(amount), amount, NULL) AS x,
+        x < 0 AS is_outflow,
+        list_sum([(abs(x) > bound)::INT FOR bound IN [10, 100, 1000, 10000]])::INT AS size_band
+    FROM fact_transactions f LEFT JOIN dim_customers USING (customer_id)
+    LEFT JOIN dim_accounts a USING (account_id) LEFT JOIN dim_date USING (date_key)
+    WHERE is_fraud IS NOT NULL
+),
+overall AS (SELECT count(*) AS n, count(*) FILTER (is_fraud) AS n_frauds FROM traits),
+rules AS MATERIALIZED (
+    SELECT {_TRAITS}, count(*) AS total_txn, {sql.FRAUD_TXN}, grouping({_TRAITS}) AS free
+    FROM traits GROUP BY CUBE ({_TRAITS}) HAVING fraud_txn >= 10 AND {_HAS_VALUES}
+)
+SELECT r.* EXCLUDE free, (fraud_txn / total_txn) / (n_frauds / n) AS lift FROM rules r, overall
+WHERE 200 * fraud_txn >= n_frauds AND fraud_txn * n >= 2 * n_frauds * total_txn AND NOT EXISTS (
+    FROM rules s WHERE s.free <> r.free AND {_IS_WITHIN}
+        AND s.fraud_txn * r.total_txn >= r.fraud_txn * s.total_txn
+)
+"""
+
+
 def aml_case_queue(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored monthly queue of customer cases, those with the most alerts first."""
     tables = Tables(spark, data_dir)

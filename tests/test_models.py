@@ -70,7 +70,7 @@ def test_a_history_without_both_classes_scores_its_fraud_share(spark, tmp_path,
 def test_the_score_backtest_counts_the_held_out_rows_above_each_score(spark, awkward_dir):
     scored = models.fraud_model_train(spark, awkward_dir).toPandas()
     alerts = {cut: scored[scored.fraud_score > cut] for cut in models.CANDIDATE_ALERT_SCORES}
-    expected = [(cut, len(rows), rows.is_fraud.sum()) for cut, rows in alerts.items() if len(rows)]
+    expected = [(cut, len(rows), rows.is_fraud.sum()) for cut, rows in alerts.items()]
     backtest = models.fraud_score_backtest(spark, awkward_dir)
     assert_rows(backtest.select("threshold", "n_alerts", "n_caught"), expected)
 
@@ -99,6 +99,15 @@ def test_reasons_name_the_trait_that_marks_fraud(spark, tmp_path):
     assert np.allclose(odds, math.exp(model.base) * reasons.odds_factor)
 
 
+def test_the_reasons_query_explains_exactly_the_alerted_transactions(spark, tmp_path):
+    rows = [fact(no, account=10 if no < 200 else 20, fraud=no >= 200) for no in range(230)]
+    for spec, table in [(FACTS, build.facts(spark, *rows)), *build.dimensions(spark).with_specs()]:
+        table.write.parquet(f"{tmp_path}/{spec.name}.parquet")
+    reasons = models.fraud_score_reasons(spark, str(tmp_path))
+    expected = [(no, "account_holder", "someone else") for no in range(200, 230)]
+    assert_rows(reasons.select("transaction_id", "trait", "level"), expected)
+
+
 def test_segments_beat_guessing_and_ignore_held_out_labels(spark, sample_dir):
     tables = Tables(spark, sample_dir)
     predicted = predict_risk_segments(tables.facts, tables.dimensions)
@@ -170,3 +179,13 @@ def test_anomalies_rank_every_fact_and_say_why(spark, awkward_dir):
     ranked = scored.toPandas()
     assert np.isfinite(ranked.anomaly_score).all()
     assert (ranked.anomaly_rank == ranked.anomaly_score.rank(method="min", ascending=False)).all()
+
+
+def test_anomaly_ranks_tell_close_scores_apart_and_put_broken_amounts_first(spark):
+    usual = [fact(no, on=7 * no, amount=50.0 + no / 100) for no in range(40)]
+    odd = [fact(101, on=1, amount=-math.inf), fact(102, on=2, amount=9e6), (103, *[None] * 5)]
+    scored = anomaly_scores(build.facts(spark, *usual, *odd), build.dimensions(spark))
+    by_id = {row.transaction_id: row for row in scored.collect()}
+    assert len({row.anomaly_rank for row in by_id.values()}) == len(by_id)
+    assert (by_id[101].anomaly_rank, by_id[101].main_reason) == (1, "amount_not_finite")
+    assert (by_id[103].anomaly_score, by_id[103].main_reason) == (0, None)

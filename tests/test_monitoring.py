@@ -3,17 +3,21 @@
 from __future__ import annotations
 
 import random
+from collections import defaultdict, deque
 from datetime import date, datetime
 
 import pytest
 
 from ledgersift.operators import investigations, monitoring
+from ledgersift.operators.changes import feed_health
 from ledgersift.operators.names import similar_customer_names
+from ledgersift.operators.rule_mining import mine_fraud_rules
+from ledgersift.operators.tracing import trace_fraud_funds
 from ledgersift.runtime import small_table
-from ledgersift.schema import CUSTOMER_RECORDS
+from ledgersift.schema import CUSTOMER_RECORDS, FEED
 from tests import build
 from tests.build import day, fact
-from tests.compare import assert_rows
+from tests.compare import assert_rows, rows_of
 
 
 @pytest.fixture
@@ -72,11 +76,15 @@ def test_the_lookback_gives_each_fact_its_next_fraud_once(spark, dates):
     assert_rows(pulled, [(10, 30), (40, 0), (41, 4)])
 
 
-def test_a_statement_opens_with_the_balance_of_the_last_active_month(spark, dates):
+def test_a_quiet_month_has_a_statement_that_carries_the_balance(spark, dates):
     facts = moves(spark, (0, 100.1), (1, -0.2), (70, -50), (71, float("nan")))
     assert_rows(
         investigations.account_statements(facts, dates),
-        [(10, day(0), 2, 0.0, 100.1, 0.2, 99.9), (10, date(2024, 3, 1), 1, 99.9, 0.0, 50.0, 49.9)],
+        [
+            (10, date(2024, 1, 1), 2, 0.0, 100.1, 0.2, 99.9),
+            (10, date(2024, 2, 1), 0, 99.9, 0.0, 0.0, 99.9),
+            (10, date(2024, 3, 1), 1, 99.9, 0.0, 50.0, 49.9),
+        ],
     )
 
 
@@ -90,6 +98,93 @@ def test_a_review_is_overdue_from_the_day_after_its_segments_cycle(spark, dates)
     assert_rows(overdue, [(1, " high", reviewed.date(), day(1), day(2), 1, 1.0)])
 
 
+def test_a_late_review_ends_a_lapse_without_erasing_it(spark, dates):
+    times = [datetime(2023, 1, 2), datetime(2024, 1, 11, 15), datetime(2025, 2, 1)]
+    records = [(no, 1, None, None, "HIGH", time) for no, time in enumerate(times)]
+    facts = moves(spark, (1, 1), (2, 2), (9, -4), (10, 8))
+    overdue = investigations.overdue_reviews(
+        facts, build.table(spark, CUSTOMER_RECORDS, records), dates
+    )
+    assert_rows(overdue, [(1, "HIGH", date(2023, 1, 2), day(1), day(9), 2, 6.0)])
+
+
+def test_a_fraud_is_no_warning_of_itself(spark, dates):
+    large = [fact(on=on, amount=20000.0) for on in (9, 10)]
+    facts = build.facts(spark, *large, fact(on=40, amount=20000.0, fraud=True), fact(on=41))
+    expected = [("high_value", 3, 1, 1, 1 / 3), ("any_activity", 4, 1, 1, 1 / 4)]
+    assert_rows(monitoring.rule_yield(facts, dates), expected)
+
+
+def test_cases_are_queued_by_month_and_number_of_alerts(spark, dates):
+    busy = [fact(customer=2, amount=20000.0, fraud=True), *[fact(customer=2, on=1, amount=6e3)] * 2]
+    others = [fact(fraud=True), fact(fraud=True), fact(on=31, amount=2e4), fact(9, 99, fraud=True)]
+    customers = build.dimensions(spark).customers
+    alerts = monitoring.rule_alerts(build.facts(spark, *busy, *others), customers, dates)
+    assert_rows(
+        monitoring.case_queue(alerts),
+        [
+            (2, day(0), "HIGH", 3, "fraud,high_value,split", 1),
+            (1, day(0), "LOW", 1, "fraud", 2),
+            (1, day(31), "LOW", 1, "high_value", 1),
+        ],
+    )
+
+
+def test_feed_health_counts_each_fault_of_a_message_once(spark):
+    def message(no, operation, transaction, booked_on):
+        booked = booked_on and datetime(2025, 1, booked_on)
+        return (no, operation, *fact(transaction), booked, datetime(2025, 1, 3))
+
+    late, on_time = message(1, "INSERT", 1, 1), message(2, "INSERT", 2, 2)
+    others = [message(3, "INSERT", None, None), message(4, "UPDATE", 1, 1)]
+    feed = build.table(spark, FEED, [late, late, late, on_time, *others])
+    assert_rows(feed_health(feed), [(date(2025, 1, 3), 4, 2, 1, 1, 1)])
+
+
+def test_the_first_digit_of_a_small_amount_is_its_first_significant_one(spark):
+    sevens = [fact(customer=no, amount=size) for no, size in enumerate([7.0, 0.07, -7e-5, 0.0])]
+    alerts = rows_of(monitoring.first_digit_alerts(build.facts(spark, *sevens * 50)))
+    assert_rows(alerts, [(no, *alerts[0][1:]) for no in range(3)])
+
+
+def test_a_mined_rule_must_beat_every_simpler_rule_within_it(spark):
+    foreign = [fact(account=99, fraud=no < 10) for no in range(200)]
+    outflows = [fact(account=99, on=on, amount=-1.0, fraud=True) for on in (0, 5)] * 10
+    rules = mine_fraud_rules(build.facts(spark, *foreign, *outflows), build.dimensions(spark))
+    on_weekends = (None, None, None, True, None, None, None, 10, 10, 220 / 30)
+    assert_rows(rules, [on_weekends, (None, None, None, None, None, True, None, 20, 20, 220 / 30)])
+
+
+def traced_through_a_queue(rows: list[tuple]) -> list[tuple]:
+    traced, queues = [], defaultdict(deque)
+    for on, no, account, cents, is_fraud in sorted(rows):
+        queue = queues[account]
+        if cents > 0:
+            queue.append([cents, no, on, is_fraud])
+        while cents < 0 and queue:
+            left, deposit, since, is_traced = queue[0]
+            taken = min(left, -cents)
+            traced += [(account, deposit, no, 1, on - since, taken / 100)] * is_traced
+            cents, queue[0][0] = cents + taken, left - taken
+            if taken == left:
+                queue.popleft()
+    rests = [(account, *rest) for account, queue in queues.items() for rest in queue if rest[-1]]
+    return traced + [(account, no, None, None, None, left / 100) for account, left, no, *_ in rests]
+
+
+@pytest.mark.usefixtures("like_a_cluster")
+def test_tracing_equals_a_queue_of_deposits_on_busy_and_quiet_accounts(spark, dates):
+    draw = random.Random(1)
+    rows = [
+        (draw.randrange(60), no, draw.choice([0, no % 30]), draw.randint(-9, 9) * 10, no % 3 == 0)
+        for no in range(900)
+    ]
+    facts = [fact(no, 1, account, on, cents / 100, fraud) for on, no, account, cents, fraud in rows]
+    ignored = [fact(None, fraud=True), *[fact(999, fraud=True)] * 2, fact(998, 1, None, fraud=True)]
+    traced = trace_fraud_funds(build.facts(spark, *facts, *ignored), dates)
+    assert_rows(traced, traced_through_a_queue(rows))
+
+
 def test_steered_first_digits_alert_and_natural_ones_do_not(spark):
     natural = [fact(customer=1, amount=1.1**no) for no in range(300)]
     steered = [fact(customer=2, amount=-9000.0 - no) for no in range(50)]

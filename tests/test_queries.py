@@ -10,7 +10,8 @@ import pytest
 from ledgersift import queries
 from tests.compare import assert_matches_sql
 
-QUERIES = queries.available()
+# The scan reads a database instead of a folder of tables, and is tested with the warehouses.
+QUERIES = {name: query for name, query in queries.available().items() if name != "warehouse_scan"}
 STATEMENTS = {
     name: statement
     for name, query in QUERIES.items()
@@ -20,13 +21,21 @@ STATEMENTS = {
 UNSCALABLE_STEPS = "CartesianProduct|Broadcast|BatchEvalPython"
 
 
+@pytest.fixture
+def explained_writes(spark, monkeypatch):
+    """Prints the plan of all that a query stores on its way, not only that of its result."""
+    frame = type(spark.range(0))
+    writer_of = frame.write.fget
+    monkeypatch.setattr(frame, "write", property(lambda rows: rows.explain() or writer_of(rows)))
+
+
 @pytest.mark.parametrize("name", STATEMENTS)
 def test_on_sample_tables(spark, data_root, name):
     folder = str(data_root / "sf0.001")
     assert_matches_sql(QUERIES[name](spark, folder), STATEMENTS[name], folder)
 
 
-@pytest.mark.usefixtures("like_a_cluster")
+@pytest.mark.usefixtures("like_a_cluster", "explained_writes")
 @pytest.mark.parametrize("name", STATEMENTS)
 def test_on_awkward_tables_in_another_time_zone(spark, configure, capsys, awkward_dir, name):
     configure({"spark.sql.session.timeZone": "America/New_York"})
@@ -41,5 +50,7 @@ def test_on_empty_tables(spark, empty_dir, name):
     result = QUERIES[name](spark, empty_dir)
     if name in STATEMENTS:
         assert_matches_sql(result, STATEMENTS[name], empty_dir)
+    elif name == "fraud_score_backtest":
+        assert [row.n_alerts for row in result.collect()] == [0] * 8
     else:
         assert result.isEmpty()

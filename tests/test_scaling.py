@@ -7,13 +7,16 @@ import re
 import statistics
 from collections import defaultdict
 from itertools import pairwise
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from ledgersift.operators import star
+from ledgersift.operators import graphs, star
 from ledgersift.operators.graphs import connected_components, nearest_sources
+from ledgersift.operators.keys import failure_counts
+from ledgersift.operators.monitoring import rule_yield
 from ledgersift.operators.ordering import SortedGroups, with_lower_median
 from ledgersift.operators.pruning import in_range_of, matching
 from ledgersift.operators.skew import lookup
@@ -125,16 +128,26 @@ def nearest_by_relaxing(links, sources) -> list[tuple]:
             return [(node, *way) for node, way in best.items()]
 
 
-@pytest.mark.parametrize(("chain_length", "max_task_links"), [(7, 0), (7, 12), (150, 1000)])
-def test_nearest_sources_equal_a_brute_force_search(spark, chain_length, max_task_links):
+@pytest.mark.parametrize("chain_length", [7, 150])
+def test_nearest_sources_equal_a_brute_force_search_in_few_passes(spark, chain_length):
     draw, far = random.Random(2), 2**60
     links = {(draw.randrange(60), draw.randrange(50)) for _ in range(130)}
     links |= {(far + no + end, 100 + no) for no in range(1, chain_length) for end in (0, 1)}
-    sources = [3, 4, 1000, far + 1]
-    found = nearest_sources(
-        small_table(spark, list(links), "node bigint, hub bigint"),
-        small_table(spark, [(node,) for node in sources], "node bigint"),
-        hops_per_sweep=3,
-        max_task_links=max_task_links,
-    )
+    for ring in (2000, 3000):
+        links |= {(ring + (no + end) % 11, ring + no) for no in range(11) for end in (0, 1)}
+    sources = [3, 4, 1000, 2000, 2004, far + 1]
+    with patch.object(graphs, "_relax", wraps=graphs._relax) as passes:
+        found = nearest_sources(
+            small_table(spark, list(links), "node bigint, hub bigint"),
+            small_table(spark, [(node,) for node in sources], "node bigint"),
+        )
     assert_rows(found, nearest_by_relaxing(links, sources))
+    assert passes.call_count <= 15
+
+
+def test_the_gate_and_the_rule_yield_scan_the_facts_sparingly(spark, sample_dir, capsys):
+    tables = Tables(spark, sample_dir)
+    gate = failure_counts(tables.facts, tables.dimensions)
+    for plan, n_scans in ((gate, 2), (rule_yield(tables.facts, tables.dates), 1)):
+        plan.explain("formatted")
+        assert capsys.readouterr().out.count("fact_transactions") == n_scans
