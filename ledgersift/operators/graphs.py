@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgersift.operators.skew import HotKeys, lookup
 from ledgersift.runtime import materialize
+from ledgersift.storage import RollingScratch
 
 # Rays that circle a ring of plain links never arrive, so they stop growing beyond any real path.
 _MAX_RAY_STEPS = 1 << 40
@@ -27,9 +28,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     a, b = edges.columns
     links = edges.select(F.greatest(a, b).alias("node"), F.least(a, b).alias("peer"))
-    links = materialize(links.where(F.col("node") != F.col("peer")).distinct())
+    passes = RollingScratch(edges.sparkSession)
+    links = materialize(links.where(F.col("node") != F.col("peer")).distinct(), passes)
     while not _are_stars(links):
-        links = materialize(_small_star(_large_star(links)))
+        links = materialize(_small_star(_large_star(links)), passes)
     centres = links.select("peer", "peer").distinct()
     return links.union(centres).toDF("node", "component")
 
@@ -71,17 +73,19 @@ def nearest_sources(links: DataFrame, sources: DataFrame) -> DataFrame:
     node, hub = (_vertex(name, is_hub) for name, is_hub in zip(links.columns, (False, True)))
     (source,) = sources.columns
     labels = sources.select(_vertex(source, False), F.lit(0).cast("bigint"), source)
-    labels = materialize(labels.toDF("vertex", "steps", "source"))
+    label_passes, ray_passes = (RollingScratch(links.sparkSession) for _ in range(2))
+    settled = labels = materialize(labels.toDF("vertex", "steps", "source"), label_passes)
     steps = _both_ways(materialize(links.select(node.alias("a"), hub.alias("b"))))
-    rays = _still_needed(_first_rays(steps), labels, HotKeys(steps.toDF("vertex", "end"), "vertex"))
+    rays, hot = _first_rays(steps), HotKeys(steps.toDF("vertex", "end"), "vertex")
     while True:
-        labels = _relax(labels, rays)
+        needed = lookup(rays, settled, "vertex", "left_anti", hot=hot, spread_by=["end"])
+        rays = materialize(needed, ray_passes)
+        labels = materialize(_relax(labels, rays), label_passes)
         nearest = labels.where("is_improved").agg(F.min("steps")).first()[0]
         if nearest is None:
             break
-        done = labels.where(F.col("steps") <= nearest)
-        rays = _still_needed(_doubled(rays), done, HotKeys(rays, "vertex"))
-        labels = labels.drop("is_improved")
+        settled = labels.where(F.col("steps") <= nearest)
+        rays, hot = _doubled(rays), HotKeys(rays, "vertex")
     hops = (F.col("steps") / 2).cast("int").alias("hops")
     return labels.where("NOT vertex.is_hub").select(F.col("vertex.id").alias("node"), hops, "source")
 
@@ -112,7 +116,7 @@ def _relax(labels: DataFrame, rays: DataFrame) -> DataFrame:
     offers = reached.select("vertex", F.col("steps") + F.col("length"), "source", F.lit(True))
     choices = labels.withColumn("is_improved", F.lit(False)).union(offers)
     best = F.min(F.struct("steps", "source", "is_improved")).alias("best")
-    return materialize(choices.groupBy("vertex").agg(best).select("vertex", "best.*"))
+    return choices.groupBy("vertex").agg(best).select("vertex", "best.*")
 
 
 def _doubled(rays: DataFrame) -> DataFrame:
@@ -129,7 +133,3 @@ def _doubled(rays: DataFrame) -> DataFrame:
         *(F.coalesce(f"onward.{name}", name).alias(name) for name in arrival),
         (F.col("length") + F.coalesce("onward.length", F.lit(0))).alias("length"),
     )
-
-
-def _still_needed(rays: DataFrame, settled: DataFrame, hot: HotKeys) -> DataFrame:
-    return materialize(lookup(rays, settled, "vertex", "left_anti", hot=hot, spread_by=["end"]))

@@ -14,6 +14,7 @@ from ledgersift.operators.graphs import connected_components, nearest_sources
 from ledgersift.operators.reports import fraud_transactions
 from ledgersift.operators.skew import HotKeys, lookup
 from ledgersift.runtime import materialize
+from ledgersift.storage import RollingScratch
 
 _USE = ["customer_id", "account_id"]
 
@@ -82,7 +83,7 @@ def fraud_risk_propagation(
     own = materialize(customers.select("customer_id").join(rates, "customer_id", "left").fillna(0))
     links = materialize(_weighted_links(account_uses(facts, customers, accounts), own))
     hot = {key: HotKeys(links, key) for key in _USE}
-    scores = own.withColumnRenamed("own_rate", "score")
+    scores, passes = own.withColumnRenamed("own_rate", "score"), RollingScratch(own.sparkSession)
     for step in range(1, n_steps + 1):
         values = (
             lookup(links, scores, "customer_id", hot=hot["customer_id"])
@@ -96,7 +97,7 @@ def fraud_risk_propagation(
             .agg((F.max("own_rate") * own_weight + around * (1 - own_weight)).alias("score"))
         )
         if step % _STEPS_PER_CHECKPOINT == 0:
-            scores = materialize(scores)
+            scores = materialize(scores, passes)
     return own.join(scores, "customer_id", "left").select(
         "customer_id", "own_rate", F.coalesce("score", "own_rate").alias("risk_score")
     )

@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 from ledgersift.operators.skew import lookup
 from ledgersift.runtime import is_tiny
 
-# Keys are summarised per day or per block of 2**24 ids. Keys that are scattered over more blocks
-# than the limit leave little to skip, and then everything is read.
-_ID_BLOCK_BITS = 24
+# Keys are summarised per day or per block of 2**12 ids, or if that gives too many blocks, of 2**24.
+# Keys that are scattered even more leave little to skip, and then everything is read.
+_ID_BLOCK_BITS = (12, 24)
 _MAX_BLOCKS = 10_000
 # So many of the widest gaps are skipped as well, or one stray key would span the whole history.
 _MAX_GAPS = 24
@@ -34,9 +34,12 @@ def in_range_of(rows: DataFrame, keys: DataFrame) -> DataFrame:
 def _is_near(keys: DataFrame, name: str, is_date: bool) -> Column:
     value = F.col(name)
     number, literal = (F.unix_date(value), _day) if is_date else (value, F.lit)
-    block = number if is_date else F.shiftright(number, _ID_BLOCK_BITS)
-    blocks = keys.where(value.isNotNull()).groupBy(block).agg(F.min(number), F.max(number))
-    spans = sorted((low, high) for _, low, high in blocks.take(_MAX_BLOCKS + 1))
+    for bits in (0,) if is_date else _ID_BLOCK_BITS:
+        by_block = keys.where(value.isNotNull()).groupBy(F.shiftright(number, bits))
+        blocks = by_block.agg(F.min(number), F.max(number)).take(_MAX_BLOCKS + 1)
+        if len(blocks) <= _MAX_BLOCKS:
+            break
+    spans = sorted((low, high) for _, low, high in blocks)
     if not spans or len(spans) > _MAX_BLOCKS:
         return F.lit(bool(spans))
     is_near = value.between(literal(spans[0][0]), literal(spans[-1][1]))

@@ -81,15 +81,16 @@ def use_all_cores(rows: DataFrame) -> DataFrame:
     return rows if fills_all_cores(rows) else rows.repartition(cores)
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, passes: storage.RollingScratch | None = None) -> DataFrame:
     """Compute the rows once, into the shared scratch folder.
 
     Unlike a cache the result survives lost executors, has no lineage, and has a measured size on
-    which the optimizer can base its choice of join.
+    which the optimizer can base its choice of join. In a loop, give the same ``passes`` each time,
+    and the result takes the place of the one before.
     """
     spark = rows.sparkSession
-    folder = storage.scratch_folder(spark, "step")
-    rows.write.parquet(folder)
+    with (passes or storage.RollingScratch(spark)).next_folder() as folder:
+        rows.write.parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 

@@ -204,11 +204,12 @@ class JdbcWarehouse(Warehouse):
         """Read a table in even ranges of a whole-number column, by default its first one.
 
         The outer ranges are open-ended and nulls have a reader of their own, so each row is read
-        exactly once whatever its key.
+        exactly once whatever its key. Where one value or null fills a range, several readers share
+        it by the remainders of the other whole-number columns.
         """
         whole = self.spark.read.jdbc(self.url, _checked(table), properties=self._properties)
-        candidates = (name for name, sql_type in whole.dtypes if sql_type in ("int", "bigint"))
-        split_on = split_on or next(candidates, None)
+        numbers = [name for name, sql_type in whole.dtypes if sql_type in ("int", "bigint")]
+        split_on = split_on or next(iter(numbers), None)
         if split_on is None or self.connections < 3:
             return whole
         key = self._dialect.quoteIdentifier(split_on)
@@ -216,8 +217,22 @@ class JdbcWarehouse(Warehouse):
         for low, high in pairwise([None, *self._boundaries(table, key), None]):
             start = f"{key} IS NOT NULL" if low is None else f"{key} >= {low}"
             ranges.append(start if high is None else f"{start} AND {key} < {high}")
+        if others := [self._dialect.quoteIdentifier(name) for name in numbers if name != split_on]:
+            ranges = self._shared_out(table, ranges, others)
         return self.spark.read.jdbc(self.url, table, predicates=ranges, properties=self._properties)
 
+    def _shared_out(self, table: str, ranges: list[str], columns: list[str]) -> list[str]:
+        """The conditions, with each that holds several readers' rows divided among so many."""
+        counts = (f"COUNT(CASE WHEN {own} THEN 1 END) AS n{no}" for no, own in enumerate(ranges))
+        sizes = self._summary(f"SELECT {', '.join(counts)} FROM {table}")[0]
+        conditions = []
+        for own, size in zip(ranges, sizes):
+            n = size * self.connections // max(1, sum(sizes))
+            mixed = " + ".join(f"ABS(MOD(COALESCE({name}, 0), {n}))" for name in columns)
+            parts = [f"{own} AND MOD({mixed}, {n}) = {no}" for no in range(n)]
+            conditions += parts if n > 1 else [own]
+        return conditions
+
     def _boundaries(self, table: str, key: str) -> list[int]:
         """Key values that share the rows out evenly, even if a few keys lie far from the rest."""
         n_ranges = self.connections - 1

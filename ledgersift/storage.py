@@ -136,5 +136,26 @@ def temporary_scratch(spark: SparkSession) -> Iterator[None]:
         yield
     finally:
         for folder in _scopes.pop():
-            filesystem, path = _resolve(spark, folder)
-            filesystem.delete(path, True)
+            _delete(spark, folder)
+
+
+class RollingScratch:
+    """Scratch folders for the passes of a loop, of which only the latest is worth keeping."""
+
+    def __init__(self, spark: SparkSession) -> None:
+        self._spark = spark
+        self._latest: str | None = None
+
+    @contextmanager
+    def next_folder(self) -> Iterator[str]:
+        """A new folder. Once that is filled, the one that this object gave out before is deleted."""
+        folder = scratch_folder(self._spark, "step")
+        yield folder
+        if self._latest:
+            _delete(self._spark, self._latest)
+        self._latest = folder
+
+
+def _delete(spark: SparkSession, own_folder: str) -> None:
+    filesystem, path = _resolve(spark, own_folder)
+    filesystem.delete(path, True)

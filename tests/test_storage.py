@@ -34,3 +34,11 @@ def test_only_what_was_made_within_the_scope_is_deleted(spark):
         assert all(storage.exists(spark, file) for file in files)
     assert files and not any(storage.exists(spark, file) for file in files)
     assert earlier.count() == 3
+
+
+def test_a_loop_keeps_only_its_latest_pass(spark):
+    passes = storage.RollingScratch(spark)
+    first = materialize(spark.range(3), passes)
+    files = first.inputFiles()
+    assert materialize(first.where("id > 0"), passes).count() == 2
+    assert files and not any(storage.exists(spark, file) for file in files)

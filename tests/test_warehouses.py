@@ -196,6 +196,14 @@ def test_readers_share_a_table_evenly_despite_outlying_keys(spark, database):
     assert max(shares) < len(keys) / 4
 
 
+def test_several_readers_share_the_null_key_and_a_repeated_one(spark, database):
+    rows = [fact([None, 7][no % 2], customer=-(no // 2) or None) for no in range(800)]
+    database.replace("loaded", build.facts(spark, *rows))
+    table = database.read("loaded")
+    assert_rows(table, rows)
+    assert max(n for _, n in rows_of(table.groupBy(F.spark_partition_id()).count())) <= 800 / 6
+
+
 def test_the_password_is_not_shown(spark, database, capsys):
     password = "made-up-for-this-test"
     guarded = JdbcWarehouse(spark, database.url, user="app", password=password)
