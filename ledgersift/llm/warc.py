@@ -56,7 +56,7 @@ def parse_records(raw: DataFrame) -> DataFrame:
     http = F.get("heads", 1)
     parts = parts.withColumn("warc", _fields(F.get("heads", 0)))
     block_bytes = header("content-length", "warc").try_cast("int")
-    return parts.select(
+    parsed = F.struct(
         header("warc-record-id", "warc").alias("record_id"),
         header("warc-type", "warc").alias("record_type"),
         header("warc-target-uri", "warc").alias("target_uri"),
@@ -67,6 +67,8 @@ def parse_records(raw: DataFrame) -> DataFrame:
         _fields(http).alias("headers"),
         F.substr("rest", F.lit(1), block_bytes - F.col("http_bytes") - 4).alias("payload"),
     )
+    # Filters stop at a generator. Below it, each of their terms would parse the record again.
+    return parts.select(F.inline(F.array(parsed)))
 
 
 def _fields(head: Column) -> Column:
