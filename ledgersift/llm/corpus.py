@@ -11,6 +11,9 @@ from ledgersift.runtime import materialize
 
 WORD = r"[^\x20\x09-\x0D]+"
 
+# A list of ids or hashes with no more rows than this, of at most 16 bytes each, may be broadcast.
+MAX_BROADCAST_ROWS = 2_000_000
+
 _FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -32,6 +35,16 @@ def store(rows: DataFrame) -> DataFrame:
         settings.set(_FREE_SHUFFLE_FILES, earlier)
 
 
+def key_list(keys: DataFrame) -> DataFrame:
+    """`store` fixed-width rows that are to meet the texts, and have them broadcast if they are few.
+
+    Shuffling a corpus costs so much more than most joins that this pays well beyond Spark's own
+    limit. A longer list is joined like any other table.
+    """
+    stored = store(keys)
+    return F.broadcast(stored) if stored.count() <= MAX_BROADCAST_ROWS else stored
+
+
 def text() -> Column:
     """The document's text, with null as the empty text."""
     return F.coalesce(F.col("text").cast("string"), F.lit(""))

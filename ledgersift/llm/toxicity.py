@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 
 from ledgersift.functions.columns import spare_name
 from ledgersift.llm import corpus
-from ledgersift.llm.corpus import store
 from ledgersift.llm.dictionaries import Dictionaries, train_dictionaries
 from ledgersift.runtime import use_all_cores
 
@@ -69,7 +68,7 @@ def fit_toxicity(
     """
     marks = labels.select("doc_id", F.col("toxic").cast("boolean")).dropna()
     marks = marks.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    marks = store(marks.join(docs.select("doc_id"), "doc_id", "left_semi"))
+    marks = corpus.key_list(marks.join(docs.select("doc_id"), "doc_id", "left_semi"))
     texts = docs.select("doc_id", corpus.text().alias("text"))
     sample = _sample(texts, marks, sample_docs, sample_bytes)
     dictionaries = train_dictionaries(sample[True], sample[False])
