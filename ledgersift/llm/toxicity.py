@@ -12,13 +12,14 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgersift.functions.columns import spare_name
 from ledgersift.llm import corpus
+from ledgersift.llm.corpus import store
 from ledgersift.llm.dictionaries import Dictionaries, train_dictionaries
-from ledgersift.runtime import use_all_cores
+from ledgersift.runtime import small_table, use_all_cores
 
 # Calibration chooses among the margins of 0 to 3 bytes.
 _N_MARGINS = 4
@@ -79,16 +80,21 @@ def fit_toxicity(
 def _sample(
     texts: DataFrame, marks: DataFrame, n_docs: int, n_bytes: int
 ) -> dict[bool, list[bytes]]:
-    by_class = Window.partitionBy("toxic")
-    draw = F.row_number().over(by_class.orderBy(F.xxhash64("doc_id"), "doc_id"))
-    drawn = marks.withColumn("draw", draw).where(F.col("draw") <= n_docs)
-    size = F.octet_length("text")
-    examples = texts.join(F.broadcast(drawn), "doc_id").where(size <= n_bytes / 2)
-    distinct = examples.groupBy("toxic", "text").agg(F.min("draw").alias("draw"))
-    counted = distinct.withColumn("so_far", F.sum(size).over(by_class.orderBy("draw")))
-    chosen = counted.where(F.col("so_far") <= n_bytes).select("draw", "toxic", corpus.text_bytes())
+    """The first distinct texts of each class, in an order drawn from their ids, that fit."""
+    draw = F.xxhash64("doc_id").alias("draw")
+    drawn = [marks.where(F.col("toxic") == own).orderBy(draw).limit(n_docs) for own in (True, False)]
+    candidates = texts.join(F.broadcast(drawn[0].union(drawn[1])), "doc_id")
+    examples = store(candidates.groupBy(draw, "toxic").agg(F.min("text").alias("text")))
+    sizes = examples.select("draw", "toxic", F.octet_length("text"), F.xxhash64("text"))
+    room, chosen = {True: n_bytes, False: n_bytes}, {}
+    for place, is_toxic, size, content in sorted(sizes.collect()):
+        if size <= room[is_toxic] and content not in chosen:
+            room[is_toxic] -= size
+            chosen[content] = (place,)
+    places = small_table(texts.sparkSession, list(chosen.values()), "draw bigint")
+    fetched = examples.join(F.broadcast(places), "draw").select("draw", "toxic", corpus.text_bytes())
     sample = {True: [], False: []}
-    for _, is_toxic, text in sorted(chosen.collect()):
+    for _, is_toxic, text in sorted(fetched.collect()):
         sample[is_toxic].append(bytes(text))
     return sample
 
