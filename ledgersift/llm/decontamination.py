@@ -21,8 +21,9 @@ from ledgersift.llm.corpus import store
 from ledgersift.operators.skew import lookup
 from ledgersift.runtime import use_all_cores
 
-# Runs of ASCII letters, digits and characters beyond ASCII.
-WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+# Runs of ASCII letters, digits and characters beyond ASCII. The JVM looks single characters up in a
+# table, which is several times faster than testing the ranges that they form.
+WORD = "[^" + "".join(rf"\x{code:02X}" for code in range(128) if not chr(code).isalnum()) + "]+"
 # A benchmark with no more fingerprints than this, of 12 bytes each, is sent to every executor.
 # Beyond it the documents' fingerprints are shuffled instead.
 MAX_BROADCAST_FINGERPRINTS = 2_000_000
