@@ -61,11 +61,11 @@ def drop_contaminated(
     return clean.select(*map(named, docs.columns))
 
 
-def winnow(worded: DataFrame, span: int, gram_words: int) -> DataFrame:
+def winnow(worded: DataFrame, span: int, gram_words: int, context_words: int = 0) -> DataFrame:
     """The other columns with each ``fingerprint`` of the ``words``, and where it ``first`` holds.
 
     A fingerprint stands for the stretches from that one on for as long as its gram is their leftmost
-    smallest.
+    smallest. Its ``context`` is so many words from there on.
     """
     gram = min(gram_words, span)
     words, hashes, minima = map(F.col, ("words", "hashes", "minima"))
@@ -77,15 +77,14 @@ def winnow(worded: DataFrame, span: int, gram_words: int) -> DataFrame:
 
     def if_new(minimum: Column, at: Column) -> Column:
         is_new = (at == 0) | (minimum != minima[at - 1]) | (minimum == hashes[at - 1])
-        return F.when(is_new, minimum)
+        context = _phrase(at, F.lit(context_words), context_words).alias("context")
+        return F.when(is_new, F.struct(minimum.alias("fingerprint"), at.alias("first"), context))
 
-    # An inner explode would add a filter into which the optimizer copies all of these expressions.
-    picked = F.posexplode_outer(F.transform(minima, if_new)).alias("first", "fingerprint")
+    lowest = over_runs(hashes, span - gram + 1, F.least) if span > gram else hashes
     return (
         worded.withColumn("hashes", over_runs(words, gram, F.xxhash64))
-        .withColumn("minima", over_runs(hashes, span - gram + 1, F.least) if span > gram else hashes)
-        .select(*worded.drop("words").columns, picked)
-        .where(F.col("fingerprint").isNotNull())
+        .withColumn("minima", lowest)
+        .select(*worded.drop("words").columns, F.inline(F.array_compact(F.transform(minima, if_new))))
     )
 
 
@@ -101,7 +100,7 @@ def _words() -> Column:
 
 def _phrase(start: Column, length: Column, max_length: int) -> Column:
     """So many ``words`` from ``start`` on. Unlike a slice, this does not copy the whole array."""
-    chosen = (F.when(length > n, F.col("words")[start + n]) for n in range(max_length))
+    chosen = (F.when(length > n, F.get("words", start + n)) for n in range(max_length))
     return F.concat_ws(" ", *chosen)
 
 
@@ -111,17 +110,14 @@ def _overlaps(docs: DataFrame, benchmark: DataFrame, window: int, gram: int) ->
         raise ValueError("windows and grams must have at least one word")
     items = store(benchmark.select("item_id", _words()))
     items = items.withColumn("length", F.least(F.size("words"), F.lit(window))).where("length > 0")
-    texts = docs.select(_row().alias("row"), "text")
-    worded = use_all_cores(texts).select("row", _words())
+    worded = use_all_cores(docs.select("doc_id", "text")).select(_row().alias("row"), _words())
 
     # Short items need denser fingerprints. Lengths within a factor of two share one pass.
     span = F.when(F.col("length") == window, window).otherwise(2 ** F.floor(F.log2("length")))
     spans = [int(own) for (own,) in items.select(span).distinct().collect()] or [window]
-    hits = (_hits(worded, items.where(span == own), own, gram) for own in sorted(spans))
-    around = F.collect_set(F.struct("start", "length")).alias("around")
-    suspects = store(reduce(DataFrame.union, hits).groupBy("row").agg(around))
+    hits = (_extended_hits(worded, items.where(span == own), own, gram, window) for own in spans)
+    extended = store(reduce(DataFrame.union, hits))
 
-    extended = store(_extend(texts.join(suspects, "row"), window))
     starts = F.sequence(F.lit(0), F.size("words") - F.col("length"))
     phrases = F.transform(starts, lambda start: _phrase(start, F.col("length"), window))
     windows = items.select("item_id", F.explode(F.array_distinct(phrases)).alias("phrase"))
@@ -129,24 +125,29 @@ def _overlaps(docs: DataFrame, benchmark: DataFrame, window: int, gram: int) ->
     return store(corpus.merge_spans(lookup(extended, store(windows), "phrase"), "row", item_ids))
 
 
-def _hits(worded: DataFrame, items: DataFrame, span: int, gram: int) -> DataFrame:
-    """``(row, start, length)`` for the windows that begin with a fingerprint of these items."""
-    known = winnow(items.select("length", "words"), span, gram).drop("first")
+def _extended_hits(
+    worded: DataFrame, items: DataFrame, span: int, gram: int, window: int
+) -> DataFrame:
+    """``(row, start, end, phrase)`` for the windows that begin with a fingerprint of these items.
+
+    Fingerprints carry the words that extending them needs, so no text is fetched a second time.
+    """
+    known = winnow(items.select("length", "words"), span, gram).select("fingerprint", "length")
     known = store(known.distinct())
     if known.count() <= MAX_BROADCAST_FINGERPRINTS:
         known = F.broadcast(known)
-    starts = F.sequence("first", F.col("first") + max(0, span - gram))
-    hits = winnow(worded, span, gram).join(known, "fingerprint")
-    return hits.select("row", F.explode(starts).alias("start"), "length")
-
-
-def _extend(suspects: DataFrame, max_length: int) -> DataFrame:
-    """``(row, start, end, phrase)`` for each of the windows ``around`` a row's hits."""
-
-    def spelled_out(hit: Column) -> Column:
-        phrase = _phrase(hit.start, hit.length, max_length).alias("phrase")
-        return F.struct(hit.start.alias("start"), (hit.start + hit.length).alias("end"), phrase)
-
-    within = F.filter("around", lambda hit: hit.start + hit.length <= F.size("words"))
-    worded = suspects.select("row", "around", _words())
-    return worded.select("row", F.inline(F.transform(within, spelled_out)))
+    max_shift, max_length = max(0, span - gram), min(2 * span - 1, window)
+    shift, length = F.col("shift"), F.col("length")
+    return (
+        winnow(worded, span, gram, context_words=max_shift + max_length)
+        .join(known, "fingerprint")
+        .withColumn("words", F.split("context", " "))
+        .withColumn("shift", F.explode(F.lit(list(range(max_shift + 1)))))
+        .where(shift + length <= F.size("words"))
+        .select(
+            "row",
+            (F.col("first") + shift).alias("start"),
+            (F.col("first") + shift + length).alias("end"),
+            _phrase(shift, length, max_length).alias("phrase"),
+        )
+    )
