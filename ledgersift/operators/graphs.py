@@ -31,26 +31,27 @@ def connected_components(edges: DataFrame) -> DataFrame:
     passes = RollingScratch(edges.sparkSession)
     links = materialize(links.where(F.col("node") != F.col("peer")).distinct(), passes)
     while not _are_stars(links):
-        links = materialize(_small_star(_large_star(links)), passes)
+        hot = HotKeys(_both_ways(links), "node")
+        links = materialize(_small_star(_large_star(links, hot), hot), passes)
     centres = links.select("peer", "peer").distinct()
     return links.union(centres).toDF("node", "component")
 
 
-def _with_lowest_peer(links: DataFrame) -> DataFrame:
+def _with_lowest_peer(links: DataFrame, hot: HotKeys) -> DataFrame:
     lowest = links.groupBy("node").agg(F.min("peer").alias("lowest"))
-    return lookup(links, lowest, "node")
+    return lookup(links, lowest, "node", hot=hot)
 
 
-def _large_star(links: DataFrame) -> DataFrame:
+def _large_star(links: DataFrame, hot: HotKeys) -> DataFrame:
     """Point each node's larger neighbours at the smallest node of its neighbourhood."""
-    upward = _with_lowest_peer(_both_ways(links)).where(F.col("peer") > F.col("node"))
+    upward = _with_lowest_peer(_both_ways(links), hot).where(F.col("peer") > F.col("node"))
     return upward.select("peer", F.least("node", "lowest")).toDF("node", "peer")
 
 
-def _small_star(links: DataFrame) -> DataFrame:
+def _small_star(links: DataFrame, hot: HotKeys) -> DataFrame:
     """Point each node and its smaller neighbours at the smallest of them."""
     moved = F.when(F.col("peer") == F.col("lowest"), F.col("node")).otherwise(F.col("peer"))
-    return _with_lowest_peer(links).select(moved, "lowest").toDF("node", "peer").distinct()
+    return _with_lowest_peer(links, hot).select(moved, "lowest").toDF("node", "peer").distinct()
 
 
 def _are_stars(links: DataFrame) -> bool:
@@ -86,8 +87,8 @@ def nearest_sources(links: DataFrame, sources: DataFrame) -> DataFrame:
             break
         settled = labels.where(F.col("steps") <= nearest)
         rays, hot = _doubled(rays), HotKeys(rays, "vertex")
-    hops = (F.col("steps") / 2).cast("int").alias("hops")
-    return labels.where("NOT vertex.is_hub").select(F.col("vertex.id").alias("node"), hops, "source")
+    nodes = labels.where("NOT vertex.is_hub")
+    return nodes.selectExpr("vertex.id AS node", "int(steps / 2) AS hops", "source")
 
 
 def _vertex(name: str, is_hub: bool) -> Column:

@@ -36,7 +36,7 @@ def mine_fraud_rules(
     min_per_mille: int = 5,
     min_lift: int = 2,
 ) -> DataFrame:
-    """The rules, each a value for some of the `TRAITS` and null for the rest, that are worth having.
+    """The rules worth having, each with a value for some of the `TRAITS` and null for the rest.
 
     A rule must catch ``min_frauds`` and ``min_per_mille`` of all frauds. Its fraud share must be
     ``min_lift`` times that of all labelled facts, and above that of every simpler rule within it.
@@ -54,14 +54,14 @@ def mine_fraud_rules(
     # A simpler rule that is as good also passes all those bounds, so it is among these.
     rivals = rules.select("rule", F.struct(*_COUNTS).alias("rival"))
     is_as_good = _exact(F.col("rival.fraud_txn")) * total >= frauds * F.col("rival.total_txn")
-    fraud_share = F.col("fraud_txn") / F.col("total_txn")
+    lift = F.col("fraud_txn") / F.col("total_txn") * n_facts / max(1, n_frauds)
     return (
         _with_each_rule(rules.select("rule.*", *_COUNTS))
         .join(rivals, "rule")
         .groupBy(*TRAITS, *_COUNTS)
         .agg(F.count_if(is_as_good).alias("n_as_good"))
         .where("n_as_good = 1")
-        .select(*TRAITS, *_COUNTS, F.try_divide(fraud_share * n_facts, F.lit(n_frauds)).alias("lift"))
+        .select(*TRAITS, *_COUNTS, lift.alias("lift"))
     )
 
 

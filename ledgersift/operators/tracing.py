@@ -1,9 +1,9 @@
 """Following fraudulent deposits out of their accounts, first in, first out.
 
 Lay an account's deposits end to end on a line. First in, first out then means that its withdrawals
-cover that line from the start, also end to end, and a withdrawal takes from a deposit as much as the
-two overlap. Running totals give both kinds of stretch, so no account is walked through row by row,
-and a busy one is sorted in slices.
+cover that line from the start, also end to end, and a withdrawal takes from a deposit as much as
+the two overlap. Running totals give both kinds of stretch, so no account is walked through row by
+row, and a busy one is sorted in slices.
 """
 
 from __future__ import annotations
@@ -28,9 +28,9 @@ Grouping = Callable[..., SortedGroups]
 def trace_fraud_funds(facts: DataFrame, dates: DataFrame) -> DataFrame:
     """What each withdrawal took of each fraudulent deposit, and in a row without one, what is left.
 
-    Only facts with a unique id, an account, a day and a finite amount count, in order of day and id.
-    Accounts start empty, and what a withdrawal cannot take is ignored. Sums are exact to the cent;
-    an amount of 10**28 or more cannot be held that way and counts as infinite.
+    Only facts with a unique id, an account, a day and a finite amount count, in order of day and
+    id. Accounts start empty, and what a withdrawal cannot take is ignored. Sums are exact to the
+    cent; an amount of 10**28 or more cannot be held that way and counts as infinite.
     """
     cents = amounts.to_cents("amount").try_cast("decimal(30, 2)")
     unique = with_key_faults(facts, "transaction_id").where(F.col(REASONS).isNull())

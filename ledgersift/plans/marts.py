@@ -36,8 +36,9 @@ class DailySegmentMart:
     """Volume per day and risk segment, kept current from the change feed without rebuilding.
 
     A batch takes its transactions' old shares out of their cells and adds the new ones. The build
-    stores every transaction's share, bucketed by id, so a batch neither reads the facts nor shuffles
-    more than its own ids. The mart needs the same ``facts`` and ``customers`` as long as it lives.
+    stores every transaction's share, bucketed by id, so a batch neither reads the facts nor
+    shuffles more than its own ids. The mart needs the same ``facts`` and ``customers`` as long as
+    it lives.
     """
 
     def __init__(self, facts: DataFrame, customers: DataFrame, root: str) -> None:

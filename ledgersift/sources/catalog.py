@@ -21,8 +21,8 @@ from ledgersift.sources.warehouse import Warehouse
 class CatalogWarehouse(Warehouse):
     """Parquet tables under ``folder``, which SQL can query as ``database.table``.
 
-    Every load goes to a new version folder. Once all its tables are written, one manifest makes them
-    current, and the catalog is pointed at them. A failed load thus changes nothing.
+    Every load goes to a new version folder. Once all its tables are written, one manifest makes
+    them current, and the catalog is pointed at them. A failed load thus changes nothing.
 
     The catalog cannot enforce keys, so they are recorded as table properties and checked by jobs.
     """

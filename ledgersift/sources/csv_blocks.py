@@ -81,7 +81,7 @@ def summarise(parts: Iterable[Lines], limit: int) -> dict:
 
 
 def link(summaries: Iterable[dict], limit: int) -> list[dict]:
-    """For a file's blocks in order: their `Edges`, and the crossing ``record`` that ends in each."""
+    """For a file's blocks in order, their `Edges` and the crossing ``record`` ending in each."""
     linked, crossed, record = [], [], b""
     in_quotes = is_past_header = False
     for summary in summaries:

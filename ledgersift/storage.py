@@ -148,7 +148,7 @@ class RollingScratch:
 
     @contextmanager
     def next_folder(self) -> Iterator[str]:
-        """A new folder. Once that is filled, the one that this object gave out before is deleted."""
+        """A new folder. Once it is filled, the one that this object gave out before goes."""
         folder = scratch_folder(self._spark, "step")
         yield folder
         if self._latest:

@@ -66,8 +66,9 @@ class FraudScores(FeedJob):
 class FraudConfirmations(FeedJob):
     """Matches a booking that passed unflagged with each update that flags it soon enough.
 
-    Either may arrive first: a match is made in the batch that brings the second of the two. Only the
-    messages of the batch's transactions, published within ``max_delay`` of it, are looked at again.
+    Either may arrive first: a match is made in the batch that brings the second of the two. Only
+    the messages of the batch's transactions, published within ``max_delay`` of it, are looked at
+    again.
     """
 
     def __init__(
@@ -101,7 +102,7 @@ class FraudConfirmations(FeedJob):
         """Messages meet within periods of ``max_delay``, so far-apart uses of an id never pair."""
         period_days = F.extract(F.lit("DAY"), self._max_delay) + 1
         period = F.floor(F.unix_date("sent_on") / period_days)
-        bookings = with_bookings.where("NOT is_fraud").withColumnRenamed("message_id", "booking_id")
+        bookings = with_bookings.where("NOT is_fraud").withColumn("period", period)
         confirmations = with_confirmations.where("is_fraud").select(
             "transaction_id",
             F.explode(F.array(period - 1, period)).alias("period"),
@@ -110,7 +111,8 @@ class FraudConfirmations(FeedJob):
         )
         delay = F.col("confirmed_at") - F.col("published_at")
         return (
-            lookup(bookings.withColumn("period", period), confirmations, ["transaction_id", "period"])
+            lookup(bookings, confirmations, ["transaction_id", "period"])
+            .withColumnRenamed("message_id", "booking_id")
             .where(delay.between(F.lit(timedelta(0)), self._max_delay))
             .withColumn("delay_seconds", delay.cast("bigint"))
         )

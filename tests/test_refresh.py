@@ -98,6 +98,14 @@ def test_raw_and_bronze_take_any_columns(spark, tmp_path, root):
     assert (bronze.columns, rows_of(bronze)) == (["unit price", "a.b"], [("1", "x")])
 
 
+def test_columns_beyond_the_known_ones_are_loaded_in_inferred_types(spark, source, root):
+    Path(source).write_text(f"{build.HEADER},fee,branch no\n1,1,10,20240105,5,0,7,0.5,12")
+    warehouse = CatalogWarehouse.scratch(spark)
+    refresh.full_refresh(source, root, warehouse)
+    extras = [("memo", "string"), ("fee", "double"), ("branch no", "bigint")]
+    assert warehouse.read(FACTS.name).dtypes[-3:] == extras
+
+
 def test_a_run_to_gold_resumes_at_its_first_unfinished_layer(spark, source, root):
     def run() -> dict[str, int]:
         return dict(rows_of(layers.source_to_gold(spark, source, build.dimensions(spark), root)))
