@@ -8,8 +8,9 @@ batches of equal bytes.
 from __future__ import annotations
 
 import math
+import os
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from itertools import pairwise
 from pathlib import Path
 
@@ -29,44 +30,44 @@ _BEFORE_SPACE = re.compile(r"(?<=[\w!-~])(?= \w)")
 _AT_SPACE = re.compile(r"(?<=[\w!-~]) (?=\w)")
 _PROBE = "It's 1 of the café's 22 \"signs\", n° 3.  Or not\n\tat all: 文字 x"
 
+Encoder = tokenizers.Tokenizer | sentencepiece.SentencePieceProcessor
 
-class _JsonEncoder:
-    """A ``tokenizers`` file. ``boundary`` is ``None`` unless its pre-tokenizer cuts at spaces."""
 
-    def __init__(self, vocabulary: bytes) -> None:
-        self._tokenizer = tokenizers.Tokenizer.from_buffer(vocabulary)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        added = self._tokenizer.get_added_tokens_decoder().values()
-        spans_spaces = any(" " in token.content or token.rstrip for token in added)
-        piecewise = [word for piece in _BEFORE_SPACE.split(_PROBE) for word in self._words(piece)]
-        is_safe = piecewise == self._words(_PROBE) and not spans_spaces
-        self.boundary = _BEFORE_SPACE if is_safe else None
+def _load_json(path: Path) -> tuple[Encoder, re.Pattern | None]:
+    """A ``tokenizers`` file, and its safe boundary if its pre-tokenizer cuts at spaces."""
+    tokenizer = tokenizers.Tokenizer.from_buffer(path.read_bytes())
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
 
-    def _words(self, text: str) -> list[str]:
-        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+    def words(text: str) -> list[str]:
+        normalizer, splitter = tokenizer.normalizer, tokenizer.pre_tokenizer
         text = text if normalizer is None else normalizer.normalize_str(text)
         return [text] if splitter is None else [word for word, _ in splitter.pre_tokenize_str(text)]
 
-    def lengths(self, texts: list[str]) -> list[int]:
-        return list(map(len, self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)))
+    added = tokenizer.get_added_tokens_decoder().values()
+    spans_spaces = any(" " in token.content or token.rstrip for token in added)
+    piecewise = [word for piece in _BEFORE_SPACE.split(_PROBE) for word in words(piece)]
+    return tokenizer, _BEFORE_SPACE if piecewise == words(_PROBE) and not spans_spaces else None
 
 
-class _ModelEncoder:
-    """A ``sentencepiece`` file. ``boundary`` is ``None`` unless spaces only begin its pieces."""
+def _load_model(path: Path) -> tuple[Encoder, re.Pattern | None]:
+    """A ``sentencepiece`` file, and its safe boundary if spaces only begin its pieces."""
+    model = sentencepiece.SentencePieceProcessor(model_proto=path.read_bytes())
+    pieces = model.id_to_piece(list(range(model.get_piece_size())))
+    spans_spaces = any("▁" in piece.lstrip("▁") for piece in pieces)
+    piecewise = [token for piece in _AT_SPACE.split(_PROBE) for token in model.encode(piece)]
+    return model, _AT_SPACE if piecewise == model.encode(_PROBE) and not spans_spaces else None
 
-    def __init__(self, vocabulary: bytes) -> None:
-        self._model = model = sentencepiece.SentencePieceProcessor(model_proto=vocabulary)
-        pieces = model.id_to_piece(list(range(model.get_piece_size())))
-        spans_spaces = any("▁" in piece.lstrip("▁") for piece in pieces)
-        piecewise = [token for piece in _AT_SPACE.split(_PROBE) for token in model.encode(piece)]
-        self.boundary = _AT_SPACE if piecewise == model.encode(_PROBE) and not spans_spaces else None
 
-    def lengths(self, texts: list[str]) -> list[int]:
-        return list(map(len, self._model.encode(texts, num_threads=1)))
+_LOADERS = {".json": _load_json, ".model": _load_model}
 
 
-_ENCODERS = {".json": _JsonEncoder, ".model": _ModelEncoder}
+def _lengths(encoder: Encoder, texts: list[str]) -> list[int]:
+    """Encode on the task's own core. Further threads would each keep a cache of their own."""
+    if isinstance(encoder, tokenizers.Tokenizer):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        return list(map(len, encoder.encode_batch_fast(texts, add_special_tokens=False)))
+    return list(map(len, encoder.encode(texts, num_threads=1)))
 
 
 def count_tokens(
@@ -74,7 +75,7 @@ def count_tokens(
 ) -> DataFrame:
     """Every row with ``n_bytes`` and ``n_tokens`` of its text, without any added special tokens.
 
-    ``tokenizer_file`` is a ``.json`` or ``.model`` file on this machine; it is sent to the tasks.
+    ``tokenizer_file`` is a ``.json`` or ``.model`` file on this machine; each worker gets it once.
     A text is cut at the first safe boundary after every ``piece_length`` characters. One without
     such a boundary is encoded whole, so counts never depend on the two sizes.
 
@@ -82,24 +83,22 @@ def count_tokens(
     named ``n_bytes`` or ``n_tokens`` are replaced and all others kept. No rows give no rows.
     """
     path = Path(tokenizer_file)
-    if path.suffix not in _ENCODERS:
-        raise ValueError(f"{path.name} is not a tokenizer file ending in {' or '.join(_ENCODERS)}")
-    load = _ENCODERS[path.suffix]
-    vocabulary = docs.sparkSession.sparkContext.broadcast(path.read_bytes())
+    if path.suffix not in _LOADERS:
+        raise ValueError(f"{path.name} is not a tokenizer file ending in {' or '.join(_LOADERS)}")
+    encoder, boundary = _LOADERS[path.suffix](path)
+    shared = docs.sparkSession.sparkContext.broadcast(encoder)
 
     @F.arrow_udf("bigint")
-    def token_count(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = load(vocabulary.value)
-        for texts in batches:
-            rows, pieces = [], []
-            for row, text in enumerate(texts):
-                own = split(text.as_py().decode(errors="replace"), encoder.boundary, piece_length)
-                pieces += own
-                rows += [row] * len(own)
-            counts = np.zeros(len(texts), np.int64)
-            for batch in even_batches([len(piece.encode()) for piece in pieces], batch_bytes):
-                np.add.at(counts, rows[batch], encoder.lengths(pieces[batch]))
-            yield pa.array(counts)
+    def token_count(texts: pa.Array) -> pa.Array:
+        rows, pieces = [], []
+        for row, text in enumerate(texts):
+            own = split(text.as_py().decode(errors="replace"), boundary, piece_length)
+            pieces += own
+            rows += [row] * len(own)
+        counts = np.zeros(len(texts), np.int64)
+        for batch in even_batches([len(piece.encode()) for piece in pieces], batch_bytes):
+            np.add.at(counts, rows[batch], _lengths(shared.value, pieces[batch]))
+        return pa.array(counts)
 
     n_bytes = F.octet_length(corpus.text()).cast("bigint")
     counts = {"n_bytes": n_bytes, "n_tokens": token_count(corpus.text_bytes())}
