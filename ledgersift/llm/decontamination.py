@@ -24,9 +24,6 @@ from ledgersift.runtime import use_all_cores
 # Runs of ASCII letters, digits and characters beyond ASCII. The JVM looks single characters up in a
 # table, which is several times faster than testing the ranges that they form.
 WORD = "[^" + "".join(rf"\x{code:02X}" for code in range(128) if not chr(code).isalnum()) + "]+"
-# A benchmark with no more fingerprints than this, of 12 bytes each, is sent to every executor.
-# Beyond it the documents' fingerprints are shuffled instead.
-MAX_BROADCAST_FINGERPRINTS = 2_000_000
 
 
 def find_contamination(
@@ -57,7 +54,7 @@ def drop_contaminated(
     """The rows in which `find_contamination` finds nothing, with all their columns."""
     row = spare_name("_row", docs)
     found = _overlaps(docs, benchmark, window_words, gram_words).select(F.col("row").alias(row))
-    clean = docs.withColumn(row, _row()).join(found, row, "left_anti")
+    clean = docs.withColumn(row, _row()).join(corpus.key_list(found), row, "left_anti")
     return clean.select(*map(named, docs.columns))
 
 
@@ -133,14 +130,11 @@ def _extended_hits(
     Fingerprints carry the words that extending them needs, so no text is fetched a second time.
     """
     known = winnow(items.select("length", "words"), span, gram).select("fingerprint", "length")
-    known = store(known.distinct())
-    if known.count() <= MAX_BROADCAST_FINGERPRINTS:
-        known = F.broadcast(known)
     max_shift, max_length = max(0, span - gram), min(2 * span - 1, window)
     shift, length = F.col("shift"), F.col("length")
     return (
         winnow(worded, span, gram, context_words=max_shift + max_length)
-        .join(known, "fingerprint")
+        .join(corpus.key_list(known.distinct()), "fingerprint")
         .withColumn("words", F.split("context", " "))
         .withColumn("shift", F.explode(F.lit(list(range(max_shift + 1)))))
         .where(shift + length <= F.size("words"))

@@ -58,7 +58,7 @@ class Mix:
         middle = F.floor(F.col("size") / 2) - F.col("first_word")
         uses = self.segments.where((middle >= 0) & (middle < F.col("n_words")))
         n_uses = spare_name("_n_uses", docs)
-        counts = store(uses.groupBy("doc_id").agg(F.count("*").alias(n_uses)))
+        counts = corpus.key_list(uses.groupBy("doc_id").agg(F.count("*").alias(n_uses)))
         used = corpus.one_row_per_id(docs).join(counts, "doc_id")
         repeated = used.withColumn(n_uses, F.explode(F.sequence(F.lit(1), F.col(n_uses))))
         return repeated.select(*map(named, docs.columns))

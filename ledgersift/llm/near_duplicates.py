@@ -66,7 +66,7 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """The row of each document that `find_near_duplicates` keeps, and the rows without an id."""
     found = find_near_duplicates(docs, similarity, shingle_words)
-    copies = store(found.where(~F.col("kept")).select("doc_id"))
+    copies = corpus.key_list(found.where(~F.col("kept")).select("doc_id"))
     kept = corpus.one_row_per_id(docs).join(copies, "doc_id", "left_anti")
     return kept.select(*map(named, docs.columns))
 

@@ -7,7 +7,7 @@ import re
 
 import pytest
 
-from ledgersift.llm import corpus, decontamination, queries
+from ledgersift.llm import corpus, queries
 from ledgersift.llm.decontamination import drop_contaminated, find_contamination, winnow
 from ledgersift.runtime import small_table
 from tests.compare import assert_matches_sql, assert_rows
@@ -51,7 +51,7 @@ def test_about_two_grams_in_seven_are_kept(spark):
 def test_repetitive_texts_and_a_benchmark_too_large_to_broadcast(
     spark, monkeypatch, alphabet, lengths
 ):
-    monkeypatch.setattr(decontamination, "MAX_BROADCAST_FINGERPRINTS", 0)
+    monkeypatch.setattr(corpus, "MAX_BROADCAST_ROWS", 0)
     draw = random.Random(1)
     items = list(enumerate(" ".join(draw.choices(alphabet, k=n)) for n in list(lengths) * 3))
     items += [(90, "a " * 12), (91, "a b " * 6)]
