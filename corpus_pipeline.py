@@ -3,7 +3,7 @@
     spark-submit corpus_pipeline.py TABLES OUTPUT
 
 ``TABLES`` holds ``documents``, ``labels`` and ``benchmark``. Every stage keeps the columns that it
-is given, whatever their names, and gives no rows for no rows. Texts are judged whole, never changed.
+is given, whatever their names, and gives no rows for no rows. Texts stay whole and unchanged.
 """
 
 from __future__ import annotations

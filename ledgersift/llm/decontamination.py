@@ -32,13 +32,13 @@ def find_contamination(
     """``(doc_id, n_words, spans, item_ids)`` per row of ``docs``.
 
     A window is ``window_words`` consecutive words of a benchmark item, or all of a shorter item.
-    A-Z are lower-cased. ``spans`` are the maximal runs of the document's words, counted from 0, that
-    lie in some window, and ``item_ids`` the sorted items with such a window. None is overlooked,
-    whatever ``gram_words`` is.
+    A-Z are lower-cased. ``spans`` are the maximal runs of the document's words, counted from 0,
+    that lie in some window, and ``item_ids`` the sorted items with such a window. None is
+    overlooked, whatever ``gram_words`` is.
 
-    Null and empty texts have no words, on either side, and long ones count whole. Each row is judged
-    by itself, even if repeated or without an id. An item without an id hits words but is not listed.
-    Other columns are ignored. No rows give no rows, and no items no hits.
+    Null and empty texts have no words, on either side, and long ones count whole. Each row is
+    judged by itself, even if repeated or without an id. An item without an id hits words but is not
+    listed. Other columns are ignored. No rows give no rows, and no items no hits.
     """
     found = _overlaps(docs, benchmark, window_words, gram_words)
     counted = use_all_cores(docs.select("doc_id", "text")).select(
@@ -61,8 +61,8 @@ def drop_contaminated(
 def winnow(worded: DataFrame, span: int, gram_words: int, context_words: int = 0) -> DataFrame:
     """The other columns with each ``fingerprint`` of the ``words``, and where it ``first`` holds.
 
-    A fingerprint stands for the stretches from that one on for as long as its gram is their leftmost
-    smallest. Its ``context`` is so many words from there on.
+    A fingerprint stands for the stretches from that one on for as long as its gram is their
+    leftmost smallest. Its ``context`` is so many words from there on.
     """
     gram = min(gram_words, span)
     words, hashes, minima = map(F.col, ("words", "hashes", "minima"))
@@ -78,10 +78,11 @@ def winnow(worded: DataFrame, span: int, gram_words: int, context_words: int = 0
         return F.when(is_new, F.struct(minimum.alias("fingerprint"), at.alias("first"), context))
 
     lowest = over_runs(hashes, span - gram + 1, F.least) if span > gram else hashes
+    picked = F.array_compact(F.transform(minima, if_new))
     return (
         worded.withColumn("hashes", over_runs(words, gram, F.xxhash64))
         .withColumn("minima", lowest)
-        .select(*worded.drop("words").columns, F.inline(F.array_compact(F.transform(minima, if_new))))
+        .select(*worded.drop("words").columns, F.inline(picked))
     )
 
 

@@ -76,12 +76,13 @@ def plan_mix(
     """Plan a mix of ``share`` times the corpus's words, with each ``source`` at its target.
 
     Targets follow `source_targets` and are met to the nearest word. The shards' numbers of blocks
-    are at most one apart. The same rows and ``seed`` give the same mix, however they are partitioned.
+    are at most one apart. The same rows and ``seed`` give the same mix, however they are
+    partitioned.
 
-    Null is a source like any other, and a source without a weight is left out. Null, empty and blank
-    texts have no words to take; a long text fills many blocks. Rows without an id take no part, and
-    rows that share one count once (see `corpus.one_row_per_id`). Other columns are ignored. No rows
-    give an empty mix.
+    Null is a source like any other, and a source without a weight is left out. Null, empty and
+    blank texts have no words to take; a long text fills many blocks. Rows without an id take no
+    part, and rows that share one count once (see `corpus.one_row_per_id`). Other columns are
+    ignored. No rows give an empty mix.
     """
     spark = docs.sparkSession
     sizes = corpus.identified(docs).select("doc_id", "source", corpus.word_count().alias("size"))

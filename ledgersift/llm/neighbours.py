@@ -24,8 +24,8 @@ def build_index(vectors: DataFrame, shard_values: int = 1 << 19) -> DataFrame:
     """A stored table of trees, one per row, over every usable ``(vec_id, embedding)``.
 
     A tree holds about ``shard_values`` components in all. Rows without an id take no part, nor do
-    vectors that are null, zero, or hold a null or non-finite component. Repeated rows count once.
-    Other columns are ignored.
+    vectors that are null, zero, or hold a null or non-finite component. Repeated rows count once,
+    and different vectors under one id each count. Other columns are ignored.
     """
 
     def build(shard: pa.Table) -> pa.Table:

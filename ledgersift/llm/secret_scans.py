@@ -86,8 +86,8 @@ class SecretLedger:
         ``origin`` holds the columns ``by``, such as a path and a commit. A finding has a ``kind``,
         ``start`` and exclusive ``end`` in code points; they are ordered by start, then by rule.
 
-        A null text is empty, and a long one is scanned whole. Rows with nulls in ``by`` and repeated
-        rows each get their findings. Other columns are ignored. No rows give no rows.
+        A null text is empty, and a long one is scanned whole. Rows with nulls in ``by`` and
+        repeated rows each get their findings. Other columns are ignored. No rows give no rows.
         """
         origin = F.struct(*map(named, by)).alias("origin")
         blob = F.unhex(F.sha2(corpus.text(), 256)).alias("blob")

@@ -18,8 +18,8 @@ _FEISTEL_STEPS = 6
 def draw_without_replacement(urn: np.ndarray, n: int, random: np.random.Generator) -> np.ndarray:
     """How many balls of each colour are among ``n`` drawn from the urn.
 
-    NumPy's own sampler stops at a billion balls. Here balls are taken or put back by coin toss until
-    ``n`` are out. All are treated alike, so every choice of ``n`` is equally likely.
+    NumPy's own sampler stops at a billion balls. Here balls are taken or put back by coin toss
+    until ``n`` are out. All are treated alike, so every choice of ``n`` is equally likely.
     """
     taken = np.zeros_like(urn)
     while lacking := n - taken.sum():

@@ -61,8 +61,8 @@ def fit_toxicity(
     """Learn from the documents that ``labels`` marks with a ``toxic`` of 1 or 0.
 
     The dictionaries are trained on a repeatable sample of whole texts: per class at most
-    ``sample_docs`` documents and ``sample_bytes`` bytes. The margin and the threshold are those that
-    misjudge the fewest of all labelled documents.
+    ``sample_docs`` documents and ``sample_bytes`` bytes. The margin and the threshold are those
+    that misjudge the fewest of all labelled documents.
 
     Labels with a null in them are ignored, and a document labelled both ways is toxic. Without
     examples of both classes the model scores everything 0.
@@ -82,7 +82,7 @@ def _sample(
 ) -> dict[bool, list[bytes]]:
     """The first distinct texts of each class, in an order drawn from their ids, that fit."""
     draw = F.xxhash64("doc_id").alias("draw")
-    drawn = [marks.where(F.col("toxic") == own).orderBy(draw).limit(n_docs) for own in (True, False)]
+    drawn = [marks.where(label).orderBy(draw).limit(n_docs) for label in ("toxic", "NOT toxic")]
     candidates = texts.join(F.broadcast(drawn[0].union(drawn[1])), "doc_id")
     examples = store(candidates.groupBy(draw, "toxic").agg(F.min("text").alias("text")))
     sizes = examples.select("draw", "toxic", F.octet_length("text"), F.xxhash64("text"))
@@ -91,8 +91,8 @@ def _sample(
         if size <= room[is_toxic] and content not in chosen:
             room[is_toxic] -= size
             chosen[content] = (place,)
-    places = small_table(texts.sparkSession, list(chosen.values()), "draw bigint")
-    fetched = examples.join(F.broadcast(places), "draw").select("draw", "toxic", corpus.text_bytes())
+    places = F.broadcast(small_table(texts.sparkSession, list(chosen.values()), "draw bigint"))
+    fetched = examples.join(places, "draw").select("draw", "toxic", corpus.text_bytes())
     sample = {True: [], False: []}
     for _, is_toxic, text in sorted(fetched.collect()):
         sample[is_toxic].append(bytes(text))

@@ -93,7 +93,7 @@ def canonical_url(url: Column) -> Column:
     Scheme and host are lower-cased, an empty path becomes ``/``, and the parameters are sorted. The
     default port, tracking parameters and the fragment go.
     """
-    scheme, user, host, path, query = (F.regexp_extract(F.trim(url), _URL, no) for no in range(1, 6))
+    scheme, user, host, path, query = (F.regexp_extract(F.trim(url), _URL, n) for n in range(1, 6))
     origin = F.concat(F.lower(scheme), user, F.lower(host))
     origin = F.regexp_replace(origin, r"^(http:.*):80$|^(https:.*):443$", "$1$2")
     parameters = F.filter(F.split(query, "&"), lambda p: (p != "") & ~p.rlike(_TRACKING_PARAMETER))
@@ -105,8 +105,8 @@ def canonical_url(url: Column) -> Column:
 def resolve_revisits(records: DataFrame) -> DataFrame:
     """One row per not-modified revisit among the records, which look like `parse_records` output.
 
-    It has the revisit's ``record_id``, canonical ``url`` and ``captured_at``; the ``response_id`` and
-    ``response_at`` of the latest full response strictly before it; and an ``outcome``:
+    It has the revisit's ``record_id``, canonical ``url`` and ``captured_at``; the ``response_id``
+    and ``response_at`` of the latest full response strictly before it; and an ``outcome``:
 
     - ``resolved``: their entity tags agree, weak or not. If either has none, their modification
       dates do. Only these rows have the merged ``headers`` and the ``payload``.
