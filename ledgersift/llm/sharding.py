@@ -31,9 +31,10 @@ _PLACED = "group binary, bytes bigint, tokens bigint, rows bigint, shard int"
 _TIER_RATIO = 64
 # A group is placed while every shard still has room for about so many like it.
 _HEAD_START = 10
-# A group of copies is numbered in pieces of about this many rows, and in at least so many pieces.
+# The copies of a text are handled in pieces. A piece has at most about so many rows, and it takes
+# at least so many pieces to fill a shard.
 _PIECE_ROWS = 50_000
-_MIN_PIECES = 64
+_PIECES_PER_SHARD = 16
 
 
 def size_in_bytes() -> Column:
@@ -46,8 +47,8 @@ def assign_shards(
 ) -> DataFrame:
     """Every row with its ``shard`` and its ``slot``, which counts from 0 in each shard.
 
-    Equal texts form a group and share a shard. The shards' bytes differ by no more than a few small
-    groups, unless a single group outweighs a shard. Slots follow a repeatable random order.
+    Equal texts form a group and share a shard. Only a group that would overfill a shard by itself,
+    in bytes, tokens or rows, is placed piece by piece. Slots follow a repeatable random order.
     ``tokens`` gives a row's token count; by default its words are counted.
 
     A null text is empty, a null token count is 0, and a null id is an id like any other. Repeated
@@ -56,17 +57,19 @@ def assign_shards(
     """
     if n_shards < 1:
         raise ValueError("there must be at least one shard")
-    n_pieces = max(_MIN_PIECES, docs.count() // _PIECE_ROWS)
-    group, piece = corpus.digest(corpus.text()), F.pmod(F.xxhash64("doc_id"), F.lit(n_pieces))
+    n_pieces = max(_PIECES_PER_SHARD * n_shards, docs.count() // _PIECE_ROWS)
+    content, piece = corpus.digest(corpus.text()), F.pmod(F.xxhash64("doc_id"), F.lit(n_pieces))
     tokens = F.coalesce(corpus.word_count() if tokens is None else tokens.cast("bigint"), F.lit(0))
-    loads = docs.select(group, piece, size_in_bytes(), tokens, F.lit(1))
-    pieces = store(_total(loads.toDF("group", "piece", *_LOADS), "group", "piece"))
-    shards = _place_groups(store(_total(pieces, "group")), n_shards, groups_per_lane)
+    loads = docs.select(content, piece, size_in_bytes(), tokens, F.lit(1))
+    pieces = store(_total(loads.toDF("content", "piece", *_LOADS), "content", "piece"))
+    totals = np.array([total or 1 for total in _total(pieces).first()], float)
+    pieces = pieces.withColumn("group", _group(pieces, totals, n_shards))
+    shards = _place_groups(store(_total(pieces, "group")), totals, n_shards, groups_per_lane)
 
-    names = [spare_name(name, docs) for name in ("_group", "_piece", "_shard", "_first_slot")]
+    names = [spare_name(name, docs) for name in ("_content", "_piece", "_shard", "_first_slot")]
     key, (shard, first_slot) = names[:2], map(F.col, names[2:])
     places = _first_slots(lookup(pieces, shards, "group")).toDF(*names)
-    placed = docs.withColumns(dict(zip(key, (group, piece)))).join(places, key)
+    placed = docs.withColumns(dict(zip(key, (content, piece)))).join(places, key)
     slot = first_slot + F.row_number().over(Window.partitionBy(*key).orderBy("doc_id")) - 1
     kept = map(named, docs.drop("shard", "slot").columns)
     return placed.select(*kept, shard.alias("shard"), slot.alias("slot"))
@@ -98,12 +101,25 @@ def _total(rows: DataFrame, *by: str) -> DataFrame:
     return rows.groupBy(*by).agg(*(F.sum(name).alias(name) for name in _LOADS))
 
 
-def _place_groups(groups: DataFrame, n_shards: int, groups_per_lane: int) -> DataFrame:
-    """``(group, shard)``. Loads are measured as shares of the whole, so all three weigh alike."""
-    totals = np.array([total or 1 for total in _total(groups).first()], float)
-    weight = F.greatest(*(F.col(name) / float(total) for name, total in zip(_LOADS, totals)))
+def _weight(totals: np.ndarray) -> Column:
+    """The greatest of the three loads, each as a share of the whole so that they weigh alike."""
+    return F.greatest(*(F.col(name) / float(total) for name, total in zip(_LOADS, totals)))
+
+
+def _group(pieces: DataFrame, totals: np.ndarray, n_shards: int) -> Column:
+    """What a piece is placed with. Fewer than three texts per shard can outweigh a shard."""
+    oversized = _total(pieces, "content").where(_weight(totals) > 1 / n_shards).collect()
+    content = F.col("content")
+    alone = F.concat(content, F.col("piece").cast("string").cast("binary"))
+    return F.when(content.isin([row.content for row in oversized]), alone).otherwise(content)
+
+
+def _place_groups(
+    groups: DataFrame, totals: np.ndarray, n_shards: int, groups_per_lane: int
+) -> DataFrame:
+    """``(group, shard)``, tier by tier."""
     heavy = len(_LOADS) / groups_per_lane
-    tier = F.greatest(F.ceil(F.log(float(_TIER_RATIO), heavy / weight)), F.lit(0))
+    tier = F.greatest(F.ceil(F.log(float(_TIER_RATIO), heavy / _weight(totals))), F.lit(0))
     tiers = groups.groupBy(tier).agg(F.count("*"), *map(F.sum, _LOADS))
     room = np.full((n_shards, len(_LOADS)), 1 / n_shards)
     placed = [small_table(groups.sparkSession, [], _PLACED)]
@@ -138,7 +154,7 @@ def _pack_lanes(
 
 
 def _first_slots(pieces: DataFrame) -> DataFrame:
-    shuffled = [F.xxhash64("group", "piece"), "group", "piece"]
-    in_order = SortedGroups.in_slices(pieces.drop("bytes", "tokens"), ["shard"], shuffled)
+    shuffled = [F.xxhash64("content", "piece"), "content", "piece"]
+    in_order = SortedGroups.in_slices(pieces.drop("group", "bytes", "tokens"), ["shard"], shuffled)
     counted = in_order.with_running_total("end", F.col("rows")).rows
-    return counted.select("group", "piece", "shard", F.col("end") - F.col("rows"))
+    return counted.select("content", "piece", "shard", F.col("end") - F.col("rows"))

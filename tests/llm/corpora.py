@@ -13,8 +13,8 @@ from ledgersift.runtime import small_table
 
 # Names that the operators use for their working columns and their results.
 CLASHING_NAMES = (
-    *("_salt", "_group", "_piece", "_rank", "_row", "_score", "_n_uses", "count", "size", "words"),
-    *("start", "spans", "node", "row", "blob", "score", "shard", "slot", "n_tokens", "kept", "a.b"),
+    *("_salt", "_content", "_piece", "_rank", "_row", "_score", "_n_uses", "size", "words"),
+    *("start", "count", "node", "row", "blob", "score", "shard", "slot", "n_tokens", "kept", "a.b"),
 )
 
 

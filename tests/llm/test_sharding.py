@@ -48,18 +48,21 @@ def test_all_three_loads_are_even_across_lanes_and_tiers(spark):
     assert_rows(assign_shards(docs.repartition(5), 8, groups_per_lane=1000), sharded)
 
 
-def test_a_third_of_the_rows_in_one_group_stay_together_and_bytes_stay_even(spark):
-    texts = [None if no % 3 == 0 else prose(5 + no % 60, no) for no in range(1500)]
+@pytest.mark.parametrize("copied", [None, prose(40, -1)])
+def test_only_a_group_that_outweighs_a_shard_is_parted(spark, copied):
+    others = [prose(5 + no % 60, no) for no in range(700)]
+    texts = [*others, *others[:200], *[others[9]] * 100, *[copied] * 500]
     sharded = assign_shards(documents(spark, enumerate(texts)), 8)
-    assert sharded.where("text IS NULL").select("shard").distinct().count() == 1
-    assert imbalance(sharded)[0] < 0.01
+    parted = sharded.groupBy("text").agg(F.count_distinct("shard").alias("n")).where("n > 1")
+    assert_rows(parted.select("text"), [(copied,)])
+    assert (imbalance(sharded) < [0.01, 0.05, 0.15]).all()
     assert_gapless(sharded)
 
 
 def test_odd_rows_and_columns_all_come_through(spark):
     rows = [(1, "a"), (1, "a"), (1, "b"), (None, "a"), (None, None), (2, ""), (3, "é " * 300_000)]
     docs = with_clashing_columns(documents(spark, rows))
-    sharded = assign_shards(docs, 3, tokens=F.col("doc_id"))
+    sharded = assign_shards(docs, 2, tokens=F.col("doc_id"))
     assert_rows(sharded.drop("shard", "slot"), docs.drop("shard", "slot"))
     assert sharded.where("text = 'a'").select("shard").distinct().count() == 1
     assert_gapless(sharded)
