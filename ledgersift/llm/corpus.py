@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgersift.functions.columns import named, spare_name
 from ledgersift.operators.skew import lookup
-from ledgersift.runtime import materialize
+from ledgersift.runtime import materialize, use_all_cores
 
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -15,6 +15,7 @@ WORD = r"[^\x20\x09-\x0D]+"
 MAX_BROADCAST_ROWS = 2_000_000
 
 _FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -45,6 +46,18 @@ def key_list(keys: DataFrame) -> DataFrame:
     return F.broadcast(stored) if stored.count() <= MAX_BROADCAST_ROWS else stored
 
 
+def for_python(texts: DataFrame) -> DataFrame:
+    """Prepare texts for an Arrow function: on all cores, and in batches of a few megabytes.
+
+    Spark's default batch is sized for narrow rows, and several copies of it lie outside the JVM's
+    heap. The size is a session setting, and is left alone where someone has chosen one.
+    """
+    settings = texts.sparkSession.conf
+    if settings.get(_ARROW_BATCH_BYTES, None) is None:
+        settings.set(_ARROW_BATCH_BYTES, "2m")
+    return use_all_cores(texts)
+
+
 def text() -> Column:
     """The document's text, with null as the empty text."""
     return F.coalesce(F.col("text").cast("string"), F.lit(""))

@@ -25,7 +25,6 @@ from ledgersift.llm.corpus import store
 from ledgersift.llm.minmax import MinMaxHasher, bands_for, shingle_set
 from ledgersift.operators.graphs import connected_components
 from ledgersift.operators.skew import HotKeys, lookup
-from ledgersift.runtime import use_all_cores
 
 
 def find_near_duplicates(
@@ -47,7 +46,7 @@ def find_near_duplicates(
     threshold = Fraction(similarity).limit_denominator(10_000)
     texts = corpus.identified_texts(docs).toDF("node", "text")
     hasher = MinMaxHasher(bands_for(similarity, miss_rate))
-    signed = store(_sign(use_all_cores(texts), shingle_words, hasher))
+    signed = store(_sign(corpus.for_python(texts), shingle_words, hasher))
     nodes = store(
         signed.groupBy("set_digest").agg(
             F.min("doc_id").alias("node"), F.any_value("buckets").alias("buckets")

@@ -22,7 +22,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgersift.llm import corpus
-from ledgersift.runtime import use_all_cores
 
 # A lone space between a word or ASCII sign and a word. It starts the next piece, or is left out for
 # a tokenizer that puts a space before every text.
@@ -102,7 +101,7 @@ def count_tokens(
 
     n_bytes = F.octet_length(corpus.text()).cast("bigint")
     counts = {"n_bytes": n_bytes, "n_tokens": token_count(corpus.text_bytes())}
-    return use_all_cores(docs).withColumns(counts)
+    return corpus.for_python(docs).withColumns(counts)
 
 
 def split(text: str, boundary: re.Pattern | None, length: int) -> list[str]:

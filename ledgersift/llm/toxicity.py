@@ -19,7 +19,7 @@ from ledgersift.functions.columns import spare_name
 from ledgersift.llm import corpus
 from ledgersift.llm.corpus import store
 from ledgersift.llm.dictionaries import Dictionaries, train_dictionaries
-from ledgersift.runtime import small_table, use_all_cores
+from ledgersift.runtime import small_table
 
 # Calibration chooses among the margins of 0 to 3 bytes.
 _N_MARGINS = 4
@@ -47,7 +47,7 @@ class ToxicityModel:
     def score(self, docs: DataFrame, name: str = "score") -> DataFrame:
         """Add or replace a column from 0 to 1 that rises with the evidence; from 0.5 on, toxic."""
         excess = _evidence(self.dictionaries)[self.margin] / self.threshold
-        return use_all_cores(docs).withColumn(name, 1 - 1 / (1 + F.pow(excess, 2)))
+        return corpus.for_python(docs).withColumn(name, 1 - 1 / (1 + F.pow(excess, 2)))
 
     def drop_toxic(self, docs: DataFrame) -> DataFrame:
         """The rows that score below 0.5, with all their columns."""
@@ -73,7 +73,7 @@ def fit_toxicity(
     texts = docs.select("doc_id", corpus.text().alias("text"))
     sample = _sample(texts, marks, sample_docs, sample_bytes)
     dictionaries = train_dictionaries(sample[True], sample[False])
-    labelled = use_all_cores(texts.join(marks, "doc_id"))
+    labelled = corpus.for_python(texts.join(marks, "doc_id"))
     return ToxicityModel(dictionaries, *_calibrate(labelled, dictionaries))
 
 
