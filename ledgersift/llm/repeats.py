@@ -6,8 +6,9 @@ anchor are sorted together, in blocks of a few hundred kilobytes:
 
 - A segment whose anchor occurs nowhere else cannot hold a repeat, and its bytes never move.
 - Equal segments are sorted once, with a note that they have copies.
-- An anchor with too many different segments, such as a common line, is cut again by longer grams.
-  In the end a gram is the whole window, and an anchor has one segment.
+- A crowded anchor, such as that of a common line, is spread over several blocks. Each block passes
+  on one occurrence of every window it has seen, and those are cut again by longer grams. In the end
+  a gram is the whole window, and an anchor has one segment.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,13 +26,15 @@ from ledgersift.llm import corpus
 from ledgersift.llm.anchors import cut_segments
 from ledgersift.llm.corpus import store
 from ledgersift.llm.suffix_array import adjacent_common_prefixes, sort_suffixes
-from ledgersift.operators.skew import HotKeys, lookup
-from ledgersift.runtime import use_all_cores
+from ledgersift.operators.skew import lookup
 
 # Grams start at a length that seldom repeats by chance. Each further cut divides their reach.
 _FIRST_GRAM_BYTES = 32
 _REACH_DIVISOR = 13
 
+# A run of windows within a segment. It is repeated, or else has the ``text`` to be passed on.
+_RUNS = "digest binary, holder struct<doc_id:bigint,start:int>, start int, end int, text binary"
+
 
 def remove_repeats(docs: DataFrame, min_bytes: int = 200, block_bytes: int = 1 << 17) -> DataFrame:
     """``(doc_id, n_bytes, spans, kept, text)`` per document.
@@ -40,9 +44,9 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 200, block_bytes: int = 1 <
     remaining bytes, and ``text`` the same with U+FFFD for a character that was cut. ``block_bytes``
     sizes the suffix arrays and does not affect the result.
 
-    A null text is empty, and a long one counts whole. Rows without an id take no part, and rows that
-    share one count once (see `corpus.one_row_per_id`). Other columns are ignored. No rows give no
-    rows.
+    A null text is empty, and a long one counts whole. Rows without an id take no part, and rows
+    that share one count once (see `corpus.one_row_per_id`). Other columns are ignored. No rows give
+    no rows.
     """
     if min_bytes < 1:
         raise ValueError("a repeat must have at least one byte")
@@ -64,36 +68,20 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 200, block_bytes: int = 1 <
 
 def _repeated_runs(texts: DataFrame, window: int, block_bytes: int) -> DataFrame:
     """``(doc_id, start, end)`` for runs of repeated windows. They may overlap."""
-    segments = _segments(texts, window, block_bytes)
-    has_copies = (F.count("*") > 1).alias("has_copies")
-    distinct = segments.groupBy("anchor", "digest", "text").agg(has_copies)
-
-    def search(batches):
-        for block in _blocks(batches, block_bytes):
-            yield _search_block(block, window)
-
-    by_anchor = distinct.repartition("anchor").sortWithinPartitions("anchor")
-    runs = store(by_anchor.mapInArrow(search, "digest binary, run_start int, run_end int"))
-    return lookup(segments.select("doc_id", "start", "digest"), runs, "digest").select(
-        "doc_id", *((F.col("start") + F.col(f"run_{end}")).alias(end) for end in ("start", "end"))
-    )
-
-
-def _segments(texts: DataFrame, window: int, max_anchor_bytes: int) -> DataFrame:
-    """The segments that may hold a repeat, under anchors whose distinct segments fit a block."""
     pieces = texts.select("doc_id", F.lit(0).alias("start"), "text")
     reach = max(1, window - _FIRST_GRAM_BYTES + 1)
-    settled = []
+    found = []
     while True:
         segments = _shared_segments(pieces, window, reach)
-        sizes = segments.select("anchor", "digest", F.octet_length("text").alias("size")).distinct()
-        totals = sizes.groupBy("anchor").agg(F.sum("size").alias("size"))
-        crowded = store(totals.where(F.col("size") > max_anchor_bytes).select("anchor"))
-        if reach == 1 or crowded.isEmpty():
-            return reduce(DataFrame.union, settled, segments)
-        hot = HotKeys(segments, "anchor")
-        settled.append(lookup(segments, crowded, "anchor", "left_anti", hot=hot))
-        pieces = lookup(segments, crowded, "anchor", hot=hot).select(*pieces.columns)
+        runs = store(_search(segments, window, block_bytes, may_spread=reach > 1))
+        places = segments.select("doc_id", F.col("start").alias("base"), "digest")
+        repeated = runs.where(F.col("text").isNull()).select("digest", "start", "end")
+        bounds = ((F.col("base") + F.col(name)).alias(name) for name in ("start", "end"))
+        found.append(lookup(places, repeated, "digest").select("doc_id", *bounds))
+        start = (F.col("holder.start") + F.col("start")).alias("start")
+        pieces = runs.where(F.col("text").isNotNull()).select("holder.doc_id", start, "text")
+        if pieces.isEmpty():
+            return reduce(DataFrame.union, found)
         reach = max(1, reach // _REACH_DIVISOR)
 
 
@@ -112,7 +100,7 @@ def _shared_segments(pieces: DataFrame, window: int, reach: int) -> DataFrame:
             yield pa.record_batch({**places, **dict(zip(names, np.hstack(cuts)))})
 
     schema = "doc_id bigint, start int, " + ", ".join(f"{name} bigint" for name in names)
-    cuts = store(use_all_cores(pieces).mapInArrow(cut, schema))
+    cuts = store(corpus.for_python(pieces).mapInArrow(cut, schema))
     counts = cuts.groupBy("anchor").agg(F.sum(1 + F.col("recurs")).alias("n"))
     shared = lookup(cuts, store(counts.where("n > 1").select("anchor")), "anchor", "left_semi")
     place = F.struct("anchor", *(F.col(name).cast("int").alias(name) for name in names[:2]))
@@ -129,24 +117,46 @@ def _shared_segments(pieces: DataFrame, window: int, reach: int) -> DataFrame:
     return store(fetched.withColumn("digest", corpus.digest(F.col("text"))))
 
 
-def _blocks(batches: Iterable[pa.RecordBatch], block_bytes: int) -> Iterator[list[dict]]:
-    """Segments sorted by anchor, in blocks that end with the first anchor that fills them."""
-    block, size = [], 0
+def _search(segments: DataFrame, window: int, block_bytes: int, may_spread: bool) -> DataFrame:
+    """The `_RUNS` of the distinct segments, each of which is known by one ``holder``."""
+    sizes = segments.select("anchor", "digest", F.octet_length("text").alias("size")).distinct()
+    n_parts = F.ceil(F.sum("size") / block_bytes).alias("n_parts")
+    crowded = store(sizes.groupBy("anchor").agg(n_parts).where((F.col("n_parts") > 1) & may_spread))
+    distinct = (
+        lookup(segments, crowded, "anchor", "left")
+        .groupBy("anchor", "n_parts", "digest", "text")
+        .agg(F.min(F.struct("doc_id", "start")).alias("holder"), F.count("*").alias("n_copies"))
+        .withColumn("part", F.pmod(F.xxhash64("digest"), "n_parts"))
+    )
+
+    def search(batches):
+        for block in _blocks(batches, block_bytes):
+            yield from _search_block(block, window)
+
+    in_parts = distinct.repartition("anchor", "part").sortWithinPartitions("anchor", "part")
+    return in_parts.withColumn("group", F.xxhash64("anchor", "part")).mapInArrow(search, _RUNS)
+
+
+def _blocks(batches: Iterable[pa.RecordBatch], block_bytes: int) -> Iterator[pa.RecordBatch]:
+    """Segments in blocks that each end with the first whole ``group`` that fills them."""
+    rest = []
     for batch in batches:
-        for segment in batch.to_pylist():
-            if size >= block_bytes and segment["anchor"] != block[-1]["anchor"]:
-                yield block
-                block, size = [], 0
-            block.append(segment)
-            size += len(segment["text"])
-    if block:
-        yield block
-
-
-def _search_block(segments: list[dict], window: int) -> pa.RecordBatch:
-    """Each segment's runs of repeated windows, as the bytes that they cover."""
-    text = np.frombuffer(b"".join(segment["text"] for segment in segments), np.uint8)
-    lengths = np.array([len(segment["text"]) for segment in segments])
+        segments = pa.concat_batches([*rest, batch])
+        groups = segments["group"].to_numpy()
+        bytes_before = np.append(0, pc.binary_length(segments["text"])).cumsum()
+        start = 0
+        for end in np.flatnonzero(groups[1:] != groups[:-1]) + 1:
+            if bytes_before[end] - bytes_before[start] >= block_bytes:
+                yield segments[start:end]
+                start = end
+        rest = [segments[start:]]
+    yield from filter(len, rest)
+
+
+def _search_block(segments: pa.RecordBatch, window: int) -> Iterator[pa.RecordBatch]:
+    content = b"".join(segments["text"].to_pylist())
+    text = np.frombuffer(content, np.uint8)
+    lengths = pc.binary_length(segments["text"]).to_numpy()
     owners = np.repeat(np.arange(len(segments)), lengths)
     offsets = np.arange(len(text)) - (lengths.cumsum() - lengths)[owners]
     starts_window = offsets + window <= lengths[owners]
@@ -154,17 +164,21 @@ def _search_block(segments: list[dict], window: int) -> pa.RecordBatch:
     order = sort_suffixes(text, window)
     order = order[starts_window[order]]
     equals_next = adjacent_common_prefixes(text, order, window) >= window
-    has_copies = np.array([segment["has_copies"] for segment in segments])
-    is_repeated = starts_window & has_copies[owners]
+    is_repeated = starts_window & (segments["n_copies"].to_numpy() > 1)[owners]
     is_repeated[order[:-1][equals_next]] = is_repeated[order[1:][equals_next]] = True
-
-    continues = is_repeated & np.append(False, is_repeated[:-1]) & (offsets > 0)
-    first = np.flatnonzero(is_repeated & ~continues)
-    last = np.flatnonzero(is_repeated & ~np.append(continues[1:], False))
-    return pa.record_batch(
-        {
-            "digest": pa.array([segments[no]["digest"] for no in owners[first]], pa.binary()),
-            "run_start": pa.array(offsets[first], pa.int32()),
-            "run_end": pa.array(offsets[last] + window, pa.int32()),
-        }
-    )
+    is_first = np.zeros_like(is_repeated)
+    is_first[np.minimum.reduceat(order, np.flatnonzero(np.append(True, ~equals_next)))] = True
+    is_crowded = segments["part"].is_valid().to_numpy(zero_copy_only=False)[owners]
+
+    for marked, is_passed_on in ((is_repeated, False), (is_first & is_crowded, True)):
+        continues = marked & np.append(False, marked[:-1]) & (offsets > 0)
+        first = np.flatnonzero(marked & ~continues)
+        last = np.flatnonzero(marked & ~np.append(continues[1:], False))
+        texts = [content[a : b + window] if is_passed_on else None for a, b in zip(first, last)]
+        yield (
+            segments.select(["digest", "holder"])
+            .take(owners[first])
+            .append_column("start", pa.array(offsets[first], pa.int32()))
+            .append_column("end", pa.array(offsets[last] + window, pa.int32()))
+            .append_column("text", pa.array(texts, pa.binary()))
+        )
