@@ -80,16 +80,18 @@ class CatalogWarehouse(Warehouse):
             return
         location = self._location(table, version)
         definition = storage.read_note(self.spark, f"{location}/_definition")
-        create_database = "CREATE DATABASE IF NOT EXISTS IDENTIFIER({name}) LOCATION {location}"
-        self.spark.sql(create_database, name=self.database, location=self._location())
-        self.spark.sql("DROP TABLE IF EXISTS IDENTIFIER({name})", name=self._name(table))
+        if not self._attached:
+            create_database = "CREATE DATABASE IF NOT EXISTS IDENTIFIER({name}) LOCATION {location}"
+            self.spark.sql(create_database, name=self.database, location=self._location())
+        if self.spark.catalog.tableExists(self._name(table)):
+            self.spark.sql("DROP TABLE IDENTIFIER({name})", name=self._name(table))
         columns = definition.replace("{", "{{").replace("}", "}}")
         create_table = f"CREATE TABLE IDENTIFIER({{name}}) {columns} LOCATION {{location}}"
         self.spark.sql(create_table, name=self._name(table), location=location)
         self._attached[table] = version
 
-    def _create(self, spec: TableSpec) -> None:
-        self._publish({spec.name: (None, spec)})
+    def _create(self, specs: Sequence[TableSpec]) -> None:
+        self._publish({spec.name: (None, spec) for spec in specs})
 
     def folders_of(self, table: str) -> list[str]:
         return [self._location(table)]

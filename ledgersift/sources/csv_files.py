@@ -58,7 +58,7 @@ def parse_lines(
     """`read_records` for the lines of whole files whose header is known."""
     records = (
         csv_lines.records(lines, columns, max_record_bytes)
-        .withColumn("record", csv_text.without_ending(F.make_valid_utf8("record")))
+        .withColumn("record", csv_text.without_ending(F.col("record")))
         .where(~csv_text.is_blank(F.col("record")))
         .withColumn("fields", csv_text.fields(F.col("record")))
     )

@@ -61,7 +61,7 @@ def _marked(lines: DataFrame) -> DataFrame:
     line = F.col("line")
     return lines.select(
         "block",
-        line.cast("binary"),
+        F.make_valid_utf8(line).cast("binary").alias("line"),
         csv_text.opens_quoted_field(line).alias("opens"),
         csv_text.leaves_field_open(line).alias("stays_open"),
     )

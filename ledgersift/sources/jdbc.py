@@ -108,8 +108,8 @@ class JdbcWarehouse(Warehouse):
         with self._connection(table) as connection:
             return self._spark_jdbc.JdbcUtils.tableExists(connection, self._options_for(table))
 
-    def _create(self, spec: TableSpec) -> None:
-        self._in_one_transaction(spec.name, [self._creation(spec)])
+    def _create(self, specs: Sequence[TableSpec]) -> None:
+        self._in_one_transaction(specs[0].name, list(map(self._creation, specs)))
 
     def _creation(self, spec: TableSpec) -> str:
         quoted = self._dialect.quoteIdentifier
