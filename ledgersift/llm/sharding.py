@@ -52,24 +52,30 @@ def assign_shards(
     ``tokens`` gives a row's token count; by default its words are counted.
 
     A null text is empty, a null token count is 0, and a null id is an id like any other. Repeated
-    rows each get a slot. Columns named ``shard`` or ``slot`` are replaced and all others kept. No
-    rows give no rows.
+    rows each get a slot, and are parted like other copies. Columns named ``shard`` or ``slot`` are
+    replaced and all others kept. No rows give no rows.
     """
     if n_shards < 1:
         raise ValueError("there must be at least one shard")
     n_pieces = max(_PIECES_PER_SHARD * n_shards, docs.count() // _PIECE_ROWS)
+    names = [spare_name(name, docs) for name in ("_content", "_piece", "_shard", "_first_slot")]
+    key, (shard, first_slot) = names[:2], map(F.col, names[2:])
     content, piece = corpus.digest(corpus.text()), F.pmod(F.xxhash64("doc_id"), F.lit(n_pieces))
     tokens = F.coalesce(corpus.word_count() if tokens is None else tokens.cast("bigint"), F.lit(0))
-    loads = docs.select(content, piece, size_in_bytes(), tokens, F.lit(1))
-    pieces = store(_total(loads.toDF("content", "piece", *_LOADS), "content", "piece"))
+    n_tokens = spare_name("_tokens", docs)
+    keyed = docs.withColumns({key[0]: content, key[1]: piece, n_tokens: tokens})
+
+    pieces = _pieces(keyed, key, n_tokens)
     totals = np.array([total or 1 for total in _total(pieces).first()], float)
+    # Even if all texts are equal, only a repeated id makes a piece of many rows this heavy.
+    crowded = pieces.where((F.col("rows") > 1) & (_weight(totals) > 2 / n_pieces))
+    if not crowded.isEmpty():
+        keyed = _part_again(keyed, store(crowded.select("content", "piece").toDF(*key)), n_pieces)
+        pieces = _pieces(keyed, key, n_tokens)
     pieces = pieces.withColumn("group", _group(pieces, totals, n_shards))
     shards = _place_groups(store(_total(pieces, "group")), totals, n_shards, groups_per_lane)
 
-    names = [spare_name(name, docs) for name in ("_content", "_piece", "_shard", "_first_slot")]
-    key, (shard, first_slot) = names[:2], map(F.col, names[2:])
-    places = _first_slots(lookup(pieces, shards, "group")).toDF(*names)
-    placed = docs.withColumns(dict(zip(key, (content, piece)))).join(places, key)
+    placed = keyed.join(_first_slots(lookup(pieces, shards, "group")).toDF(*names), key)
     slot = first_slot + F.row_number().over(Window.partitionBy(*key).orderBy("doc_id")) - 1
     kept = map(named, docs.drop("shard", "slot").columns)
     return placed.select(*kept, shard.alias("shard"), slot.alias("slot"))
@@ -101,6 +107,29 @@ def _total(rows: DataFrame, *by: str) -> DataFrame:
     return rows.groupBy(*by).agg(*(F.sum(name).alias(name) for name in _LOADS))
 
 
+def _pieces(keyed: DataFrame, key: list[str], n_tokens: str) -> DataFrame:
+    loads = keyed.select(*key, size_in_bytes(), n_tokens, F.lit(1))
+    return store(_total(loads.toDF("content", "piece", *_LOADS), "content", "piece"))
+
+
+def _part_again(keyed: DataFrame, crowded: DataFrame, n_pieces: int) -> DataFrame:
+    """Deal the rows of each crowded piece out to ``n_pieces`` new ones.
+
+    Nothing in these rows may tell them apart. So they alone are stored with serial numbers, which a
+    retried task then finds unchanged, and are counted off in that order.
+    """
+    key = crowded.columns
+    rows = lookup(keyed, crowded, key, "left_semi").select(
+        *key, "doc_id", F.monotonically_increasing_id(), F.struct(*map(named, keyed.columns))
+    )
+    serials = store(rows.toDF("content", "piece", "doc_id", "serial", "row"))
+    in_order = SortedGroups.in_slices(serials, ["content", "piece"], ["doc_id", "serial"])
+    counted = in_order.with_running_total("no", F.lit(1)).rows
+    piece = F.col("piece") + F.col("no") % n_pieces * n_pieces
+    parted = counted.select(F.col("row").withField(key[1], piece).alias("row")).select("row.*")
+    return lookup(keyed, crowded, key, "left_anti").union(parted)
+
+
 def _weight(totals: np.ndarray) -> Column:
     """The greatest of the three loads, each as a share of the whole so that they weigh alike."""
     return F.greatest(*(F.col(name) / float(total) for name, total in zip(_LOADS, totals)))

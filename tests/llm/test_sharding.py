@@ -59,6 +59,15 @@ def test_only_a_group_that_outweighs_a_shard_is_parted(spark, copied):
     assert_gapless(sharded)
 
 
+@pytest.mark.usefixtures("like_a_cluster")
+def test_one_row_repeated_for_a_third_of_the_corpus_overfills_no_shard(spark):
+    rows = [*((no, prose(5 + no % 60, no)) for no in range(1000)), *[(None, prose(40, -1))] * 500]
+    sharded = assign_shards(documents(spark, rows).repartition(3), 8)
+    assert_rows(sharded.select("doc_id", "text"), rows)
+    assert (imbalance(sharded) < [0.01, 0.05, 0.15]).all()
+    assert_gapless(sharded)
+
+
 def test_odd_rows_and_columns_all_come_through(spark):
     rows = [(1, "a"), (1, "a"), (1, "b"), (None, "a"), (None, None), (2, ""), (3, "é " * 300_000)]
     docs = with_clashing_columns(documents(spark, rows))
