@@ -21,7 +21,7 @@ from pyspark.sql.types import DataType
 from ledgersift.functions.columns import named
 from ledgersift.llm import corpus
 from ledgersift.llm.corpus import store
-from ledgersift.operators.skew import lookup
+from ledgersift.operators.skew import HotKeys, lookup
 from ledgersift.sources.incremental import AppendTable, JobTables
 
 _MATCHES = "array<struct<rule_version:string,start:int,end:int>>"
@@ -95,8 +95,10 @@ class SecretLedger:
         origins = store(contents.drop("content"))
         unseen = store(self._unseen(origins, rules))
         if not unseen.isEmpty():
-            holders = contents.select(F.xxhash64("origin").alias("holder"), "blob", "content")
-            scanned = _run_rules(holders.join(unseen, ["holder", "blob"]), rules)
+            key, holder = ["holder", "blob"], F.xxhash64("origin").alias("holder")
+            hot = HotKeys(origins.select(holder, "blob"), *key)
+            due = lookup(contents.select(holder, "blob", "content"), unseen, key, hot=hot)
+            scanned = _run_rules(due, rules)
             self._scans.append(scanned.dropDuplicates(["blob"]))
         found = _per_blob(self.entries().where(F.size("matches") > 0), "matches")
         return lookup(origins, found, "blob", "left").select(
@@ -125,7 +127,7 @@ def _run_rules(blobs: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     matches_type = to_arrow_type(DataType.fromDDL(_MATCHES))
 
     def run(batches):
-        for batch in batches:
+        for batch in map(_one_row_per_blob, batches):
             matches = []
             for content, wanted in zip(batch["content"], batch["rule_versions"].to_pylist()):
                 text = content.as_py().decode(errors="replace")
@@ -136,6 +138,12 @@ def _run_rules(blobs: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     return blobs.mapInArrow(run, _SCANS)
 
 
+def _one_row_per_blob(batch: pa.RecordBatch) -> pa.RecordBatch:
+    """A blob arrives as often as its holder's row is repeated."""
+    rows = {blob: no for no, blob in enumerate(batch["blob"].to_pylist())}
+    return batch.take(pa.array(rows.values(), pa.int32()))
+
+
 def _findings(rules: Sequence[Rule]) -> Column:
     """The ``matches`` of these rules. Those of their earlier versions no longer count."""
     kinds = F.lit([rule.kind for rule in rules]).cast("array<string>")

@@ -74,6 +74,14 @@ def test_only_new_blobs_and_changed_rules_are_scanned(spark, ledger, tmp_path):
     assert n_scans(ledger) == 3 * 4
 
 
+@pytest.mark.usefixtures("like_a_cluster")
+def test_a_row_repeated_very_often_has_one_entry_and_all_its_findings(spark, ledger):
+    docs = documents(spark, [*[(None, ACCESS_KEY)] * 300, *((no, f"n{no}") for no in range(600))])
+    expected = [*[(None, [("access", 0, 20)])] * 300, *((no, []) for no in range(600))]
+    assert_rows(spans(ledger.scan(docs.repartition(4), BASE_RULES)), expected)
+    assert n_scans(ledger) == 601 * 3
+
+
 def test_a_stopped_scan_is_done_again(spark, ledger):
     docs = documents(spark, [(1, ACCESS_KEY)])
     with stop_at_commit(), pytest.raises(Stopped):
