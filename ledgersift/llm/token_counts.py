@@ -27,13 +27,20 @@ from ledgersift.llm import corpus
 # a tokenizer that puts a space before every text.
 _BEFORE_SPACE = re.compile(r"(?<=[\w!-~])(?= \w)")
 _AT_SPACE = re.compile(r"(?<=[\w!-~]) (?=\w)")
-_PROBE = "It's 1 of the café's 22 \"signs\", n° 3.  Or not\n\tat all: 文字 x"
+# For texts without spaces, also the place between a letter or digit and one of these signs. The
+# ranges are ASCII, Cyrillic, Thai, kana, Han and Hangul, which all versions of Unicode class alike.
+_SIGNS = '\n\t,.;:/"、。，！？'
+_LETTERS = "0-9A-Za-zА-яก-ฮぁ-んァ-ン一-龥가-힣"
+_BEFORE_SPACE_OR_SIGN = re.compile(f"{_BEFORE_SPACE.pattern}|(?<=[{_LETTERS}])(?=[{_SIGNS}])")
+_PROBE = "It's 1 of the café's 22 \"signs\", n° 3.  Or not\n\tat all: 文字 x" + "".join(
+    f"{letter}{sign}{letter}" for letter in "a1文" for sign in _SIGNS
+)
 
 Encoder = tokenizers.Tokenizer | sentencepiece.SentencePieceProcessor
 
 
 def _load_json(path: Path) -> tuple[Encoder, re.Pattern | None]:
-    """A ``tokenizers`` file, and its safe boundary if its pre-tokenizer cuts at spaces."""
+    """A ``tokenizers`` file, and the commonest boundary at which its pre-tokenizer cuts too."""
     tokenizer = tokenizers.Tokenizer.from_buffer(path.read_bytes())
     tokenizer.no_truncation()
     tokenizer.no_padding()
@@ -44,9 +51,12 @@ def _load_json(path: Path) -> tuple[Encoder, re.Pattern | None]:
         return [text] if splitter is None else [word for word, _ in splitter.pre_tokenize_str(text)]
 
     added = tokenizer.get_added_tokens_decoder().values()
-    spans_spaces = any(" " in token.content or token.rstrip for token in added)
-    piecewise = [word for piece in _BEFORE_SPACE.split(_PROBE) for word in words(piece)]
-    return tokenizer, _BEFORE_SPACE if piecewise == words(_PROBE) and not spans_spaces else None
+    for boundary, signs in ((_BEFORE_SPACE_OR_SIGN, {" ", *_SIGNS}), (_BEFORE_SPACE, {" "})):
+        is_spanned = any(signs & set(token.content) or token.rstrip for token in added)
+        piecewise = [word for piece in boundary.split(_PROBE) for word in words(piece)]
+        if piecewise == words(_PROBE) and not is_spanned:
+            return tokenizer, boundary
+    return tokenizer, None
 
 
 def _load_model(path: Path) -> tuple[Encoder, re.Pattern | None]:

@@ -4,14 +4,15 @@ from __future__ import annotations
 
 import os
 import random
+from pathlib import Path
 
 import pytest
 import sentencepiece
 import tokenizers
 
-from ledgersift.llm import queries
+from ledgersift.llm import queries, token_counts
 from ledgersift.llm.corpus import read_table
-from ledgersift.llm.token_counts import count_tokens, even_batches
+from ledgersift.llm.token_counts import count_tokens, even_batches, split
 from tests.compare import assert_rows, rows_of
 from tests.llm.corpora import documents, prose, with_clashing_columns
 
@@ -40,6 +41,17 @@ def test_cutting_at_every_safe_boundary_changes_no_count(spark, name):
     assert_rows(counted.drop("text"), counted_whole(path_of(name), rows))
 
 
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_a_text_without_spaces_is_cut_at_its_signs(name):
+    fragments = (*'文字かカ한กяa7。，、！,.:/"\n\t', "'s", "'", *SPECIAL)
+    text = "".join(random.Random(1).choices(fragments, k=50_000))
+    tokenizer, boundary = token_counts._load_json(Path(path_of(name)))
+    pieces = split(text, boundary, 1)
+    assert max(map(len, pieces)) < 500
+    whole, *parts = tokenizer.encode_batch([text, *pieces], add_special_tokens=False)
+    assert [token for part in parts for token in part.ids] == whole.ids
+
+
 def test_a_vocabulary_that_merges_across_spaces_is_not_cut(spark, tmp_path):
     model = tokenizers.models.BPE({"a": 0, " ": 1, "a ": 2}, [("a", " ")])
     tokenizers.Tokenizer(model).save(path := str(tmp_path / "spanning.json"))
