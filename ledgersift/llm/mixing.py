@@ -2,7 +2,7 @@
 
 A source is a stream of words: its documents in a repeatable random order, over again if its target
 asks for more. The stream ends at the target and is cut into blocks, whose number is the source's
-quota. Only ids and sizes are shuffled.
+quota. Planning shuffles only ids and sizes.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgersift.functions.columns import named, spare_name
@@ -50,6 +50,27 @@ class Mix:
         taken = self.segments.groupBy("doc_id").agg(F.sum("n_words").alias("taken"))
         return self.sizes.join(taken, "doc_id", "left").fillna({"taken": 0})
 
+    def blocks(self, docs: DataFrame) -> DataFrame:
+        """``(shard, position, passages)`` per block, from the ``docs`` that the mix was planned on.
+
+        The passages are in order, each a ``doc_id`` with the ``text`` taken of it. A word keeps the
+        white space after it, so a document's passages join up to its text from the first word on.
+        """
+        place = F.struct("shard", "position", "offset", "first_word", "n_words")
+        cuts = self.segments.groupBy("doc_id").agg(F.collect_list(place).alias("cuts"))
+        texts = corpus.one_row_per_id(docs).select("doc_id", "text").join(cuts, "doc_id")
+        words = F.regexp_extract_all(corpus.text(), F.lit(rf"{corpus.WORD}\s*"), 0)
+
+        def passage(cut: Column) -> Column:
+            own = F.slice("words", cut.first_word.cast("int") + 1, cut.n_words.cast("int"))
+            return cut.withField("text", F.array_join(own, ""))
+
+        filled = F.inline(F.transform("cuts", passage))
+        by_block = texts.withColumn("words", words).select("doc_id", filled)
+        in_order = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "text")))
+        passages = F.transform(in_order, lambda own: own.dropFields("offset"))
+        return by_block.groupBy("shard", "position").agg(passages.alias("passages"))
+
     def whole_documents(self, docs: DataFrame) -> DataFrame:
         """The rows of ``docs``, each as often as the mix takes its middle word.
 

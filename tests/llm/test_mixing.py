@@ -78,6 +78,22 @@ def test_blocks_are_full_and_sources_meet_their_targets(spark):
     assert_rows(again.segments, mix.segments)
 
 
+def test_blocks_hold_the_very_words_that_are_taken(spark):
+    texts = [" " + "".join(f"{no}é{at} \x0b\n" for at in range(no)) for no in range(60)]
+    rows = [(no, text, "rare" if no % 10 == 0 else None) for no, text in enumerate(texts)]
+    rows += [rows[7], (99, None, None), (None, "x", None)]
+    docs = with_clashing_columns(sourced(spark, rows))
+    mix = plan_mix(docs, {"rare": 1, None: 4}, block_words=25, n_shards=3)
+    expected = {}
+    for cut in sorted(mix.segments.collect(), key=lambda cut: cut.offset):
+        lines = texts[cut.doc_id].lstrip().split("\n")[cut.first_word :][: cut.n_words]
+        passage = (cut.doc_id, "\n".join([*lines, ""]))
+        expected.setdefault((cut.shard, cut.position), []).append(passage)
+    blocks = mix.blocks(docs).collect()
+    assert {block[:2]: list(map(tuple, block.passages)) for block in blocks} == expected
+    assert mix.blocks(docs.limit(0)).isEmpty()
+
+
 def test_odd_rows(spark):
     long = "w " * 200_000
     rows = [(1, long, "a"), (1, long, "a"), (2, None, "b"), (3, "", None), (None, "x", "a")]
