@@ -37,6 +37,8 @@ _CONNECTION_HEADERS = (
 )
 _TRACKING_PARAMETER = r"(?i)^(utm_[a-z]+|gclid|fbclid)(=|$)"
 _URL = r"^\s*<?([A-Za-z][A-Za-z0-9+.-]*://)([^/?#@]*@|)([^/?#>\s]*)([^?#>]*)\??([^#>]*)"
+# The escapes of letters, digits and ``-._~``, which mean the same as these (RFC 3986, section 2.3).
+_NEEDLESS_ESCAPE = r"^%(2[DE]|3\d|[46][1-9A-F]|[57][\dA]|5F|7E)"
 _BLANK_LINE = "\r\n\r\n"
 
 
@@ -44,7 +46,8 @@ def parse_records(raw: DataFrame) -> DataFrame:
     """Split each uncompressed WARC ``record`` into the columns that `resolve_revisits` takes.
 
     ``headers`` lists the HTTP fields in their order, with names in lower case. What a record lacks
-    or has in an unreadable form is null.
+    or has in an unreadable form is null. It ``is_truncated`` if it says so or ends before its
+    declared length.
     """
     record = F.col("record").cast("binary")
     head = F.substring_index(record.cast("string"), _BLANK_LINE, 2)
@@ -56,16 +59,18 @@ def parse_records(raw: DataFrame) -> DataFrame:
     http = F.get("heads", 1)
     parts = parts.withColumn("warc", _fields(F.get("heads", 0)))
     block_bytes = header("content-length", "warc").try_cast("int")
+    parts = parts.withColumn("payload_bytes", F.try_subtract(block_bytes, F.col("http_bytes") + 4))
+    ends_early = F.coalesce(F.octet_length("rest") < F.col("payload_bytes"), F.lit(False))
     parsed = F.struct(
         header("warc-record-id", "warc").alias("record_id"),
         header("warc-type", "warc").alias("record_type"),
         header("warc-target-uri", "warc").alias("target_uri"),
         header("warc-date", "warc").try_cast("timestamp").alias("captured_at"),
         header("warc-profile", "warc").alias("profile"),
-        header("warc-truncated", "warc").isNotNull().alias("is_truncated"),
+        (header("warc-truncated", "warc").isNotNull() | ends_early).alias("is_truncated"),
         F.regexp_extract(http, r"^HTTP/\S+ (\d{3})", 1).try_cast("int").alias("status"),
         _fields(http).alias("headers"),
-        F.substr("rest", F.lit(1), block_bytes - F.col("http_bytes") - 4).alias("payload"),
+        F.substr("rest", F.lit(1), "payload_bytes").alias("payload"),
     )
     # Filters stop at a generator. Below it, each of their terms would parse the record again.
     return parts.select(F.inline(F.array(parsed)))
@@ -91,9 +96,12 @@ def canonical_url(url: Column) -> Column:
     """One spelling for the URLs of a resource; null for what is not a URL with a host.
 
     Scheme and host are lower-cased, an empty path becomes ``/``, and the parameters are sorted. The
-    default port, tracking parameters and the fragment go.
+    default port, tracking parameters and the fragment go. Escapes get one spelling, and the
+    segments ``.`` and ``..`` are resolved.
     """
     scheme, user, host, path, query = (F.regexp_extract(F.trim(url), _URL, n) for n in range(1, 6))
+    path, query = (F.when(url.contains("%"), _respelt(own)).otherwise(own) for own in (path, query))
+    path = F.when(url.rlike(r"(?i)/(\.|%2e)"), _without_dot_segments(path)).otherwise(path)
     origin = F.concat(F.lower(scheme), user, F.lower(host))
     origin = F.regexp_replace(origin, r"^(http:.*):80$|^(https:.*):443$", "$1$2")
     parameters = F.filter(F.split(query, "&"), lambda p: (p != "") & ~p.rlike(_TRACKING_PARAMETER))
@@ -102,6 +110,27 @@ def canonical_url(url: Column) -> Column:
     return F.when(host != "", F.concat_ws("?", address, query))
 
 
+def _respelt(text: Column) -> Column:
+    """The text with needless escapes decoded and the others in upper case."""
+
+    def respell(part: Column) -> Column:
+        escape = F.upper(F.regexp_extract(part, r"^%\p{XDigit}{2}", 0))
+        character = F.unhex(F.substring(escape, 2, 2)).cast("string")
+        spelt = F.when(escape.rlike(_NEEDLESS_ESCAPE), character).otherwise(escape)
+        return F.concat(spelt, F.substr(part, F.length(escape) + 1))
+
+    return F.array_join(F.transform(F.split(text, "(?=%)"), respell), "")
+
+
+def _without_dot_segments(path: Column) -> Column:
+    def follow(so_far: Column, segment: Column) -> Column:
+        stepped = F.when(segment == "/..", F.regexp_replace(so_far, "/[^/]*$", ""))
+        return stepped.when(segment == "/.", so_far).otherwise(F.concat(so_far, segment))
+
+    as_folder = F.regexp_replace(path, r"/\.\.?$", "$0/")
+    return F.aggregate(F.split(as_folder, "(?=/)"), F.lit(""), follow)
+
+
 def resolve_revisits(records: DataFrame) -> DataFrame:
     """One row per not-modified revisit among the records, which look like `parse_records` output.
 

@@ -45,6 +45,9 @@ def test_canonical_urls(spark):
         ("<HTTP://Example.ORG:80>", "http://example.org/"),
         ("https://example.org:443/A?z=1&utm_source=x&a=2#top", "https://example.org/A?a=2&z=1"),
         ("https://Me@example.org:80/a/?", "https://Me@example.org:80/a/"),
+        ("http://example.org/%7e/%41%2f%zz%?q=%c3%a9", "http://example.org/~/A%2F%zz%?q=%C3%A9"),
+        ("http://example.org/a/b/../c/./d/%2E%2e", "http://example.org/a/c/"),
+        ("http://example.org/../../a//.b/..c", "http://example.org/a//.b/..c"),
         ("dns:example.org", None),
         (None, None),
     ]
@@ -60,6 +63,7 @@ def test_which_response_counts_and_whether_it_validates(spark):
         response("full", "a", 2, tag, MONDAY),
         response("error", "a", 3, tag, status=500),
         response("cut", "a", 4, tag, extra=["WARC-Truncated: length"]),
+        response("ends early", "a", 4, tag, payload=b"x" * 50)[:-20],
         response("same time", "a", 5, tag),
         revisit("weak", "A:80/#x", 5, 'etag: W/"1"', TUESDAY),
         revisit("by date", "a", 5, MONDAY),
