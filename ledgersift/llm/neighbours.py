@@ -1,23 +1,33 @@
 """Nearest neighbours by Euclidean distance, from one vantage-point tree per shard of the vectors.
 
-Vectors are dealt to shards by id, so shards are even however the vectors cluster or repeat. A task
-searches one tree for one block of queries, and the shards' best are then merged per query.
+Vectors are dealt to shards by a hash, so shards are even however vectors cluster or ids repeat.
+The queries are broadcast in blocks of a fixed size. For each block the stored trees are scanned
+where they lie, and a task passes on only the best of all its trees.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+from functools import reduce
+
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgersift.functions.amounts import is_finite
 from ledgersift.llm.corpus import store
-from ledgersift.llm.vantage_tree import TreeSearch, VantageTree, build_tree
+from ledgersift.llm.vantage_tree import Nearest, TreeSearch, VantageTree, build_tree
+from ledgersift.operators.ordering import SortedGroups
+from ledgersift.runtime import small_table
 
 _TREES = "dim int, shard int, ids array<bigint>, vectors binary, radii array<double>"
-_MEETING = ("dim", "shard", "block")
-_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+_PAIRS = "query_id bigint, vec_id bigint, score double"
+# Parquet would buffer a hundred trees before it looks at their size, so a file gets only a few.
+_TREES_PER_FILE = 8
+# Queries with so many components in all go through a tree together, and stay in the CPU's cache.
+_CHUNK_VALUES = 1 << 16
 
 
 def build_index(vectors: DataFrame, shard_values: int = 1 << 19) -> DataFrame:
@@ -29,12 +39,15 @@ def build_index(vectors: DataFrame, shard_values: int = 1 << 19) -> DataFrame:
     """
 
     def build(shard: pa.Table) -> pa.Table:
-        rows = _matrix(shard["embedding"].combine_chunks(), len(shard))
-        tree = build_tree(shard["vec_id"].to_numpy(), rows)
+        tree = build_tree(shard["vec_id"].to_numpy(), _matrix(shard))
         parts = {"ids": [tree.ids], "vectors": [tree.vectors.tobytes()], "radii": [tree.radii]}
         return pa.table({"dim": shard["dim"][:1], "shard": shard["shard"][:1], **parts})
 
-    shards, _ = _deal(vectors, "shard", shard_values)
+    usable = _usable(vectors)
+    n_shards = (usable.agg(F.sum("dim")).first()[0] or 0) // shard_values + 1
+    shard = F.pmod(F.xxhash64("vec_id", "embedding"), F.lit(n_shards)).cast("int")
+    n_files = max(vectors.sparkSession.sparkContext.defaultParallelism, n_shards // _TREES_PER_FILE)
+    shards = usable.distinct().withColumn("shard", shard).repartition(n_files, "dim", "shard")
     return store(shards.groupBy("dim", "shard").applyInArrow(build, _TREES))
 
 
@@ -43,7 +56,7 @@ def search(
     queries: DataFrame,
     k: int = 10,
     relaxation: float = 4.0,
-    block_values: int = 1 << 17,
+    block_values: int = 1 << 21,
 ) -> DataFrame:
     """``(query_id, rank, vec_id, score)``: each query's ``k`` nearest, or all if there are fewer.
 
@@ -51,38 +64,23 @@ def search(
     the vectors of its length under other ids. The score is the exact distance in double precision,
     and ties go to the smaller id. A ``relaxation`` of 1 finds the true neighbours; a higher one
     prunes more and may miss some, which `recall` measures. No queries or no vectors give no rows.
+
+    A block has at most ``block_values`` components and one more vector, which bounds the broadcast.
+    Its size does not affect the result.
     """
     if relaxation < 1 or k < 1:
         raise ValueError("k and the relaxation must be at least 1")
-
-    def search_trees(batches):
-        for batch in batches:
-            for no in range(len(batch)):
-                ids, radii, block = (batch[name][no].values for name in ("ids", "radii", "queries"))
-                vectors = np.frombuffer(batch["vectors"][no].as_py()).reshape(len(ids), -1)
-                tree = VantageTree(ids.to_numpy(), vectors, radii.to_numpy())
-                own_ids = block.field("vec_id").to_numpy()
-                points = _matrix(block.field("embedding"), len(block))
-                found = TreeSearch(tree, own_ids, points, k, relaxation)
-                scores = found.distances.ravel()
-                pairs = {"query_id": own_ids.repeat(k), "vec_id": found.ids.ravel()}
-                yield pa.record_batch({**pairs, "score": scores}).filter(np.isfinite(scores))
-
-    dealt, n_blocks = _deal(queries, "block", block_values)
-    members = F.collect_list(F.struct("vec_id", "embedding")).alias("queries")
-    n_shards = (index.agg(F.max("shard")).first()[0] or 0) + 1
-    n_tasks = min(n_shards * n_blocks, int(index.sparkSession.conf.get(_SHUFFLE_PARTITIONS)))
-
-    def once_for_each(rows: DataFrame, name: str, n: int) -> DataFrame:
-        repeated = rows.withColumn(name, F.explode(F.sequence(F.lit(0), F.lit(n - 1))))
-        return repeated.repartition(n_tasks, *_MEETING).hint("merge")
-
-    blocks = once_for_each(dealt.groupBy("dim", "block").agg(members), "shard", n_shards)
-    meetings = once_for_each(index, "block", n_blocks).join(blocks, list(_MEETING))
-    found = meetings.mapInArrow(search_trees, "query_id bigint, vec_id bigint, score double")
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
-    ranked = found.select("query_id", rank.alias("rank"), "vec_id", "score")
-    return ranked.where(F.col("rank") <= k)
+    spark = index.sparkSession
+    blocks = _in_blocks(_usable(queries).distinct(), block_values)
+    found = [small_table(spark, [], _PAIRS)]
+    for dim, block_no in blocks.select("dim", "block").distinct().collect():
+        has_length = F.col("dim") == dim
+        block = blocks.where(has_length & (F.col("block") == block_no)).toArrow()
+        shared = spark.sparkContext.broadcast((block["vec_id"].to_numpy(), _matrix(block)))
+        pairs = _search_block(index.where(has_length), shared, k, relaxation)
+        found.append(store(_ranked(pairs, k).drop("rank")))
+        shared.destroy()
+    return _ranked(reduce(DataFrame.union, found), k)
 
 
 def recall(found: DataFrame, exact: DataFrame) -> float:
@@ -93,18 +91,53 @@ def recall(found: DataFrame, exact: DataFrame) -> float:
     return n_found / n_exact if n_exact else 1.0
 
 
-def _deal(vectors: DataFrame, name: str, values_per_part: int) -> tuple[DataFrame, int]:
-    """The usable vectors with their length ``dim`` and their part, and the number of parts."""
+def _usable(vectors: DataFrame) -> DataFrame:
+    """The vectors that take part, with their length ``dim``."""
     embedding = F.col("embedding")
     is_sound = F.forall(embedding, lambda value: F.coalesce(is_finite(value), F.lit(False)))
     is_usable = F.col("vec_id").isNotNull() & is_sound & F.exists(embedding, lambda v: v != 0)
-    usable = vectors.where(is_usable).select(
+    return vectors.where(is_usable).select(
         F.col("vec_id").cast("bigint"), embedding, F.size(embedding).alias("dim")
     )
-    n_parts = (usable.agg(F.sum("dim")).first()[0] or 0) // values_per_part + 1
-    part = F.pmod(F.xxhash64("vec_id"), F.lit(n_parts)).cast("int")
-    return usable.distinct().withColumn(name, part), n_parts
 
 
-def _matrix(embeddings: pa.Array, n_rows: int) -> np.ndarray:
-    return embeddings.flatten().to_numpy().astype(np.float64).reshape(n_rows, -1)
+def _in_blocks(queries: DataFrame, block_values: int) -> DataFrame:
+    """The stored queries, each with its ``block`` among those of its length."""
+    in_order = SortedGroups.in_slices(queries, ["dim"], ["vec_id", F.xxhash64("embedding")])
+    counted = in_order.with_running_total("end", F.col("dim")).rows
+    return store(counted.withColumn("block", F.ceil(F.col("end") / block_values)).drop("end"))
+
+
+def _search_block(index: DataFrame, block: Broadcast, k: int, relaxation: float) -> DataFrame:
+    """The ``k`` nearest `_PAIRS` for each query of the block, from each task's trees."""
+
+    def search_trees(batches):
+        own_ids, points = block.value
+        chunks = np.array_split(np.arange(len(points)), points.size // _CHUNK_VALUES + 1)
+        best = Nearest(len(points), k)
+        for tree in _trees(batches):
+            for chunk in chunks:
+                found = TreeSearch(tree, own_ids[chunk], points[chunk], k, relaxation)
+                best.offer(chunk, found.ids, found.distances)
+        scores = best.distances.ravel()
+        pairs = {"query_id": own_ids.repeat(k), "vec_id": best.ids.ravel(), "score": scores}
+        yield pa.record_batch(pairs).filter(np.isfinite(scores))
+
+    return index.mapInArrow(search_trees, _PAIRS)
+
+
+def _trees(batches: Iterable[pa.RecordBatch]) -> Iterator[VantageTree]:
+    for batch in batches:
+        for ids, vectors, radii in zip(batch["ids"], batch["vectors"], batch["radii"]):
+            rows = np.frombuffer(vectors.as_py()).reshape(len(ids), -1)
+            yield VantageTree(ids.values.to_numpy(), rows, radii.values.to_numpy())
+
+
+def _ranked(pairs: DataFrame, k: int) -> DataFrame:
+    rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
+    return pairs.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+
+
+def _matrix(vectors: pa.Table) -> np.ndarray:
+    components = vectors["embedding"].combine_chunks().flatten().to_numpy()
+    return components.astype(np.float64).reshape(len(vectors), -1)

@@ -51,8 +51,26 @@ def build_tree(ids: np.ndarray, vectors: np.ndarray) -> VantageTree:
     return VantageTree(ids[order], vectors[order], radii)
 
 
-class TreeSearch:
-    """The ``k`` nearest ``ids`` and their ``distances`` per query; unfilled places are infinite.
+class Nearest:
+    """The ``k`` nearest ``ids`` and their ``distances`` per query; unfilled places are infinite."""
+
+    def __init__(self, n_queries: int, k: int) -> None:
+        self.ids = np.zeros((n_queries, k), np.int64)
+        self.distances = np.full((n_queries, k), np.inf)
+
+    def offer(self, queries: np.ndarray, ids: np.ndarray, away: np.ndarray) -> None:
+        """Let each of these queries keep what is nearer in its row of candidates."""
+        gains = away.min(axis=1) <= self.distances[queries, -1]
+        rows = queries[gains]
+        all_distances = np.hstack([self.distances[rows], away[gains]])
+        all_ids = np.hstack([self.ids[rows], np.broadcast_to(ids, away.shape)[gains]])
+        best = np.lexsort((all_ids, all_distances))[:, : self.ids.shape[1]]
+        self.distances[rows] = np.take_along_axis(all_distances, best, axis=1)
+        self.ids[rows] = np.take_along_axis(all_ids, best, axis=1)
+
+
+class TreeSearch(Nearest):
+    """The `Nearest` vectors of one tree.
 
     By the triangle inequality, nothing on the far side of a node's radius is nearer to a query than
     the radius is. That side is skipped if ``relaxation`` times this gap exceeds the worst distance
@@ -62,13 +80,14 @@ class TreeSearch:
     def __init__(
         self, tree: VantageTree, own_ids: np.ndarray, queries: np.ndarray, k: int, relaxation: float
     ) -> None:
+        super().__init__(len(queries), k)
         self._tree = tree
         self._own_ids = own_ids
         self._queries = queries
         self._relaxation = relaxation
+        self._query_squares = np.square(queries).sum(axis=1)
+        self._vector_squares = np.square(tree.vectors).sum(axis=1)
         self._first_leaf = np.full(len(queries), -1)
-        self.ids = np.zeros((len(queries), k), np.int64)
-        self.distances = np.full((len(queries), k), np.inf)
         self.n_compared = 0
         self._descend(np.arange(len(queries)), 0, len(tree.ids))
         self._sweep(np.arange(len(queries)), 0, len(tree.ids))
@@ -77,7 +96,7 @@ class TreeSearch:
         """Search the leaf that each query falls into, which gives it a first bound."""
         if high - low <= _LEAF_SIZE:
             self._first_leaf[active] = low
-            self._offer(active, low, high)
+            self._search_leaf(active, low, high)
         elif len(active):
             away = distances(self._queries[active], self._tree.vectors[low])
             is_inside = away < self._tree.radii[low]
@@ -86,26 +105,32 @@ class TreeSearch:
 
     def _sweep(self, active: np.ndarray, low: int, high: int) -> None:
         if high - low <= _LEAF_SIZE:
-            self._offer(active[self._first_leaf[active] != low], low, high)
+            self._search_leaf(active[self._first_leaf[active] != low], low, high)
         elif len(active):
-            away, radius = self._offer(active, low, low + 1)[:, 0], self._tree.radii[low]
+            away = distances(self._queries[active], self._tree.vectors[low])
+            self._offer_range(active, low, away[:, None])
+            radius = self._tree.radii[low]
             for half, gap in zip(_halves(low, high), (away - radius, radius - away)):
                 bound = self._relaxation * (gap - _SLACK * (away + radius))
                 self._sweep(active[bound <= self.distances[active, -1]], *half)
 
-    def _offer(self, active: np.ndarray, low: int, high: int) -> np.ndarray:
-        """Let the queries keep what is nearer in this range, and return all its distances."""
+    def _search_leaf(self, active: np.ndarray, low: int, high: int) -> None:
+        """Rule out most pairs by one matrix product, and measure the others exactly.
+
+        The product loses digits where vectors lie close together, so it serves only as a lower
+        bound, with more taken off than it can lose.
+        """
         if not len(active):
-            return np.empty((0, high - low))
-        queries, ids = self._queries[active], self._tree.ids[low:high]
-        away = np.column_stack([distances(queries, v) for v in self._tree.vectors[low:high]])
+            return
+        queries, vectors = self._queries[active], self._tree.vectors[low:high]
+        squares = self._query_squares[active, None] + self._vector_squares[low:high]
+        at_least = squares * (1 - _SLACK * queries.shape[1]) - queries @ (2 * vectors.T)
+        rows, columns = np.nonzero(~(at_least > np.square(self.distances[active, -1:])))
+        away = np.full(at_least.shape, np.inf)
+        away[rows, columns] = distances(queries[rows], vectors[columns])
+        self._offer_range(active, low, away)
+
+    def _offer_range(self, active: np.ndarray, low: int, away: np.ndarray) -> None:
+        ids = self._tree.ids[low : low + away.shape[1]]
         self.n_compared += away.size
-        offered = np.where(ids == self._own_ids[active, None], np.inf, away)
-        gains = offered.min(axis=1) <= self.distances[active, -1]
-        rows = active[gains]
-        all_distances = np.hstack([self.distances[rows], offered[gains]])
-        all_ids = np.hstack([self.ids[rows], np.tile(ids, (len(rows), 1))])
-        best = np.lexsort((all_ids, all_distances))[:, : self.ids.shape[1]]
-        self.distances[rows] = np.take_along_axis(all_distances, best, axis=1)
-        self.ids[rows] = np.take_along_axis(all_ids, best, axis=1)
-        return away
+        self.offer(active, ids, np.where(ids == self._own_ids[active, None], np.inf, away))

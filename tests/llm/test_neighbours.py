@@ -49,6 +49,24 @@ def test_factor_one_is_exact_across_shards_blocks_and_ties(spark):
     assert_rows(found, nearest_by_brute_force(rows, rows[::10]))
 
 
+def test_close_vectors_far_from_the_origin_are_told_apart():
+    points = 1e6 + 1e-4 * np.random.default_rng(1).normal(size=(500, 8))
+    own = np.arange(50)
+    found = TreeSearch(build_tree(np.arange(500), points), own, points[own], 5, 1)
+    truth = np.argsort(np.linalg.norm(points[own, None] - points, axis=2))[:, 1:6]
+    assert found.ids.tolist() == truth.tolist()
+
+
+def test_an_id_with_many_vectors_fills_no_shard_and_blocks_change_nothing(spark):
+    points = np.random.default_rng(1).normal(size=(1200, 4)).tolist()
+    vectors = embeddings(spark, [(no * (no % 2), point) for no, point in enumerate(points)])
+    index = build_index(vectors, shard_values=500)
+    assert index.where("size(ids) > 160").isEmpty()
+    found = search(index, vectors, k=3)
+    assert found.count() == 601 * 3
+    assert_rows(search(index.coalesce(1), vectors, k=3, block_values=2000), found)
+
+
 def test_odd_vectors_take_no_part(spark):
     sound = [(1, [1.0, 0.0]), (2, [1.0, 2.0]), (3, [-2.0, 4.0])]
     odd = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0], [1.0] * 5000]
