@@ -104,7 +104,7 @@ def identified_texts(docs: DataFrame) -> DataFrame:
     return ids_and_texts.toDF("doc_id", "text")
 
 
-def merge_spans(spans: DataFrame, by: str, *aggregates: Column) -> DataFrame:
+def merge_spans(spans: DataFrame, by: str) -> DataFrame:
     """Per value of ``by``, its ``[start, end)`` rows as ``spans`` that neither touch nor overlap.
 
     With starts and ends each sorted by themselves, there is a gap wherever a start lies beyond the
@@ -114,7 +114,6 @@ def merge_spans(spans: DataFrame, by: str, *aggregates: Column) -> DataFrame:
     bounds = spans.groupBy(by).agg(
         F.sort_array(F.collect_list("start")).alias("starts"),
         F.sort_array(F.collect_list("end")).alias("ends"),
-        *aggregates,
     )
     opening = F.filter(starts, lambda start, no: (no == 0) | (start > F.get(ends, no - 1)))
     closing = F.filter(ends, lambda end, no: F.coalesce(F.get(starts, no + 1) > end, F.lit(True)))

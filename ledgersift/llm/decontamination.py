@@ -118,9 +118,12 @@ def _overlaps(docs: DataFrame, benchmark: DataFrame, window: int, gram: int) ->
 
     starts = F.sequence(F.lit(0), F.size("words") - F.col("length"))
     phrases = F.transform(starts, lambda start: _phrase(start, F.col("length"), window))
-    windows = items.select("item_id", F.explode(F.array_distinct(phrases)).alias("phrase"))
-    item_ids = F.sort_array(F.collect_set("item_id")).alias("item_ids")
-    return store(corpus.merge_spans(lookup(extended, store(windows), "phrase"), "row", item_ids))
+    windows = store(items.select("item_id", F.explode(F.array_distinct(phrases)).alias("phrase")))
+    # Places and items are gathered apart, or each repeat of a template would meet all its items.
+    places = lookup(extended, windows.select("phrase").distinct(), "phrase", "left_semi")
+    owners = lookup(places.select("row", "phrase").distinct(), windows, "phrase")
+    listed = owners.groupBy("row").agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
+    return store(listed.join(corpus.merge_spans(places, "row"), "row"))
 
 
 def _extended_hits(

@@ -41,6 +41,15 @@ def hits_of_every_window(docs, items, window=10) -> list[tuple]:
     return found
 
 
+def test_a_template_of_all_items_may_repeat_throughout_a_document(spark):
+    template = prose(12, 0)
+    items = [(no, f"{template} item{no}") for no in range(5000)]
+    docs = documents(spark, [(1, f"{template} and " * 20_000)])
+    found = find_contamination(docs, benchmark(spark, items)).first()
+    assert found.spans == [(at, at + 12) for at in range(0, 13 * 20_000, 13)]
+    assert found.item_ids == list(range(5000))
+
+
 def test_about_two_grams_in_seven_are_kept(spark):
     worded = small_table(spark, [(words(7000, 1),)], "words array<string>")
     assert winnow(worded, span=10, gram_words=5).count() == pytest.approx(2000, rel=0.05)
