@@ -3,7 +3,7 @@
 Parquet files cannot be updated in place. So every write goes to a new folder, and a small
 manifest, published at the end of the batch, lists the folders that make up each table. A batch
 thus changes all its tables or none, a job that stops halfway leaves the earlier tables readable,
-and a write costs as much as the batch, not the table.
+and on average a write costs as much as the batch, not the table.
 """
 
 from __future__ import annotations
@@ -23,7 +23,7 @@ from ledgersift import storage
 from ledgersift.functions.columns import named
 from ledgersift.operators.pruning import matching
 from ledgersift.operators.skew import lookup
-from ledgersift.runtime import small_table
+from ledgersift.runtime import input_bytes, is_tiny, small_table
 
 # So many parts of equal size are folded into one. A table then has a few dozen parts after a
 # million batches, and each row has been rewritten about six times.
@@ -32,6 +32,7 @@ PARTS_PER_FOLD = 8
 # Marks the stored changes that take a key out of a table.
 REMOVED = "_removed"
 _VERSION = "_version"
+_FOLDED_VERSION = "_folded_version"
 
 
 @dataclass
@@ -42,6 +43,10 @@ class _Manifest:
     snapshots: dict[str, str] = field(default_factory=dict)
     parts: dict[str, dict[str, int]] = field(default_factory=dict)
 
+    def of(self, table: str) -> tuple[list[str], list[str]]:
+        snapshot = self.snapshots.get(table)
+        return [snapshot] if snapshot else [], list(self.parts.get(table, ()))
+
 
 class JobTables:
     """The tables that one job keeps under ``root``. Many may read them; one job writes."""
@@ -109,9 +114,7 @@ class _Table:
         return [f"{self.folder}/{name}" for name in sorted(names)]
 
     def _folders(self) -> tuple[list[str], list[str]]:
-        manifest = self._tables.manifest()
-        snapshot = manifest.snapshots.get(self.name)
-        return [snapshot] if snapshot else [], list(manifest.parts.get(self.name, ()))
+        return self._tables.manifest().of(self.name)
 
     def _write(self, rows: DataFrame) -> str:
         name = uuid.uuid4().hex
@@ -156,6 +159,9 @@ class KeyedTable(_Table):
 
     A merge supersedes the rows that the table started from, in which keys need not be unique. Of
     two merges the later wins, or if ``version`` names a column of theirs, the higher value.
+
+    Every read joins those rows with the changes. Once these take half as many bytes, the next merge
+    first has to `fold` them in, so that reads do not grow dearer for ever.
     """
 
     def __init__(
@@ -164,6 +170,28 @@ class KeyedTable(_Table):
         super().__init__(tables, name, ddl)
         self.key = list(key)
         self._version = version
+        fields = StructType.fromDDL(ddl)
+        folded = StructType([fields[column] for column in key]).add(_FOLDED_VERSION, "long")
+        self._folded = AppendTable(tables, f"{name}_versions", folded.toDDL())
+
+    def replace(self, rows: DataFrame) -> None:
+        """Make the rows the whole table. A merge of any version supersedes them."""
+        with self._tables.together() as manifest:
+            super().replace(rows)
+            manifest.snapshots.pop(self._folded.name, None)
+
+    def fold(self) -> None:
+        """Rewrite the table with its changes. Versions are kept, so an older merge still loses."""
+        changes = self._changes(self._folders()[1]).select(*self.key, _VERSION)
+        by_key = self._folded.read().union(changes).groupBy(*self.key)
+        with self._tables.together():
+            self.replace(self.read().sortWithinPartitions(self.key[0]))
+            if self._version:
+                newest = by_key.agg(F.max(_FOLDED_VERSION).alias(_FOLDED_VERSION))
+                self._folded.replace(newest.sort(*self.key))
+
+    def unused_folders(self) -> list[str]:
+        return super().unused_folders() + self._folded.unused_folders()
 
     def read(self, keys: DataFrame | None = None, start: DataFrame | None = None) -> DataFrame:
         """All rows, or those that match a row of ``keys``, which has some of the key's columns.
@@ -189,18 +217,36 @@ class KeyedTable(_Table):
         """
         removed = F.lit(False) if is_removal is None else is_removal
         with self._tables.together() as manifest:
+            if manifest.of(self.name) == self._folders() and self._is_worth_folding():
+                self.fold()
             n_earlier = sum(manifest.parts.get(self.name, {}).values())
             version = (F.col(self._version) if self._version else F.lit(n_earlier)).cast("bigint")
             marks = (removed.alias(REMOVED), version.alias(_VERSION))
+            changes = rows.select(*self.columns, *marks)
+            if self._folded.name in manifest.snapshots:
+                changes = self._not_overruled(changes, manifest.snapshots[self._folded.name])
             # In order, a stray key spoils the statistics of one page rather than of its whole file.
-            changes = rows.select(*self.columns, *marks).sortWithinPartitions(self.key[0])
-            return self._add_part(changes).drop(_VERSION)
+            return self._add_part(changes.sortWithinPartitions(self.key[0])).drop(_VERSION)
 
     def exchange(self, old: DataFrame, new: DataFrame) -> DataFrame:
         """Remove the ``old`` rows and then `merge` the ``new`` ones."""
         gone = old.select(*self.columns, F.lit(True).alias(REMOVED))
         return self.merge(gone.union(new.select(*self.columns, F.lit(False))), F.col(REMOVED))
 
+    def _is_worth_folding(self) -> bool:
+        snapshot, parts = self._folders()
+        if not (snapshot and parts) or is_tiny(changes := self._changes(parts)):
+            return False
+        return 2 * input_bytes(changes) >= input_bytes(self._scan(snapshot, self.ddl))
+
+    def _not_overruled(self, changes: DataFrame, versions_folder: str) -> DataFrame:
+        """The changes that are no older than what was folded in for their keys."""
+        versions = self._folded._scan([versions_folder], self._folded.ddl)
+        versions = matching(versions, changes.select(*self.key))
+        compared = lookup(changes, versions, self.key, "left", match_nulls=True)
+        is_due = F.col(_FOLDED_VERSION).isNull() | (F.col(_VERSION) >= F.col(_FOLDED_VERSION))
+        return compared.where(is_due).drop(_FOLDED_VERSION)
+
     def _changes(self, parts: Sequence[str]) -> DataFrame:
         return self._scan(parts, f"{self.ddl}, {REMOVED} boolean, {_VERSION} bigint")
 

@@ -82,6 +82,43 @@ def test_small_parts_are_folded_without_changing_the_table(spark, tmp_path):
     assert len({Path(file).parent for file in table.read().inputFiles()}) == 3
 
 
+@pytest.mark.usefixtures("like_a_cluster")
+def test_changes_that_outgrow_the_table_are_folded_in_and_older_ones_still_lose(spark, tmp_path):
+    def merge(version: int, *rows):
+        versioned = pairs(spark, *rows).withColumn("no", F.lit(version))
+        table.merge(versioned, is_removal=F.col("text") == "gone")
+
+    table = KeyedTable(JobTables(spark, str(tmp_path)), "pairs", PAIR, ["id"], version="no")
+    table.replace(pairs(spark, (1, "a"), (2, "b"), (3, "c"), (3, "d")).coalesce(1))
+    first_files = set(table.read().inputFiles())
+    merge(5, (1, "new"), (2, "gone"), (None, "new"))
+    with stop_at_commit(), pytest.raises(Stopped):
+        merge(9, (3, "gone"))
+    merge(4, (1, "late"), (2, "late"), (None, "late"), (4, "late"))
+    assert first_files.isdisjoint(table.read().inputFiles())
+    merge(3, (2, "later"), (4, "gone"))
+    table.fold()
+    assert len({Path(file).parent for file in table.read().inputFiles()}) == 1
+    merge(6, (None, "newest"))
+    assert_rows(table.read(), [(1, "new"), (3, "c"), (3, "d"), (4, "late"), (None, "newest")])
+
+    table.replace(pairs(spark))
+    merge(1, (2, "afresh"))
+    assert_rows(table.read(), [(2, "afresh")])
+
+
+@pytest.mark.usefixtures("like_a_cluster")
+def test_folding_loses_no_earlier_write_of_the_same_batch(spark, tmp_path):
+    tables = JobTables(spark, str(tmp_path))
+    table = KeyedTable(tables, "pairs", PAIR, ["id"])
+    table.replace(pairs(spark, (1, "a")))
+    table.merge(pairs(spark, (2, "b")))
+    with tables.together():
+        table.merge(pairs(spark, (3, "c")))
+        table.merge(pairs(spark, (1, "d")))
+    assert_rows(table.read(), [(1, "d"), (2, "b"), (3, "c")])
+
+
 def test_an_upsert_in_batches_with_a_stop_and_a_repeat_equals_one(spark, awkward_dir, tmp_path):
     tables = Tables(spark, awkward_dir)
     stored = FactsById(spark, str(tmp_path))
