@@ -18,7 +18,7 @@ from ledgersift.functions.amounts import REPORTING_THRESHOLD, to_cents
 from ledgersift.functions.columns import named, names_where
 from ledgersift.functions.dates import day_range, month_start
 from ledgersift.operators.ordering import SortedGroups, with_lower_median
-from ledgersift.operators.skew import HotKeys, split_by_heat
+from ledgersift.operators.skew import HotKeys, gather, split_by_heat
 from ledgersift.operators.star import with_day, with_segment
 
 CASE_RULES = ("fraud", "high_value", "split")
@@ -177,8 +177,8 @@ def duplicate_payments(facts: DataFrame) -> DataFrame:
     account_day = ["account_id", "date_key"]
     counted = split_by_heat(
         usable,
-        HotKeys(facts, *account_day),
-        ordinary=lambda rows: count_ids(rows.repartition(*account_day)),
+        HotKeys(facts, *account_day, gathered=True),
+        ordinary=lambda rows: count_ids(gather(rows, *account_day)),
         busy=count_ids,
     )
     return counted.where(F.col("n_payments") > 1)

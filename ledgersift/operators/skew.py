@@ -25,6 +25,10 @@ _PROBE_BYTES_PER_PARTITION = 4 << 10
 _SALTS_PER_PARTITION = 16
 # Spark's estimate for an input of unknown size.
 _UNKNOWN_SIZE = 2**63 - 1
+# In hash tables, rows take some forty times their stored size.
+_STORED_BYTES_PER_TASK = 4 << 20
+# With more tasks a shuffle's blocks get so small that spilling is the lesser cost.
+_MOST_TASKS = 20_000
 
 Step = Callable[[DataFrame], DataFrame]
 
@@ -34,17 +38,22 @@ class HotKeys:
 
     There are thus fewer than two per partition. They are looked for on first use, in one pass over
     the key columns. A tiny DataFrame has none.
+
+    Pass ``gathered`` if the other keys go through `gather`, whose partitions may be smaller.
     """
 
-    def __init__(self, rows: DataFrame, *key: str) -> None:
+    def __init__(self, rows: DataFrame, *key: str, gathered: bool = False) -> None:
         self._rows = rows
         self._key = key
+        self._gathered = gathered
 
     @cached_property
     def _salts_by_hash(self) -> dict[int, int]:
         if is_tiny(self._rows):
             return {}
-        partitions = int(self._rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        partitions = _shuffle_partitions(self._rows)
+        if self._gathered:
+            partitions = max(partitions, _tasks_needed(self._rows))
         size = input_bytes(self._rows)
         wanted = _PROBE_BYTES + _PROBE_BYTES_PER_PARTITION * partitions
         fraction = wanted / size if wanted < size < _UNKNOWN_SIZE else 1.0
@@ -68,6 +77,30 @@ class HotKeys:
         return F.when(self.is_hot(), by_hash[F.xxhash64(*self._key)]).otherwise(1)
 
 
+def _shuffle_partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def _tasks_needed(rows: DataFrame) -> int:
+    size = input_bytes(rows)
+    if size >= _UNKNOWN_SIZE:
+        return _shuffle_partitions(rows)
+    return min(math.ceil(size / _STORED_BYTES_PER_TASK), _MOST_TASKS)
+
+
+def gather(rows: DataFrame, *key: str) -> DataFrame:
+    """Bring each key's rows together, in tasks whose number grows with the input, not their size.
+
+    This is for grouping into nearly as many groups as rows. Spark would size those tasks by their
+    compressed shuffle bytes, which gives each of them millions of groups to hold.
+    """
+    n_tasks = _tasks_needed(rows)
+    wave = min(rows.sparkSession.sparkContext.defaultParallelism, _shuffle_partitions(rows))
+    if n_tasks <= wave:
+        return rows.repartition(*key)
+    return rows.repartition(math.ceil(n_tasks / wave) * wave, *key)
+
+
 def split_by_heat(rows: DataFrame, hot: HotKeys, ordinary: Step, busy: Step) -> DataFrame:
     """Compute the same thing in two ways: one for ordinary keys and one for the hot ones.
 

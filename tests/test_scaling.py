@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from ledgersift.operators import graphs, star
 from ledgersift.operators.graphs import connected_components, nearest_sources
 from ledgersift.operators.keys import failure_counts
-from ledgersift.operators.monitoring import rule_yield
+from ledgersift.operators.monitoring import duplicate_payments, rule_yield
 from ledgersift.operators.ordering import SortedGroups, with_lower_median
 from ledgersift.operators.pruning import in_range_of, matching
 from ledgersift.operators.skew import lookup
@@ -151,3 +151,26 @@ def test_the_gate_and_the_rule_yield_scan_the_facts_sparingly(spark, sample_dir,
     for plan, n_scans in ((gate, 2), (rule_yield(tables.facts, tables.dates), 1)):
         plan.explain("formatted")
         assert capsys.readouterr().out.count("fact_transactions") == n_scans
+
+
+@pytest.fixture
+def long_history(spark, configure):
+    """A million made-up payments, each booked under two ids, and two shuffle partitions."""
+    configure({"spark.sql.shuffle.partitions": "2"})
+    return spark.range(2_000_000).selectExpr(
+        "id AS transaction_id",
+        "id DIV 20 AS customer_id",
+        "id DIV 20 AS account_id",
+        "20240101 + id % 10 AS date_key",
+        "5D AS amount",
+    )
+
+
+def rows_per_task(rows) -> list[int]:
+    return [n for _, n in rows_of(rows.groupBy(F.spark_partition_id()).count())]
+
+
+def test_a_long_history_is_searched_for_duplicate_payments_in_small_tasks(long_history):
+    sizes = rows_per_task(duplicate_payments(long_history).where("last_id = first_id + 10"))
+    assert sum(sizes) == 1_000_000
+    assert max(sizes) < 300_000
