@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from ledgersift.functions import amounts
 from ledgersift.functions.columns import named, names_where
 from ledgersift.operators.cleaning import is_complete
-from ledgersift.operators.skew import HotKeys, lookup, split_by_heat
+from ledgersift.operators.skew import HotKeys, gather, lookup, split_by_heat
 from ledgersift.runtime import fits_broadcast, materialize, measured
 from ledgersift.schema import FACTS, REASONS, Dimensions, TableSpec
 
@@ -121,14 +121,14 @@ def failure_counts(facts: DataFrame, dimensions: Dimensions) -> DataFrame:
 
 def collapse_copies(rows: DataFrame, key: str) -> DataFrame:
     """Each distinct row with ``n_copies``, and ``has_conflict`` if another one has its key."""
-    hot = HotKeys(rows, key)
+    hot = HotKeys(rows, key, gathered=True)
 
     def distinct(rows: DataFrame) -> DataFrame:
         return rows.groupBy(*map(named, rows.columns)).agg(F.count("*").alias("n_copies"))
 
     def ordinary(rows: DataFrame) -> DataFrame:
         n_versions = F.count(key).over(Window.partitionBy(key))
-        return distinct(rows.repartition(key)).withColumn("has_conflict", n_versions > 1)
+        return distinct(gather(rows, key)).withColumn("has_conflict", n_versions > 1)
 
     def busy(rows: DataFrame) -> DataFrame:
         versions = materialize(distinct(rows))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from ledgersift.operators import graphs, star
 from ledgersift.operators.graphs import connected_components, nearest_sources
-from ledgersift.operators.keys import failure_counts
+from ledgersift.operators.keys import collapse_copies, failure_counts
 from ledgersift.operators.monitoring import duplicate_payments, rule_yield
 from ledgersift.operators.ordering import SortedGroups, with_lower_median
 from ledgersift.operators.pruning import in_range_of, matching
@@ -174,3 +174,10 @@ def test_a_long_history_is_searched_for_duplicate_payments_in_small_tasks(long_h
     sizes = rows_per_task(duplicate_payments(long_history).where("last_id = first_id + 10"))
     assert sum(sizes) == 1_000_000
     assert max(sizes) < 300_000
+
+
+def test_the_copies_in_a_long_history_are_collapsed_in_small_tasks(long_history):
+    collapsed = collapse_copies(long_history, "transaction_id")
+    sizes = rows_per_task(collapsed.where("n_copies = 1 AND NOT has_conflict"))
+    assert sum(sizes) == 2_000_000
+    assert max(sizes) < 600_000
