@@ -28,7 +28,7 @@ from ledgersift.functions.columns import named
 from ledgersift.functions.values import label_index
 from ledgersift.models.traits import TRAITS, Trait, with_levels
 from ledgersift.operators.skew import HotKeys, lookup
-from ledgersift.runtime import materialize, side_by_side
+from ledgersift.runtime import fits_broadcast, materialize, side_by_side
 from ledgersift.schema import ACCOUNT_TYPES, KYC_STATUSES, RISK_SEGMENTS, Dimensions
 from ledgersift.sources.datasets import replace_dataset
 
@@ -148,10 +148,28 @@ def _profile(history: DataFrame, dimensions: Dimensions) -> dict[str, DataFrame]
 
 
 def _levels_of(rows: DataFrame, profiles: dict[str, DataFrame]) -> DataFrame:
-    joined = rows
-    for key, profile in profiles.items():
-        joined = lookup(joined, profile, key, "left", hot=HotKeys(rows, key))
-    return with_levels(joined)
+    joined = _with_parties(rows, profiles["account_id"], profiles["customer_id"])
+    hot = HotKeys(rows, "date_key")
+    return with_levels(lookup(joined, profiles["date_key"], "date_key", "left", hot=hot))
+
+
+def _with_parties(rows: DataFrame, accounts: DataFrame, customers: DataFrame) -> DataFrame:
+    """Add the profiles of each row's account and customer.
+
+    If neither can be broadcast, an account brings its holder's profile along, so that only the rows
+    of other customers than the holder are shuffled a second time.
+    """
+    by_account = partial(lookup, rows, on="account_id", how="left")
+    hot = HotKeys(rows, "customer_id")
+    with_customer = partial(lookup, table=customers, on="customer_id", how="left", hot=hot)
+    if fits_broadcast(accounts) or fits_broadcast(customers):
+        return with_customer(by_account(accounts))
+    holders = customers.withColumnRenamed("customer_id", "holder_id")
+    joined = by_account(lookup(accounts, holders, "holder_id", "left"))
+    # A plain `==` would filter nulls before the shuffle, and the two parts could not share it.
+    is_holder = F.col("holder_id").eqNullSafe(F.col("customer_id"))
+    others = joined.where(~is_holder).drop(*holders.drop("holder_id").columns)
+    return joined.where(is_holder).unionByName(with_customer(others))
 
 
 def _fit(history: DataFrame) -> dict:

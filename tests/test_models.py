@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import math
+import re
 
 import numpy as np
 import pandas as pd
@@ -189,3 +190,27 @@ def test_anomaly_ranks_tell_close_scores_apart_and_put_broken_amounts_first(spar
     assert len({row.anomaly_rank for row in by_id.values()}) == len(by_id)
     assert (by_id[101].anomaly_rank, by_id[101].main_reason) == (1, "amount_not_finite")
     assert (by_id[103].anomaly_score, by_id[103].main_reason) == (0, None)
+
+
+def rows_shuffled(result, capsys) -> float:
+    """Run the result's own plan and add up the rows of its shuffles, a shared one once."""
+    result.collect()
+    result.explain("formatted")
+    plan = capsys.readouterr().out
+    return sum(map(float, re.findall(r"ShuffleQueryStage.*rowCount=(.*)\)\n\W*Exchange", plan)))
+
+
+def test_large_profiles_give_the_same_scores_in_one_shuffle(spark, configure, capsys, tmp_path):
+    own = [fact(no, 1 + no % 3, 10 + no % 3 * 10, fraud=no % 30 == 1) for no in range(3000)]
+    odd = [
+        fact(None, customer, account, fraud=customer == 4)
+        for customer in (None, 1, 4, 99)
+        for account in (None, 10, 20, 99)
+    ]
+    history = build.facts(spark, *own, *odd, *odd)
+    model = FraudModel.train(history, build.dimensions(spark), str(tmp_path))
+    expected = rows_of(model.score(history))
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    assert_rows(model.score(history), expected)
+    model.profiles["date_key"] = F.broadcast(model.profiles["date_key"])
+    assert len(own) < rows_shuffled(model.reasons(history, 0.2), capsys) < 1.2 * len(own)
