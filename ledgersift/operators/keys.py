@@ -6,7 +6,7 @@ values at fault, normally few, are joined back to the transactions.
 
 from __future__ import annotations
 
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -28,7 +28,11 @@ def _rows_per_key(rows: DataFrame, key: str) -> DataFrame:
 
 
 def _repeated_keys(rows: DataFrame, key: str) -> DataFrame:
-    return _rows_per_key(rows.dropna(subset=key), key).where(F.col("n_rows") > 1)
+    """Only hot keys are counted before the shuffle, as that holds all of a split's keys at once."""
+    keys, count = rows.select(key).dropna(), partial(_rows_per_key, key=key)
+    hot = HotKeys(keys, key, gathered=True)
+    counted = split_by_heat(keys, hot, ordinary=lambda keys: count(gather(keys, key)), busy=count)
+    return counted.where(F.col("n_rows") > 1)
 
 
 def unknown_keys(facts: DataFrame, dimension: DataFrame, key: str) -> DataFrame:

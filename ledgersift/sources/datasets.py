@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,6 +12,7 @@ from ledgersift import storage
 from ledgersift.schema import REASONS, RECORD
 
 _OUTCOME = "row_outcome"
+_OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
 
 
 def replace_dataset(rows: DataFrame, folder: str) -> DataFrame:
@@ -19,6 +23,18 @@ def replace_dataset(rows: DataFrame, folder: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+@contextmanager
+def _both_files_open(spark: SparkSession) -> Iterator[None]:
+    """Let a task write both outcomes as they come, instead of sorting all its rows by outcome."""
+    earlier = spark.conf.get(_OPEN_FILES)
+    # Spark falls back to sorting on reaching the limit, so it must be above two.
+    spark.conf.set(_OPEN_FILES, max(int(earlier), 3))
+    try:
+        yield
+    finally:
+        spark.conf.set(_OPEN_FILES, earlier)
+
+
 class SiftedDataset:
     """The rows that a step keeps, stored beside those that it sets aside.
 
@@ -40,7 +56,8 @@ class SiftedDataset:
         storage.refuse_foreign_content(self.spark, self.folder)
         outcome = F.when(F.col(REASONS).isNull(), "kept").otherwise("set_aside")
         writer = rows.withColumn(_OUTCOME, outcome).write.partitionBy(_OUTCOME)
-        writer.option("partitionOverwriteMode", "static").mode("overwrite").parquet(self.folder)
+        with _both_files_open(rows.sparkSession):
+            writer.option("partitionOverwriteMode", "static").mode("overwrite").parquet(self.folder)
         written = storage.list_names(self.spark, self.folder)
         for part in (f"{_OUTCOME}=kept", f"{_OUTCOME}=set_aside"):
             if part not in written:

@@ -10,18 +10,20 @@ from itertools import pairwise
 from unittest.mock import patch
 
 import pytest
-from pyspark.sql import Window
+from pyspark.sql import DataFrameWriter, Window
 from pyspark.sql import functions as F
 
 from ledgersift.operators import graphs, star
 from ledgersift.operators.graphs import connected_components, nearest_sources
-from ledgersift.operators.keys import collapse_copies, failure_counts
+from ledgersift.operators.keys import _repeated_keys, collapse_copies, failure_counts
 from ledgersift.operators.monitoring import duplicate_payments, rule_yield
 from ledgersift.operators.ordering import SortedGroups, with_lower_median
 from ledgersift.operators.pruning import in_range_of, matching
 from ledgersift.operators.skew import lookup
+from ledgersift.plans.layers import build_silver
 from ledgersift.runtime import small_table
 from ledgersift.sources.tables import Tables
+from tests import build
 from tests.build import day
 from tests.compare import assert_rows, rows_of
 
@@ -181,3 +183,28 @@ def test_the_copies_in_a_long_history_are_collapsed_in_small_tasks(long_history)
     sizes = rows_per_task(collapsed.where("n_copies = 1 AND NOT has_conflict"))
     assert sum(sizes) == 2_000_000
     assert max(sizes) < 600_000
+
+
+def test_repeated_ids_are_counted_in_small_tasks_beside_a_hot_one(long_history):
+    ids = long_history.selectExpr("least(transaction_id DIV 2, 800000) AS id")
+    repeated = _repeated_keys(ids, "id").where("n_rows = if(id = 800000, 400000, 2)")
+    sizes = rows_per_task(repeated)
+    assert sum(sizes) == 800_001
+    assert max(sizes) < 300_000
+
+
+def test_silver_and_quarantine_are_written_side_by_side_without_a_sort(spark, tmp_path):
+    setting = "spark.sql.maxConcurrentOutputFileWriters"
+    earlier, write, limits = spark.conf.get(setting), DataFrameWriter.parquet, []
+
+    def noting_the_limit(writer, folder):
+        limits.append(int(spark.conf.get(setting)))
+        write(writer, folder)
+
+    facts = build.facts(spark, *map(build.fact, (1, 2, 1, 3)))
+    with patch.object(DataFrameWriter, "parquet", noting_the_limit):
+        silver = build_silver(facts, build.dimensions(spark), str(tmp_path))
+    assert limits == [3]
+    assert spark.conf.get(setting) == earlier
+    assert_rows(silver.kept(), map(build.fact, (2, 3)))
+    assert_rows(silver.set_aside(), [(*build.fact(1), "repeated_id")] * 2)
