@@ -7,16 +7,17 @@ prior, so a newcomer's first payments are not automatically anomalies.
 
 from __future__ import annotations
 
+import math
 import operator
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.feature import Bucketizer
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgersift.functions import amounts
 from ledgersift.functions.columns import named, sums
-from ledgersift.operators.ordering import SortedGroups
-from ledgersift.operators.skew import HotKeys, lookup
+from ledgersift.operators.skew import HotKeys, gather, lookup, split_by_heat
 from ledgersift.operators.star import join_dates
 from ledgersift.runtime import materialize, measured
 from ledgersift.schema import Dimensions
@@ -36,6 +37,17 @@ _PRIOR_DAYS = 30
 # An infinite or NaN amount counts about as much as the largest finite one would.
 _BROKEN_AMOUNT_SURPRISE = 100.0
 
+# Scores are ranked in bands. These are hashed to partitions, so they must be small to even out.
+_BANDS_PER_PARTITION = 4
+# The sample only steers how large the bands are; no rank depends on it.
+_SAMPLE_PER_BAND = 50
+
+
+def _described(facts: DataFrame, dates: DataFrame) -> DataFrame:
+    return join_dates(facts, dates.drop("day_of_week"), "left").withColumns(
+        {"log_size": amounts.log_size(), "is_outflow": F.col("amount") < 0}
+    )
+
 
 def _habits(rows: DataFrame, accounts: DataFrame) -> DataFrame:
     """Per customer and account: the pair's row count, the holder, and the habits of both."""
@@ -62,6 +74,39 @@ def _habits(rows: DataFrame, accounts: DataFrame) -> DataFrame:
     return lookup(habits, holders, "account_id", "left", hot=hot["account_id"])
 
 
+def _with_history(facts: DataFrame, dimensions: Dimensions) -> DataFrame:
+    """Add the `_habits` and, if the customer has several that day, ``n_that_day`` to the facts.
+
+    One shuffle by customer serves both. Hot customers' facts look them up instead.
+    """
+    habits = _habits(_described(facts, dimensions.dates), dimensions.accounts)
+    habits = measured(habits.select(*_USE, F.struct(*habits.drop(*_USE).columns).alias("habits")))
+    hot = HotKeys(facts, "customer_id", gathered=True)
+
+    def ordinary(rows: DataFrame) -> DataFrame:
+        offers = habits.where(~hot.is_hot()).withColumnRenamed("habits", "offer")
+        both = gather(rows.unionByName(offers, allowMissingColumns=True), "customer_id")
+        same_day, same_use = Window.partitionBy(*_DAY), Window.partitionBy(*_USE)
+        n_that_day = F.count(F.when(F.col("full_date").isNotNull(), F.col("customer_id")))
+        return (
+            _described(both, dimensions.dates)
+            .withColumn("n_that_day", n_that_day.over(same_day))
+            .withColumn("n_that_day", F.when(F.col("n_that_day") > 1, F.col("n_that_day")))
+            .withColumn("habits", F.first("offer", ignorenulls=True).over(same_use))
+            .where(F.col("offer").isNull())
+            .drop("offer")
+        )
+
+    def busy(rows: DataFrame) -> DataFrame:
+        rows = _described(rows, dimensions.dates)
+        daily = rows.groupBy(*_DAY).agg(F.count("*").alias("n_that_day"))
+        rows = lookup(rows, measured(daily.where("n_that_day > 1")), _DAY, "left")
+        theirs = measured(habits.where(hot.is_hot()))
+        return lookup(rows, theirs, _USE, hot=HotKeys(facts, *_USE), match_nulls=True)
+
+    return split_by_heat(facts, hot, ordinary, busy).select("*", "habits.*")
+
+
 def _size_surprise(habits: Column) -> Column:
     size = F.col("log_size")
     n_others = F.nullif(habits["n_sized"] - 1, F.lit(0))
@@ -95,9 +140,6 @@ def anomaly_scores(facts: DataFrame, dimensions: Dimensions) -> DataFrame:
 
     Rank 1 is the most unusual, and equal scores share a rank. A score of 0 has no reason.
     """
-    rows = join_dates(facts, dimensions.dates.drop("day_of_week"), "left").withColumns(
-        {"log_size": amounts.log_size(), "is_outflow": F.col("amount") < 0}
-    )
     is_foreign = ~F.col("holder_id").eqNullSafe(F.col("customer_id"))
     surprises = {
         "amount_for_customer": _size_surprise(F.col("customer")),
@@ -110,15 +152,12 @@ def anomaly_scores(facts: DataFrame, dimensions: Dimensions) -> DataFrame:
             F.col("account_id").isNotNull() & is_foreign, _choice_surprise(F.col("n_together"))
         ),
     }
-    habits = measured(_habits(rows, dimensions.accounts))
-    daily = rows.groupBy(*_DAY).agg(F.count("*").alias("n_that_day"))
-    rows = lookup(rows, measured(daily.where("n_that_day > 1")), _DAY, "left")
-    judged = lookup(rows, habits, _USE, hot=HotKeys(facts, *_USE), match_nulls=True).select(
+    judged = _with_history(facts, dimensions).select(
         *map(named, facts.columns),
         *(F.coalesce(surprise, F.lit(0.0)).alias(name) for name, surprise in surprises.items()),
     )
     total = reduce(operator.add, map(F.col, surprises))
-    reasons = (F.when(F.col(name) == F.col("strongest"), name) for name in surprises)
+    reasons = (F.when(F.col(name) == F.col("strongest"), no) for no, name in enumerate(surprises))
     scored = materialize(
         judged.withColumn("strongest", F.nullif(F.greatest(*surprises), F.lit(0.0))).select(
             *map(named, facts.columns),
@@ -126,13 +165,41 @@ def anomaly_scores(facts: DataFrame, dimensions: Dimensions) -> DataFrame:
             F.coalesce(*reasons).alias("main_reason"),
         )
     )
-    return lookup(scored, measured(_ranks(scored)), "anomaly_score")
+    # A reason goes through the shuffle as its number, which is shorter than its name.
+    return _ranked(scored).withColumn("main_reason", F.get(F.lit(list(surprises)), "main_reason"))
+
 
+def _band_edges(scored: DataFrame) -> list[float]:
+    """Edges that share the rows out about evenly. A very common score gets a band to itself."""
+    partitions = int(scored.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n_bands = _BANDS_PER_PARTITION * partitions
+    fraction = min(1.0, _SAMPLE_PER_BAND * n_bands / max(scored.count(), 1))
+    sample = scored.select("anomaly_score").sample(fraction, seed=0)
+    shares = [no / n_bands for no in range(1, n_bands)]
+    cuts = sample.approxQuantile("anomaly_score", shares, 0.25 / n_bands) or [0.0]
+    return sorted({-math.inf, *cuts, *(math.nextafter(cut, math.inf) for cut in cuts), math.inf})
 
-def _ranks(scored: DataFrame) -> DataFrame:
-    """The rank of each score. Ties are counted first, so a common score is one row to sort."""
-    counts = scored.groupBy("anomaly_score").count()
-    ordered = SortedGroups.in_slices(counts, [], [F.desc("anomaly_score")])
-    return ordered.with_running_total("n_at_least", F.col("count")).rows.select(
-        "anomaly_score", (F.col("n_at_least") - F.col("count") + 1).alias("anomaly_rank")
+
+def _ranked(scored: DataFrame) -> DataFrame:
+    """Add ``anomaly_rank`` in one shuffle: the rank within a band, after the rows of higher bands.
+
+    A band with a single score needs no sorting, so its rows are not brought together.
+    """
+    score, band = F.col("anomaly_score"), F.col("band")
+    banded = Bucketizer(
+        splits=_band_edges(scored), inputCol="anomaly_score", outputCol="band", handleInvalid="keep"
+    ).transform(scored)
+    banded = banded.withColumn("band", band.cast("int"))
+    n_higher = F.sum("n_rows").over(Window.orderBy(band.desc())) - F.col("n_rows")
+    bands = (
+        banded.groupBy(band)
+        .agg(F.count("*").alias("n_rows"), (F.min(score) == F.max(score)).alias("is_tied"))
+        .select(band, "is_tied", n_higher.alias("n_higher"))
+    )
+    within_band = F.rank().over(Window.partitionBy("n_higher", "part").orderBy(score.desc()))
+    return (
+        banded.join(measured(bands), "band")
+        .withColumn("part", F.when(F.col("is_tied"), F.spark_partition_id()))
+        .withColumn("anomaly_rank", F.col("n_higher") + within_band)
+        .select(*map(named, scored.columns), "anomaly_rank")
     )

@@ -214,3 +214,20 @@ def test_large_profiles_give_the_same_scores_in_one_shuffle(spark, configure, ca
     assert_rows(model.score(history), expected)
     model.profiles["date_key"] = F.broadcast(model.profiles["date_key"])
     assert len(own) < rows_shuffled(model.reasons(history, 0.2), capsys) < 1.2 * len(own)
+
+
+def test_anomalies_of_hot_customers_and_ties_are_ranked_in_one_shuffle(spark, configure, capsys):
+    rows = [
+        *(fact(no, no % 50, no % 7 * 10, on=no % 23, amount=no - 99.5) for no in range(3000)),
+        *(fact(no, None, no % 3 * 10 or None, amount=no + 0.5) for no in range(30)),
+        *((no, 2, None, None, no + 0.5, None) for no in range(30)),
+        *[fact(7, customer=1)] * 1000,
+    ]
+    facts, dimensions = build.facts(spark, *rows), build.dimensions(spark)
+    without_hot_keys = rows_of(anomaly_scores(facts, dimensions).drop("anomaly_rank"))
+    configure({"spark.sql.autoBroadcastJoinThreshold": "16k"})
+    scored = anomaly_scores(facts, dimensions)
+    assert rows_shuffled(scored, capsys) == len(rows)
+    assert_rows(scored.drop("anomaly_rank"), without_hot_keys)
+    ranked = scored.toPandas()
+    assert (ranked.anomaly_rank == ranked.anomaly_score.rank(method="min", ascending=False)).all()
