@@ -2,7 +2,8 @@
 
 An encoder holds about a hundred bytes per token, so it is never given a whole Arrow batch or a
 whole long text. Texts are cut where no token can span the cut, and the pieces are encoded in
-batches of equal bytes.
+batches of equal bytes. The same boundaries part a piece into words, whose counts add up to its own.
+Where most words recur, as in prose and code, a task encodes only a batch's new ones.
 """
 
 from __future__ import annotations
@@ -10,8 +11,9 @@ from __future__ import annotations
 import math
 import os
 import re
-from collections.abc import Sequence
-from itertools import pairwise
+import sys
+from collections.abc import Iterator, Sequence
+from itertools import pairwise, repeat
 from pathlib import Path
 
 import numpy as np
@@ -79,14 +81,51 @@ def _lengths(encoder: Encoder, texts: list[str]) -> list[int]:
     return list(map(len, encoder.encode(texts, num_threads=1)))
 
 
+class _WordCounter:
+    """Counts tokens word by word. It remembers words up to ``memory_bytes``, then starts anew."""
+
+    def __init__(self, encoder: Encoder, boundary: re.Pattern | None, memory_bytes: int) -> None:
+        self.encoder, self.boundary, self.memory_bytes = encoder, boundary, memory_bytes
+        self.known: dict[str, int] = {}
+        self.word_bytes = 0
+
+    def lengths(self, texts: list[str]) -> list[int]:
+        if self.boundary is None:
+            return _lengths(self.encoder, texts)
+        by_text = split_words(texts, self.boundary)
+        words = by_text.values.dictionary_encode()
+        distinct = words.dictionary.to_numpy(zero_copy_only=False)
+        counts = np.fromiter(map(self.known.get, distinct, repeat(-1)), np.int64, len(distinct))
+        is_new = counts < 0
+        # A word costs over twice as much by itself as within its text.
+        if 2 * is_new.sum() > len(words):
+            return _lengths(self.encoder, texts)
+        counts[is_new] = self._learn(distinct[is_new].tolist())
+        firsts = by_text.offsets.to_numpy()[:-1]
+        return np.add.reduceat(counts[words.indices.to_numpy()], firsts).tolist()
+
+    def _learn(self, words: list[str]) -> list[int]:
+        counts = _lengths(self.encoder, words)
+        self.known.update(zip(words, counts, strict=True))
+        self.word_bytes += sum(map(sys.getsizeof, words))
+        if self.word_bytes + sys.getsizeof(self.known) > self.memory_bytes:
+            self.known, self.word_bytes = {}, 0
+        return counts
+
+
 def count_tokens(
-    docs: DataFrame, tokenizer_file: str, batch_bytes: int = 1 << 18, piece_length: int = 1 << 13
+    docs: DataFrame,
+    tokenizer_file: str,
+    batch_bytes: int = 1 << 18,
+    piece_length: int = 1 << 13,
+    memory_bytes: int = 1 << 26,
 ) -> DataFrame:
     """Every row with ``n_bytes`` and ``n_tokens`` of its text, without any added special tokens.
 
     ``tokenizer_file`` is a ``.json`` or ``.model`` file on this machine; each worker gets it once.
     A text is cut at the first safe boundary after every ``piece_length`` characters. One without
-    such a boundary is encoded whole, so counts never depend on the two sizes.
+    such a boundary is encoded whole. A task remembers the counts of the words it has met in up to
+    ``memory_bytes``. Counts never depend on the three sizes.
 
     A null text is empty and has no tokens. Each row is counted by itself, whatever its id. Columns
     named ``n_bytes`` or ``n_tokens`` are replaced and all others kept. No rows give no rows.
@@ -98,16 +137,18 @@ def count_tokens(
     shared = docs.sparkSession.sparkContext.broadcast(encoder)
 
     @F.arrow_udf("bigint")
-    def token_count(texts: pa.Array) -> pa.Array:
-        rows, pieces = [], []
-        for row, text in enumerate(texts):
-            own = split(text.as_py().decode(errors="replace"), boundary, piece_length)
-            pieces += own
-            rows += [row] * len(own)
-        counts = np.zeros(len(texts), np.int64)
-        for batch in even_batches([len(piece.encode()) for piece in pieces], batch_bytes):
-            np.add.at(counts, rows[batch], _lengths(shared.value, pieces[batch]))
-        return pa.array(counts)
+    def token_count(arrays: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        counter = _WordCounter(shared.value, boundary, memory_bytes)
+        for texts in arrays:
+            rows, pieces = [], []
+            for row, text in enumerate(texts):
+                own = split(text.as_py().decode(errors="replace"), boundary, piece_length)
+                pieces += own
+                rows += [row] * len(own)
+            counts = np.zeros(len(texts), np.int64)
+            for batch in even_batches([len(piece.encode()) for piece in pieces], batch_bytes):
+                np.add.at(counts, rows[batch], counter.lengths(pieces[batch]))
+            yield pa.array(counts)
 
     n_bytes = F.octet_length(corpus.text()).cast("bigint")
     counts = {"n_bytes": n_bytes, "n_tokens": token_count(corpus.text_bytes())}
@@ -123,6 +164,41 @@ def split(text: str, boundary: re.Pattern | None, length: int) -> list[str]:
     return [*pieces, text[start:]]
 
 
+def split_words(texts: list[str], boundary: re.Pattern) -> pa.LargeListArray:
+    """Each text as ``boundary.split`` gives it, but without a Python string for every word."""
+    joined = "\0".join(["", *texts, ""])
+    edges = np.cumsum([0, *(len(text) + 1 for text in texts)])
+    widths = _boundary_widths(joined, boundary)
+    widths[edges] = 1
+    cuts = np.flatnonzero(widths >= 0)
+    is_left_out = widths[cuts] == 1
+    utf8 = np.frombuffer(joined.encode(), np.uint8)
+    offsets = np.flatnonzero((utf8 & 0xC0) != 0x80)[cuts]
+    kept = np.delete(utf8, offsets[is_left_out])
+    offsets[1:] -= np.cumsum(is_left_out[:-1])
+    buffers = map(pa.py_buffer, (offsets, kept))
+    words = pa.LargeStringArray.from_buffers(len(cuts) - 1, *buffers)
+    return pa.LargeListArray.from_arrays(np.searchsorted(cuts, edges), words)
+
+
+def _boundary_widths(text: str, boundary: re.Pattern) -> np.ndarray:
+    """Per character of a text that begins and ends with NUL, the width of its boundary, or -1.
+
+    A boundary lies at a space or sign and depends only on the characters on either side, so the
+    pattern is tried once for each distinct three.
+    """
+    chars = np.frombuffer(text.encode("utf-32-le"), "<u4")
+    places = np.flatnonzero(np.isin(chars, list(map(ord, f" {_SIGNS}")), kind="sort"))
+    threes = np.stack([chars[places + step] for step in (-1, 0, 1)], axis=1)
+    contexts = pa.Array.from_buffers(pa.binary(12), len(places), [None, pa.py_buffer(threes)])
+    contexts = contexts.dictionary_encode()
+    cuts = (boundary.match(own.decode("utf-32-le"), 1) for own in contexts.dictionary.to_pylist())
+    found = np.array([len(cut[0]) if cut else -1 for cut in cuts], np.int8)
+    widths = np.full(len(chars), -1, np.int8)
+    widths[places] = found[contexts.indices.to_numpy()]
+    return widths
+
+
 def even_batches(sizes: Sequence[int], batch_bytes: int) -> list[slice]:
     """Runs of items with equal bytes, give or take an item, and on average at most so many."""
     ends = np.cumsum([0, *sizes])

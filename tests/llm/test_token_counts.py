@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+import sys
 from pathlib import Path
 
 import pytest
@@ -12,7 +13,7 @@ import tokenizers
 
 from ledgersift.llm import queries, token_counts
 from ledgersift.llm.corpus import read_table
-from ledgersift.llm.token_counts import count_tokens, even_batches, split
+from ledgersift.llm.token_counts import count_tokens, even_batches, split, split_words
 from tests.compare import assert_rows, rows_of
 from tests.llm.corpora import documents, prose, with_clashing_columns
 
@@ -41,6 +42,60 @@ def test_cutting_at_every_safe_boundary_changes_no_count(spark, name):
     assert_rows(counted.drop("text"), counted_whole(path_of(name), rows))
 
 
+@pytest.fixture
+def encoded_characters(spark, monkeypatch):
+    """Adds up the characters that tasks give to the encoder."""
+    total, lengths = spark.sparkContext.accumulator(0), token_counts._lengths
+
+    def metered(encoder, texts):
+        total.add(sum(map(len, texts)))
+        return lengths(encoder, texts)
+
+    monkeypatch.setattr(token_counts, "_lengths", metered)
+    return total
+
+
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json", "piece_bpe_32k.model"])
+def test_words_that_different_texts_share_are_not_encoded_again(spark, name, encoded_characters):
+    draw, words = random.Random(1), [f"word{no}" for no in range(50)]
+    n_texts = 40 * spark.sparkContext.defaultParallelism
+    rows = [(no, " ".join(draw.choices(words, k=100))) for no in range(n_texts)]
+    counted = count_tokens(documents(spark, rows), path_of(name), batch_bytes=1000)
+    assert_rows(counted.drop("text"), counted_whole(path_of(name), rows))
+    assert 0 < encoded_characters.value < sum(len(text) for _, text in rows) / 10
+
+
+def test_a_full_memory_of_words_is_emptied_and_changes_no_count():
+    path = path_of(queries.TOKENIZER_FILE)
+    counter = token_counts._WordCounter(*token_counts._load_json(Path(path)), memory_bytes=10_000)
+    rows, sizes = [(no, " ".join([prose(20, no)] * 3)) for no in range(100)], []
+    for (_, text), (*_, n_tokens) in zip(rows, counted_whole(path, rows)):
+        assert counter.lengths([text]) == [n_tokens]
+        sizes.append(sum(map(sys.getsizeof, [counter.known, *counter.known])))
+    assert 5_000 < max(sizes) <= 10_000
+
+
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json", "piece_bpe_32k.model"])
+def test_counting_word_by_word_changes_no_count(name):
+    draw, path = random.Random(2), Path(path_of(name))
+    fragments = (*FRAGMENTS * 2, *SPECIAL, *'\0。，,:/"я')
+    texts = ["".join(draw.choices(fragments, k=no % 60)) for no in range(2000)]
+    expected = [row[2] for row in counted_whole(str(path), list(enumerate(texts)))]
+    encoder, boundary = token_counts._LOADERS[path.suffix](path)
+    assert split_words(texts, boundary).to_pylist() == list(map(boundary.split, texts))
+    counter = token_counts._WordCounter(encoder, boundary, memory_bytes=1 << 26)
+    assert counter.lengths(texts * 2) == expected * 2
+    assert counter.known
+    assert [counter.lengths([text])[0] for text in texts] == expected
+
+
+def test_a_text_whose_words_do_not_recur_is_encoded_whole():
+    path, text = path_of(queries.TOKENIZER_FILE), prose(1000, 1)
+    counter = token_counts._WordCounter(*token_counts._load_json(Path(path)), memory_bytes=1 << 26)
+    assert counter.lengths([text]) == [counted_whole(path, [(1, text)])[0][2]]
+    assert not counter.known
+
+
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_a_text_without_spaces_is_cut_at_its_signs(name):
     fragments = (*'文字かカ한กяa7。，、！,.:/"\n\t', "'s", "'", *SPECIAL)
